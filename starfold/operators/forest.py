@@ -1,0 +1,213 @@
+"""Random forests whose training rows and trees both stay distributed.
+
+The top of a tree is grown with joins and aggregations, until each of its regions holds few enough
+rows for a task. The tasks then grow the rest of the tree in every region (Panda et al., 2009;
+Gieseke and Igel, 2018). The trees of one grove share their top, so rows are shuffled once per
+grove rather than once per tree. Every row takes part in the bootstrap of every tree.
+"""
+
+import math
+import time
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starfold.functions.literals import constant
+from starfold.functions.numeric import array_sum
+from starfold.functions.seeded import DEFAULT_SEED, uniform
+from starfold.operators.fits import FIT, with_fit
+from starfold.operators.linear_models import label_columns
+from starfold.operators.regions import Regions, divide_space, offset_from_cut
+from starfold.operators.skew import lookup
+from starfold.operators.splits import class_sizes
+from starfold.operators.tiles import Columns, from_matrix, map_tiles, to_matrix, visit
+from starfold.sources.storage import materialize
+
+# Within a region, a feature is cut at the borders of at most this many bins.
+BINS = 32
+# This many trees are grown and stored together, as one set of node arrays.
+BUNDLE_TREES = 10
+# A leaf shares out this many whole votes, so that sums of votes do not depend on their order.
+LEAF_VOTES = 1 << 14
+
+# Node ``n`` sends a row to node ``child[n]``, or to the next one if its feature ``axis[n]`` exceeds
+# ``cut[n]``. A leaf has axis -1, and ``child[n]`` is its row of ``votes``. The roots come first.
+_BUNDLE = "trees int, axis array<smallint>, cut array<double>, child array<int>, votes array<smallint>, seconds double"
+
+
+def _axes_to_try(width: int) -> int:
+    return max(1, math.isqrt(width))
+
+
+def _bin_borders(values: np.ndarray) -> np.ndarray:
+    distinct = np.unique(values)
+    gaps = np.unique(np.linspace(0, len(distinct) - 2, BINS - 1).astype(int)) if len(distinct) > 1 else []
+    borders = [(distinct[gap] + distinct[gap + 1]) / 2 for gap in gaps]
+    return np.array(borders + [np.inf] * (BINS - len(borders)))
+
+
+def _best_borders(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best border and its Gini purity, from weights by bin, class and node. 0 means no split."""
+    below = np.cumsum(histogram, axis=0, dtype=np.float32)
+    above = below[-1] - below
+    size_below = below.sum(axis=1)
+    size_above = size_below[-1] - size_below
+    purity = np.einsum("bcn,bcn->bn", below, below) / np.maximum(size_below, 1)
+    purity += np.einsum("bcn,bcn->bn", above, above) / np.maximum(size_above, 1)
+    purity *= (size_below > 0) & (size_above > 0)
+    return purity.argmax(axis=0), purity.max(axis=0)
+
+
+def _grow_bundle(
+    bins: np.ndarray,
+    borders: np.ndarray,
+    labels: np.ndarray,
+    bootstraps: np.ndarray,
+    class_count: int,
+    max_depth: int,
+    random: np.random.Generator,
+) -> dict[str, np.ndarray]:
+    """Grow one tree for each row of bootstrap weights, all of them level by level."""
+    width, flat_bins = bins.shape[1], bins.ravel()
+    node, row = np.nonzero(bootstraps)
+    weight, label, start = bootstraps[node, row].astype(float), labels[row], row * width
+    nodes, nodes_above, leaves_above, levels = len(bootstraps), 0, 0, []
+    while nodes:
+        cell = label * nodes + node
+        sizes = np.bincount(cell, weight, class_count * nodes).reshape(class_count, nodes)
+        axis, border, purity = np.full(nodes, -1), np.zeros(nodes, dtype=np.uint8), np.zeros(nodes)
+        if len(levels) < max_depth:
+            mixed = (sizes > 0).sum(axis=0) > 1
+            for tried in random.random((nodes, width)).argsort(axis=1).T[: _axes_to_try(width)]:
+                slot = flat_bins[start + tried[node]] * np.int64(sizes.size) + cell
+                histogram = np.bincount(slot, weight, BINS * sizes.size).reshape(BINS, *sizes.shape)
+                its_border, its_purity = _best_borders(histogram)
+                better = mixed & (its_purity > purity)
+                axis[better], border[better], purity[better] = tried[better], its_border[better], its_purity[better]
+        splits = axis >= 0
+        first_child = 2 * (np.cumsum(splits) - 1)
+        votes = (sizes / np.maximum(sizes.sum(axis=0), 1)).T[~splits]
+        child = np.where(splits, nodes_above + nodes + first_child, leaves_above + np.cumsum(~splits) - 1)
+        levels.append((axis, borders[axis, border], child, np.rint(votes * LEAF_VOTES).astype(np.int16).ravel()))
+        if not splits.all():
+            going_on = np.flatnonzero(splits[node])
+            node, weight, label, start = node[going_on], weight[going_on], label[going_on], start[going_on]
+        node = first_child[node] + (flat_bins[start + axis[node]] > border[node])
+        nodes, nodes_above, leaves_above = 2 * int(splits.sum()), nodes_above + nodes, leaves_above + len(votes)
+    return dict(zip(("axis", "cut", "child", "votes"), map(np.concatenate, zip(*levels, strict=True)), strict=True))
+
+
+def _grow_region(forest: "RandomForest", classes: list[int], rows: pa.Table) -> Columns:
+    """The bundles of one grove in one region. A Poisson draw per row stands for the bootstrap."""
+    started = time.perf_counter()
+    rows = rows.sort_by("row_id")
+    features, copies = to_matrix(rows["features"]), rows["copies"].to_numpy()
+    labels = np.searchsorted(classes, rows["label"].to_numpy())
+    borders = np.array([_bin_borders(values) for values in features.T])
+    bins = np.column_stack(list(map(np.searchsorted, borders, features.T))).astype(np.uint8)
+    bundles = []
+    for first_tree in range(rows["grove"][0].as_py() * BUNDLE_TREES, forest.trees, forest.groves * BUNDLE_TREES):
+        random = np.random.default_rng([forest.seed, first_tree])
+        bootstraps = random.poisson(copies, (min(BUNDLE_TREES, forest.trees - first_tree), len(copies)))
+        nodes = _grow_bundle(bins, borders, labels, bootstraps, len(classes), forest.max_depth, random)
+        bundles.append({"trees": len(bootstraps), **nodes, "seconds": time.perf_counter() - started})
+        started = time.perf_counter()
+    return {name: [bundle[name] for bundle in bundles] for name in bundles[0]}
+
+
+def _vote(class_count: int, rows: pa.Table, bundles: pa.Table) -> Columns:
+    """The votes that some rows get from the trees of their region."""
+    features = to_matrix(rows["features"])
+    totals = np.zeros((len(features), class_count), dtype=np.int64)
+    for index, trees in enumerate(bundles["trees"].to_pylist()):
+        axis, cut, child, votes = (bundles[name][index].values.to_numpy() for name in ("axis", "cut", "child", "votes"))
+        node, row = np.indices((trees, len(features))).reshape(2, -1)
+        moving = np.flatnonzero(axis[node] >= 0)
+        while len(moving):
+            at = node[moving]
+            node[moving] = child[at] + (features[row[moving], axis[at]] > cut[at])
+            moving = moving[axis[node[moving]] >= 0]
+        totals += votes.reshape(-1, class_count)[child[node]].reshape(trees, *totals.shape).sum(axis=0)
+    return {"row_id": rows["row_id"], "votes": from_matrix(totals)}
+
+
+def _in_groves(rows: DataFrame, groves: int) -> DataFrame:
+    return rows.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(groves - 1))))
+
+
+def _gini_cuts(seed: int, candidates: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
+    """Rate a random few of each region's candidate cuts by the Gini purity of their two sides."""
+    tried = _axes_to_try(len(points.select("features").first()[0]))
+    drawn = F.struct(uniform(seed, *keys, "axis").alias("draw"), "axis", "cut")
+    trials = candidates.groupBy(*keys).agg(F.slice(F.sort_array(F.collect_list(drawn)), 1, tried).alias("trials"))
+    return (
+        lookup(points, materialize(trials), keys, "inner")
+        .select(*keys, "features", "label", "copies", F.inline("trials"))
+        .groupBy(*keys, "axis", "cut", (offset_from_cut() > 0).alias("upper"), "label")
+        .agg(F.sum("copies").cast("double").alias("size"))
+        .groupBy(*keys, "axis", "cut", "upper")
+        .agg((F.sum(F.col("size") ** 2) / F.sum("size")).alias("purity"))
+        .groupBy(*keys, "axis", "cut")
+        .agg(F.sum("purity").alias("merit"))
+    )
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """The tops of the trees as ``regions``, and their lower parts as a table of ``bundles``."""
+
+    classes: list[int]
+    groves: int
+    regions: Regions
+    bundles: DataFrame
+
+    @property
+    def fit_seconds(self) -> dict[int, float]:
+        """The task time that went into growing each fit's trees."""
+        return dict(self.bundles.groupBy(FIT).agg(F.sum("seconds")).collect())
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the trees' mean ``probabilities``, a map by label, and the most probable label as ``predicted``."""
+        numbered = with_fit(rows)
+        located = self.regions.locate(_in_groves(numbered.select(FIT, "row_id", "features"), self.groves))
+        vote = partial(_vote, len(self.classes))
+        ballots = visit(located, self.bundles, self.regions.keys, "row_id", vote, "row_id bigint, votes array<bigint>")
+        totals = F.array(*[F.sum(F.col("votes")[index]) for index in range(len(self.classes))]).cast("array<bigint>")
+        chances = F.transform("votes", lambda votes: votes / F.greatest(array_sum("votes"), F.lit(1)))
+        tallies = ballots.groupBy(FIT, "row_id").agg(totals.alias("votes")).withColumn("chances", chances)
+        labelled = label_columns(constant(self.classes, "array<int>"), F.col("chances"))
+        return numbered.join(tallies, [FIT, "row_id"]).select(*rows.columns, *labelled)
+
+
+@dataclass(frozen=True)
+class RandomForest:
+    """Bootstrapped trees with Gini splits among about the square root of the features.
+
+    ``max_depth`` counts from the regions of at most ``region_rows`` distinct rows, so trees get
+    deeper as the data grows. More ``groves`` give more tasks and more varied tops for more shuffling.
+    """
+
+    trees: int = 300
+    max_depth: int = 12
+    groves: int = 10
+    region_rows: int = 65_536
+    seed: int = DEFAULT_SEED
+
+    def fit(self, examples: DataFrame) -> ForestModel:
+        """Train one forest per fit on examples with ``row_id``, ``features`` and ``label``."""
+        distinct = materialize(
+            with_fit(examples)
+            .groupBy(FIT, "label", "features")
+            .agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
+        )
+        classes = list(class_sizes(distinct))
+        groves = min(self.groves, math.ceil(self.trees / BUNDLE_TREES))
+        regions, located = divide_space(
+            _in_groves(distinct, groves), [FIT, "grove"], self.region_rows, partial(_gini_cuts, self.seed)
+        )
+        bundles = map_tiles([located], regions.keys, partial(_grow_region, self, classes), _BUNDLE)
+        return ForestModel(classes, groves, regions, materialize(bundles))

@@ -16,8 +16,10 @@ def is_finite(value: Column | str) -> Column:
 
 
 def all_finite(values: Column | str) -> Column:
-    """Whether every entry of an array is finite."""
-    return F.forall(values, is_finite)
+    """Whether there is an array and every entry of it is finite. Never null."""
+    not_finite = F.array(F.lit(math.nan), F.lit(math.inf), F.lit(-math.inf))
+    # Unlike ``forall``, this compiles to generated code. It is null where only null entries offend.
+    return F.arrays_overlap(values, not_finite).eqNullSafe(False)
 
 
 def array_sum(values: Column | str) -> Column:

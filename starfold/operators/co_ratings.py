@@ -4,7 +4,8 @@
 raters, or users and their movies. Entities are hashed into left and right blocks, and a *tile*
 compares one left block with one right block. Only cells are shuffled, never pairs of them.
 
-- A busy entity is spread over all the tiles of its row and of its column.
+- An entity is spread over all the tiles of its row and of its column. The few that have too many
+  cells even for that take no part in the tiles; see `starfold.operators.hot_entities`.
 - A busy context, such as a shared account, would pair all its entities with each other. Each tile
   therefore sets its busiest contexts aside as *hubs*, and only looks their cells up for the pairs
   that other contexts bring together. A pair that only hubs connect has no more common cells than
@@ -18,13 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starfold.functions.numeric import COMPARED_DECIMALS
 from starfold.functions.seeded import hash_bucket
 from starfold.operators.fits import FIT
 from starfold.operators.ratings import pair_means
+from starfold.operators.skew import find_hot_keys
 from starfold.operators.tiles import Columns, map_tiles
 
 # A tile multiplies about this many pairs of cells, and is not cut smaller than a tenth of that.
@@ -57,32 +59,42 @@ def star_cells(ratings: DataFrame) -> DataFrame:
     return pair_means(ratings).withColumn("stars", F.floor(F.col("rating") + 0.5).cast("byte")).drop("rating", "copies")
 
 
+def _loads(cells: DataFrame) -> list[Row]:
+    """Each fit's number of ``cells``, and the number of ``products`` outside its busiest context."""
+    size = F.count("*").cast("double")
+    return (
+        cells.groupBy(FIT, "context")
+        .agg(size.alias("cells"), (size * F.count_if(F.col("stars") != ASKED)).alias("products"))
+        .groupBy(FIT)
+        .agg(F.sum("cells").alias("cells"), (F.sum("products") - F.max("products")).alias("products"))
+        .collect()
+    )
+
+
 @dataclass(frozen=True)
 class Tiling:
-    """A matrix of cells, and the number of blocks into which each side of its product is cut."""
+    """The ``cells`` that are compared in tiles, the number of blocks on each side, and the cells of hot entities."""
 
     cells: DataFrame
     left_blocks: int
     right_blocks: int
+    hot_cells: DataFrame | None
 
     @classmethod
     def plan(cls, cells: DataFrame, axis: Axis, tile_products: int = TILE_PRODUCTS) -> "Tiling":
         """Size the blocks from the number of products that the largest fit needs."""
         cells = cells.select(FIT, F.col(axis.entity).alias("entity"), F.col(axis.context).alias("context"), "stars")
-        rated = F.count_if(F.col("stars") != ASKED).cast("double")
-        loads = (
-            cells.groupBy(FIT, "context")
-            .agg((F.count("*") * rated).alias("products"), rated.alias("rated"))
-            .groupBy(FIT)
-            .agg((F.sum("products") - F.max("products")).alias("products"), F.sum("rated").alias("rated"))
-            .collect()
-        )
-        work = max([load.products + load.rated for load in loads], default=0) / tile_products
-        size = max([load.rated for load in loads], default=0) / tile_products
+        loads, hot_cells, tolerated = _loads(cells), None, tile_products // 4
+        if any(load.cells > tolerated for load in loads) and (hot := find_hot_keys(cells, [FIT, "entity"], tolerated)):
+            hot_cells, cells = hot.divide(cells)
+            loads = _loads(cells)
+        work = max([load.products + load.cells for load in loads], default=0) / tile_products
+        size = max([load.cells for load in loads], default=0) / tile_products
         cores_per_fit = cells.sparkSession.sparkContext.defaultParallelism / max(len(loads), 1)
         tiles = max(1, work, min(cores_per_fit, 10 * work))
+        # Every right block adds a partial result per left cell, so there are no more than needed.
         right_blocks = math.ceil(max(1, min(size, math.sqrt(tiles))))
-        return cls(cells, math.ceil(tiles / right_blocks), right_blocks)
+        return cls(cells, math.ceil(tiles / right_blocks), right_blocks, hot_cells)
 
     def map(self, compute: Callable[[pa.Table, pa.Table], Columns], columns: str) -> DataFrame:
         """Call ``compute`` with the two sides of every tile. The result also has the fit number."""
@@ -95,15 +107,17 @@ class Tiling:
         placed = self.cells.withColumns(
             {
                 "left_block": hash_bucket("entity", self.left_blocks),
-                "right_block": F.when(F.col("stars") != ASKED, hash_bucket("entity", self.right_blocks)),
+                # A second hash keeps the two sides independent, so that no tile meets a block with itself.
+                "right_block": F.when(F.col("stars") != ASKED, hash_bucket(F.xxhash64("entity"), self.right_blocks)),
             }
         )
-        strips = (
-            placed.where(F.isnotnull(own))
-            .groupBy(FIT, "context", own)
-            .agg(F.collect_list(F.struct("entity", "stars")).alias("cells"))
-            .select(FIT, "context", own, "cells.entity", "cells.stars")
-        )
+        cells, cell = placed.where(F.isnotnull(own)), F.struct("entity", "stars")
+        # Gathering cells into strips takes a shuffle, which only pays if they are sent more than once.
+        if blocks[other] == 1:
+            gathered = cells.withColumn("strip", F.array(cell))
+        else:
+            gathered = cells.groupBy(FIT, "context", own).agg(F.collect_list(cell).alias("strip"))
+        strips = gathered.select(FIT, "context", own, "strip.entity", "strip.stars")
         if blocks[other] <= FEW_BLOCKS:
             return strips.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
         occupied = placed.groupBy(FIT, "context").agg(F.collect_set(own).alias(own), F.collect_set(other).alias(other))
@@ -131,10 +145,11 @@ class Cells(NamedTuple):
     def unpack(cls, strips: pa.Table) -> "Cells":
         """Flatten the strips that `Tiling` sends to a tile."""
         entities, stars = strips["entity"].combine_chunks(), strips["stars"].combine_chunks()
-        context = np.repeat(strips["context"].to_numpy(), entities.value_lengths().to_numpy())
+        contexts, context = np.unique(strips["context"].to_numpy(), return_inverse=True)
+        context = np.repeat(context, entities.value_lengths().to_numpy())
         ids, entity = np.unique(entities.flatten().to_numpy(), return_inverse=True)
-        order = np.lexsort((entity, context))
-        return cls(ids, context[order], entity[order], stars.flatten().to_numpy()[order].astype(np.int64))
+        order = np.argsort(pair_keys(context, entity))
+        return cls(ids, contexts[context[order]], entity[order], stars.flatten().to_numpy()[order].astype(np.int64))
 
     def stars_in(self, context: int) -> np.ndarray:
         """Every entity's stars in one context; 0 where it has none."""

@@ -10,6 +10,7 @@ import math
 import time
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ LEAF_VOTES = 1 << 14
 
 # Node ``n`` sends a row to node ``child[n]``, or to the next one if its feature ``axis[n]`` exceeds
 # ``cut[n]``. A leaf has axis -1, and ``child[n]`` is its row of ``votes``. The roots come first.
-_BUNDLE = "trees int, axis array<smallint>, cut array<double>, child array<int>, votes array<smallint>, seconds double"
+_NODE_ARRAYS = {"axis": "<i2", "cut": "<f8", "child": "<i4", "votes": "<i2"}
+_BUNDLE = "trees int, axis binary, cut binary, child binary, votes binary, seconds double"
 
 
 def _axes_to_try(width: int) -> int:
@@ -50,55 +52,79 @@ def _bin_borders(values: np.ndarray) -> np.ndarray:
     return np.array(borders + [np.inf] * (BINS - len(borders)))
 
 
-def _best_borders(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best border and its Gini purity, from weights by bin, class and node. 0 means no split."""
-    below = np.cumsum(histogram, axis=0, dtype=np.float32)
+def _best_borders(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From weights by bin, class and node: each node's best border, its Gini purity, and the class sizes below it.
+
+    A purity of 0 means that no border parts the node's rows.
+    """
+    below = histogram.astype(np.float32)
+    for border in range(1, BINS):
+        below[border] += below[border - 1]
     above = below[-1] - below
     size_below = below.sum(axis=1)
     size_above = size_below[-1] - size_below
     purity = np.einsum("bcn,bcn->bn", below, below) / np.maximum(size_below, 1)
     purity += np.einsum("bcn,bcn->bn", above, above) / np.maximum(size_above, 1)
     purity *= (size_below > 0) & (size_above > 0)
-    return purity.argmax(axis=0), purity.max(axis=0)
+    best, node = purity.argmax(axis=0), np.arange(purity.shape[1])
+    return best, purity[best, node], below[best, :, node]
+
+
+class _Draws(NamedTuple):
+    """The drawn rows that are in a growing ``node``. A row's bins begin at ``start`` in the flat ``bins``."""
+
+    bins: np.ndarray
+    node: np.ndarray
+    start: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+
+    def bins_along(self, axis_of_node: np.ndarray) -> np.ndarray:
+        return self.bins.take(self.start + axis_of_node.take(self.node))
+
+    def best_splits(self, tried_axes: np.ndarray, class_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best of its ``tried_axes``, or -1, with the border and the class sizes below that."""
+        nodes = tried_axes.shape[1]
+        cell, cells = self.label * nodes + self.node, np.int64(class_count * nodes)
+        histograms = (np.bincount(self.bins_along(axis) * cells + cell, self.weight, BINS * cells) for axis in tried_axes)
+        trials = [_best_borders(histogram.reshape(BINS, class_count, nodes)) for histogram in histograms]
+        border, purity, below = map(np.array, zip(*trials, strict=True))
+        best = purity.argmax(axis=0), np.arange(nodes)
+        return np.where(purity[best] > 0, tried_axes[best], -1), border[best].astype(np.uint8), below[best]
+
+    def moved(self, axis: np.ndarray, border: np.ndarray, next_nodes: np.ndarray) -> "_Draws":
+        """The rows one level down. ``next_nodes`` numbers each node's two sides, with -1 for one that stops growing."""
+        node = next_nodes.take(2 * self.node + (self.bins_along(axis) > border.take(self.node)))
+        going_on = np.flatnonzero(node >= 0)
+        return _Draws(self.bins, *(values.take(going_on) for values in (node, self.start, self.label, self.weight)))
 
 
 def _grow_bundle(
-    bins: np.ndarray,
-    borders: np.ndarray,
-    labels: np.ndarray,
-    bootstraps: np.ndarray,
-    class_count: int,
-    max_depth: int,
-    random: np.random.Generator,
-) -> dict[str, np.ndarray]:
-    """Grow one tree for each row of bootstrap weights, all of them level by level."""
-    width, flat_bins = bins.shape[1], bins.ravel()
-    node, row = np.nonzero(bootstraps)
-    weight, label, start = bootstraps[node, row].astype(float), labels[row], row * width
-    nodes, nodes_above, leaves_above, levels = len(bootstraps), 0, 0, []
-    while nodes:
-        cell = label * nodes + node
-        sizes = np.bincount(cell, weight, class_count * nodes).reshape(class_count, nodes)
-        axis, border, purity = np.full(nodes, -1), np.zeros(nodes, dtype=np.uint8), np.zeros(nodes)
-        if len(levels) < max_depth:
-            mixed = (sizes > 0).sum(axis=0) > 1
-            for tried in random.random((nodes, width)).argsort(axis=1).T[: _axes_to_try(width)]:
-                slot = flat_bins[start + tried[node]] * np.int64(sizes.size) + cell
-                histogram = np.bincount(slot, weight, BINS * sizes.size).reshape(BINS, *sizes.shape)
-                its_border, its_purity = _best_borders(histogram)
-                better = mixed & (its_purity > purity)
-                axis[better], border[better], purity[better] = tried[better], its_border[better], its_purity[better]
-        splits = axis >= 0
-        first_child = 2 * (np.cumsum(splits) - 1)
-        votes = (sizes / np.maximum(sizes.sum(axis=0), 1)).T[~splits]
-        child = np.where(splits, nodes_above + nodes + first_child, leaves_above + np.cumsum(~splits) - 1)
-        levels.append((axis, borders[axis, border], child, np.rint(votes * LEAF_VOTES).astype(np.int16).ravel()))
-        if not splits.all():
-            going_on = np.flatnonzero(splits[node])
-            node, weight, label, start = node[going_on], weight[going_on], label[going_on], start[going_on]
-        node = first_child[node] + (flat_bins[start + axis[node]] > border[node])
-        nodes, nodes_above, leaves_above = 2 * int(splits.sum()), nodes_above + nodes, leaves_above + len(votes)
-    return dict(zip(("axis", "cut", "child", "votes"), map(np.concatenate, zip(*levels, strict=True)), strict=True))
+    draws: _Draws, sizes: np.ndarray, borders: np.ndarray, max_depth: int, random: np.random.Generator
+) -> dict[str, bytes]:
+    """Grow trees level by level from their roots, which have the class ``sizes`` of the ``draws``."""
+    width, class_count = len(borders), sizes.shape[1]
+    growing, levels = np.arange(len(sizes)), []
+    while len(growing):
+        tried_axes = random.random((width, len(growing))).argsort(axis=0)[: _axes_to_try(width)]
+        axis, border, below = draws.best_splits(tried_axes, class_count)
+        level_axis, level_cut = np.full(len(sizes), -1), np.zeros(len(sizes))
+        level_axis[growing], level_cut[growing] = axis, borders[axis, border]
+        levels.append((level_axis, level_cut, sizes))
+        sizes = np.stack([below, (sizes[growing] - below).clip(0)], axis=1)[axis >= 0].reshape(-1, class_count)
+        goes_on = ((sizes > 0).sum(axis=1) > 1) & (len(levels) < max_depth)
+        growing = np.flatnonzero(goes_on)
+        if len(growing):
+            next_nodes = np.full((len(axis), 2), -1)
+            next_nodes[axis >= 0] = np.where(goes_on, np.cumsum(goes_on) - 1, -1).reshape(-1, 2)
+            draws = draws.moved(axis, border, next_nodes)
+    levels.append((np.full(len(sizes), -1), np.zeros(len(sizes)), sizes))
+    axis, cut, sizes = map(np.concatenate, zip(*levels, strict=True))
+    is_leaf = axis < 0
+    child = np.where(is_leaf, np.cumsum(is_leaf) - 1, len(levels[0][0]) + 2 * (np.cumsum(~is_leaf) - 1))
+    votes = np.rint(LEAF_VOTES * sizes[is_leaf] / np.maximum(sizes[is_leaf].sum(axis=1, keepdims=True), 1))
+    nodes = {"axis": axis, "cut": cut, "child": child, "votes": votes}
+    return {name: nodes[name].astype(data_type).tobytes() for name, data_type in _NODE_ARRAYS.items()}
 
 
 def _grow_region(forest: "RandomForest", classes: list[int], rows: pa.Table) -> Columns:
@@ -112,8 +138,11 @@ def _grow_region(forest: "RandomForest", classes: list[int], rows: pa.Table) ->
     bundles = []
     for first_tree in range(rows["grove"][0].as_py() * BUNDLE_TREES, forest.trees, forest.groves * BUNDLE_TREES):
         random = np.random.default_rng([forest.seed, first_tree])
-        bootstraps = random.poisson(copies, (min(BUNDLE_TREES, forest.trees - first_tree), len(copies)))
-        nodes = _grow_bundle(bins, borders, labels, bootstraps, len(classes), forest.max_depth, random)
+        bootstraps = random.poisson(copies, (min(BUNDLE_TREES, forest.trees - first_tree), len(copies))).astype(float)
+        tree, row = np.nonzero(bootstraps > 0)
+        draws = _Draws(bins.ravel(), tree, row * len(borders), labels[row], bootstraps[tree, row])
+        sizes = np.array([np.bincount(labels, weights, len(classes)) for weights in bootstraps], dtype=np.float32)
+        nodes = _grow_bundle(draws, sizes, borders, forest.max_depth, random)
         bundles.append({"trees": len(bootstraps), **nodes, "seconds": time.perf_counter() - started})
         started = time.perf_counter()
     return {name: [bundle[name] for bundle in bundles] for name in bundles[0]}
@@ -123,15 +152,15 @@ def _vote(class_count: int, rows: pa.Table, bundles: pa.Table) -> Columns:
     """The votes that some rows get from the trees of their region."""
     features = to_matrix(rows["features"])
     totals = np.zeros((len(features), class_count), dtype=np.int64)
-    for index, trees in enumerate(bundles["trees"].to_pylist()):
-        axis, cut, child, votes = (bundles[name][index].values.to_numpy() for name in ("axis", "cut", "child", "votes"))
-        node, row = np.indices((trees, len(features))).reshape(2, -1)
-        moving = np.flatnonzero(axis[node] >= 0)
-        while len(moving):
-            at = node[moving]
-            node[moving] = child[at] + (features[row[moving], axis[at]] > cut[at])
-            moving = moving[axis[node[moving]] >= 0]
-        totals += votes.reshape(-1, class_count)[child[node]].reshape(trees, *totals.shape).sum(axis=0)
+    start = np.arange(len(features)) * features.shape[1]
+    for bundle in bundles.to_pylist():
+        axis, cut, child, votes = (np.frombuffer(bundle[name], data_type) for name, data_type in _NODE_ARRAYS.items())
+        # A row that has reached its leaf steps on the spot until all rows have.
+        step, limit = np.where(axis < 0, np.arange(len(axis)), child), np.where(axis < 0, np.inf, cut)
+        node = np.arange(bundle["trees"])[:, None]
+        while (along := axis.take(node)).max() >= 0:
+            node = step.take(node) + (features.take(start + along) > limit.take(node))
+        totals += votes.reshape(-1, class_count).take(child.take(node), axis=0).sum(axis=0)
     return {"row_id": rows["row_id"], "votes": from_matrix(totals)}
 
 

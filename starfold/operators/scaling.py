@@ -3,6 +3,9 @@
 from collections import defaultdict
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,18 +25,14 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Scaler":
-        """Measure the ``features`` arrays in one pass."""
-        constant = F.min("value") == F.max("value")
-        statistics = (
-            with_fit(rows)
-            .select(FIT, F.posexplode("features").alias("feature_no", "value"))
-            .groupBy(FIT, "feature_no")
-            .agg(
-                F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
-                F.when(constant, 1.0).otherwise(F.stddev_pop("value")).alias("deviation"),
-            )
-        )
-        return cls.from_table(statistics)
+        """Measure the ``features`` arrays, whose entries must be finite, in one pass."""
+        summary = Summarizer.metrics("count", "min", "max", "mean", "variance").summary(array_to_vector(F.col("features")))
+        means, deviations = {}, {}
+        for fit, (count, *vectors) in with_fit(rows).groupBy(FIT).agg(summary).collect():
+            lowest, highest, mean, sample_variance = (vector.toArray() for vector in vectors)
+            means[fit] = np.where(lowest == highest, lowest, mean).tolist()
+            deviations[fit] = np.where(lowest == highest, 1.0, np.sqrt(sample_variance * (count - 1) / count)).tolist()
+        return cls(means, deviations)
 
     @classmethod
     def from_table(cls, statistics: DataFrame) -> "Scaler":

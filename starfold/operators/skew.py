@@ -4,9 +4,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from starfold.session import broadcast_limit, shuffle_partitions
 from starfold.sources.storage import small_table
@@ -33,7 +33,7 @@ class HotKeys:
 
     def salted(self, rows: DataFrame, fraction: Column) -> DataFrame:
         """Add each row's ``piece``, chosen by a ``fraction`` in [0, 1). Ordinary keys have only piece 0."""
-        piece = F.when(F.isnull("pieces"), 0).otherwise(F.floor(fraction * F.col("pieces")))
+        piece = F.when(F.isnull("pieces"), 0).otherwise(F.floor(fraction * F.col("pieces")).cast("int"))
         return self._with_pieces(rows).withColumn("piece", piece).drop("pieces")
 
     def replicated(self, rows: DataFrame) -> DataFrame:
@@ -51,22 +51,36 @@ class HotKeys:
         return rows.join(F.broadcast(self.table), self.keys, "left")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Count the rows of every key, and return the hot keys if there are any."""
-    most = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(*keys).count()
-    busiest = counts.where(F.col("count") > MIN_HOT_ROWS).orderBy(F.desc("count")).limit(most).collect()
-    piece_rows = max(MIN_HOT_ROWS, sum(row["count"] for row in busiest) / most)
-    hot = [(*key, math.ceil(count / piece_rows)) for *key, count in busiest if count > piece_rows]
+def _most_hot_keys(spark: SparkSession) -> int:
+    return PIECES_PER_PARTITION * shuffle_partitions(spark)
+
+
+def hot_among(rows: DataFrame, keys: Sequence[str], sizes: Sequence[tuple]) -> HotKeys | None:
+    """The hot keys, if there are any, given ``(*key, number of rows)`` for at least the busiest keys."""
+    spark = rows.sparkSession
+    piece_rows = max(MIN_HOT_ROWS, sum(size for *_, size in sizes) / _most_hot_keys(spark))
+    hot = [(*key, math.ceil(size / piece_rows)) for *key, size in sizes if size > piece_rows]
     if not hot:
         return None
-    return HotKeys(list(keys), small_table(rows.sparkSession, hot, counts.toDF(*keys, "pieces").schema))
+    return HotKeys(list(keys), small_table(spark, hot, rows.select(*keys, F.lit(1).alias("pieces")).schema))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], tolerated_rows: int = 0) -> HotKeys | None:
+    """Count the rows of every key, and return the hot keys with more than ``tolerated_rows``, if there are any."""
+    counts = rows.groupBy(*keys).count().where(F.col("count") > max(MIN_HOT_ROWS, tolerated_rows))
+    busiest = counts.orderBy(F.desc("count")).limit(_most_hot_keys(rows.sparkSession)).collect()
+    return hot_among(rows, keys, busiest)
 
 
-def _extra_bytes(field: StructField) -> Column:
-    is_text = isinstance(field.dataType, StringType | BinaryType)
-    content = F.col(field.name) if is_text else F.col(field.name).cast("string")
-    return F.coalesce(F.octet_length(content), F.lit(0))
+def _size_in_bytes(value: Column, data_type: DataType) -> Column | int:
+    if isinstance(data_type, StringType | BinaryType):
+        return _SLOT_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, StructType):
+        return sum((_size_in_bytes(value[field.name], field.dataType) for field in data_type), _SLOT_BYTES)
+    if isinstance(data_type, ArrayType):
+        entries = F.aggregate(value, F.lit(0), lambda size, entry: size + _size_in_bytes(entry, data_type.elementType))
+        return _SLOT_BYTES + F.coalesce(entries, F.lit(0))
+    return _SLOT_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -74,8 +88,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
-    variable = [field for field in rows.schema if not isinstance(field.dataType, NumericType | BooleanType)]
-    row_bytes = sum(map(_extra_bytes, variable), F.lit(_SLOT_BYTES * (len(rows.columns) + 1)))
+    row_bytes = F.lit(_size_in_bytes(F.struct("*"), rows.schema))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 

@@ -19,7 +19,7 @@ from starfold.functions.numeric import clip
 from starfold.functions.seeded import DEFAULT_SEED, shuffle_key, uniform
 from starfold.operators.fits import FIT, ONLY_FIT, with_fit
 from starfold.operators.ranking import POSITION_COLUMNS, shuffled_positions, sorted_positions
-from starfold.operators.skew import count_copies, find_hot_keys, unfold_copies
+from starfold.operators.skew import count_copies, find_hot_keys, hot_among, unfold_copies
 
 TRAIN = "train"
 TEST = "test"
@@ -157,7 +157,7 @@ def stratified_holdout(
     share = Fraction(str(test_share))
     quotas = apportion(sizes, share) if exact_total else {label: round(size * share) for label, size in sizes.items()}
     key = shuffle_key(seed, F.lit("stratified_holdout"), "row_id")
-    placed = shuffled_positions(examples, ["label"], key, find_hot_keys(examples, ["label"]))
+    placed = shuffled_positions(examples, ["label"], key, hot_among(examples, ["label"], list(sizes.items())))
     split = F.when(F.col("position") < _per_class(quotas), TEST).otherwise(TRAIN)
     return placed.select(*examples.columns, split.alias("split"))
 
@@ -173,6 +173,7 @@ def stratified_folds(examples: DataFrame, folds: int, repeats: int = 1, seed: in
     repeated = examples.withColumn("repeat_no", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     strata = ["repeat_no", "label"]
     key = shuffle_key(seed, F.lit("stratified_folds"), "repeat_no", "row_id")
-    placed = shuffled_positions(repeated, strata, key, find_hot_keys(repeated, strata))
+    stratum_sizes = [(repeat_no, *sized) for repeat_no in range(1, repeats + 1) for sized in sizes.items()]
+    placed = shuffled_positions(repeated, strata, key, hot_among(repeated, strata, stratum_sizes))
     fold = (F.col("position") + _per_class(dealt_before)) % folds + 1
     return placed.select(*repeated.columns, fold.cast("int").alias("fold"))

@@ -1,6 +1,8 @@
 """Running NumPy on tiles: pairs of row sets that Spark has cut to size and brought together."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from starfold.sources.storage import materialize
 TILE_VISITORS = 16_384
 TASKS_PER_CORE = 4
 
+_IRRATIONAL_STEPS = (math.sqrt(2), (1 + math.sqrt(5)) / 2, math.sqrt(3), math.sqrt(7))
+
 Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
 
 
@@ -41,10 +45,16 @@ def places_in_runs(sorted_keys: np.ndarray) -> np.ndarray:
 
 
 def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group by tile. Tiles cost far more than their bytes suggest, so their partitions must not be merged."""
+    """Group by tile, with the tiles dealt evenly over a fixed number of tasks.
+
+    Tiles cost far more than their bytes suggest, so partitions must neither be merged by size nor
+    filled by the luck of a hash. Multiples of irrational numbers spread whole-number keys evenly.
+    """
     spark = rows.sparkSession
     tasks = max(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return rows.toDF(*rows.columns).repartition(tasks, *keys).groupBy(*keys)
+    turns = " + ".join(f"pmod({key}, {2**24}) * {step}D" for key, step in zip(keys, cycle(_IRRATIONAL_STEPS)))
+    placed = rows.toDF(*rows.columns).withColumn("task", F.expr(f"int(({turns}) % 1 * {tasks})"))
+    return placed.repartitionById(tasks, "task").groupBy(*keys, "task")
 
 
 def map_tiles(
@@ -52,7 +62,8 @@ def map_tiles(
 ) -> DataFrame:
     """Call ``compute`` with one Arrow table per side, for every key that all of one or two sides have.
 
-    The result has the keys and the declared ``columns``. The caller keeps each key's rows bounded.
+    The keys are whole numbers, and the caller keeps the rows of each bounded. The result has the
+    keys and the declared ``columns``.
     """
     schema = StructType([*sides[0].select(*keys).schema, *StructType.fromDDL(columns)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -62,7 +73,7 @@ def map_tiles(
         if not all(table.num_rows for table in tables):
             return arrow_schema.empty_table()
         result = pa.table(dict(compute(*tables)))
-        for name, value in zip(key_names, key, strict=True):
+        for name, value in zip(key_names, key[:-1], strict=True):
             result = result.append_column(name, pa.repeat(value, result.num_rows))
         return result.select(arrow_schema.names).cast(arrow_schema)
 

@@ -5,11 +5,13 @@ accepts signs, spaces and exponents in numbers. Lines are therefore split and ch
 expressions, so that each one ends up loaded, skipped, or rejected with a reason.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfold.functions.literals import constant
 from starfold.functions.mail_text import MAIL_FEATURES
 from starfold.sources.schemas import HIGHEST_RATING, LOWEST_RATING, WINE_FEATURES
 
@@ -18,28 +20,18 @@ LINE_ORIGIN = ("line_id", "feed", "file_name", "line_no")
 
 _WHOLE_NUMBER = "[0-9]{1,18}"
 _OPTIONAL_CODE = "[0-9]{0,9}"
-_DECIMAL = r"-?[0-9]{1,18}(\.[0-9]{1,18})?"
+_DECIMAL = r"-?[0-9]{1,18}(?:\.[0-9]{1,18})?"
+_STARS = f"0{{0,17}}[{LOWEST_RATING}-{HIGHEST_RATING}]"
+_GRADE = "0?[0-9]|10"
 
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a line: its type, the pattern of its whole text, and its closed range."""
+    """One field of a line: its type and, unless any text will do, the pattern of its whole text."""
 
     name: str
     data_type: str = "string"
     pattern: str | None = None
-    limits: tuple[int, int] | None = None
-
-    def value(self, text: Column) -> Column:
-        """The typed value; null for an empty field."""
-        return F.when(text != "", text.try_cast(self.data_type)).alias(self.name)
-
-    def fault(self, text: Column) -> Column:
-        """What is wrong with the text of a field that has a pattern; null if nothing is."""
-        fault = F.when(~text.rlike(rf"\A(?:{self.pattern})\z"), f"malformed {self.name}")
-        if self.limits:
-            fault = fault.when(~text.try_cast("bigint").between(*self.limits), f"{self.name} out of range")
-        return fault
 
 
 @dataclass(frozen=True)
@@ -59,19 +51,38 @@ class Feed:
     def parse(self, lines: DataFrame) -> DataFrame:
         """This feed's lines, each with its ``status``, the ``reason`` if rejected, and its typed fields.
 
-        Works on streams too, and needs no shuffle.
+        An empty field is null. Works on streams too, and needs no shuffle.
         """
-        own = lines.where(F.col("feed") == self.name).withColumn("line", F.decode("line_bytes", ENCODING))
-        split = own.withColumn("parts", F.split("line", rf"\Q{self.separator}\E"))
-        texts = {field: F.get("parts", index) for index, field in enumerate(self.fields)}
-        reason = F.coalesce(
-            F.when(F.size("parts") != len(texts), F.format_string(f"%d fields, not {len(texts)}", F.size("parts"))),
-            *[field.fault(text) for field, text in texts.items() if field.pattern],
+        line = F.decode("line_bytes", ENCODING)
+        skipped = (F.length("line_bytes") == 0) | (F.lit(self.has_header) & (F.col("line_no") == 1))
+        status = F.when(skipped, "skipped").when(line.rlike(self._line_pattern()), "loaded").otherwise("rejected")
+        values = [
+            f"try_cast(nullif(get(parts, {index}), '') AS {field.data_type}) AS {field.name}"
+            for index, field in enumerate(self.fields)
+        ]
+        return (
+            lines.where(F.col("feed") == self.name)
+            .withColumns({"line": line, "status": status, "parts": F.split(line, re.escape(self.separator))})
+            .withColumn("reason", F.when(F.col("status") == "rejected", self._first_fault()))
+            .selectExpr(*LINE_ORIGIN, "line", "status", "reason", *values)
+        )
+
+    def _line_pattern(self) -> str:
+        """The pattern of a good line, so that one match checks all its fields. Free text ends at the first separator."""
+        separator = re.escape(self.separator)
+        any_text = rf"(?>.*?(?={separator}|\z))"
+        return r"(?s)\A" + separator.join(f"(?:{field.pattern or any_text})" for field in self.fields) + r"\z"
+
+    def _first_fault(self) -> Column:
+        """What is wrong with the ``parts`` of a rejected line."""
+        checks = [{"name": field.name, "pattern": rf"(?s)\A(?:{field.pattern or '.*'})\z"} for field in self.fields]
+        failed = F.filter(
+            constant(checks, "array<struct<name: string, pattern: string>>"),
+            lambda check, index: ~F.rlike(F.get("parts", index), check.pattern),
         )
-        values = [field.value(text) for field, text in texts.items()]
-        skipped = (F.col("line") == "") | (F.lit(self.has_header) & (F.col("line_no") == 1))
-        status = F.when(skipped, "skipped").when(F.isnull("reason"), "loaded").otherwise("rejected")
-        return split.select(*LINE_ORIGIN, "line", reason.alias("reason"), *values).withColumn("status", status)
+        miscounted = F.format_string(f"%d fields instead of {len(checks)}", F.size("parts"))
+        invalid = F.format_string("invalid %s", F.get(failed, 0)["name"])
+        return F.when(F.size("parts") != len(checks), miscounted).otherwise(invalid)
 
 
 def loaded_lines(parsed: DataFrame) -> DataFrame:
@@ -90,7 +101,7 @@ RATING_FEED = Feed(
     (
         Field("user_id", "bigint", _WHOLE_NUMBER),
         Field("movie_id", "bigint", _WHOLE_NUMBER),
-        Field("rating", "int", _WHOLE_NUMBER, (LOWEST_RATING, HIGHEST_RATING)),
+        Field("rating", "int", _STARS),
         Field("ts", "bigint", _WHOLE_NUMBER),
     ),
 )
@@ -109,7 +120,7 @@ MOVIE_FEED = Feed("movies", "::", (Field("movie_id", "bigint", _WHOLE_NUMBER), F
 WINE_FEED = Feed(
     "wines",
     ";",
-    (*[Field(name, "double", _DECIMAL) for name in WINE_FEATURES], Field("quality", "int", "[0-9]{1,2}", (0, 10))),
+    (*[Field(name, "double", _DECIMAL) for name in WINE_FEATURES], Field("quality", "int", _GRADE)),
     has_header=True,
 )
 MAIL_FEED = Feed(

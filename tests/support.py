@@ -1,13 +1,47 @@
 """Helpers that the tests share."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starfold.sources.schemas import SCHEMAS
+from starfold.sources.storage import small_table
+
+
+def write_table(data_dir: Path, name: str, rows: list[tuple]) -> None:
+    """Add one file with the given rows to an input table."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):05d}.parquet")
+
+
+def examples_of(spark: SparkSession, features: np.ndarray, labels: np.ndarray, first_id: int = 0) -> DataFrame:
+    """A matrix and its labels as the rows that classifiers take."""
+    rows = zip(range(first_id, first_id + len(labels)), labels.astype(int).tolist(), features.tolist(), strict=True)
+    return small_table(spark, rows, "row_id bigint, label int, features array<double>")
+
+
+def accuracy(rows: list[Row], label: str = "label") -> float:
+    """The share of rows whose ``predicted`` equals their label."""
+    return float(np.mean([row.predicted == row[label] for row in rows]))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def sql_result(data_dir: str | Path, sql: str) -> pa.Table:

@@ -161,7 +161,7 @@ class LogisticRegression:
 class _KernelHinge:
     """Summed hinge loss of a function that is a weighted sum of radial kernels around ``landmarks``.
 
-    The hinge's corner is smoothed into a hyperbola, which stays within ``softness / 2`` of it.
+    Within ``softness`` of its corner, the hinge is rounded off by a parabola (Chapelle, 2007).
     """
 
     landmarks: np.ndarray
@@ -187,13 +187,13 @@ class _KernelHinge:
         inputs = _with_intercept(self.kernels(features))
         signs = np.where(labels == self.positive, 1.0, -1.0)
         shortfall = 1 - signs * (inputs @ weights)
-        radius = np.hypot(shortfall, self.softness)
-        gradient = -(signs * (1 + shortfall / radius) / 2) @ inputs
-        # The hinge is nearly straight away from its corner, so its own curvature would give wild
-        # steps. A parabola that lies above it has curvature 1 / (2 radius), and steps up to twice
-        # as long as that parabola's still lower the loss.
-        inputs /= np.sqrt(3.6 * radius)[:, None]
-        return (shortfall + radius).sum() / 2, gradient, inputs.T @ inputs
+        slope = np.clip((shortfall + self.softness) / (2 * self.softness), 0, 1)
+        loss = np.where(shortfall > self.softness, shortfall, self.softness * slope**2)
+        # The hinge is straight away from its corner, which would give wild steps. The corner's
+        # curvature therefore fades out gradually, and the first step is that of least squares.
+        bend = self.softness / (2 * np.maximum(np.abs(shortfall), self.softness) ** 2) if weights.any() else 0.5
+        bent = inputs.T * np.sqrt(bend)
+        return loss.sum(), -(signs * slope) @ inputs, bent @ bent.T
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.functions.seeded import key_fraction
-from starfold.operators.skew import HotKeys
+from starfold.operators.skew import HotKeys, same_keys
 from starfold.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -60,7 +60,7 @@ def _stitched_positions(
     }
     return (
         _window_positions(pieces, keys, order, weight)
-        .join(F.broadcast(offsets), [F.col(key).eqNullSafe(F.col(f"offset_{key}")) for key in keys], "left")
+        .join(F.broadcast(offsets), same_keys(keys, "offset_"), "left")
         .withColumns(shifted)
         .drop("piece", *offsets.columns)
     )

@@ -20,6 +20,11 @@ COPIES_PER_RUN = 10_000
 _SLOT_BYTES = 8
 
 
+def same_keys(keys: Sequence[str], prefix: str) -> Column:
+    """Whether every key equals its namesake with a ``prefix``. Null counts as a value."""
+    return F.expr(" AND ".join(f"`{key}` <=> `{prefix}{key}`" for key in keys))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that are too busy for one task, and the number of ``pieces`` to cut each into.
@@ -34,21 +39,20 @@ class HotKeys:
     def salted(self, rows: DataFrame, fraction: Column) -> DataFrame:
         """Add each row's ``piece``, chosen by a ``fraction`` in [0, 1). Ordinary keys have only piece 0."""
         piece = F.when(F.isnull("pieces"), 0).otherwise(F.floor(fraction * F.col("pieces")).cast("int"))
-        return self._with_pieces(rows).withColumn("piece", piece).drop("pieces")
+        return self._join(rows, "left").select(*rows.columns, piece.alias("piece"))
 
     def replicated(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``piece`` of its key, to join it with salted rows."""
         pieces = F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)
-        return self._with_pieces(rows).withColumn("piece", F.explode(pieces)).drop("pieces")
+        return self._join(rows, "left").select(*rows.columns, F.explode(pieces).alias("piece"))
 
     def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of hot keys, and all others. Null counts as a key."""
-        hot = F.broadcast(self.table.select(*[F.col(key).alias(f"hot_{key}") for key in self.keys]))
-        same_key = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in self.keys]
-        return rows.join(hot, same_key, "left_semi"), rows.join(hot, same_key, "left_anti")
+        """The rows of hot keys, and all others."""
+        return self._join(rows, "left_semi"), self._join(rows, "left_anti")
 
-    def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.table), self.keys, "left")
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        hot = self.table.toDF(*[f"hot_{key}" for key in self.keys], "pieces")
+        return rows.join(F.broadcast(hot), same_keys(self.keys, "hot_"), how)
 
 
 def _most_hot_keys(spark: SparkSession) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions.seeded import key_fraction
 from starfold.operators.skew import HotKeys, same_keys
+from starfold.session import shuffle_partitions
 from starfold.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -77,7 +78,8 @@ def sorted_positions(rows: DataFrame, by: Sequence[str], order: Order, weight: C
     pieces = materialize(ranged.withColumns({"piece": F.spark_partition_id(), "whole_table": F.lit(True)}))
     group = list(by) or ["whole_table"]
     offsets = _piece_offsets(pieces, group, weight)
-    return _stitched_positions(pieces, offsets, group, order, weight).drop("whole_table")
+    one_per_task = pieces.repartitionById(shuffle_partitions(rows.sparkSession), "piece")
+    return _stitched_positions(one_per_task, offsets, group, order, weight).drop("whole_table")
 
 
 def shuffled_positions(

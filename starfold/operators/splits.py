@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from starfold.functions.seeded import DEFAULT_SEED, shuffle_key, uniform
 from starfold.operators.fits import FIT, ONLY_FIT, with_fit
 from starfold.operators.ranking import POSITION_COLUMNS, shuffled_positions, sorted_positions
 from starfold.operators.skew import count_copies, find_hot_keys, hot_among, unfold_copies
+from starfold.sources.storage import materialize
 
 TRAIN = "train"
 TEST = "test"
@@ -33,6 +35,19 @@ def side(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("split") == name).drop("split")
 
 
+class Split(NamedTuple):
+    """The two sides of a split."""
+
+    train: DataFrame
+    test: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Split":
+        """Compute rows with a ``split`` column once, for use any number of times."""
+        stored = materialize(rows)
+        return cls(side(stored, TRAIN), side(stored, TEST))
+
+
 def _deal_copies(placed: DataFrame, column: str, ends: Mapping[str | int, Column]) -> DataFrame:
     """Share each row's copies among consecutive parts, given the position at which each part ends."""
     reached = [clip(end.cast("long") - F.col("position"), 0, F.col("copies")) for end in ends.values()]

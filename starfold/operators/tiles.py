@@ -44,14 +44,12 @@ def places_in_runs(sorted_keys: np.ndarray) -> np.ndarray:
     return np.arange(len(sorted_keys)) - np.repeat(starts, np.diff(starts, append=len(sorted_keys)))
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+def _grouped(rows: DataFrame, keys: Sequence[str], tasks: int) -> GroupedData:
     """Group by tile, with the tiles dealt evenly over a fixed number of tasks.
 
     Tiles cost far more than their bytes suggest, so partitions must neither be merged by size nor
     filled by the luck of a hash. Multiples of irrational numbers spread whole-number keys evenly.
     """
-    spark = rows.sparkSession
-    tasks = max(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     turns = " + ".join(f"pmod({key}, {2**24}) * {step}D" for key, step in zip(keys, cycle(_IRRATIONAL_STEPS)))
     placed = rows.toDF(*rows.columns).withColumn("task", F.expr(f"int(({turns}) % 1 * {tasks})"))
     return placed.repartitionById(tasks, "task").groupBy(*keys, "task")
@@ -77,7 +75,9 @@ def map_tiles(
             result = result.append_column(name, pa.repeat(value, result.num_rows))
         return result.select(arrow_schema.names).cast(arrow_schema)
 
-    first, *others = [_grouped(rows, keys) for rows in sides]
+    spark = sides[0].sparkSession
+    tasks = max(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    first, *others = [_grouped(rows, keys, tasks) for rows in sides]
     if others:
         return first.cogroup(*others).applyInArrow(lambda key, left, right: run(key, left, right), schema)
     return first.applyInArrow(lambda key, table: run(key, table), schema)
@@ -95,11 +95,14 @@ def visit(
 
     A crowd of visitors is cut into parties by their ids, and each party gets a copy of the hosts.
     """
-    parties = materialize(visitors.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_VISITORS).alias("parties")))
-    own_party = hash_bucket(visitor_id, F.col("parties"))
-    every_party = F.explode(F.sequence(F.lit(0), F.col("parties").cast("int") - 1))
+    crowds = visitors.groupBy(*keys).count().where(F.col("count") > TILE_VISITORS)
+    if crowds.isEmpty():
+        return map_tiles([visitors, hosts], keys, compute, columns)
+    crowds = materialize(crowds)
+    parties = F.coalesce(F.ceil(F.col("count") / TILE_VISITORS).cast("int"), F.lit(1))
+    own_party, every_party = hash_bucket(visitor_id, parties), F.explode(F.sequence(F.lit(0), parties - 1))
     sides = [
-        lookup(rows, parties, keys, "inner").withColumn("party", party).drop("parties")
+        lookup(rows, crowds, keys).withColumn("party", party).drop("count")
         for rows, party in ((visitors, own_party), (hosts, every_party))
     ]
     return map_tiles(sides, [*keys, "party"], compute, columns).drop("party")

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,25 +9,12 @@ from pyspark.sql import functions as F
 from starfold.functions.mail_text import MAIL_FEATURES
 from starfold.functions.numeric import all_finite
 from starfold.operators.ratings import PAIR, is_usable
-from starfold.operators.splits import TEST, TRAIN, side, split_per_user
+from starfold.operators.splits import TRAIN, Split, side, split_per_user
 from starfold.sources.schemas import WINE_FEATURES
-from starfold.sources.storage import TableStore, materialize
+from starfold.sources.storage import TableStore
 from starfold.sources.tables import read_table
 
 
-class Split(NamedTuple):
-    """The two sides of a split."""
-
-    train: DataFrame
-    test: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Split":
-        """Compute rows with a ``split`` column once, for use any number of times."""
-        stored = materialize(rows)
-        return cls(side(stored, TRAIN), side(stored, TEST))
-
-
 def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that have both ids and lie on the scale."""
     return read_table(spark, data_dir, "ratings").where(is_usable())

@@ -34,8 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/starfold/{purpose}/{uuid.uuid4().hex}"
+    """An unused path in the shared folder. One application's paths lie together, to be expired together."""
+    return f"{shared_folder(spark)}/starfold/{spark.sparkContext.applicationId}/{purpose}/{uuid.uuid4().hex}"
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -36,17 +36,20 @@ def _is_delivered(spark: SparkSession, data_dir: str, feed: str, table: str) ->
 def read_text_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The undecoded lines of text files, in the shape of the ``feed_lines`` table.
 
-    Large files are read in splits. Only each split's line count is shuffled to number the lines.
+    Large files are read in splits, and only each split's line count is shuffled to number the
+    lines. The scan is written down first, because a second one might cut the files differently.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("value").cast("binary"),
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("scan_no"),
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("value").cast("binary"),
+            "_metadata.file_path",
+            "_metadata.file_name",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("scan_no"),
+        )
     )
     split = ["file_path", "file_block_start"]
-    sizes = materialize(lines.groupBy(*split).agg(F.min("scan_no").alias("first_scan_no"), F.count("*").alias("lines")))
+    sizes = lines.groupBy(*split).agg(F.min("scan_no").alias("first_scan_no"), F.count("*").alias("lines"))
     starts = sorted_positions(sizes, [], split, F.col("lines")).select(
         *split,
         (F.col("position") - F.col("first_scan_no") + 1).alias("shift"),

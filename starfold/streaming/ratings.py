@@ -15,7 +15,7 @@ from starfold.operators.rating_metrics import LIKED
 from starfold.operators.ratings import is_usable
 from starfold.operators.skew import lookup
 from starfold.sources.feeds import RATING_FEED, loaded_lines, rejected_lines
-from starfold.sources.storage import TableStore, materialize
+from starfold.sources.storage import TableStore
 from starfold.sources.tables import read_table
 from starfold.streaming.sinks import AppendedTable, Intake, UpsertedTable
 
@@ -95,7 +95,7 @@ def stream_outlier_users(
     alerts = AppendedTable(store, "outlier_alerts", heavy.schema)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        flagged = materialize(changed.join(ages, "user_id").where(is_outlier()).drop("age"))
+        flagged = changed.join(ages, "user_id").where(is_outlier()).drop("age")
         alerts.append(flagged.join(alerts.read(before_batch=batch_id), "user_id", "left_anti"), batch_id)
         table.upsert(flagged, batch_id)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from starfold.sources.storage import TableStore, materialize, small_table
+from starfold.sources.storage import TableStore, small_table
 from starfold.sources.tables import stream_table
 
 
@@ -41,9 +41,16 @@ class Intake:
         self, stream: DataFrame, store: TableStore, name: str, handle: Callable[[DataFrame, int], None]
     ) -> None:
         """Pass each batch's new or changed rows to ``handle``. After a crash it may get the same batch again."""
-        writer = stream.writeStream.outputMode("update")
-        # A batch is computed once however often it is read, so its state is also updated once.
-        self._run(writer.foreachBatch(lambda rows, batch_id: handle(materialize(rows), batch_id)), store, name)
+
+        def compute_once(rows: DataFrame, batch_id: int) -> None:
+            # Counting runs every partition, which commits its state even if ``handle`` skips it.
+            rows.persist().count()
+            try:
+                handle(rows, batch_id)
+            finally:
+                rows.unpersist()
+
+        self._run(stream.writeStream.outputMode("update").foreachBatch(compute_once), store, name)
 
 
 def _batch_id(version_path: str) -> int:

@@ -26,7 +26,8 @@ MAIL_FEATURES = (
 
 
 def _matches(text: Column | str, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+    """What the pattern's first group captures in each of its matches."""
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
 def _percentages(wanted: list[str], found: str, total: str) -> Column:
@@ -44,16 +45,18 @@ def with_text_features(mails: DataFrame, body: str = "body") -> DataFrame:
     all listed words and one all listed characters, however many of them are counted.
     """
     text = F.coalesce(body, F.lit(""))
-    # Other letters go first, because some of them have an ASCII letter as their lower case.
-    words = F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " "))
+    # The words with one space before and after each. Other letters go before the case is folded,
+    # because some of them have an ASCII letter as their lower case.
+    spaced = F.lower(F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), "[^A-Za-z0-9]+", " "))
+    spaces = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" ")))
     characters = list(CHARACTERS.values())
-    scanned = mails.withColumns(
+    scanned = mails.withColumn("spaced", spaced).withColumns(
         {
-            "word_count": F.regexp_count(text, F.lit("[A-Za-z0-9]+")).cast("long"),
+            "word_count": (spaces - 1).cast("long"),
             "char_count": F.length(text).cast("long"),
-            "found_words": _matches(words, rf"\b(?:{'|'.join(WORDS)})\b"),
-            "found_characters": _matches(text, rf"[\Q{''.join(characters)}\E]"),
-            "runs": F.transform(_matches(text, "[A-Z]+"), lambda run: F.length(run).cast("double")),
+            "found_words": _matches("spaced", f" ({'|'.join(WORDS)})(?= )"),
+            "found_characters": _matches(text, rf"([\Q{''.join(characters)}\E])"),
+            "runs": F.transform(_matches(text, "([A-Z]+)"), lambda run: F.length(run).cast("double")),
         }
     )
     capitals = array_sum("runs")

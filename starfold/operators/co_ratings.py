@@ -52,6 +52,7 @@ class Axis(NamedTuple):
 
 USER_AXIS = Axis("user", "user_id", "movie_id")
 ITEM_AXIS = Axis("item", "movie_id", "user_id")
+AXES = (USER_AXIS, ITEM_AXIS)
 
 
 def star_cells(ratings: DataFrame) -> DataFrame:

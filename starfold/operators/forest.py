@@ -86,8 +86,10 @@ class _Draws(NamedTuple):
         """Each node's best of its ``tried_axes``, or -1, with the border and the class sizes below that."""
         nodes = tried_axes.shape[1]
         cell, cells = self.label * nodes + self.node, np.int64(class_count * nodes)
-        histograms = (np.bincount(self.bins_along(axis) * cells + cell, self.weight, BINS * cells) for axis in tried_axes)
-        trials = [_best_borders(histogram.reshape(BINS, class_count, nodes)) for histogram in histograms]
+        trials = []
+        for axis in tried_axes:
+            histogram = np.bincount(self.bins_along(axis) * cells + cell, self.weight, BINS * cells)
+            trials.append(_best_borders(histogram.reshape(BINS, class_count, nodes)))
         border, purity, below = map(np.array, zip(*trials, strict=True))
         best = purity.argmax(axis=0), np.arange(nodes)
         return np.where(purity[best] > 0, tried_axes[best], -1), border[best].astype(np.uint8), below[best]

@@ -96,14 +96,14 @@ def shuffled_positions(
     without a range sort, and the rows are shuffled only once.
     """
     weight = F.lit(1) if weight is None else weight
-    keyed = rows.withColumn("shuffle_key", key)
-    order = ["shuffle_key", *ties]
+    order = [key, *ties]
+    # Shuffling before the window means that the long keys are computed afterwards, and never travel.
     if hot is None:
-        return _window_positions(keyed, by, order, weight).drop("shuffle_key")
-    fraction = key_fraction(F.col("shuffle_key"))
-    hot_rows, _ = hot.divide(keyed)
-    offsets = _piece_offsets(hot.salted(hot_rows, fraction), by, weight)
-    return _stitched_positions(hot.salted(keyed, fraction), offsets, by, order, weight).drop("shuffle_key")
+        return _window_positions(rows.repartition(*by), by, order, weight)
+    hot_rows, _ = hot.divide(rows)
+    offsets = _piece_offsets(hot.salted(hot_rows, key_fraction(key)), by, weight)
+    pieces = hot.salted(rows, key_fraction(key)).repartition(*by, "piece")
+    return _stitched_positions(pieces, offsets, by, order, weight)
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -1,12 +1,15 @@
 """The shapes that ratings take on their way to a recommender.
 
 Recommenders take *counted ratings*: rows of ``(user_id, movie_id, rating, copies)`` that stand for
-``copies`` equal ratings each. A pair that is rated over and over so stays a handful of rows.
+``copies`` equal ratings each. A pair that is rated over and over can so be a handful of rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfold.functions.literals import constant
 from starfold.functions.numeric import weighted_mean
 from starfold.operators.fits import FIT, with_fit
 from starfold.operators.skew import lookup
@@ -54,6 +57,16 @@ def sparse_utility_matrix(ratings: DataFrame, users: DataFrame, movies: DataFram
     )
 
 
+def dense_utility_matrix(ratings: DataFrame, users: DataFrame, movie_ids: Sequence[int]) -> DataFrame:
+    """Every user's cells for a short list of movies, in its order and with 0 where the user gave no rating."""
+    listed = ratings.where(F.col("movie_id").isin(list(movie_ids)))
+    cells = F.map_from_entries(F.collect_list(F.struct("movie_id", "rating")))
+    columns = constant(list(movie_ids), "array<bigint>")
+    values = F.transform(columns, lambda movie_id: F.coalesce(F.try_element_at("cells", movie_id), F.lit(0.0)))
+    rows = users.join(pair_means(listed).groupBy("user_id").agg(cells.alias("cells")), "user_id", "left")
+    return rows.select("user_id", columns.alias("movie_ids"), values.alias("cell_values"))
+
+
 def upsert_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Every pair's current rating after a delivery, with the ``outcome`` of the merge.
 

@@ -26,7 +26,8 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame) -> "Scaler":
         """Measure the ``features`` arrays, whose entries must be finite, in one pass."""
-        summary = Summarizer.metrics("count", "min", "max", "mean", "variance").summary(array_to_vector(F.col("features")))
+        metrics = Summarizer.metrics("count", "min", "max", "mean", "variance")
+        summary = metrics.summary(array_to_vector(F.col("features")))
         means, deviations = {}, {}
         for fit, (count, *vectors) in with_fit(rows).groupBy(FIT).agg(summary).collect():
             lowest, highest, mean, sample_variance = (vector.toArray() for vector in vectors)

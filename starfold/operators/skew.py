@@ -114,9 +114,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return other_facts.join(dimension, keys, how).unionByName(hot_facts.join(F.broadcast(hot_dimension), keys, how))
 
 
+def with_copies(rows: DataFrame) -> DataFrame:
+    """The rows with a number of ``copies``, which is 1 unless they came with one."""
+    return rows if "copies" in rows.columns else rows.withColumn("copies", F.lit(1).cast("long"))
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Fold equal rows into one with their number of ``copies``. They combine before the shuffle."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    values = [name for name in rows.columns if name != "copies"]
+    return with_copies(rows).groupBy(*values).agg(F.sum("copies").alias("copies"))
 
 
 def unfold_copies(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from starfold.functions.numeric import clip
 from starfold.functions.seeded import DEFAULT_SEED, shuffle_key, uniform
 from starfold.operators.fits import FIT, ONLY_FIT, with_fit
 from starfold.operators.ranking import POSITION_COLUMNS, shuffled_positions, sorted_positions
-from starfold.operators.skew import count_copies, find_hot_keys, hot_among, unfold_copies
+from starfold.operators.skew import HotKeys, count_copies, find_hot_keys, hot_among, unfold_copies, with_copies
 from starfold.sources.storage import materialize
 
 TRAIN = "train"
@@ -74,10 +74,18 @@ def split_per_user(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: i
     Repeats of a user and movie are neighbours in the shuffle, so they stay on one side unless the
     cut falls among them, and a model is hardly ever tested on a pair that it was trained on.
     """
-    counted = count_copies(ratings.select("user_id", "movie_id", "rating"))
-    key = shuffle_key(seed, "user_id", "movie_id")
-    hot = find_hot_keys(ratings, ["user_id"])
-    return _cut_per_user(shuffled_positions(counted, ["user_id"], key, hot, ["rating"], F.col("copies")), train_share)
+    rows, key = ratings.select("user_id", "movie_id", "rating"), shuffle_key(seed, "user_id", "movie_id")
+
+    def cut(counted: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        placed = shuffled_positions(counted, ["user_id"], key, hot, ["rating"], F.col("copies"))
+        return _cut_per_user(placed, train_share)
+
+    hot_users = find_hot_keys(rows, ["user_id"])
+    if hot_users is None:
+        return cut(with_copies(rows))
+    # Only a hot user can repeat a pair often enough to be worth the extra shuffle that folds it.
+    hot_rows, other_rows = hot_users.divide(rows)
+    return cut(with_copies(other_rows)).unionByName(cut(count_copies(hot_rows), hot_users))
 
 
 def _full_order(ratings: DataFrame, key: Column) -> list[Column | str]:

@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from starfold.functions.numeric import sum_or_zero
 from starfold.operators.movie_lists import best_damped, best_rated, most_rated, with_catalogue
-from starfold.operators.rating_metrics import list_precision_recall, rating_errors
+from starfold.operators.rating_metrics import AT_TEN, list_precision_recall, rating_errors
 from starfold.operators.ratings import overall_mean
 from starfold.operators.splits import Split, split_per_user
 from starfold.plans.inputs import counted_ratings, rating_split, training_ratings, usable_ratings
 from starfold.sources.storage import materialize
 from starfold.sources.tables import read_table
 
-AT_TEN = {"precision": "precision_at_10", "recall": "recall_at_10", "ndcg": "ndcg_at_10"}
-
 _LISTED = ["movie_id", "place", "title", "genres", "rating_count"]
 
 

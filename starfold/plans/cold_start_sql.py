@@ -1,6 +1,7 @@
 """What the profile and segment jobs return, in plain SQL."""
 
 from starfold.functions.demographics import FORM_AGE_BANDS, FORM_GENDERS, FORM_OCCUPATIONS
+from starfold.plans.baselines_sql import POPULAR_MOVIES
 from starfold.plans.inputs_sql import ACTIVE_USERS, RATING_SPLIT, case_of
 
 
@@ -56,3 +57,13 @@ SELECT DISTINCT user_id, movie_id, age AS segment, coalesce(rating_count, 0) AS
 FROM test JOIN users USING (user_id) LEFT JOIN means USING (age, movie_id)
 WHERE age IS NOT NULL
 """
+
+POPULARITY_AMONG_SEGMENTED_USERS = f"""
+WITH {RATING_SPLIT}, listed AS ({POPULAR_MOVIES}), segmented AS ({SCALED_PROFILES}),
+per_user AS (
+    SELECT count(DISTINCT movie_id) AS liked, count(DISTINCT place) AS hits
+    FROM test JOIN segmented USING (user_id) LEFT JOIN listed USING (movie_id)
+    WHERE rating >= 4 GROUP BY user_id
+)
+SELECT count(*) AS user_count, avg(hits / 10) AS precision_at_10, avg(hits / liked) AS recall_at_10 FROM per_user
+"""

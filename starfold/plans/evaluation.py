@@ -9,7 +9,7 @@ from starfold.functions.numeric import comparable, is_finite
 from starfold.operators.label_metrics import classification_report, overall_scores
 from starfold.operators.movie_lists import LIST_LENGTH
 from starfold.operators.ranking import top_per_group
-from starfold.operators.rating_metrics import compare_models, ndcg, precision_recall, rating_errors
+from starfold.operators.rating_metrics import AT_TEN, compare_models, ndcg, precision_recall, rating_errors
 from starfold.operators.ratings import PAIR, is_usable
 from starfold.operators.significance import (
     best_models,
@@ -19,8 +19,7 @@ from starfold.operators.significance import (
     rank_within_folds,
     score_summary,
 )
-from starfold.operators.skew import lookup
-from starfold.plans.baselines import AT_TEN
+from starfold.operators.skew import lookup, with_copies
 from starfold.sources.storage import materialize
 from starfold.sources.tables import read_table
 
@@ -49,7 +48,7 @@ def _finite_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _finite_estimates(spark, data_dir).where(is_usable()).withColumn("copies", F.lit(1))
+    return with_copies(_finite_estimates(spark, data_dir).where(is_usable()))
 
 
 def rating_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,8 @@ def recommender_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scored = _scored_rows(spark, data_dir)
     entrants = scored.agg(F.count_distinct("model")).scalar()
-    shared = scored.withColumn("scorers", F.count("*").over(Window.partitionBy(*PAIR))).where(F.col("scorers") == entrants)
+    scorers = F.count("*").over(Window.partitionBy(*PAIR))
+    shared = scored.withColumn("scorers", scorers).where(F.col("scorers") == entrants)
     scores = rating_errors(shared, ["user_id", "model"]).select(
         F.lit("rmse").alias("metric"), "model", F.col("user_id").alias("fold"), comparable("rmse").alias("score")
     )

@@ -146,8 +146,9 @@ ranked AS (
     WINDOW one_fold AS (PARTITION BY experiment_id, metric, fold)
     QUALIFY count(*) OVER one_fold = k
 ),
-means AS (SELECT experiment_id, metric, model_no, k, count(*) AS n, avg(fold_rank) AS mean_rank FROM ranked GROUP BY ALL)
-"""
+means AS (
+    SELECT experiment_id, metric, model_no, k, count(*) AS n, avg(fold_rank) AS mean_rank FROM ranked GROUP BY ALL
+)"""
 
 FOLD_RANKS = f"""
 WITH {_RANKS}

@@ -46,8 +46,9 @@ def _edge_band_spread(active_users: DataFrame) -> DataFrame:
 
 
 def _totals(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    user_count, movie_count = (table.agg(F.count("*")).scalar() for table in (users, movies))
-    counts = ratings.agg(F.count("*").alias("ratings")).select(user_count.alias("users"), movie_count.alias("movies"), "*")
+    counts = ratings.agg(F.count("*").alias("ratings")).select(
+        users.agg(F.count("*")).scalar().alias("users"), movies.agg(F.count("*")).scalar().alias("movies"), "ratings"
+    )
     return counts.withColumn("sparsity", 1 - F.try_divide("ratings", F.col("users").cast("double") * F.col("movies")))
 
 
@@ -145,9 +146,8 @@ def approx_band_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _section(rows: DataFrame, section: Column, label: str, figure: str) -> DataFrame:
-    return rows.select(
-        section.alias("section"), F.col(label).cast("string").alias("label"), F.col(figure).cast("double").alias("figure")
-    )
+    figures = rows.select(section, F.col(label).cast("string"), F.col(figure).cast("double"))
+    return figures.toDF("section", "label", "figure")
 
 
 def _report(ratings: DataFrame, users: DataFrame, movies: DataFrame, active_users: DataFrame) -> DataFrame:

@@ -95,3 +95,19 @@ FROM (
     FROM ratings LEFT JOIN users USING (user_id) LEFT JOIN movies USING (movie_id)
 )
 """
+
+# The exact figures that the two approximate reports estimate.
+
+EXACT_COHORT_REACH = f"""
+WITH {USABLE_RATINGS}
+SELECT cohort, count(*) AS rating_count, count(DISTINCT user_id) AS user_count, count(DISTINCT movie_id) AS movie_count
+FROM (SELECT *, unnest([coalesce(age::VARCHAR, 'unknown'), 'all']) AS cohort
+      FROM usable LEFT JOIN users USING (user_id))
+GROUP BY cohort
+"""
+
+SORTED_BAND_MEANS = f"""
+WITH {ACTIVE_USERS}
+SELECT age, list(mean_rating ORDER BY mean_rating) AS means
+FROM active_users WHERE age IS NOT NULL AND rating_count > 0 GROUP BY age
+"""

@@ -98,8 +98,8 @@ def merge_rating_delivery(spark: SparkSession, data_dir: str, output_dir: str |
     store = TableStore(spark, output_dir)
     if not store.has("current_ratings"):
         latest = F.max(F.struct("ts", "rating")).alias("latest")
-        start = usable_ratings(spark, data_dir).groupBy(*PAIR).agg(latest)
-        store.write("current_ratings", start.select(*PAIR, "latest.rating", "latest.ts", F.lit("kept").alias("outcome")))
+        start = usable_ratings(spark, data_dir).groupBy(*PAIR).agg(latest).select(*PAIR, "latest.rating", "latest.ts")
+        store.write("current_ratings", start.withColumn("outcome", F.lit("kept")))
     parsed = read_feed(spark, data_dir, RATING_FEED)
     store.write("ratings_quarantine", rejected_lines(parsed))
     return store.write("current_ratings", upsert_ratings(store.read("current_ratings"), loaded_lines(parsed)))
@@ -121,7 +121,9 @@ def rating_data_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     copies, rating_rows, listed = F.col("copies"), F.col("rating_rows"), F.col("listed")
     by_user, by_movie = _with_rating_rows(users, ratings, "user_id"), _with_rating_rows(movies, ratings, "movie_id")
     known_codes = (
-        F.col("gender").isin(*GENDER_CODES) & F.col("age").isin(*AGE_LABELS) & F.col("occupation").isin(*OCCUPATION_LABELS)
+        F.col("gender").isin(*GENDER_CODES)
+        & F.col("age").isin(*AGE_LABELS)
+        & F.col("occupation").isin(*OCCUPATION_LABELS)
     )
 
     def repeats(table: DataFrame, check: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starfold.functions.mail_text import MAIL_FEATURES
 from starfold.functions.numeric import all_finite
 from starfold.operators.ratings import PAIR, is_usable
+from starfold.operators.skew import with_copies
 from starfold.operators.splits import TRAIN, Split, side, split_per_user
 from starfold.sources.schemas import WINE_FEATURES
 from starfold.sources.storage import TableStore
@@ -22,7 +23,7 @@ def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable ratings as counted rows of one copy each, which needs no shuffle."""
-    return usable_ratings(spark, data_dir).select(*PAIR, "rating", F.lit(1).cast("long").alias("copies"))
+    return with_copies(usable_ratings(spark, data_dir).select(*PAIR, "rating"))
 
 
 def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

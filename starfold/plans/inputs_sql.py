@@ -7,7 +7,6 @@ a job returns, and make no attempt to scale.
 from collections.abc import Iterable, Mapping
 
 from starfold.functions.demographics import AGE_LABELS, OCCUPATION_LABELS
-from starfold.functions.mail_text import MAIL_FEATURES
 from starfold.sources.schemas import WINE_FEATURES
 
 
@@ -55,8 +54,3 @@ USABLE_WINES = f"""
 usable_wines AS (
     SELECT * FROM wines WHERE quality IS NOT NULL AND {for_each("isfinite({})", WINE_FEATURES, " AND ")}
 )"""
-
-USABLE_MAILS = f"""
-usable_mails AS (
-    SELECT * FROM mails WHERE is_spam IN (0, 1) AND {for_each("isfinite({}::DOUBLE)", MAIL_FEATURES, " AND ")}
-)"""

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfold.operators.ratings import sparse_utility_matrix
+from starfold.operators.movie_lists import most_rated
+from starfold.operators.ratings import dense_utility_matrix, sparse_utility_matrix
 from starfold.operators.skew import unfold_copies
 from starfold.operators.splits import coverage_per_side, fold_ratings, sample_exactly, split_rows_per_user
-from starfold.plans.inputs import training_ratings, usable_ratings
+from starfold.plans.inputs import rating_split, training_ratings, usable_ratings
 from starfold.sources.storage import TableStore
 from starfold.sources.tables import read_table
 
@@ -37,3 +38,10 @@ def utility_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training ratings as a sparse matrix over all profiles and the whole catalogue, one row per user."""
     users, movies = read_table(spark, data_dir, "users"), read_table(spark, data_dir, "movies")
     return sparse_utility_matrix(training_ratings(spark, data_dir), users, movies)
+
+
+def popular_utility_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable corner of that matrix: every user's cells for the ten most-rated movies, with 0 for none."""
+    train = rating_split(spark, data_dir).train
+    movie_ids = [row.movie_id for row in most_rated(train).orderBy("place").collect()]
+    return dense_utility_matrix(train, read_table(spark, data_dir, "users"), movie_ids)

@@ -30,3 +30,13 @@ SELECT user_id, coalesce(ids, []) AS movie_ids, coalesce(means, []) AS cell_valu
        (SELECT count(*) FROM movies) - coalesce(len(ids), 0) AS zero_cells
 FROM users LEFT JOIN filled USING (user_id)
 """
+
+POPULAR_UTILITY_MATRIX = f"""
+WITH {RATING_SPLIT},
+popular AS (SELECT movie_id, count(*) AS n FROM train GROUP BY movie_id ORDER BY n DESC, movie_id LIMIT 10),
+cells AS (SELECT user_id, movie_id, avg(rating) AS cell FROM train GROUP BY ALL)
+SELECT user_id, list(movie_id ORDER BY n DESC, movie_id) AS movie_ids,
+       list(coalesce(cell, 0) ORDER BY n DESC, movie_id) AS cell_values
+FROM (SELECT * FROM users, popular) LEFT JOIN cells USING (user_id, movie_id)
+GROUP BY user_id
+"""

@@ -68,7 +68,7 @@ class Feed:
         )
 
     def _line_pattern(self) -> str:
-        """The pattern of a good line, so that one match checks all its fields. Free text ends at the first separator."""
+        """The pattern that checks all fields of a line in one match. Free text ends at the first separator."""
         separator = re.escape(self.separator)
         any_text = rf"(?>.*?(?={separator}|\z))"
         return r"(?s)\A" + separator.join(f"(?:{field.pattern or any_text})" for field in self.fields) + r"\z"

@@ -104,7 +104,8 @@ class UpsertedTable:
         """The current row of every key."""
         base = self.store.current_versions(f"{self.name}/whole-*")[-1:]
         compacted = max(map(_batch_id, base), default=-1)
-        changes = [path for path in self.store.current_versions(f"{self.name}/changes-*") if _batch_id(path) > compacted]
-        rows = _read_versions(self.store, base + changes, StructType([*self.schema]).add("batch_id", "long"))
+        changes = self.store.current_versions(f"{self.name}/changes-*")
+        parts = base + [path for path in changes if _batch_id(path) > compacted]
+        rows = _read_versions(self.store, parts, StructType([*self.schema]).add("batch_id", "long"))
         latest = F.max_by(F.struct(*self.schema.names), "batch_id")
         return rows.groupBy(*self.keys).agg(latest.alias("latest")).select("latest.*")

@@ -19,12 +19,14 @@ _MOVIE_IDS = [*range(3, 45), -7, WIDE_ID + 1]
 
 def _ratings(random: Random) -> list[tuple]:
     def rate(user_id, movie_id):
-        return user_id, movie_id, random.randint(1, 5), random.choice([None, 0, -1, 1_650_000_000 + random.randrange(10**6)])
+        stars, recent = random.randint(1, 5), 1_650_000_000 + random.randrange(10**6)
+        return user_id, movie_id, stars, random.choice([None, 0, -1, recent])
 
     rows = [rate(GUEST, random.choice(_MOVIE_IDS)) for _ in range(700)] + [(GUEST, 3, 4, 1_650_000_000)] * 300
     rows += [rate(EXACTLY_500, random.choice(_MOVIE_IDS[:9])) for _ in range(500)]
     rows += [rate(JUST_OVER_500, random.choice(_MOVIE_IDS[5:15])) for _ in range(499)]
-    rows += [(JUST_OVER_500, None, 3, 1), (JUST_OVER_500, 5, 9, 1), (JUST_OVER_500, 5, None, 1), (EXACTLY_500, 5, None, 1)]
+    rows += [(JUST_OVER_500, None, 3, 1), (JUST_OVER_500, 5, 9, 1), (JUST_OVER_500, 5, None, 1)]
+    rows += [(EXACTLY_500, 5, None, 1)]
     for user_id in _USER_IDS:
         own = random.sample(_MOVIE_IDS, random.choice([0, 1, 3, 8, 14, 20]))
         rows += [rate(user_id, movie_id) for movie_id in [BLOCKBUSTER, UNCATALOGUED, UNCATALOGUED, *own]]
@@ -85,15 +87,21 @@ def _feed_lines() -> list[tuple]:
             *["", " ", "1::3::6::1", "1::3::0::1", "1::3::+2::1", "1::3::2", "1::3::2::1::", "1::3::2::1\x85"],
             *["1::3::2::1\r", "1:::3::2::1", "1::3::2.0::1", "1::3::2::9999999999999999999", "²::3::2::1"],
         ],
-        "users": ["1::F::1::10::00501", "2::::::::", "3:: m::31::25:::x", "", "4::F::x::1::2", "5::F::1234567890::1::2"],
+        "users": [
+            *["1::F::1::10::00501", "2::::::::", "3:: m::31::25:::x"],
+            *["", "4::F::x::1::2", "5::F::1234567890::1::2"],
+        ],
         "movies": [
             *['1::"Amélie": ÿ ::A|B', "2::::", "3:::T:::G:", "4::T\x85\n::G", f"5::{'long ' * 20_000}::G"],
             *["6::T", "7::T::G::", "8::T::::G", "x::T::G", ""],
         ],
-        "wines": [f"{wine};0.1;5", f"{wine};-0.123456789012345678;10", f"{wine};7;05", f"{wine};7;11", f"{wine};.5;5", ""],
+        "wines": [
+            *[f"{wine};0.1;5", f"{wine};-0.123456789012345678;10", f"{wine};7;05"],
+            *[f"{wine};7;11", f"{wine};.5;5", ""],
+        ],
         "mails": [f"{mail},2.5,1", f"{mail},-3,0", f"{mail},1e3,1", f"{mail},2,01", f"{mail},,1", f"{mail},1", ""],
     }
-    numbered = [(feed, f"{feed}.dat", no, text) for feed, texts in lines.items() for no, text in enumerate(texts, start=1)]
+    numbered = [(feed, f"{feed}.dat", *line) for feed, texts in lines.items() for line in enumerate(texts, start=1)]
     return [(line_id, *origin, text.encode("latin-1")) for line_id, (*origin, text) in enumerate(numbered)]
 
 
@@ -146,9 +154,11 @@ def _label_log(random: Random) -> list[tuple]:
 def _estimate_log(random: Random) -> list[tuple]:
     estimates = [*_NOT_FINITE, -0.5, 7.0, 3.999, *[4.0, 4.5, 2.5, 4.2] * 5]
     pairs = [(GUEST, movie_id) for movie_id in [UNCATALOGUED, *_MOVIE_IDS]]
-    pairs += [(user_id, movie) for user_id in _USER_IDS[-12:] for movie in random.sample(_MOVIE_IDS, random.randint(1, 14))]
+    for user_id in _USER_IDS[-12:]:
+        pairs += [(user_id, movie_id) for movie_id in random.sample(_MOVIE_IDS, random.randint(1, 14))]
+    stars = [1, 2, 3, 4, 5] * 4 + [None, 0]
     rows = [
-        (*pair, model, random.choice([1, 2, 3, 4, 5] * 4 + [None, 0]), 3.5 if model == "flat" else random.choice(estimates))
+        (*pair, model, random.choice(stars), 3.5 if model == "flat" else random.choice(estimates))
         for pair in pairs
         for model in ("alder", "birch", "flat", "Zelkova")
         if random.random() > 0.03

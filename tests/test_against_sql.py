@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, held against that statement."""
 
+import math
+
 import pytest
 
 from starfold.plans import (
@@ -51,6 +53,7 @@ STATEMENTS = {
     splitting.split_coverage: splitting_sql.SPLIT_COVERAGE,
     splitting.rating_kfold: splitting_sql.FOLDED_RATINGS,
     splitting.utility_matrix: splitting_sql.UTILITY_MATRIX,
+    splitting.popular_utility_matrix: splitting_sql.POPULAR_UTILITY_MATRIX,
     baselines.top_rated_movies: baselines_sql.TOP_RATED_MOVIES,
     baselines.popular_movies: baselines_sql.POPULAR_MOVIES,
     baselines.damped_mean_top_movies: baselines_sql.DAMPED_MEAN_MOVIES,
@@ -111,3 +114,21 @@ def test_on_odd_rows_and_the_paths_of_large_tables(spark, odd_dir, at_scale, job
     assert_same_rows(result, expected)
     plan = physical_plan(result)
     assert not any(slow in plan for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+
+
+def test_estimated_reach_is_within_five_percent(spark, medium_dir):
+    exact = {row["cohort"]: row for row in sql_result(medium_dir, exploration_sql.EXACT_COHORT_REACH).to_pylist()}
+    estimated = {row.cohort: row.asDict() for row in exploration.approx_cohort_reach(spark, medium_dir).collect()}
+    assert estimated.keys() == exact.keys()
+    for cohort, row in exact.items():
+        assert estimated[cohort]["rating_count"] == row["rating_count"]
+        assert estimated[cohort] == pytest.approx(row, rel=0.05)
+
+
+def test_estimated_quartiles_are_within_a_percent_of_their_rank(spark, medium_dir):
+    exact = {row["age"]: row["means"] for row in sql_result(medium_dir, exploration_sql.SORTED_BAND_MEANS).to_pylist()}
+    rows = exploration.approx_band_quartiles(spark, medium_dir).collect()
+    assert {row.age: row.user_count for row in rows} == {age: len(means) for age, means in exact.items()}
+    for age, count, *quartiles in rows:
+        for share, quartile in zip((0.25, 0.5, 0.75), quartiles, strict=True):
+            assert quartile in exact[age][math.floor((share - 0.01) * count) : math.ceil((share + 0.01) * count)]

@@ -29,7 +29,8 @@ def _rings(size, seed):
 
 
 def _chances(predictions):
-    return np.array([[chance for _, chance in sorted(row.probabilities.items())] for row in sorted(predictions.collect())])
+    rows = sorted(predictions.collect())
+    return np.array([[chance for _, chance in sorted(row.probabilities.items())] for row in rows])
 
 
 @pytest.mark.parametrize(("family", "labels"), [("multinomial", [0, 1, 2]), ("binomial", [0, 1])])
@@ -83,7 +84,8 @@ def test_the_kernel_machine_is_close_to_the_exact_one(spark):
         dual[row] = np.clip(dual[row] + (1 - signs[row] * gram[row] @ (dual * signs)) / gram[row, row], 0, 1)
     exact = kernel(new_features) @ (dual * signs)
     model = RadialSvm(landmarks=100).fit(examples_of(spark, features, labels))
-    margins = np.array([row.margin for row in sorted(model.predict(examples_of(spark, new_features, new_labels)).collect())])
+    predictions = model.predict(examples_of(spark, new_features, new_labels))
+    margins = np.array([row.margin for row in sorted(predictions.collect())])
     assert np.mean((margins > 0) == (exact > 0)) > 0.97
     assert np.abs(margins - exact).mean() < 0.2
 
@@ -94,7 +96,8 @@ def test_a_forest_separates_rings_in_one_region_or_many(spark, region_rows):
     features[:300], labels[:300] = features[0], labels[0]
     model = RandomForest(trees=25, groves=2, region_rows=region_rows).fit(examples_of(spark, features, 7 * labels - 2))
     assert bool(model.regions.levels) == (region_rows < 700)
-    assert_same_rows(model.bundles.groupBy("grove", "region").sum("trees").drop("region").distinct(), [(0, 15), (1, 10)])
+    trees_per_region = model.bundles.groupBy("grove", "region").sum("trees").drop("region")
+    assert_same_rows(trees_per_region.distinct(), [(0, 15), (1, 10)])
     new_features, new_labels = _rings(300, 1)
     new_features[1], new_labels[1] = new_features[0], new_labels[0]
     rows = sorted(model.predict(examples_of(spark, new_features, 7 * new_labels - 2)).collect())
@@ -114,7 +117,7 @@ def test_a_forest_is_reproducible_and_as_accurate_as_mllibs(spark):
 
 def test_a_stump_cuts_where_gini_impurity_is_least(spark):
     values = np.repeat([1.0, 2.0, 3.0, 4.0], 500)[:, None]
-    examples = examples_of(spark, values, np.repeat([0, 0, 0, 1, 1, 1, 1, 1], 250) | (np.arange(2_000) >= 550))
+    examples = examples_of(spark, values, np.arange(2_000) >= 550)
     model = RandomForest(trees=20, max_depth=1).fit(examples)
     chances = _chances(model.predict(examples_of(spark, np.array([[1.4], [1.6], [9.0]]), np.zeros(3))))
     assert chances[:, 1] == pytest.approx([0, 29 / 30, 29 / 30], abs=0.01)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from starfold.session import broadcast_limit, shuffle_partitions
 from starfold.sources.storage import small_table
@@ -81,6 +81,8 @@ def _size_in_bytes(value: Column, data_type: DataType) -> Column | int:
         return _SLOT_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(data_type, StructType):
         return sum((_size_in_bytes(value[field.name], field.dataType) for field in data_type), _SLOT_BYTES)
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return _SLOT_BYTES * (1 + F.coalesce(F.array_size(value), F.lit(0)))
     if isinstance(data_type, ArrayType):
         entries = F.aggregate(value, F.lit(0), lambda size, entry: size + _size_in_bytes(entry, data_type.elementType))
         return _SLOT_BYTES + F.coalesce(entries, F.lit(0))

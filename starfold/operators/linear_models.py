@@ -228,7 +228,7 @@ class RadialSvm:
     """
 
     c: float = 1.0
-    landmarks: int = 400
+    landmarks: int = 256
     labels: tuple[int, int] = (0, 1)
     max_iterations: int = 100
     seed: int = DEFAULT_SEED

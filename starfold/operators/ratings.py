@@ -1,7 +1,7 @@
 """The shapes that ratings take on their way to a recommender.
 
 Recommenders take *counted ratings*: rows of ``(user_id, movie_id, rating, copies)`` that stand for
-``copies`` equal ratings each. A pair that is rated over and over can so be a handful of rows.
+``copies`` equal ratings each. That way, a pair that is rated over and over takes only a few rows.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starfold.functions.literals import constant
 from starfold.functions.numeric import weighted_mean
 from starfold.operators.fits import FIT, with_fit
-from starfold.operators.skew import lookup
+from starfold.operators.skew import fits_broadcast, lookup
 from starfold.sources.schemas import HIGHEST_RATING, LOWEST_RATING
 
 PAIR = ["user_id", "movie_id"]
@@ -67,18 +67,31 @@ def dense_utility_matrix(ratings: DataFrame, users: DataFrame, movie_ids: Sequen
     return rows.select("user_id", columns.alias("movie_ids"), values.alias("cell_values"))
 
 
-def upsert_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Every pair's current rating after a delivery, with the ``outcome`` of the merge.
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """Every pair's latest rating; the highest one among equally late ones."""
+    latest = F.max(F.struct("ts", "rating")).alias("latest")
+    return ratings.groupBy(*PAIR).agg(latest).select(*PAIR, "latest.rating", "latest.ts")
 
-    The latest rating wins. At equal times a delivered one beats a stored one, and then the higher
-    one wins, so neither repeats nor the order of arrival matter.
-    """
-    columns = [*PAIR, "rating", "ts"]
-    both = stored.select(*columns, F.lit(False).alias("delivered")).unionByName(
-        delivered.select(*columns, F.lit(True).alias("delivered"))
-    )
+
+def _merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    both = stored.withColumn("delivered", F.lit(False)).unionByName(delivered.withColumn("delivered", F.lit(True)))
     winners = both.groupBy(*PAIR).agg(
         F.max(F.struct("ts", "delivered", "rating")).alias("winner"), F.bool_and("delivered").alias("is_new")
     )
     outcome = F.when(F.col("is_new"), "inserted").when(F.col("winner.delivered"), "updated").otherwise("kept")
     return winners.select(*PAIR, "winner.rating", "winner.ts", outcome.alias("outcome"))
+
+
+def upsert_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Merge a delivery into a table with one row per pair, adding each pair's ``outcome``.
+
+    The latest rating wins. At equal times a delivered one beats a stored one, and then the higher
+    one wins, so neither repeats nor the order of arrival matter. If the delivery measures small,
+    only the stored rows that it touches are shuffled.
+    """
+    stored, delivered = (ratings.select(*PAIR, "rating", "ts") for ratings in (stored, delivered))
+    if not fits_broadcast(delivered.select(*PAIR)):
+        return _merged(stored, delivered)
+    pairs = F.broadcast(delivered.select(*PAIR))
+    untouched = stored.join(pairs, PAIR, "left_anti").withColumn("outcome", F.lit("kept"))
+    return untouched.unionByName(_merged(stored.join(pairs, PAIR, "left_semi"), delivered))

@@ -98,17 +98,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", count_in: DataFrame | None = None
+) -> DataFrame:
     """Join facts to a dimension that has one row per key, however uneven the keys are among the facts.
 
     A dimension that measures small is broadcast. Otherwise only its rows for the hot keys are, so
     that the facts of those keys stay where they lie, and the even remainder is shuffled. Both
-    sides are read more than once: materialize a side that is costly to compute.
+    sides are read more than once: materialize a side that is costly to compute, or give a cheaper
+    frame with the facts' keys to ``count_in``.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = find_hot_keys(facts, keys)
+    hot = find_hot_keys(facts if count_in is None else count_in, keys)
     if hot is None:
         return facts.join(dimension, keys, how)
     hot_facts, other_facts = hot.divide(facts)

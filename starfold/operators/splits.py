@@ -6,6 +6,7 @@ and equal rows may fall on both sides of a cut.
 """
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Mapping
 from fractions import Fraction
@@ -15,12 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfold.functions.literals import translate
+from starfold.functions.literals import constant, translate
 from starfold.functions.numeric import clip
-from starfold.functions.seeded import DEFAULT_SEED, shuffle_key, uniform
+from starfold.functions.seeded import DEFAULT_SEED, key_fraction, shuffle_key, uniform
 from starfold.operators.fits import FIT, ONLY_FIT, with_fit
 from starfold.operators.ranking import POSITION_COLUMNS, shuffled_positions, sorted_positions
-from starfold.operators.skew import HotKeys, count_copies, find_hot_keys, hot_among, unfold_copies, with_copies
+from starfold.operators.skew import count_copies, find_hot_keys, hot_among, unfold_copies, with_copies
 from starfold.sources.storage import materialize
 
 TRAIN = "train"
@@ -29,6 +30,8 @@ TRAIN_SHARE = 0.8
 TEST_SHARE = 0.2
 MAX_CLASSES = 10_000
 
+_KEY_RANGES = 1_024
+
 
 def side(rows: DataFrame, name: str) -> DataFrame:
     """The rows on one side of a split."""
@@ -63,9 +66,27 @@ def _train_size(total: Column, train_share: float) -> Column:
     return F.rint(total * train_share).cast("long")
 
 
-def _cut_per_user(placed: DataFrame, train_share: float) -> DataFrame:
-    total = F.col("total")
-    return _deal_copies(placed, "split", {TRAIN: _train_size(total, train_share), TEST: total})
+def _ties(ratings: DataFrame) -> list[str]:
+    return ["rating", *ratings.drop("user_id", "movie_id", "rating", "copies").columns]
+
+
+def _split_users(ratings: DataFrame, train_share: float, seed: int) -> DataFrame:
+    key, ties, copies = shuffle_key(seed, "user_id", "movie_id"), _ties(ratings), F.col("copies")
+
+    def cut(placed: DataFrame) -> DataFrame:
+        return _deal_copies(placed, "split", {TRAIN: _train_size(F.col("total"), train_share), TEST: F.col("total")})
+
+    hot_users = find_hot_keys(ratings, ["user_id"])
+    hot_rows, other_rows = hot_users.divide(ratings) if hot_users else (None, ratings)
+    others = cut(shuffled_positions(with_copies(other_rows), ["user_id"], key, None, ties, copies))
+    if hot_rows is None:
+        return others
+    # Only hot users' rows are worth the shuffle that folds their copies. After that, a pair has one
+    # row per number of stars. With more columns it can have any number, which takes a range sort.
+    folded = count_copies(hot_rows)
+    if ties == ["rating"]:
+        return others.unionByName(cut(shuffled_positions(folded, ["user_id"], key, hot_users, ties, copies)))
+    return others.unionByName(cut(sorted_positions(folded, ["user_id"], [key, *ties], copies)))
 
 
 def split_per_user(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -74,33 +95,12 @@ def split_per_user(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: i
     Repeats of a user and movie are neighbours in the shuffle, so they stay on one side unless the
     cut falls among them, and a model is hardly ever tested on a pair that it was trained on.
     """
-    rows, key = ratings.select("user_id", "movie_id", "rating"), shuffle_key(seed, "user_id", "movie_id")
-
-    def cut(counted: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        placed = shuffled_positions(counted, ["user_id"], key, hot, ["rating"], F.col("copies"))
-        return _cut_per_user(placed, train_share)
-
-    hot_users = find_hot_keys(rows, ["user_id"])
-    if hot_users is None:
-        return cut(with_copies(rows))
-    # Only a hot user can repeat a pair often enough to be worth the extra shuffle that folds it.
-    hot_rows, other_rows = hot_users.divide(rows)
-    return cut(with_copies(other_rows)).unionByName(cut(count_copies(hot_rows), hot_users))
-
-
-def _full_order(ratings: DataFrame, key: Column) -> list[Column | str]:
-    return [key, "rating", *ratings.drop("user_id", "movie_id", "rating").columns]
+    return _split_users(ratings.select("user_id", "movie_id", "rating"), train_share, seed)
 
 
 def split_rows_per_user(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The split of `split_per_user`, as a ``split`` column on every single row with all its columns.
-
-    The other columns break ties. One pair can then have any number of distinct rows, which only a
-    range sort spreads over several tasks.
-    """
-    order = _full_order(ratings, shuffle_key(seed, "user_id", "movie_id"))
-    placed = sorted_positions(count_copies(ratings), ["user_id"], order, F.col("copies"))
-    return unfold_copies(_cut_per_user(placed, train_share)).select(*ratings.columns, "split")
+    """The split of `split_per_user`, as a ``split`` column on every single row. Other columns break ties."""
+    return unfold_copies(_split_users(ratings, train_share, seed)).select(*ratings.columns, "split")
 
 
 def coverage_per_side(ratings: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
@@ -120,18 +120,31 @@ def coverage_per_side(ratings: DataFrame, train_share: float = TRAIN_SHARE) -> D
 
 
 def fold_ratings(ratings: DataFrame, folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Shuffle all ratings and cut them into folds of equal size, as counted rows with a ``fold`` from 1."""
-    order = _full_order(ratings, shuffle_key(seed, F.lit("kfold"), "user_id", "movie_id"))
-    placed = sorted_positions(count_copies(ratings), [], order, F.col("copies"))
-    ends = {fold: F.expr(f"(total * {fold} + {folds - 1}) div {folds}") for fold in range(1, folds + 1)}
-    return _deal_copies(placed, "fold", ends)
+    """Shuffle all ratings and cut them into folds of equal size, as counted rows with a ``fold`` from 1.
+
+    The rows are counted in a fixed number of ranges of their shuffle key. That settles the fold of
+    nearly every range, and only the few ranges that a cut runs through are sorted.
+    """
+    key = shuffle_key(seed, F.lit("kfold"), "user_id", "movie_id")
+    rows = with_copies(ratings).withColumn("range", (key_fraction(key) * _KEY_RANGES).cast("int"))
+    sizes = dict(rows.groupBy("range").sum("copies").collect())
+    *starts, total = accumulate((sizes.get(number, 0) for number in range(_KEY_RANGES)), initial=0)
+    ends = [math.ceil(Fraction(total * fold, folds)) for fold in range(1, folds + 1)]
+    is_cut = F.col("range").isin([bisect_right(starts, end) - 1 for end in ends[:-1]])
+
+    fold_of_range = constant([bisect_right(ends, start) + 1 for start in starts], "array<int>")
+    settled = rows.where(~is_cut).withColumn("fold", fold_of_range[F.col("range")])
+    placed = sorted_positions(count_copies(rows.where(is_cut)), ["range"], [key, *_ties(ratings)], F.col("copies"))
+    shifted = placed.withColumn("position", F.col("position") + constant(starts, "array<bigint>")[F.col("range")])
+    dealt = _deal_copies(shifted, "fold", {fold: F.lit(end) for fold, end in enumerate(ends, start=1)})
+    return dealt.unionByName(settled).drop("range")
 
 
 def sample_exactly(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw ``size`` rows without replacement, or all if there are fewer. Every copy has its own chance."""
     drawn = unfold_copies(count_copies(rows)).withColumn("draw", uniform(seed, "copy_no", *rows.columns))
     # The winning draws lie below this bound, short of a deviation of ten standard errors. The final
-    # sort so sees little more than ``size`` rows, instead of that many from every partition.
+    # sort then sees little more than ``size`` rows, instead of that many from every partition.
     bound = (size + 10 * math.sqrt(size) + 100) / max(rows.count(), 1)
     return drawn.where(F.col("draw") < bound).orderBy("draw", *rows.columns).limit(size).select(*rows.columns)
 

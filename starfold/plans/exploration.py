@@ -186,8 +186,8 @@ def rating_master_table(spark: SparkSession, data_dir: str, output_dir: str | No
     store = TableStore(spark, output_dir)
     ratings, users, movies = (read_table(spark, data_dir, name, store) for name in ("ratings", "users", "movies"))
     raters = materialize(user_totals(ratings).select("user_id", "rating_count").join(users, "user_id", "left"))
-    wide = lookup(lookup(ratings, raters, ["user_id"]), movies, ["movie_id"]).withColumns(profile_labels())
-    master = wide.select(
+    wide = lookup(lookup(ratings, raters, ["user_id"]), movies, ["movie_id"], count_in=ratings)
+    master = wide.withColumns(profile_labels()).select(
         *ratings.columns,
         *users.drop("user_id").columns,
         *profile_labels(),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starfold.functions.demographics import AGE_LABELS, GENDER_CODES, OCCUPATION_LABELS, profile_labels
 from starfold.functions.mail_text import MAIL_FEATURES
 from starfold.operators.profiling import tally_checks
-from starfold.operators.ratings import PAIR, upsert_ratings
+from starfold.operators.ratings import PAIR, latest_ratings, upsert_ratings
 from starfold.operators.skew import count_copies
 from starfold.plans.inputs import usable_ratings
 from starfold.session import side_by_side
@@ -97,8 +97,7 @@ def merge_rating_delivery(spark: SparkSession, data_dir: str, output_dir: str |
     """
     store = TableStore(spark, output_dir)
     if not store.has("current_ratings"):
-        latest = F.max(F.struct("ts", "rating")).alias("latest")
-        start = usable_ratings(spark, data_dir).groupBy(*PAIR).agg(latest).select(*PAIR, "latest.rating", "latest.ts")
+        start = latest_ratings(usable_ratings(spark, data_dir))
         store.write("current_ratings", start.withColumn("outcome", F.lit("kept")))
     parsed = read_feed(spark, data_dir, RATING_FEED)
     store.write("ratings_quarantine", rejected_lines(parsed))

@@ -39,7 +39,8 @@ def stream_rating_ingest(
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         quarantine.append(rejected_lines(lines), batch_id)
-        table.append(lookup(lookup(loaded_lines(lines), profiles, ["user_id"]), titles, ["movie_id"]), batch_id)
+        ratings = loaded_lines(lines)
+        table.append(lookup(lookup(ratings, profiles, ["user_id"]), titles, ["movie_id"], count_in=ratings), batch_id)
 
     intake.for_each_batch(parsed, store, table.name, handle)
     return table.read()

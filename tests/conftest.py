@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starfold.operators import skew
 from starfold.session import build_session
 from starfold.sources.storage import TableStore
 from tests.odd_tables import odd_tables
-from tests.support import write_table
+from tests.support import paths_of_large_tables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -61,13 +60,6 @@ def store(spark: SparkSession, tmp_path: Path) -> TableStore:
 
 
 @pytest.fixture
-def at_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Makes small tables take the paths of large ones: hot keys, many partitions and no broadcast by size."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
-    monkeypatch.setattr(skew, "COPIES_PER_RUN", 7)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def at_scale(spark: SparkSession) -> Iterator[None]:
+    with paths_of_large_tables(spark):
+        yield

@@ -92,7 +92,7 @@ def _feed_lines() -> list[tuple]:
             *["", "4::F::x::1::2", "5::F::1234567890::1::2"],
         ],
         "movies": [
-            *['1::"Amélie": ÿ ::A|B', "2::::", "3:::T:::G:", "4::T\x85\n::G", f"5::{'long ' * 20_000}::G"],
+            *['1::"Amélie": ÿ ::A|B', "2::::", "3:::T:::G:", "4::T\x85\r::G", f"5::{'long ' * 20_000}::G"],
             *["6::T", "7::T::G::", "8::T::::G", "x::T::G", ""],
         ],
         "wines": [

@@ -1,9 +1,11 @@
 """Helpers that the tests share."""
 
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -13,10 +15,25 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starfold.operators import skew
 from starfold.sources.schemas import SCHEMAS
 from starfold.sources.storage import small_table
 
 
+@contextmanager
+def paths_of_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Treat small tables like large ones: with hot keys, many partitions and no broadcast by size."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with patch.multiple(skew, MIN_HOT_ROWS=10, COPIES_PER_RUN=7):
+            yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def write_table(data_dir: Path, name: str, rows: list[tuple]) -> None:
     """Add one file with the given rows to an input table."""
     folder = data_dir / f"{name}.parquet"

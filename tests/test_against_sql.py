@@ -1,6 +1,7 @@
 """Every job whose result SQL can state, held against that statement."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,7 +28,7 @@ from starfold.plans import (
     wines_sql,
 )
 from starfold.streaming import ratings, ratings_sql
-from tests.support import assert_same_rows, physical_plan, sql_result
+from tests.support import assert_same_rows, paths_of_large_tables, physical_plan, sql_result
 
 STATEMENTS = {
     ingestion.ingest_rating_files: ingestion_sql.DELIVERED_RATINGS,
@@ -102,16 +103,40 @@ STATEMENTS = {
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
+def _run_selected_jobs(request, spark, data_dir):
+    """The future rows and plan of every job that a selected test needs. Small jobs mostly wait, so they run at once."""
+
+    def run(job):
+        result = job(spark, data_dir)
+        return result.toArrow(), result
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in [test.callspec.params["job"] for test in tests]}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, small_dir):
+    return _run_selected_jobs(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_runs(request, spark, odd_dir):
+    with paths_of_large_tables(spark):
+        return _run_selected_jobs(request, spark, odd_dir)
+
+
 @each_job
-def test_on_the_sample_tables(spark, small_dir, job):
-    assert_same_rows(job(spark, small_dir), sql_result(small_dir, STATEMENTS[job]))
+def test_on_the_sample_tables(small_dir, sample_runs, job):
+    rows, _ = sample_runs[job].result()
+    assert_same_rows(rows, sql_result(small_dir, STATEMENTS[job]))
 
 
 @each_job
-def test_on_odd_rows_and_the_paths_of_large_tables(spark, odd_dir, at_scale, job):
-    result, expected = job(spark, odd_dir), sql_result(odd_dir, STATEMENTS[job])
-    assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+def test_on_odd_rows_and_the_paths_of_large_tables(odd_dir, odd_runs, job):
+    rows, result = odd_runs[job].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, sql_result(odd_dir, STATEMENTS[job]))
     plan = physical_plan(result)
     assert not any(slow in plan for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
@@ -122,7 +147,8 @@ def test_estimated_reach_is_within_five_percent(spark, medium_dir):
     assert estimated.keys() == exact.keys()
     for cohort, row in exact.items():
         assert estimated[cohort]["rating_count"] == row["rating_count"]
-        assert estimated[cohort] == pytest.approx(row, rel=0.05)
+        for count in ("user_count", "movie_count"):
+            assert estimated[cohort][count] == pytest.approx(row[count], rel=0.05)
 
 
 def test_estimated_quartiles_are_within_a_percent_of_their_rank(spark, medium_dir):

@@ -37,6 +37,7 @@ FEW_BLOCKS = 32
 ASKED = 0
 SIMILARITY_SCALE = 10**COMPARED_DECIMALS
 
+# The stars of two cells share a byte, so a scale may have up to 15 of them.
 _STAR_BITS = 4
 _ENTITY_BITS = 27
 _TILE = [FIT, "left_block", "right_block"]
@@ -169,6 +170,12 @@ class Similarities(NamedTuple):
     cosine: np.ndarray
     pearson: np.ndarray
 
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The index of each given pair, or -1 if it is not listed."""
+        listed, wanted = pair_keys(self.left, self.right), pair_keys(left, right)
+        index = np.searchsorted(listed, wanted)
+        return np.where(np.append(listed, -1)[index] == wanted, index, -1)
+
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """One sortable number for each pair of entity indices."""
@@ -187,33 +194,47 @@ def _billionths(numerator: np.ndarray, squared_denominator: np.ndarray) -> np.nd
     return (ratio * SIMILARITY_SCALE + np.copysign(0.5, ratio)).astype(np.int64)
 
 
+def _sorted_products(left: Cells, right: Cells, hubs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that meet outside the hubs, how often each does, and the packed stars of all meetings in that order."""
+    rated = np.flatnonzero((left.stars != ASKED) & ~np.isin(left.context, hubs))
+    i, j = equal_pairs(left.context[rated], right.context)
+    # A meeting is one number, with its pair above its two stars, so that a plain sort groups them.
+    left_part = (pair_keys(left.entity[rated], 0) << _STAR_BITS | left.stars[rated]) << _STAR_BITS
+    right_part = right.entity << 2 * _STAR_BITS | right.stars
+    meetings = left_part[i] | right_part[j]
+    meetings.sort()
+    keys = meetings >> 2 * _STAR_BITS
+    bounds = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
+    return keys[bounds[:-1]], np.diff(bounds), meetings.astype(np.uint8)
+
+
+def _terms(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+    """What two co-rated cells add to the five sums behind both measures."""
+    return [x, y, x * x, y * y, x * y]
+
+
+def _measures(n: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    sx, sy, sxx, syy, sxy = sums
+    return _billionths(sxy, sxx * syy), _billionths(n * sxy - sx * sy, (n * sxx - sx * sx) * (n * syy - sy * sy))
+
+
 def tile_similarities(left: Cells, right: Cells, hubs: np.ndarray, min_common: int) -> Similarities:
     """The pairs that have at least ``min_common`` contexts in common, not all of them hubs."""
-    own = np.flatnonzero((left.stars != ASKED) & ~np.isin(left.context, hubs))
-    i, j = equal_pairs(left.context[own], right.context)
-    # Each product is one number, its pair above its two stars, so that a plain sort groups them.
-    left_codes = (pair_keys(left.entity[own], 0) << _STAR_BITS | left.stars[own]) << _STAR_BITS
-    codes = left_codes[i] + (right.entity << 2 * _STAR_BITS | right.stars)[j]
-    codes.sort()
-    keys = codes >> 2 * _STAR_BITS
-    bounds = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
-    pairs, products = keys[bounds[:-1]], np.diff(bounds)
+    pairs, meetings, packed_stars = _sorted_products(left, right, hubs)
     a, b = pairs >> _ENTITY_BITS, pairs & ((1 << _ENTITY_BITS) - 1)
-
     hub_stars = [(left.stars_in(hub), right.stars_in(hub)) for hub in hubs]
-    common = products + sum((on_left > 0)[a] & (on_right > 0)[b] for on_left, on_right in hub_stars)
-    # One common cell always gives a cosine of 1 and no correlation, which leaves few pairs to sum up.
+    common = meetings + sum((on_left > 0)[a] & (on_right > 0)[b] for on_left, on_right in hub_stars)
+
+    # Most pairs have one common cell, which always gives a cosine of 1 and no correlation.
     cosine, pearson = np.full(len(pairs), SIMILARITY_SCALE), np.zeros(len(pairs), dtype=np.int64)
     summed = common >= max(min_common, 2)
-    stars = codes[np.repeat(summed, products)] & ((1 << 2 * _STAR_BITS) - 1)
-    x, y = np.divmod(stars, 1 << _STAR_BITS)
-    starts = np.cumsum(products[summed]) - products[summed]
-    sums = np.array([np.add.reduceat(terms, starts) for terms in (x, y, x * x, y * y, x * y)], dtype=float)
+    x, y = np.divmod(packed_stars[np.repeat(summed, meetings)], 1 << _STAR_BITS)
+    starts = np.cumsum(meetings[summed]) - meetings[summed]
+    sums = np.array([np.add.reduceat(terms, starts, dtype=float) for terms in _terms(x, y)])
     for on_left, on_right in hub_stars:
         x, y = on_left[a[summed]], on_right[b[summed]]
-        sums += np.array([x, y, x * x, y * y, x * y]) * (x * y > 0)
-    n, (sx, sy, sxx, syy, sxy) = common[summed], sums
-    cosine[summed] = _billionths(sxy, sxx * syy)
-    pearson[summed] = _billionths(n * sxy - sx * sy, (n * sxx - sx * sx) * (n * syy - sy * sy))
-    kept = common >= min_common if min_common > 1 else slice(None)
+        sums += np.array(_terms(x, y)) * (x * y > 0)
+    cosine[summed], pearson[summed] = _measures(common[summed], sums)
+
+    kept = summed if min_common > 1 else slice(None)
     return Similarities(a[kept], b[kept], common[kept], cosine[kept], pearson[kept])

@@ -4,6 +4,9 @@ The top of a tree is grown with joins and aggregations, until each of its region
 rows for a task. The tasks then grow the rest of the tree in every region (Panda et al., 2009;
 Gieseke and Igel, 2018). The trees of one grove share their top, so rows are shuffled once per
 grove rather than once per tree. Every row takes part in the bootstrap of every tree.
+
+MLlib's forest shuffles a histogram for every node and gathers all nodes in one process. That is too
+slow for hundreds of deep trees in each of dozens of folds.
 """
 
 import math
@@ -101,29 +104,45 @@ class _Draws(NamedTuple):
         return _Draws(self.bins, *(values.take(going_on) for values in (node, self.start, self.label, self.weight)))
 
 
-def _grow_bundle(
-    draws: _Draws, sizes: np.ndarray, borders: np.ndarray, max_depth: int, random: np.random.Generator
-) -> dict[str, bytes]:
-    """Grow trees level by level from their roots, which have the class ``sizes`` of the ``draws``."""
-    width, class_count = len(borders), sizes.shape[1]
-    growing, levels = np.arange(len(sizes)), []
-    while len(growing):
+class _Level(NamedTuple):
+    """The nodes at one depth of a bundle: the weight of each class in them, and their splits."""
+
+    sizes: np.ndarray
+    axis: np.ndarray
+    cut: np.ndarray
+
+    @classmethod
+    def of_leaves(cls, sizes: np.ndarray) -> "_Level":
+        return cls(sizes, np.full(len(sizes), -1), np.zeros(len(sizes)))
+
+
+def _grow_levels(
+    draws: _Draws, root_sizes: np.ndarray, borders: np.ndarray, max_depth: int, random: np.random.Generator
+) -> list[_Level]:
+    """Split all nodes of a depth at once, until each is pure, cannot be parted, or lies at ``max_depth``."""
+    width, class_count = len(borders), root_sizes.shape[1]
+    levels, growing = [_Level.of_leaves(root_sizes)], np.arange(len(root_sizes))
+    while True:
         tried_axes = random.random((width, len(growing))).argsort(axis=0)[: _axes_to_try(width)]
         axis, border, below = draws.best_splits(tried_axes, class_count)
-        level_axis, level_cut = np.full(len(sizes), -1), np.zeros(len(sizes))
-        level_axis[growing], level_cut[growing] = axis, borders[axis, border]
-        levels.append((level_axis, level_cut, sizes))
-        sizes = np.stack([below, (sizes[growing] - below).clip(0)], axis=1)[axis >= 0].reshape(-1, class_count)
-        goes_on = ((sizes > 0).sum(axis=1) > 1) & (len(levels) < max_depth)
-        growing = np.flatnonzero(goes_on)
-        if len(growing):
-            next_nodes = np.full((len(axis), 2), -1)
-            next_nodes[axis >= 0] = np.where(goes_on, np.cumsum(goes_on) - 1, -1).reshape(-1, 2)
-            draws = draws.moved(axis, border, next_nodes)
-    levels.append((np.full(len(sizes), -1), np.zeros(len(sizes)), sizes))
-    axis, cut, sizes = map(np.concatenate, zip(*levels, strict=True))
-    is_leaf = axis < 0
-    child = np.where(is_leaf, np.cumsum(is_leaf) - 1, len(levels[0][0]) + 2 * (np.cumsum(~is_leaf) - 1))
+        parents = levels[-1]
+        parents.axis[growing], parents.cut[growing] = axis, borders[axis, border]
+        above = (parents.sizes[growing] - below).clip(0)
+        child_sizes = np.stack([below, above], axis=1)[axis >= 0].reshape(-1, class_count)
+        levels.append(_Level.of_leaves(child_sizes))
+
+        mixed = (child_sizes > 0).sum(axis=1) > 1
+        if len(levels) > max_depth or not mixed.any():
+            return levels
+        next_nodes = np.full((len(growing), 2), -1)
+        next_nodes[axis >= 0] = np.where(mixed, np.cumsum(mixed) - 1, -1).reshape(-1, 2)
+        draws, growing = draws.moved(axis, border, next_nodes), np.flatnonzero(mixed)
+
+
+def _node_arrays(levels: list[_Level]) -> dict[str, bytes]:
+    sizes, axis, cut = map(np.concatenate, zip(*levels, strict=True))
+    is_leaf, roots = axis < 0, len(levels[0].sizes)
+    child = np.where(is_leaf, np.cumsum(is_leaf) - 1, roots + 2 * (np.cumsum(~is_leaf) - 1))
     votes = np.rint(LEAF_VOTES * sizes[is_leaf] / np.maximum(sizes[is_leaf].sum(axis=1, keepdims=True), 1))
     nodes = {"axis": axis, "cut": cut, "child": child, "votes": votes}
     return {name: nodes[name].astype(data_type).tobytes() for name, data_type in _NODE_ARRAYS.items()}
@@ -144,7 +163,7 @@ def _grow_region(forest: "RandomForest", classes: list[int], rows: pa.Table) ->
         tree, row = np.nonzero(bootstraps > 0)
         draws = _Draws(bins.ravel(), tree, row * len(borders), labels[row], bootstraps[tree, row])
         sizes = np.array([np.bincount(labels, weights, len(classes)) for weights in bootstraps], dtype=np.float32)
-        nodes = _grow_bundle(draws, sizes, borders, forest.max_depth, random)
+        nodes = _node_arrays(_grow_levels(draws, sizes, borders, forest.max_depth, random))
         bundles.append({"trees": len(bootstraps), **nodes, "seconds": time.perf_counter() - started})
         started = time.perf_counter()
     return {name: [bundle[name] for bundle in bundles] for name in bundles[0]}

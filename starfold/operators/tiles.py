@@ -51,6 +51,7 @@ def _grouped(rows: DataFrame, keys: Sequence[str], tasks: int) -> GroupedData:
     filled by the luck of a hash. Multiples of irrational numbers spread whole-number keys evenly.
     """
     turns = " + ".join(f"pmod({key}, {2**24}) * {step}D" for key, step in zip(keys, cycle(_IRRATIONAL_STEPS)))
+    # Renaming gives the columns new identities, as two sides that stem from one frame need.
     placed = rows.toDF(*rows.columns).withColumn("task", F.expr(f"int(({turns}) % 1 * {tasks})"))
     return placed.repartitionById(tasks, "task").groupBy(*keys, "task")
 

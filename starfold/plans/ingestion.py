@@ -1,4 +1,7 @@
-"""Loading delivered text files into typed tables, and checking and updating those tables."""
+"""Loading delivered text files into typed tables, and checking and updating those tables.
+
+A feed's files lie in ``<data_dir>/<feed>/``, or line by line in the table ``feed_lines``.
+"""
 
 from functools import reduce
 
@@ -70,13 +73,15 @@ def ingest_mail_files(spark: SparkSession, data_dir: str, output_dir: str | None
 def load_rating_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the rating, user and movie files, and return a ledger that accounts for every line of every file."""
     store = TableStore(spark, output_dir)
-    parsed = {feed: read_feed(spark, data_dir, feed) for feed in (RATING_FEED, USER_FEED, MOVIE_FEED)}
-    side_by_side(spark, lambda feed: _load(parsed[feed], feed, store), parsed)
     status = F.col("status")
-    lines = [
-        rows.select("feed", "file_name", status, F.when(status == "loaded", F.col(feed.columns[0])).alias("id"))
-        for feed, rows in parsed.items()
-    ]
+
+    def load(feed: Feed) -> DataFrame:
+        parsed = read_feed(spark, data_dir, feed)
+        _load(parsed, feed, store)
+        loaded_id = F.when(status == "loaded", F.col(feed.columns[0]))
+        return parsed.select("feed", "file_name", status, loaded_id.alias("id"))
+
+    lines = side_by_side(spark, load, [RATING_FEED, USER_FEED, MOVIE_FEED])
     ledger = (
         reduce(DataFrame.unionByName, lines)
         .groupBy("feed", "file_name")

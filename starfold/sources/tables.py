@@ -26,34 +26,40 @@ def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return path
 
 
-def _is_delivered(spark: SparkSession, data_dir: str, feed: str, table: str) -> bool:
-    """Whether a feed's text files stand in for a table."""
-    if feed not in FEEDS or matching_paths(spark, f"{data_dir}/{table}.parquet"):
-        return False
-    return bool(matching_paths(spark, f"{data_dir}/{feed}"))
+def _has_text_files(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name in FEEDS and bool(matching_paths(spark, f"{data_dir}/{name}"))
+
+
+def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line's bytes, its ``file`` and split, and a ``scan_no`` that counts up within the split."""
+    reader = spark.read.option("lineSep", "\n")
+    lines, name, identity = reader.text(path), "_metadata.file_name", "_metadata.file_path"
+    if "file_name" in lines.columns:
+        lines, name, identity = reader.schema("value string, file_name string").text(path), "file_name", "file_name"
+    return lines.select(
+        F.col("value").cast("binary"),
+        F.col(name).alias("file_name"),
+        F.col(identity).alias("file"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("scan_no"),
+    )
 
 
 def read_text_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The undecoded lines of text files, in the shape of the ``feed_lines`` table.
 
+    Files may also come in parts, each file as a folder ``file_name=<name>`` of parts in name order.
     Large files are read in splits, and only each split's line count is shuffled to number the
     lines. The scan is written down first, because a second one might cut the files differently.
     """
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("value").cast("binary"),
-            "_metadata.file_path",
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("scan_no"),
-        )
-    )
-    split = ["file_path", "file_block_start"]
+    lines = materialize(_scan_lines(spark, path))
+    split = ["file", "file_path", "file_block_start"]
     sizes = lines.groupBy(*split).agg(F.min("scan_no").alias("first_scan_no"), F.count("*").alias("lines"))
     starts = sorted_positions(sizes, [], split, F.col("lines")).select(
         *split,
         (F.col("position") - F.col("first_scan_no") + 1).alias("shift"),
-        F.min("position").over(Window.partitionBy("file_path")).alias("lines_in_earlier_files"),
+        F.min("position").over(Window.partitionBy("file")).alias("lines_in_earlier_files"),
     )
     line_id = F.col("scan_no") + F.col("shift")
     carriage_returns = F.endswith("value", F.lit(b"\r")).cast("int")
@@ -67,8 +73,8 @@ def read_text_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's parsed lines, from its text files or from the ``feed_lines`` table that holds them."""
-    if _is_delivered(spark, data_dir, feed.name, "feed_lines"):
+    """A feed's parsed lines, from its text files or else from the ``feed_lines`` table."""
+    if _has_text_files(spark, data_dir, feed.name):
         return feed.parse(read_text_files(spark, f"{data_dir}/{feed.name}", feed))
     return feed.parse(read_table(spark, data_dir, "feed_lines"))
 
@@ -88,10 +94,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, quarantine: TableS
 
     If it comes as text files, they are parsed once, and bad lines are written to ``quarantine``.
     """
-    if not _is_delivered(spark, data_dir, name, name):
+    if not _has_text_files(spark, data_dir, name) or matching_paths(spark, f"{data_dir}/{name}.parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(_table_path(spark, data_dir, name))
     feed = FEEDS[name]
-    parsed = feed.parse(read_text_files(spark, f"{data_dir}/{name}", feed))
+    parsed = read_feed(spark, data_dir, feed)
     if quarantine:
         quarantine.write(f"{name}_quarantine", rejected_lines(parsed))
     return materialize(_as_table(parsed, feed))

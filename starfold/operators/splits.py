@@ -10,6 +10,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Mapping
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -70,23 +71,20 @@ def _ties(ratings: DataFrame) -> list[str]:
     return ["rating", *ratings.drop("user_id", "movie_id", "rating", "copies").columns]
 
 
-def _split_users(ratings: DataFrame, train_share: float, seed: int) -> DataFrame:
+def _split_users(ratings: DataFrame, train_share: float, seed: int) -> list[DataFrame]:
+    """The split rows of ordinary users and, if there are hot users, their split and counted rows."""
     key, ties, copies = shuffle_key(seed, "user_id", "movie_id"), _ties(ratings), F.col("copies")
-
-    def cut(placed: DataFrame) -> DataFrame:
-        return _deal_copies(placed, "split", {TRAIN: _train_size(F.col("total"), train_share), TEST: F.col("total")})
-
     hot_users = find_hot_keys(ratings, ["user_id"])
-    hot_rows, other_rows = hot_users.divide(ratings) if hot_users else (None, ratings)
-    others = cut(shuffled_positions(with_copies(other_rows), ["user_id"], key, None, ties, copies))
-    if hot_rows is None:
-        return others
+    hot_rows, ordinary_rows = hot_users.divide(ratings) if hot_users else (None, ratings)
+    placed = [shuffled_positions(with_copies(ordinary_rows), ["user_id"], key, None, ties, copies)]
     # Only hot users' rows are worth the shuffle that folds their copies. After that, a pair has one
     # row per number of stars. With more columns it can have any number, which takes a range sort.
-    folded = count_copies(hot_rows)
-    if ties == ["rating"]:
-        return others.unionByName(cut(shuffled_positions(folded, ["user_id"], key, hot_users, ties, copies)))
-    return others.unionByName(cut(sorted_positions(folded, ["user_id"], [key, *ties], copies)))
+    if hot_users and ties == ["rating"]:
+        placed.append(shuffled_positions(count_copies(hot_rows), ["user_id"], key, hot_users, ties, copies))
+    elif hot_users:
+        placed.append(sorted_positions(count_copies(hot_rows), ["user_id"], [key, *ties], copies))
+    ends = {TRAIN: _train_size(F.col("total"), train_share), TEST: F.col("total")}
+    return [_deal_copies(rows, "split", ends) for rows in placed]
 
 
 def split_per_user(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -95,12 +93,15 @@ def split_per_user(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: i
     Repeats of a user and movie are neighbours in the shuffle, so they stay on one side unless the
     cut falls among them, and a model is hardly ever tested on a pair that it was trained on.
     """
-    return _split_users(ratings.select("user_id", "movie_id", "rating"), train_share, seed)
+    parts = _split_users(ratings.select("user_id", "movie_id", "rating"), train_share, seed)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def split_rows_per_user(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """The split of `split_per_user`, as a ``split`` column on every single row. Other columns break ties."""
-    return unfold_copies(_split_users(ratings, train_share, seed)).select(*ratings.columns, "split")
+    ordinary, *hot = _split_users(ratings, train_share, seed)
+    parts = [rows.select(*ratings.columns, "split") for rows in (ordinary, *map(unfold_copies, hot))]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def coverage_per_side(ratings: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:

@@ -1,8 +1,9 @@
 """Training many independent models in the same Spark jobs.
 
-Every trainable operator fits one model for each value of the column ``fit_no``, and applies to a
-row the model with the row's number. Thirty folds then cost as many passes as one. A frame without
-that column is a single fit. The number of fits is a setting of a job and never grows with its data.
+An operator that can be cross-validated fits one model for each value of the column ``fit_no``, and
+applies to a row the model with the row's number. Thirty folds then cost as many passes as one. A
+frame without that column is a single fit. The number of fits is a setting of a job, and never
+grows with its data.
 """
 
 from collections.abc import Mapping

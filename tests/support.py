@@ -40,7 +40,10 @@ def write_table(data_dir: Path, name: str, rows: list[tuple]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):05d}.parquet")
+    # A running stream must not see half a file, so the file gets its name when it is complete.
+    path = folder / f"part-{len(list(folder.iterdir())):05d}.parquet"
+    pq.write_table(table, folder / "_incoming")
+    (folder / "_incoming").rename(path)
 
 
 def examples_of(spark: SparkSession, features: np.ndarray, labels: np.ndarray, first_id: int = 0) -> DataFrame:

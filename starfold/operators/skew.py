@@ -69,11 +69,15 @@ def hot_among(rows: DataFrame, keys: Sequence[str], sizes: Sequence[tuple]) -> H
     return HotKeys(list(keys), small_table(spark, hot, rows.select(*keys, F.lit(1).alias("pieces")).schema))
 
 
+def hot_by_count(counts: DataFrame, keys: Sequence[str], tolerated_rows: int = 0) -> HotKeys | None:
+    """The hot keys with more than ``tolerated_rows``, if there are any, given a table of each key's ``count``."""
+    busy = counts.select(*keys, "count").where(F.col("count") > max(MIN_HOT_ROWS, tolerated_rows))
+    return hot_among(counts, keys, busy.orderBy(F.desc("count")).limit(_most_hot_keys(counts.sparkSession)).collect())
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], tolerated_rows: int = 0) -> HotKeys | None:
     """Count the rows of every key, and return the hot keys with more than ``tolerated_rows``, if there are any."""
-    counts = rows.groupBy(*keys).count().where(F.col("count") > max(MIN_HOT_ROWS, tolerated_rows))
-    busiest = counts.orderBy(F.desc("count")).limit(_most_hot_keys(rows.sparkSession)).collect()
-    return hot_among(rows, keys, busiest)
+    return hot_by_count(rows.groupBy(*keys).count(), keys, tolerated_rows)
 
 
 def _size_in_bytes(value: Column, data_type: DataType) -> Column | int:
@@ -98,6 +102,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def join_around(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys | None, how: str = "left"
+) -> DataFrame:
+    """As `lookup`, when the facts' hot keys are known: their dimension rows are broadcast, and the rest is joined."""
+    keys = list(keys)
+    if hot is None:
+        return facts.join(dimension, keys, how)
+    hot_facts, other_facts = hot.divide(facts)
+    hot_dimension, _ = hot.divide(dimension)
+    return other_facts.join(dimension, keys, how).unionByName(hot_facts.join(F.broadcast(hot_dimension), keys, how))
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", count_in: DataFrame | None = None
 ) -> DataFrame:
@@ -111,12 +127,7 @@ def lookup(
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = find_hot_keys(facts if count_in is None else count_in, keys)
-    if hot is None:
-        return facts.join(dimension, keys, how)
-    hot_facts, other_facts = hot.divide(facts)
-    hot_dimension, _ = hot.divide(dimension)
-    return other_facts.join(dimension, keys, how).unionByName(hot_facts.join(F.broadcast(hot_dimension), keys, how))
+    return join_around(facts, dimension, keys, find_hot_keys(facts if count_in is None else count_in, keys), how)
 
 
 def with_copies(rows: DataFrame) -> DataFrame:

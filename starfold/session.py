@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,8 +50,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``job`` for every item at once, so that their Spark stages share the cluster.
 
-    The calls inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    The calls inherit the caller's context, job group and tags, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [call.result() for call in running]

@@ -1,13 +1,18 @@
 """Durable storage for intermediate tables and job results.
 
-Nothing here overwrites or deletes a file. A table is replaced by writing its next version beside
-the last one, so a job that stops halfway leaves the last complete version in force.
+No result is ever overwritten or deleted. A table is replaced by writing its next version beside
+the last one, so a job that stops halfway leaves the last complete version in force. Only scratch
+tables are removed, and only by the call that wrote them.
 """
 
+import dataclasses
+import functools
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextvars import ContextVar
+from typing import ParamSpec, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +23,14 @@ from starfold.session import side_by_side
 
 logger = logging.getLogger(__name__)
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
 LOGGED_ROWS = 25
 
+# The scratch tables written so far by the innermost running call of a `frees_scratch` function.
+_scratch_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
@@ -38,11 +49,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starfold/{spark.sparkContext.applicationId}/{purpose}/{uuid.uuid4().hex}"
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    file_system, location = _located(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -56,7 +72,47 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result survives lost executors, prunes columns, and shows the optimizer its true size.
     """
-    return _write_and_read(rows, fresh_folder(rows.sparkSession, "scratch"))
+    path = fresh_folder(rows.sparkSession, "scratch")
+    _scratch_tables.get([]).append((rows.sparkSession, path))
+    return _write_and_read(rows, path)
+
+
+def _folders_read_by(result: object) -> set[str]:
+    """The names of the folders that a frame reads, or the frames in a collection or a dataclass."""
+    if isinstance(result, DataFrame):
+        return {file.split("/")[-2] for file in result.inputFiles()}
+    if dataclasses.is_dataclass(result):
+        return _folders_read_by(vars(result))
+    if isinstance(result, Mapping):
+        return _folders_read_by(list(result.values()))
+    return set().union(*map(_folders_read_by, result)) if isinstance(result, list | tuple) else set()
+
+
+def frees_scratch(function: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Decorator: when the function ends, delete the tables that it materialized and its result does not read.
+
+    The result may be a frame, or a collection or dataclass that holds frames. The tables that it
+    does read pass to the enclosing call, which frees them in turn if it can.
+    """
+
+    @functools.wraps(function)
+    def scoped(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        written, needed = [], set()
+        scope = _scratch_tables.set(written)
+        try:
+            result = function(*args, **kwargs)
+            needed = _folders_read_by(result) if written else needed
+            return result
+        finally:
+            _scratch_tables.reset(scope)
+            for spark, path in written:
+                if path.rpartition("/")[2] in needed:
+                    _scratch_tables.get([]).append((spark, path))
+                else:
+                    file_system, location = _located(spark, path)
+                    file_system.delete(location, True)
+
+    return scoped
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -55,6 +55,12 @@ def _located(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path as Spark understands it, with its scheme, so that it means the same in every process."""
+    file_system, location = _located(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, on any file system that Spark can read."""
     file_system, location = _located(spark, pattern)

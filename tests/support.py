@@ -1,7 +1,7 @@
 """Helpers that the tests share."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -64,10 +64,10 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def sql_result(data_dir: str | Path, sql: str) -> pa.Table:
+def sql_result(data_dir: str | Path, sql: str, tables: Iterable[str] = tuple(SCHEMAS)) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path

@@ -18,7 +18,7 @@ FEATURE_BINS = 64
 BINS_PER_PAIR_BIN = 4
 PAIRS = 8
 FEATURE_CYCLES = 60
-PAIR_CYCLES = 20
+PAIR_CYCLES = 60
 LEARNING_RATE = 0.05
 MIN_LEAF_ROWS = 2
 LEAF_PENALTY = 1.0

@@ -85,7 +85,8 @@ def _visits(nodes: DataFrame, index: MultiIndex, reach: float) -> DataFrame:
     def tile_of(cell: Column) -> Column:
         return F.floor(cell / TILE_CELLS)
 
-    walked = with_computed(nodes, "cells", "array<long>", F.col("vector"), lambda: visited, _QUERIES_AT_ONCE * index.width)
+    values_at_once = _QUERIES_AT_ONCE * index.width
+    walked = with_computed(nodes, "cells", "array<long>", F.col("vector"), lambda: visited, values_at_once)
     homed = walked.withColumn("home", F.col("cells")[0]).drop("vector")
     upwards = homed.withColumn("cells", F.filter("cells", lambda cell: cell >= F.col("home")))
     tiled = upwards.withColumn("tile", F.explode(F.array_distinct(F.transform("cells", tile_of))))
@@ -132,7 +133,9 @@ def _tile_summaries(nodes: DataFrame, index: MultiIndex, reach: float, threshold
     return materialize(tiles.applyInArrow(lambda tile: _verify(threshold, tile), TILE_SUMMARY))
 
 
-def _count_true_links(queries: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_true_links(
+    queries: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     links, spaces = 0, queries["space"].to_numpy()
     for batch in batches:
         batch_spaces = batch["space"].to_numpy(zero_copy_only=False)

@@ -84,7 +84,9 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", digest.alias("text_sha256"))
 
 
-def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3, seed: int = DEFAULT_SEED) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.3, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Score every document's quality by a model that never sees the labels of a held-out fifth."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     scored = QualityClassifier.fit(docs, labels.where(~_is_held_out()), seed=seed).score(docs)

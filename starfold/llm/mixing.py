@@ -44,7 +44,7 @@ class Recipe:
 
     def __post_init__(self):
         if len(self.weights) * self.shards > MAX_QUOTAS:
-            raise ValueError(f"Sources times shards may be {MAX_QUOTAS} at most. Group the sources or use fewer shards.")
+            raise ValueError(f"Sources times shards may be {MAX_QUOTAS} at most. Group the sources.")
         if min([self.scale, *self.weights.values()]) < 0 or min(self.max_repeats, self.block_words, self.shards) < 1:
             raise ValueError("Weights and scale cannot be negative, and repeats, blocks and shards must be positive.")
 
@@ -152,7 +152,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     spark, sources = docs.sparkSession, list(recipe.weights)
     sized = docs.select("doc_id", "source", _draw(recipe.seed).alias("draw"), word_count("text").alias("size"))
     numbers = small_table(spark, list(enumerate(sources)), "source_no long, name string")
-    sized = materialize(sized.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("name")), "left").drop("name"))
+    sized = materialize(sized.join(F.broadcast(numbers), F.expr("source <=> name"), "left").drop("name"))
     totals = dict(sized.groupBy("source_no").agg(F.sum("size")).collect())
     sizes = np.array([totals.get(number, 0) for number in range(len(sources))], np.int64)
     weights = np.array(list(recipe.weights.values()), float)
@@ -185,5 +185,5 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     taken = plan_mix(docs, recipe).documents.where(F.col("size") > 0).groupBy("draw")
     copies = taken.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
     drawn = docs.select(_draw(recipe.seed).alias("draw"), F.struct("*").alias("row"))
-    repeated = drawn.join(copies.hint("shuffle_hash"), "draw").select("row", F.explode(F.array_repeat(F.lit(0), "copies")))
-    return repeated.select("row.*")
+    counted = drawn.join(copies.hint("shuffle_hash"), "draw")
+    return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")

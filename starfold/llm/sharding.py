@@ -111,7 +111,7 @@ def assign_shards(
     points = materialize(points)
     starts = materialize(_level_starts(points, axes))
     levels = points.withColumns({f"starts_{axis}": starts.select(axis).scalar() for axis in axes})
-    levels = levels.select("row", "weight", *[_level(F.col(axis), F.col(f"starts_{axis}")).alias(axis) for axis in axes])
+    levels = levels.withColumns({axis: _level(F.col(axis), F.col(f"starts_{axis}")) for axis in axes})
     indexed = levels.select("row", "weight", hilbert_index([F.col(axis) for axis in axes]).alias("curve_index"))
     order = ["curve_index", *[F.col("row")[name] for name in ties]]
     ranked = sorted_positions(materialize(indexed), [], order, F.col("weight"))

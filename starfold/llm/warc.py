@@ -209,7 +209,7 @@ class WarcArchive:
 
     @property
     def index(self) -> DataFrame:
-        """Every record's ``page_id``, ``url``, ``record_type``, payload ``digest``, ``file``, ``offset`` and ``length``."""
+        """Each record's ``page_id``, ``url``, ``record_type``, ``digest``, ``file``, ``offset`` and ``length``."""
         return self.store.read("index")
 
     @frees_scratch
@@ -238,7 +238,7 @@ class WarcArchive:
         return dealt.sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(_RECORD))
 
     def pages(self, entries: DataFrame) -> DataFrame:
-        """As `records`, with each revisit's payload read from its response, whether or not that is among the entries."""
+        """As `records`, with each revisit's payload read from its response, even if that is not among the entries."""
         is_revisit = F.col("record_type") == "revisit"
         revisits = materialize(self.records(entries.where(is_revisit)).drop("payload"))
         wanted = revisits.select(F.col("refers_to").alias("page_id"), "digest").distinct()

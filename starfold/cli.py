@@ -1,9 +1,10 @@
-"""The command line: ``starfold JOB --data DIR [--output DIR]``."""
+"""The command line: ``starfold JOB --data DIR [--output DIR] [--SETTING VALUE ...]``."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,13 +16,14 @@ from starfold.plans import (
     evaluation,
     exploration,
     ingestion,
+    serving,
     spam,
     splitting,
     tuning,
     wines,
 )
 from starfold.session import build_session
-from starfold.sources.storage import TableStore
+from starfold.sources.storage import TableStore, frees_scratch
 from starfold.streaming import ratings, scoring
 from starfold.streaming.sinks import Intake
 
@@ -32,6 +34,7 @@ JOB_MODULES = (
     baselines,
     collaborative,
     cold_start,
+    serving,
     benchmark,
     tuning,
     wines,
@@ -48,43 +51,66 @@ def _is_job(function: Callable) -> bool:
     return takes_data and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that turns a session and a data folder into a result."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _settings(job: Callable) -> dict[str, object]:
+    """A job's settings, which are its keyword-only parameters, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {one.name: one.default for one in parameters if one.kind is one.KEYWORD_ONLY}
+
+
+def _parsing(default: object) -> dict:
+    """How to read a setting that has such a default."""
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction}
+    if isinstance(default, tuple):
+        return {"type": type(default[0]), "nargs": "+"}
+    return {"type": str if default is None else type(default)}
+
+
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starfold", description="Run one job, store its result and show it.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data", required=True, help="the folder of the input tables or delivered files")
         command.add_argument("--output", help="the folder for the results (default: under spark.checkpoint.dir)")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show (default: 20)")
+        for setting, default in _settings(job).items():
+            option = f"--{setting.replace('_', '-')}"
+            command.add_argument(option, default=default, help="(default: %(default)s)", **_parsing(default))
         if "intake" in inspect.signature(job).parameters:
             command.add_argument("--poll", help="keep running and look for new files this often, e.g. '1 minute'")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+@frees_scratch
+def _run(job: Callable[..., DataFrame], store: TableStore, options: argparse.Namespace) -> DataFrame:
+    settings = {name: getattr(options, name) for name in _settings(job)}
+    if "poll" in options:
+        settings["intake"] = Intake(poll_interval=options.poll)
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(store.spark, options.data, store.folder, **settings)
+    return store.write(options.job, job(store.spark, options.data, **settings))
+
+
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that the arguments name."""
-    options = _parser().parse_args(arguments)
+    options = _parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starfold").setLevel(logging.INFO)
-    spark = build_session(f"starfold {options.job}")
-    job, store = jobs()[options.job], TableStore(spark, options.output)
-    extras = {"intake": Intake(poll_interval=options.poll)} if "poll" in options else {}
+    store = TableStore(build_session(f"starfold {options.job}"), options.output)
     try:
-        if "output_dir" in inspect.signature(job).parameters:
-            result = job(spark, options.data, store.folder, **extras)
-        else:
-            result = store.write(options.job, job(spark, options.data))
+        result = _run(jobs(modules)[options.job], store, options)
     except FileNotFoundError as missing:
         raise SystemExit(f"starfold: {missing}") from missing
     result.show(options.rows, truncate=60)

@@ -6,10 +6,10 @@ compares one left block with one right block. Only cells are shuffled, never pai
 
 - An entity is spread over all the tiles of its row and of its column. The few that have too many
   cells even for that take no part in the tiles; see `starfold.operators.hot_entities`.
-- A busy context, such as a shared account, would pair all its entities with each other. Each tile
-  therefore sets its busiest contexts aside as *hubs*, and only looks their cells up for the pairs
-  that other contexts bring together. A pair that only hubs connect has no more common cells than
-  there are hubs, so nothing is lost.
+- A busy context, such as a shared account, would pair all its entities with each other. Every left
+  entity therefore sets its own busiest contexts aside, and only looks their cells up for the pairs
+  that its other contexts bring together. A pair that nothing else connects has no more common cells
+  than were set aside, so nothing is lost, however many busy contexts there are.
 """
 
 import math
@@ -19,15 +19,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.functions.numeric import COMPARED_DECIMALS
+from starfold.functions.numeric import COMPARED_DECIMALS, array_sum
 from starfold.functions.seeded import hash_bucket
 from starfold.operators.fits import FIT
 from starfold.operators.ratings import pair_means
-from starfold.operators.skew import find_hot_keys
-from starfold.operators.tiles import Columns, map_tiles
+from starfold.operators.skew import find_hot_keys, lookup
+from starfold.operators.tiles import Columns, map_tiles, places_in_runs
+from starfold.sources.storage import materialize
 
 # A tile multiplies about this many pairs of cells, and is not cut smaller than a tenth of that.
 TILE_PRODUCTS = 4_000_000
@@ -61,16 +62,35 @@ def star_cells(ratings: DataFrame) -> DataFrame:
     return pair_means(ratings).withColumn("stars", F.floor(F.col("rating") + 0.5).cast("byte")).drop("rating", "copies")
 
 
-def _loads(cells: DataFrame) -> list[Row]:
-    """Each fit's number of ``cells``, and the number of ``products`` outside its busiest context."""
-    size = F.count("*").cast("double")
-    return (
-        cells.groupBy(FIT, "context")
-        .agg(size.alias("cells"), (size * F.count_if(F.col("stars") != ASKED)).alias("products"))
-        .groupBy(FIT)
-        .agg(F.sum("cells").alias("cells"), (F.sum("products") - F.max("products")).alias("products"))
-        .collect()
+class _Load(NamedTuple):
+    cells: float
+    products: float
+
+
+def _saved_products(cells: DataFrame, busy: DataFrame, set_aside: int, min_common: int) -> dict[int, float]:
+    """Each fit's products that are avoided in the ``busy`` contexts, by setting cells aside and by asks' detours."""
+    is_rated = F.col("stars") != ASKED
+    aside = array_sum(F.slice(F.sort_array(F.collect_list(F.when(is_rated, F.col("rated"))), asc=False), 1, set_aside))
+    asked = F.collect_list(F.when(~is_rated, F.col("rated")))
+    detour = F.col("aside") if min_common <= set_aside else F.lit(0.0)
+    saved = F.col("aside") + array_sum(F.transform("asked", lambda size: F.greatest(size - detour, F.lit(0.0))))
+    in_busy = lookup(cells, busy, [FIT, "context"], "inner")
+    per_entity = in_busy.groupBy(FIT, "entity").agg(aside.alias("aside"), asked.alias("asked"))
+    return dict(per_entity.groupBy(FIT).agg(F.sum(saved)).collect())
+
+
+def _loads(cells: DataFrame, set_aside: int, min_common: int, tile_products: int) -> list[_Load]:
+    """Each fit's cells and products. Savings are counted only in contexts that would fill a tile by themselves."""
+    sizes = cells.groupBy(FIT, "context").agg(
+        F.count("*").cast("double").alias("cells"), F.count_if(F.col("stars") != ASKED).cast("double").alias("rated")
     )
+    products = F.col("cells") * F.col("rated")
+    totals = sizes.groupBy(FIT).agg(F.sum("cells"), F.sum(products), F.max(products)).collect()
+    saved = {}
+    if any(largest > tile_products for *_, largest in totals):
+        busy = sizes.where(products > tile_products).drop("cells")
+        saved = _saved_products(cells, materialize(busy), set_aside, min_common)
+    return [_Load(size, all_products - saved.get(fit, 0)) for fit, size, all_products, _ in totals]
 
 
 @dataclass(frozen=True)
@@ -83,13 +103,15 @@ class Tiling:
     hot_cells: DataFrame | None
 
     @classmethod
-    def plan(cls, cells: DataFrame, axis: Axis, tile_products: int = TILE_PRODUCTS) -> "Tiling":
-        """Size the blocks from the number of products that the largest fit needs."""
+    def plan(
+        cls, cells: DataFrame, axis: Axis, tile_products: int = TILE_PRODUCTS, set_aside: int = 1, min_common: int = 2
+    ) -> "Tiling":
+        """Size the blocks from the products that `tile_similarities` needs for the largest fit."""
         cells = cells.select(FIT, F.col(axis.entity).alias("entity"), F.col(axis.context).alias("context"), "stars")
-        loads, hot_cells, tolerated = _loads(cells), None, tile_products // 4
+        loads, hot_cells, tolerated = _loads(cells, set_aside, min_common, tile_products), None, tile_products // 4
         if any(load.cells > tolerated for load in loads) and (hot := find_hot_keys(cells, [FIT, "entity"], tolerated)):
             hot_cells, cells = hot.divide(cells)
-            loads = _loads(cells)
+            loads = _loads(cells, set_aside, min_common, tile_products)
         work = max([load.products + load.cells for load in loads], default=0) / tile_products
         size = max([load.cells for load in loads], default=0) / tile_products
         cores_per_fit = cells.sparkSession.sparkContext.defaultParallelism / max(len(loads), 1)
@@ -127,21 +149,29 @@ class Tiling:
         return strips.join(routes, [FIT, "context", own]).withColumn(other, F.explode(other))
 
 
-def equal_pairs(keys: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All indices ``(i, j)`` with ``keys[i] == sorted_keys[j]``, ordered by ``i`` and then ``j``."""
+def equal_ranges(keys: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key's run in ``sorted_keys`` starts, and how long it is."""
     first = np.searchsorted(sorted_keys, keys, "left")
-    counts = np.searchsorted(sorted_keys, keys, "right") - first
-    i = np.repeat(np.arange(len(keys)), counts)
+    return first, np.searchsorted(sorted_keys, keys, "right") - first
+
+
+def spelt_out(first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every index in some ranges, in order: the number of its range, and the index."""
+    i = np.repeat(np.arange(len(first)), counts)
     return i, np.arange(len(i)) + np.repeat(first + counts - np.cumsum(counts), counts)
 
 
 class Cells(NamedTuple):
-    """One side of a tile, ordered by context and then entity. ``entity`` is an index into the sorted ``ids``."""
+    """One side of a tile, ordered by context and then entity. ``entity`` is an index into the sorted ``ids``.
+
+    A context is also known by the index of its first cell, and ``keys`` joins that to the entity.
+    """
 
     ids: np.ndarray
     context: np.ndarray
     entity: np.ndarray
     stars: np.ndarray
+    keys: np.ndarray
 
     @classmethod
     def unpack(cls, strips: pa.Table) -> "Cells":
@@ -150,15 +180,17 @@ class Cells(NamedTuple):
         contexts, context = np.unique(strips["context"].to_numpy(), return_inverse=True)
         context = np.repeat(context, entities.value_lengths().to_numpy())
         ids, entity = np.unique(entities.flatten().to_numpy(), return_inverse=True)
-        order = np.argsort(pair_keys(context, entity))
-        return cls(ids, contexts[context[order]], entity[order], stars.flatten().to_numpy()[order].astype(np.int64))
+        sizes = np.bincount(context)
+        keys = pair_keys((np.cumsum(sizes) - sizes)[context], entity)
+        order = np.argsort(keys)
+        ordered_stars = stars.flatten().to_numpy()[order].astype(np.int64)
+        return cls(ids, contexts[context[order]], entity[order], ordered_stars, keys[order])
 
-    def stars_in(self, context: int) -> np.ndarray:
-        """Every entity's stars in one context; 0 where it has none."""
-        stars = np.zeros(len(self.ids), dtype=np.int64)
-        found = (self.context == context) & (self.stars != ASKED)
-        stars[self.entity[found]] = self.stars[found]
-        return stars
+    def stars_at(self, first_cell: np.ndarray, entity: np.ndarray) -> np.ndarray:
+        """The stars of some entities in the contexts that start at the given cells; 0 where there are none."""
+        wanted = pair_keys(first_cell, entity)
+        index = np.searchsorted(self.keys, wanted).clip(max=len(self.keys) - 1)
+        return self.stars[index] * (self.keys[index] == wanted)
 
 
 class Similarities(NamedTuple):
@@ -182,11 +214,28 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left << _ENTITY_BITS | right
 
 
-def busiest_contexts(left: Cells, right: Cells, count: int) -> np.ndarray:
-    """The contexts that would bring the most pairs together."""
-    contexts, on_left = np.unique(left.context, return_counts=True)
-    on_right = np.searchsorted(right.context, contexts, "right") - np.searchsorted(right.context, contexts, "left")
-    return contexts[np.argsort(-on_left * on_right)[:count]]
+class Meetings(NamedTuple):
+    """Where left cells meet right ones: the ``first`` right cell of each one's context or -1, and their ``count``.
+
+    ``aside`` holds each entity's cells that are only looked up, and ``paired`` those that are
+    multiplied out. One more cell at the end meets nothing, and stands for a lacking one.
+    """
+
+    first: np.ndarray
+    count: np.ndarray
+    aside: np.ndarray
+    paired: np.ndarray
+
+    @classmethod
+    def of(cls, left: Cells, right: Cells, set_aside: int, wanted: np.ndarray | bool = True) -> "Meetings":
+        """Set aside the ``wanted`` rated cells that have the most company, so many for each entity."""
+        first, count = equal_ranges(left.context, right.context)
+        rated = np.flatnonzero((left.stars != ASKED) & (count > 0) & wanted)
+        rated = rated[np.lexsort((-count[rated], left.entity[rated]))]
+        place = places_in_runs(left.entity[rated])
+        busiest, aside = place < set_aside, np.full((set_aside, len(left.ids)), -1)
+        aside[place[busiest], left.entity[rated[busiest]]] = rated[busiest]
+        return cls(np.append(np.where(count > 0, first, -1), -1), np.append(count, 0), aside, rated[~busiest])
 
 
 def _billionths(numerator: np.ndarray, squared_denominator: np.ndarray) -> np.ndarray:
@@ -194,10 +243,14 @@ def _billionths(numerator: np.ndarray, squared_denominator: np.ndarray) -> np.nd
     return (ratio * SIMILARITY_SCALE + np.copysign(0.5, ratio)).astype(np.int64)
 
 
-def _sorted_products(left: Cells, right: Cells, hubs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs that meet outside the hubs, how often each does, and the packed stars of all meetings in that order."""
-    rated = np.flatnonzero((left.stars != ASKED) & ~np.isin(left.context, hubs))
-    i, j = equal_pairs(left.context[rated], right.context)
+def _sorted_products(left: Cells, right: Cells, plan: Meetings, ascending: bool) -> tuple[np.ndarray, ...]:
+    """The pairs that the paired cells bring together, how often, and the packed stars of all meetings in that order."""
+    rated = plan.paired
+    start, end = plan.first[rated], plan.first[rated] + plan.count[rated]
+    if ascending:
+        next_higher = np.searchsorted(right.ids, left.ids, "right")
+        start = np.searchsorted(right.keys, pair_keys(start, next_higher[left.entity[rated]]))
+    i, j = spelt_out(start, end - start)
     # A meeting is one number, with its pair above its two stars, so that a plain sort groups them.
     left_part = (pair_keys(left.entity[rated], 0) << _STAR_BITS | left.stars[rated]) << _STAR_BITS
     right_part = right.entity << 2 * _STAR_BITS | right.stars
@@ -218,12 +271,14 @@ def _measures(n: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _billionths(sxy, sxx * syy), _billionths(n * sxy - sx * sy, (n * sxx - sx * sx) * (n * syy - sy * sy))
 
 
-def tile_similarities(left: Cells, right: Cells, hubs: np.ndarray, min_common: int) -> Similarities:
-    """The pairs that have at least ``min_common`` contexts in common, not all of them hubs."""
-    pairs, meetings, packed_stars = _sorted_products(left, right, hubs)
+def tile_similarities(
+    left: Cells, right: Cells, plan: Meetings, min_common: int, ascending: bool = False
+) -> Similarities:
+    """The pairs, or those of ``ascending`` ids, that share ``min_common`` or more contexts, not all set aside."""
+    pairs, meetings, packed_stars = _sorted_products(left, right, plan, ascending)
     a, b = pairs >> _ENTITY_BITS, pairs & ((1 << _ENTITY_BITS) - 1)
-    hub_stars = [(left.stars_in(hub), right.stars_in(hub)) for hub in hubs]
-    common = meetings + sum((on_left > 0)[a] & (on_right > 0)[b] for on_left, on_right in hub_stars)
+    looked_up = [(cells, right.stars_at(plan.first[cells][a], b)) for cells in plan.aside]
+    common = meetings + sum(on_right > 0 for _, on_right in looked_up)
 
     # Most pairs have one common cell, which always gives a cosine of 1 and no correlation.
     cosine, pearson = np.full(len(pairs), SIMILARITY_SCALE), np.zeros(len(pairs), dtype=np.int64)
@@ -231,9 +286,9 @@ def tile_similarities(left: Cells, right: Cells, hubs: np.ndarray, min_common: i
     x, y = np.divmod(packed_stars[np.repeat(summed, meetings)], 1 << _STAR_BITS)
     starts = np.cumsum(meetings[summed]) - meetings[summed]
     sums = np.array([np.add.reduceat(terms, starts, dtype=float) for terms in _terms(x, y)])
-    for on_left, on_right in hub_stars:
-        x, y = on_left[a[summed]], on_right[b[summed]]
-        sums += np.array(_terms(x, y)) * (x * y > 0)
+    for cells, on_right in looked_up:
+        x, y = left.stars[cells][a[summed]], on_right[summed]
+        sums += np.array(_terms(x, y)) * (y > 0)
     cosine[summed], pearson[summed] = _measures(common[summed], sums)
 
     kept = summed if min_common > 1 else slice(None)

@@ -6,11 +6,11 @@ features. Their models are small, and score batches and streams without a shuffl
 
 from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.functions.seeded import DEFAULT_SEED, uniform
@@ -19,7 +19,7 @@ from starfold.operators.newton import minimize
 from starfold.operators.ranking import top_per_group
 from starfold.operators.splits import class_sizes_per_fit
 from starfold.operators.tiles import from_matrix, to_matrix
-from starfold.sources.storage import small_table
+from starfold.sources.storage import TableStore, small_table
 
 
 def _with_intercept(features: np.ndarray) -> np.ndarray:
@@ -89,11 +89,14 @@ class _LogLoss:
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Each fit's classes, and for each class its feature weights followed by its intercept."""
+    """Each fit's classes, and for each class its feature weights followed by its intercept.
+
+    A fit's ``mean_losses`` entry is the penalized loss that it reached, divided by its training rows.
+    """
 
     classes: dict[int, list[int]]
     weights: dict[int, np.ndarray]
-    fit_seconds: dict[int, float] = field(default_factory=dict)
+    mean_losses: dict[int, float]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, a map by label, and the most probable label as ``predicted``."""
@@ -102,23 +105,25 @@ class LogisticModel:
         scored = _rows_of_fits(rows, list(weights)).withColumn("chances", chances)
         return scored.select(*rows.columns, *label_columns(per_fit(self.classes, "array<int>"), F.col("chances")))
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
+    def to_table(self, store: TableStore) -> DataFrame:
         """The model as a table with one row per fit and class."""
         rows = [
-            (fit, label, weights[:-1].tolist(), float(weights[-1]))
+            (fit, label, weights[:-1].tolist(), float(weights[-1]), self.mean_losses[fit])
             for fit, classes in self.classes.items()
             for label, weights in zip(classes, self.weights[fit], strict=True)
         ]
-        return small_table(spark, rows, f"{FIT} int, label int, weights array<double>, intercept double")
+        schema = f"{FIT} int, label int, weights array<double>, intercept double, mean_loss double"
+        return small_table(store.spark, rows, schema)
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "LogisticModel":
+    def from_table(cls, table: DataFrame, store: TableStore) -> "LogisticModel":
         """Load what `to_table` wrote."""
-        classes, weights = defaultdict(list), defaultdict(list)
+        classes, weights, losses = defaultdict(list), defaultdict(list), {}
         for row in sorted(table.collect(), key=lambda row: row.label):
             classes[row[FIT]].append(row.label)
             weights[row[FIT]].append([*row.weights, row.intercept])
-        return cls(dict(classes), {fit: np.array(matrix) for fit, matrix in weights.items()})
+            losses[row[FIT]] = row.mean_loss
+        return cls(dict(classes), {fit: np.array(matrix) for fit, matrix in weights.items()}, losses)
 
 
 def label_columns(classes: Column, chances: Column) -> list[Column]:
@@ -153,7 +158,7 @@ class LogisticRegression:
         return LogisticModel(
             {fit: list(classes) for fit, classes in sizes.items()},
             {fit: losses[fit].matrix(descent.weights) for fit, descent in descents.items()},
-            {fit: descent.task_seconds for fit, descent in descents.items()},
+            {fit: float(descent.loss) / sum(sizes[fit].values()) for fit, descent in descents.items()},
         )
 
 
@@ -203,20 +208,35 @@ class KernelModel:
     hinges: dict[int, _KernelHinge]
     weights: dict[int, np.ndarray]
     labels: tuple[int, int]
-    fit_seconds: dict[int, float]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the signed decision value ``margin``, and the label on that side as ``predicted``."""
+        hinges, weights = self.hinges, self.weights
 
         def margins(fit: int, features: np.ndarray) -> np.ndarray:
-            inputs = _with_intercept(self.hinges[fit].kernels(features, _row_products))
-            return _row_products(inputs, self.weights[fit][None])
+            return _row_products(_with_intercept(hinges[fit].kernels(features, _row_products)), weights[fit][None])
 
         negative, positive = self.labels
         predicted = F.when(F.col("margin") > 0, positive).otherwise(negative)
         scored = _rows_of_fits(rows, list(self.weights)).withColumn("margin", _score_per_fit(margins)[0])
         return scored.select(*rows.columns, predicted.alias("predicted"), "margin")
 
+    def to_table(self, store: TableStore) -> DataFrame:
+        """The model as a table with one row per fit."""
+        rows = [
+            (fit, hinge.landmarks.tolist(), hinge.gamma, hinge.c, self.weights[fit].tolist(), list(self.labels))
+            for fit, hinge in self.hinges.items()
+        ]
+        schema = "landmarks array<array<double>>, gamma double, c double, weights array<double>, labels array<int>"
+        return small_table(store.spark, rows, f"{FIT} int, {schema}")
+
+    @classmethod
+    def from_table(cls, table: DataFrame, store: TableStore) -> "KernelModel":
+        """Load what `to_table` wrote."""
+        rows = table.collect()
+        hinges = {row[FIT]: _KernelHinge(np.array(row.landmarks), row.gamma, row.c, row.labels[1]) for row in rows}
+        return cls(hinges, {row[FIT]: np.array(row.weights) for row in rows}, tuple(rows[0].labels) if rows else (0, 1))
+
 
 @dataclass(frozen=True)
 class RadialSvm:
@@ -246,9 +266,4 @@ class RadialSvm:
             hinges[fit] = _KernelHinge(landmarks, 1 / (width * variance or 1), self.c, self.labels[1])
             row_count += value_count // width
         descents = minimize(examples, hinges, row_count, self.max_iterations)
-        return KernelModel(
-            hinges,
-            {fit: descent.weights for fit, descent in descents.items()},
-            self.labels,
-            {fit: descent.task_seconds for fit, descent in descents.items()},
-        )
+        return KernelModel(hinges, {fit: descent.weights for fit, descent in descents.items()}, self.labels)

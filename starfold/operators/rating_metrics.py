@@ -15,7 +15,7 @@ from starfold.operators.ratings import PAIR
 from starfold.operators.skew import lookup
 
 # This many stars or more mean that a user liked a movie.
-LIKED = 4
+LIKED = 4.0
 ERROR_METRICS = ("rmse", "mae")
 # The names under which reports show the ranking metrics of a top ten.
 AT_TEN = {"precision": "precision_at_10", "recall": "recall_at_10", "ndcg": "ndcg_at_10"}

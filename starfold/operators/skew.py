@@ -18,6 +18,7 @@ PIECES_PER_PARTITION = 4
 COPIES_PER_RUN = 10_000
 
 _SLOT_BYTES = 8
+_HOPELESS_EXCESS = 100
 
 
 def same_keys(keys: Sequence[str], prefix: str) -> Column:
@@ -94,9 +95,13 @@ def _size_in_bytes(value: Column, data_type: DataType) -> Column | int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a frame, uncompressed, is within the session's limit for broadcasts."""
+    """Measure whether a frame, uncompressed, is within the session's limit for broadcasts.
+
+    A frame that the sizes of its files show to be far too large is not read. Should that estimate be
+    wrong, adaptive execution can still turn the join into a broadcast.
+    """
     limit = broadcast_limit(rows.sparkSession)
-    if limit < 0:
+    if limit < 0 or int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > _HOPELESS_EXCESS * limit:
         return False
     row_bytes = F.lit(_size_in_bytes(F.struct("*"), rows.schema))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

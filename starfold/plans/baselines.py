@@ -4,46 +4,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfold.functions.numeric import sum_or_zero
-from starfold.operators.movie_lists import best_damped, best_rated, most_rated, with_catalogue
-from starfold.operators.rating_metrics import AT_TEN, list_precision_recall, rating_errors
+from starfold.functions.seeded import DEFAULT_SEED
+from starfold.operators.movie_lists import LIST_LENGTH, best_damped, best_rated, most_rated, with_catalogue
+from starfold.operators.rating_metrics import AT_TEN, LIKED, list_precision_recall, rating_errors
 from starfold.operators.ratings import overall_mean
-from starfold.operators.splits import Split, split_per_user
+from starfold.operators.splits import TRAIN_SHARE, Split, split_per_user
 from starfold.plans.inputs import counted_ratings, rating_split, training_ratings, usable_ratings
-from starfold.sources.storage import materialize
+from starfold.sources.storage import small_table
 from starfold.sources.tables import read_table
 
 _LISTED = ["movie_id", "place", "title", "genres", "rating_count"]
 
 
-def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_rated_movies(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """The ten highest mean ratings among movies with more than five usable ratings."""
-    best = best_rated(counted_ratings(spark, data_dir))
+    best = best_rated(counted_ratings(spark, data_dir), k=k)
     return with_catalogue(best, read_table(spark, data_dir, "movies")).select(*_LISTED, "mean_rating")
 
 
-def popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_movies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """The ten movies with the most training ratings: the list to show when nothing is known about a user."""
-    popular = most_rated(training_ratings(spark, data_dir))
+    popular = most_rated(training_ratings(spark, data_dir, train_share, seed), k)
     return with_catalogue(popular, read_table(spark, data_dir, "movies")).select(*_LISTED)
 
 
-def damped_mean_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def damped_mean_top_movies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """The ten highest damped means of the training ratings, on which a few lucky ratings cannot lead."""
-    best = best_damped(training_ratings(spark, data_dir))
+    best = best_damped(training_ratings(spark, data_dir, train_share, seed), k)
     return with_catalogue(best, read_table(spark, data_dir, "movies")).select(*_LISTED, "damped_mean")
 
 
-def popularity_list_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_list_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    liked: float = LIKED,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """How well the ten most popular movies match what users liked among their held-out ratings."""
-    train, test = rating_split(spark, data_dir)
-    listed = materialize(with_catalogue(most_rated(train), read_table(spark, data_dir, "movies")))
-    list_size = listed.agg(F.count("*").cast("int")).scalar()
-    return list_precision_recall(test, listed).withColumnsRenamed(AT_TEN).select(list_size.alias("list_size"), "*")
+    train, test = rating_split(spark, data_dir, train_share, seed)
+    listed = with_catalogue(most_rated(train, k), read_table(spark, data_dir, "movies")).select("movie_id").collect()
+    scores = list_precision_recall(test, small_table(spark, listed, "movie_id bigint"), k=k, liked=liked)
+    return scores.withColumnsRenamed(AT_TEN).select(F.lit(len(listed)).alias("list_size"), "*")
 
 
-def global_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_mean_baseline(
+    spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The error of predicting the mean training rating for every test rating."""
-    rows = split_per_user(usable_ratings(spark, data_dir))
+    rows = split_per_user(usable_ratings(spark, data_dir), train_share, seed)
     train, test = Split.of(rows.groupBy("split", "rating").agg(F.sum("copies").alias("copies")))
     return rating_errors(test.withColumn("estimate", overall_mean(train)), []).select(
         train.agg(sum_or_zero("copies")).scalar().alias("train_rows"),

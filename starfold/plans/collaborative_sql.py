@@ -22,9 +22,10 @@ similarities AS (
 )"""
 
 
-def _predictions(entity: str, context: str) -> str:
+def knn_predictions(entity: str, context: str, train_and_test: str = RATING_SPLIT) -> str:
+    """The estimates for the pairs of a table ``test`` from the ratings of a table ``train``."""
     return f"""
-WITH {RATING_SPLIT}, {similarities("train", entity, context)},
+WITH {train_and_test}, {similarities("train", entity, context)},
 asked AS (SELECT DISTINCT user_id, movie_id FROM test),
 neighbours AS (
     SELECT user_id, movie_id, stars, pearson
@@ -69,9 +70,9 @@ FROM similarities WHERE n >= 5 AND pearson > 0
 QUALIFY place <= 20
 """
 
-ITEM_KNN_PREDICTIONS = _predictions("movie_id", "user_id")
+ITEM_KNN_PREDICTIONS = knn_predictions("movie_id", "user_id")
 
-USER_KNN_PREDICTIONS = _predictions("user_id", "movie_id")
+USER_KNN_PREDICTIONS = knn_predictions("user_id", "movie_id")
 
 RATING_BIASES = f"""
 WITH {RATING_SPLIT},

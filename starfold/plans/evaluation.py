@@ -9,7 +9,7 @@ from starfold.functions.numeric import comparable, is_finite
 from starfold.operators.label_metrics import classification_report, overall_scores
 from starfold.operators.movie_lists import LIST_LENGTH
 from starfold.operators.ranking import top_per_group
-from starfold.operators.rating_metrics import AT_TEN, compare_models, ndcg, precision_recall, rating_errors
+from starfold.operators.rating_metrics import AT_TEN, LIKED, compare_models, ndcg, precision_recall, rating_errors
 from starfold.operators.ratings import PAIR, is_usable
 from starfold.operators.significance import (
     best_models,
@@ -56,27 +56,29 @@ def rating_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_errors(_scored_rows(spark, data_dir), ["model"])
 
 
-def top_estimates_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_estimates_per_user(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """Every user's ten highest estimates under each recommender."""
     order = [F.desc("estimate"), "movie_id"]
-    top = top_per_group(_finite_estimates(spark, data_dir), ["model", "user_id"], order, LIST_LENGTH)
+    top = top_per_group(_finite_estimates(spark, data_dir), ["model", "user_id"], order, k)
     return top.select("model", "user_id", "place", "movie_id", "estimate", "rating")
 
 
-def precision_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_recall_at_k(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, liked: float = LIKED
+) -> DataFrame:
     """The mean precision and recall of every recommender's top ten, where four stars or more mean liked."""
-    return precision_recall(_scored_rows(spark, data_dir), ["model"]).withColumnsRenamed(AT_TEN)
+    return precision_recall(_scored_rows(spark, data_dir), ["model"], k, liked).withColumnsRenamed(AT_TEN)
 
 
-def ndcg_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndcg_at_k(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """How well every recommender orders a user's top ten, as mean normalized discounted cumulative gain."""
-    return ndcg(_scored_rows(spark, data_dir), ["model"]).withColumnsRenamed(AT_TEN)
+    return ndcg(_scored_rows(spark, data_dir), ["model"], k).withColumnsRenamed(AT_TEN)
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, liked: float = LIKED) -> DataFrame:
     """Every recommender against every rival on error, precision and recall, and who beats all others."""
     scored = _scored_rows(spark, data_dir)
-    scores = rating_errors(scored, ["model"]).join(precision_recall(scored, ["model"]), "model")
+    scores = rating_errors(scored, ["model"]).join(precision_recall(scored, ["model"], k, liked), "model")
     return compare_models(scores.withColumnsRenamed(AT_TEN), ["rmse", "precision_at_10", "recall_at_10"])
 
 

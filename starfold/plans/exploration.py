@@ -13,7 +13,7 @@ from starfold.operators.ranking import sorted_positions
 from starfold.operators.skew import lookup
 from starfold.plans.inputs import counted_ratings, usable_ratings
 from starfold.session import side_by_side
-from starfold.sources.storage import TableStore, materialize
+from starfold.sources.storage import TableStore, frees_scratch, materialize
 from starfold.sources.tables import read_table
 
 # Sketches of 2**14 registers have a standard error of 0.8%.
@@ -164,6 +164,7 @@ def _report(ratings: DataFrame, users: DataFrame, movies: DataFrame, active_user
     return reduce(DataFrame.unionByName, sections)
 
 
+@frees_scratch
 def rating_exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole exploration as one table of ``section``, ``label`` and ``figure``.
 
@@ -181,6 +182,7 @@ def rating_exploration_report(spark: SparkSession, data_dir: str, output_dir: st
     return report
 
 
+@frees_scratch
 def rating_master_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every rating row, however odd, with its user's profile, its movie, and whether its user is an outlier."""
     store = TableStore(spark, output_dir)

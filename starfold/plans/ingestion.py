@@ -26,7 +26,7 @@ from starfold.sources.feeds import (
     rejected_lines,
 )
 from starfold.sources.schemas import HIGHEST_RATING, LOWEST_RATING
-from starfold.sources.storage import TableStore
+from starfold.sources.storage import TableStore, frees_scratch
 from starfold.sources.tables import read_feed, read_table
 
 # A user with fewer ratings than this gives the recommenders little to go on.
@@ -41,6 +41,7 @@ def _load(parsed: DataFrame, feed: Feed, store: TableStore) -> DataFrame:
     return store.write_all({feed.name: typed, f"{feed.name}_quarantine": rejected_lines(parsed)})[feed.name]
 
 
+@frees_scratch
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
     return _load(read_feed(spark, data_dir, feed), feed, TableStore(spark, output_dir))
 
@@ -70,6 +71,7 @@ def ingest_mail_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return _ingest(spark, data_dir, output_dir, MAIL_FEED).select(F.array(*MAIL_FEATURES).alias("features"), "is_spam")
 
 
+@frees_scratch
 def load_rating_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the rating, user and movie files, and return a ledger that accounts for every line of every file."""
     store = TableStore(spark, output_dir)
@@ -94,6 +96,7 @@ def load_rating_dataset(spark: SparkSession, data_dir: str, output_dir: str | No
     return store.report("load_ledger", ledger)
 
 
+@frees_scratch
 def merge_rating_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the delivered rating files into the stored table of each user's current rating of each movie.
 
@@ -119,6 +122,7 @@ def _with_rating_rows(table: DataFrame, ratings: DataFrame, key: str) -> DataFra
     return table.withColumn("listed", F.lit(True)).join(counts, key, "full").fillna({"listed": False, "rating_rows": 0})
 
 
+@frees_scratch
 def rating_data_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the nulls, repeats, values out of range and dangling ids in ratings, users and movies."""
     ratings, users, movies = (read_table(spark, data_dir, name) for name in ("ratings", "users", "movies"))

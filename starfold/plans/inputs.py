@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from starfold.functions.mail_text import MAIL_FEATURES
 from starfold.functions.numeric import all_finite
+from starfold.functions.seeded import DEFAULT_SEED
 from starfold.operators.ratings import PAIR, is_usable
 from starfold.operators.skew import with_copies
-from starfold.operators.splits import TRAIN, Split, side, split_per_user
+from starfold.operators.splits import TRAIN, TRAIN_SHARE, Split, side, split_per_user
 from starfold.sources.schemas import WINE_FEATURES
 from starfold.sources.storage import TableStore
 from starfold.sources.tables import read_table
@@ -26,14 +27,18 @@ def counted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_copies(usable_ratings(spark, data_dir).select(*PAIR, "rating"))
 
 
-def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_ratings(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The counted training ratings, for jobs that pass over them once."""
-    return side(split_per_user(usable_ratings(spark, data_dir)), TRAIN)
+    return side(split_per_user(usable_ratings(spark, data_dir), train_share, seed), TRAIN)
 
 
-def rating_split(spark: SparkSession, data_dir: str) -> Split:
+def rating_split(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> Split:
     """The counted training and test ratings on which all recommenders are compared."""
-    return Split.of(split_per_user(usable_ratings(spark, data_dir)))
+    return Split.of(split_per_user(usable_ratings(spark, data_dir), train_share, seed))
 
 
 @dataclass(frozen=True)

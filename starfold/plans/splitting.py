@@ -2,46 +2,66 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfold.operators.movie_lists import most_rated
+from starfold.functions.seeded import DEFAULT_SEED
+from starfold.operators.movie_lists import LIST_LENGTH, most_rated
 from starfold.operators.ratings import dense_utility_matrix, sparse_utility_matrix
 from starfold.operators.skew import unfold_copies
-from starfold.operators.splits import coverage_per_side, fold_ratings, sample_exactly, split_rows_per_user
+from starfold.operators.splits import TRAIN_SHARE, coverage_per_side, fold_ratings, sample_exactly, split_rows_per_user
 from starfold.plans.inputs import rating_split, training_ratings, usable_ratings
-from starfold.sources.storage import TableStore
+from starfold.sources.storage import TableStore, frees_scratch
 from starfold.sources.tables import read_table
 
 SAMPLE_SIZE = 20_000
 
 
-def per_user_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def per_user_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Split every user's usable ratings 80/20, and write the training and the test set as two partitions."""
-    rows = split_rows_per_user(usable_ratings(spark, data_dir))
+    rows = split_rows_per_user(usable_ratings(spark, data_dir), train_share, seed)
     return TableStore(spark, output_dir).write("rating_split", rows, partition_by="split")
 
 
-def split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_coverage(spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE) -> DataFrame:
     """How many ratings and users each side of the per-user split has. Users of one or two ratings go untested."""
-    return coverage_per_side(usable_ratings(spark, data_dir))
+    return coverage_per_side(usable_ratings(spark, data_dir), train_share)
 
 
-def rating_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_kfold(spark: SparkSession, data_dir: str, *, folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every usable rating with one of three shuffled folds of equal size."""
-    return unfold_copies(fold_ratings(usable_ratings(spark, data_dir))).drop("copy_no")
+    return unfold_copies(fold_ratings(usable_ratings(spark, data_dir), folds, seed)).drop("copy_no")
 
 
-def rating_sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_sample_exact(
+    spark: SparkSession, data_dir: str, *, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A reproducible random sample of exactly 20,000 usable ratings, for quick trials."""
-    return sample_exactly(usable_ratings(spark, data_dir), SAMPLE_SIZE)
+    return sample_exactly(usable_ratings(spark, data_dir), size, seed)
 
 
-def utility_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def utility_matrix(
+    spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The training ratings as a sparse matrix over all profiles and the whole catalogue, one row per user."""
     users, movies = read_table(spark, data_dir, "users"), read_table(spark, data_dir, "movies")
-    return sparse_utility_matrix(training_ratings(spark, data_dir), users, movies)
+    return sparse_utility_matrix(training_ratings(spark, data_dir, train_share, seed), users, movies)
 
 
-def popular_utility_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_utility_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """The readable corner of that matrix: every user's cells for the ten most-rated movies, with 0 for none."""
-    train = rating_split(spark, data_dir).train
-    movie_ids = [row.movie_id for row in most_rated(train).orderBy("place").collect()]
+    train = rating_split(spark, data_dir, train_share, seed).train
+    movie_ids = [row.movie_id for row in most_rated(train, k).orderBy("place").collect()]
     return dense_utility_matrix(train, read_table(spark, data_dir, "users"), movie_ids)

@@ -47,11 +47,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``job`` for every item at once, so that their Spark stages share the cluster.
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
+    """Call ``job`` for several items at once, so that their Spark stages share the cluster.
 
     The calls inherit the caller's context, job group and tags, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [call.result() for call in running]

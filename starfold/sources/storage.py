@@ -83,15 +83,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, path)
 
 
-def _folders_read_by(result: object) -> set[str]:
-    """The names of the folders that a frame reads, or the frames in a collection or a dataclass."""
+def _plans_in(result: object) -> str:
+    """The plans of a frame, or of the frames in a collection or a dataclass. They name every table that is read.
+
+    ``DataFrame.inputFiles`` would not do, because it leaves out the tables of subqueries.
+    """
     if isinstance(result, DataFrame):
-        return {file.split("/")[-2] for file in result.inputFiles()}
+        return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
     if dataclasses.is_dataclass(result):
-        return _folders_read_by(vars(result))
+        return _plans_in(vars(result))
     if isinstance(result, Mapping):
-        return _folders_read_by(list(result.values()))
-    return set().union(*map(_folders_read_by, result)) if isinstance(result, list | tuple) else set()
+        return _plans_in(list(result.values()))
+    return "".join(map(_plans_in, result)) if isinstance(result, list | tuple) else ""
 
 
 def frees_scratch(function: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
@@ -103,16 +106,16 @@ def frees_scratch(function: Callable[Arguments, Result]) -> Callable[Arguments,
 
     @functools.wraps(function)
     def scoped(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
-        written, needed = [], set()
+        written, plans = [], ""
         scope = _scratch_tables.set(written)
         try:
             result = function(*args, **kwargs)
-            needed = _folders_read_by(result) if written else needed
+            plans = _plans_in(result) if written else ""
             return result
         finally:
             _scratch_tables.reset(scope)
             for spark, path in written:
-                if path.rpartition("/")[2] in needed:
+                if path.rpartition("/")[2] in plans:
                     _scratch_tables.get([]).append((spark, path))
                 else:
                     file_system, location = _located(spark, path)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starfold.functions.demographics import YOUNGEST_AGE
 from starfold.operators.activity import is_heavy, is_outlier, user_totals
 from starfold.operators.rating_metrics import LIKED
 from starfold.operators.ratings import is_usable
-from starfold.operators.skew import lookup
+from starfold.operators.skew import fits_broadcast, lookup
 from starfold.sources.feeds import RATING_FEED, loaded_lines, rejected_lines
 from starfold.sources.storage import TableStore
 from starfold.sources.tables import read_table
@@ -90,8 +91,12 @@ def stream_outlier_users(
     """Keep the totals of under-18 accounts with over 500 ratings, and write one alert as each passes that count."""
     store = TableStore(spark, output_dir)
     ages = read_table(spark, data_dir, "users").select("user_id", "age")
-    totals = user_totals(intake.read(spark, data_dir, "ratings"))
-    heavy = totals.where(is_heavy()).select("user_id", "rating_count", "mean_rating")
+    arriving, minors = intake.read(spark, data_dir, "ratings"), ages.where(F.col("age") == YOUNGEST_AGE)
+    # Filtering first keeps state for these accounts alone. A join that shuffled single ratings would
+    # send the busiest account to one task, so without a broadcast the filter follows the aggregate.
+    if fits_broadcast(minors):
+        arriving = arriving.join(F.broadcast(minors), "user_id", "left_semi")
+    heavy = user_totals(arriving).where(is_heavy()).select("user_id", "rating_count", "mean_rating")
     table = UpsertedTable(store, "outlier_users", heavy.schema, ["user_id"])
     alerts = AppendedTable(store, "outlier_alerts", heavy.schema)
 

@@ -7,7 +7,7 @@ remembered without a time limit, so a repeat is dropped however late it comes.
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.functions.mail_text import with_text_features
-from starfold.operators.classification import ScaledLogistic
+from starfold.operators.classification import Preparation, ScaledModel
 from starfold.operators.segments import ColdStartModel
 from starfold.plans.cold_start import train_cold_start
 from starfold.plans.inputs import MAILS
@@ -34,8 +34,8 @@ def stream_spam_scoring(
     """Give every arriving mail, once, the verdict of a logistic filter trained on all usable mails."""
     store = TableStore(spark, output_dir)
     mails = with_text_features(intake.read(spark, data_dir, "mail_bodies")).select("message_id", "features")
-    if not ScaledLogistic.is_stored(store):
-        ScaledLogistic.fit(MAILS.examples(spark, data_dir), SPAM_REGRESSION).save(store)
-    verdicts = ScaledLogistic.load(store).predict(mails).select("message_id", "predicted", spam_probability())
+    if not ScaledModel.is_stored(store):
+        Preparation().fit(SPAM_REGRESSION, MAILS.examples(spark, data_dir)).save(store)
+    verdicts = ScaledModel.load(store).predict(mails).select("message_id", "predicted", spam_probability())
     # Repeats are dropped after scoring, so that short verdicts are shuffled and not whole texts.
     return intake.append_to_files(verdicts.dropDuplicates(["message_id"]), store, "spam_verdicts")

@@ -18,6 +18,8 @@ from starfold.plans import (
     exploration_sql,
     ingestion,
     ingestion_sql,
+    serving,
+    serving_sql,
     spam,
     spam_sql,
     splitting,
@@ -71,6 +73,7 @@ STATEMENTS = {
     cold_start.encode_signups: cold_start_sql.SIGNUP_CODES,
     cold_start.segment_top_movies: cold_start_sql.AGE_SEGMENT_LISTS,
     cold_start.segment_predictions: cold_start_sql.AGE_SEGMENT_PREDICTIONS,
+    serving.stored_knn_predictions: serving_sql.STORED_KNN_PREDICTIONS,
     tuning.grid_search_knn: tuning_sql.KNN_GRID,
     tuning.tuning_leaderboard: tuning_sql.LEADERBOARD,
     wines.wine_class_distribution: wines_sql.CLASS_DISTRIBUTION,

@@ -1,5 +1,8 @@
 """The classifiers against MLlib, against their own optimality conditions, and on held-out rows."""
 
+import time
+from dataclasses import dataclass
+
 import numpy as np
 import pytest
 from pyspark.ml import classification as mllib
@@ -7,9 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from starfold.operators import newton
-from starfold.operators.classification import MLlibClassifier, Preparation, ScaledLogistic, cross_validate
-from starfold.operators.forest import RandomForest
+from starfold.operators.classification import Classifier, Folds, Preparation, ScaledModel, cross_validate
 from starfold.operators.linear_models import LogisticRegression, RadialSvm
+from starfold.operators.mllib_models import MLlibClassifier, RandomForest
+from starfold.operators.scaling import Scaler
 from starfold.operators.splits import stratified_folds
 from starfold.sources.storage import materialize
 from tests.support import accuracy, assert_same_rows, examples_of
@@ -58,11 +62,20 @@ def test_fits_that_train_together_each_reach_their_own_minimum(spark, monkeypatc
         assert errors.T @ features + model.weights[fit][:, :-1] / 0.5 == pytest.approx(0, abs=1e-2)
 
 
-def test_a_stored_model_scores_like_the_fitted_one(spark, store):
-    examples = examples_of(spark, *_blobs(60, [4, 7, 8]))
-    fitted = ScaledLogistic.fit(examples, LogisticRegression())
+def test_a_fit_that_does_not_converge_is_an_error(spark):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        LogisticRegression(max_iterations=1).fit(examples_of(spark, *_blobs(60, [0, 1])))
+
+
+@pytest.mark.parametrize(
+    ("classifier", "labels", "scale"),
+    [(LogisticRegression(), [4, 7, 8], True), (RadialSvm(), [0, 1], True), (RandomForest(trees=5), [4, 7, 8], False)],
+)
+def test_a_stored_model_scores_like_the_fitted_one(spark, store, classifier, labels, scale):
+    examples = examples_of(spark, *_blobs(60, labels))
+    fitted = Preparation(scale=scale).fit(classifier, examples)
     fitted.save(store)
-    assert sorted(ScaledLogistic.load(store).predict(examples).collect()) == sorted(fitted.predict(examples).collect())
+    assert sorted(ScaledModel.load(store).predict(examples).collect()) == sorted(fitted.predict(examples).collect())
 
 
 def test_the_kernel_machine_separates_rings(spark):
@@ -90,14 +103,13 @@ def test_the_kernel_machine_is_close_to_the_exact_one(spark):
     assert np.abs(margins - exact).mean() < 0.2
 
 
-@pytest.mark.parametrize("region_rows", [10_000, 400])
-def test_a_forest_separates_rings_in_one_region_or_many(spark, region_rows):
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_a_forest_separates_rings_in_one_task_or_many(spark, tasks):
     features, labels = _rings(1_000, 0)
     features[:300], labels[:300] = features[0], labels[0]
-    model = RandomForest(trees=25, groves=2, region_rows=region_rows).fit(examples_of(spark, features, 7 * labels - 2))
-    assert bool(model.regions.levels) == (region_rows < 700)
-    trees_per_region = model.bundles.groupBy("grove", "region").sum("trees").drop("region")
-    assert_same_rows(trees_per_region.distinct(), [(0, 15), (1, 10)])
+    model = RandomForest(trees=25, min_tasks=tasks).fit(examples_of(spark, features, 7 * labels - 2))
+    roots = [tree.toDebugString.splitlines()[1] for tree in model.models[0].trees]
+    assert len(roots) == 25 and len(set(roots)) > 1
     new_features, new_labels = _rings(300, 1)
     new_features[1], new_labels[1] = new_features[0], new_labels[0]
     rows = sorted(model.predict(examples_of(spark, new_features, 7 * new_labels - 2)).collect())
@@ -106,13 +118,18 @@ def test_a_forest_separates_rings_in_one_region_or_many(spark, region_rows):
     assert all(sum(row.probabilities.values()) == pytest.approx(1) for row in rows)
 
 
-def test_a_forest_is_reproducible_and_as_accurate_as_mllibs(spark):
+def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark):
     train, test = examples_of(spark, *_blobs(600, [3, 5, 9])), examples_of(spark, *_blobs(600, [3, 5, 9], seed=1))
     forest = RandomForest(trees=30, max_depth=6)
     ours = sorted(forest.fit(train).predict(test).collect())
     assert ours == sorted(forest.fit(train.repartition(3)).predict(test).collect())
-    theirs = MLlibClassifier(mllib.RandomForestClassifier(numTrees=30, maxDepth=6, seed=1)).fit(train).predict(test)
-    assert accuracy(ours) > accuracy(theirs.collect()) - 0.02
+    assert accuracy(ours) > 0.8
+
+
+def test_a_forest_of_one_class_and_a_model_without_probabilities(spark):
+    one_class, two_classes = examples_of(spark, *_blobs(9, [6])), examples_of(spark, *_blobs(80, [3, 9]))
+    assert {row.predicted for row in RandomForest(trees=3).fit(one_class).predict(two_classes).collect()} == {6}
+    assert accuracy(MLlibClassifier(mllib.LinearSVC(maxIter=5)).fit(two_classes).predict(two_classes).collect()) > 0.8
 
 
 def test_a_stump_cuts_where_gini_impurity_is_least(spark):
@@ -123,11 +140,42 @@ def test_a_stump_cuts_where_gini_impurity_is_least(spark):
     assert chances[:, 1] == pytest.approx([0, 29 / 30, 29 / 30], abs=0.01)
 
 
+def test_stored_folds_hold_every_row_once_and_are_the_stratified_folds(spark):
+    examples = examples_of(spark, *_rings(60, 0))
+    folds = Folds.stratified(examples, 3, repeats=2)
+    train, test = folds.split(5)
+    assert folds.rows.count() == train.count() + test.count() == 60
+    assert_same_rows(test, stratified_folds(examples, 3, 2).where("repeat_no = 2 AND fold = 2").select(*test.columns))
+
+
 def test_cross_validation_scores_any_classifier_on_shared_folds(spark):
-    folded = materialize(stratified_folds(examples_of(spark, *_rings(240, 0)), 2, repeats=2))
+    folds = Folds.stratified(examples_of(spark, *_rings(240, 0)), 2, repeats=2)
     classifiers = {"line": LogisticRegression(), "tree": MLlibClassifier(mllib.DecisionTreeClassifier())}
-    scores = cross_validate(folded, 2, classifiers, Preparation()).toPandas()
+    scores = cross_validate(folds, classifiers, Preparation()).toPandas()
     table = scores.pivot(index=["model", "metric"], columns="fold", values="score")
     assert table.shape == (8, 4) and table.notna().all(axis=None)
     assert table.loc["line", "accuracy"].max() < 0.75 < table.loc["tree", "accuracy"].min()
     assert scores[scores.metric == "train_time"].score.min() > 0
+
+
+@dataclass
+class _Delayed:
+    """A classifier whose fit puts the clock forward."""
+
+    classifier: Classifier
+    delays: list[float]
+    seconds: float
+
+    def fit(self, examples):
+        self.delays.append(self.seconds)
+        return self.classifier.fit(examples)
+
+
+def test_a_delay_shows_in_the_time_of_its_own_fit_and_in_no_other(spark, monkeypatch):
+    delays, clock, fit_scaler = [], time.perf_counter, Scaler.fit
+    monkeypatch.setattr(time, "perf_counter", lambda: clock() + sum(delays))
+    monkeypatch.setattr(Scaler, "fit", lambda rows: delays.append(1_000) or fit_scaler(rows))
+    classifiers = {"slow": _Delayed(LogisticRegression(), delays, 5_000), "prompt": RandomForest(trees=1)}
+    folds = Folds.stratified(examples_of(spark, *_rings(40, 0)), 2)
+    times = cross_validate(folds, classifiers, Preparation(), at_once=1).where("metric = 'train_time'").collect()
+    assert sorted((row.model, row.score // 1_000) for row in times) == [("prompt", 1)] * 2 + [("slow", 6)] * 2

@@ -73,6 +73,22 @@ def test_nearest_neighbours_match_a_full_comparison(spark, monkeypatch, slack, r
         assert row.distance <= (1 + slack) * least[row.row_id] + 1e-9
 
 
+def test_several_neighbours_match_a_full_comparison(spark):
+    features, labels = _awkward_points()
+    found = nearest_neighbours(examples_of(spark, features, labels), ["label"], region_points=80, k=3)
+    expected = []
+    for row, point in enumerate(features):
+        others = np.delete(features, [row, *np.flatnonzero(labels != labels[row])], axis=0)
+        expected += [(row, *placed) for placed in enumerate(np.sort(np.linalg.norm(others - point, axis=1))[:3], 1)]
+    assert_same_rows(found.select("row_id", "place", "distance"), expected)
+
+
+def test_synthetic_rows_lead_towards_each_of_several_neighbours(spark):
+    examples = examples_of(spark, np.arange(300.0)[:, None] ** 2, np.arange(300) < 5)
+    synthetic = oversample(examples, neighbours=2).where("parent_id = 0")
+    assert {row.neighbour_id for row in synthetic.collect()} == {1, 2}
+
+
 def test_approximate_wine_neighbours_are_nearly_all_the_nearest(spark, small_dir):
     usable = WINES.examples(spark, small_dir).toPandas()
     features = np.stack(usable.features)

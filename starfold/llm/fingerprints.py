@@ -25,7 +25,7 @@ from starfold.session import shuffle_partitions
 from starfold.sources.storage import frees_scratch, materialize
 
 # About how many fingerprints a sender sorts, and an owner compares, at one time.
-BLOCK_FINGERPRINTS = 1 << 21
+BLOCK_FINGERPRINTS = 1 << 19
 # The range of fingerprints is this many times their number, so one single hash in so many seems repeated.
 SPARSENESS = 256
 

@@ -38,10 +38,10 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 # A cell is cut into pieces of about this many sets and shingles at most.
-CELL_SETS = 1024
-CELL_SHINGLES = 1 << 19
+CELL_SETS = 512
+CELL_SHINGLES = 1 << 18
 
-_MATRIX_ENTRIES = 1 << 22
+_MATRIX_ENTRIES = 1 << 20
 _TEXT_BYTES_PER_SIGNATURE = 8
 _SIGNED = "n_shingles long, bands_down long, needed long, hashes array<long>"
 

@@ -12,9 +12,7 @@ Bytes are handled as Latin-1 characters, because the Aho-Corasick automaton work
 import base64
 import os
 from array import array
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -26,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.llm.batches import BATCH_BYTES, Ragged, offsets_of, with_computed
+from starfold.llm.batches import Ragged, offsets_of, with_computed
 from starfold.llm.words import utf8
 
 # The pattern that the public 50k byte-level vocabularies split a text by before merging.
@@ -34,9 +32,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # Each of a task's memos holds at most this many entries, and no text that is longer than this.
-MEMO_ENTRIES = 1 << 19
+MEMO_ENTRIES = 340_000
 MEMO_KEY_LENGTH = 48
 
+_BYTES_AT_ONCE = 1 << 20
 _ID_BYTES = 4
 _NEVER = 1 << 30
 
@@ -63,14 +62,10 @@ class Vocabulary:
 
 
 class _Memo(dict):
-    """The results of a function, at the speed of a plain lookup. It starts afresh when it is full."""
-
-    def __init__(self, function: Callable):
-        super().__init__()
-        self.function = function
+    """The results of a subclass's ``compute``, at the speed of a plain lookup. It starts afresh when it is full."""
 
     def __missing__(self, key: bytes | tuple):
-        result = self.function(key)
+        result = self.compute(key)
         if len(self) >= MEMO_ENTRIES:
             self.clear()
         if len(key) <= MEMO_KEY_LENGTH:
@@ -94,19 +89,25 @@ def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return stretches, np.searchsorted(cuts, text_offsets)
 
 
-def _stay_apart(ranks: dict[str, int], pair: tuple[str, str]) -> bool:
+class _Compatibility(_Memo):
     """Whether merging the bytes of two tokens by rank restores both. An empty token stands for the start."""
-    rank, parts = ranks.get, list("".join(pair))
-    joints = [rank(left + right, _NEVER) for left, right in pairwise(parts)]
-    while joints and (lowest := min(joints)) < _NEVER:
-        at = joints.index(lowest)
-        parts[at] += parts.pop(at + 1)
-        del joints[at]
-        if at:
-            joints[at - 1] = rank(parts[at - 1] + parts[at], _NEVER)
-        if at < len(joints):
-            joints[at] = rank(parts[at] + parts[at + 1], _NEVER)
-    return tuple(parts) == (pair if pair[0] else pair[1:])
+
+    def __init__(self, ranks: dict[str, int]):
+        super().__init__()
+        self.ranks = ranks
+
+    def compute(self, pair: tuple[str, str]) -> bool:
+        rank, parts = self.ranks.get, list("".join(pair))
+        joints = [rank(left + right, _NEVER) for left, right in pairwise(parts)]
+        while joints and (lowest := min(joints)) < _NEVER:
+            at = joints.index(lowest)
+            parts[at] += parts.pop(at + 1)
+            del joints[at]
+            if at:
+                joints[at - 1] = rank(parts[at - 1] + parts[at], _NEVER)
+            if at < len(joints):
+                joints[at] = rank(parts[at] + parts[at + 1], _NEVER)
+        return tuple(parts) == (pair if pair[0] else pair[1:])
 
 
 class Backtracker:
@@ -122,7 +123,7 @@ class Backtracker:
             for length in range(1, len(token) + 1):
                 matches = self.automaton.get(token[:length], matches)
                 self.automaton.add_word(token[:length], matches if length < len(token) else (token, *matches))
-        self.compatible = _Memo(partial(_stay_apart, self.ranks))
+        self.compatible = _Compatibility(self.ranks)
 
     def __call__(self, piece: bytes) -> bytes:
         symbols = piece.decode("latin-1")
@@ -147,16 +148,25 @@ class Backtracker:
         return tokens[1:]
 
 
-def _encode_stretch(split: Callable[[str], list[str]], piece_ids: _Memo, stretch: bytes) -> bytes:
-    return b"".join([piece_ids[piece.encode()] for piece in split(stretch.decode(errors="replace"))])
+class _StretchIds(_Memo):
+    """The packed ids of stretches of text, and of their pieces, each of which the pattern leaves in one piece."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.split, self.backtrack = regex.compile(SPLIT_PATTERN).findall, Backtracker(vocabulary)
+
+    def compute(self, stretch: bytes) -> bytes:
+        pieces = self.split(stretch.decode(errors="replace"))
+        if len(pieces) == 1:
+            return self.backtrack(pieces[0].encode())
+        return b"".join([self[piece.encode()] for piece in pieces])
 
 
 class Encoder:
     """Called with UTF-8 texts, it returns their lists of ids. Only distinct stretches of text reach Python code."""
 
     def __init__(self, vocabulary: Vocabulary):
-        split = regex.compile(SPLIT_PATTERN).findall
-        self.stretch_ids = _Memo(partial(_encode_stretch, split, _Memo(Backtracker(vocabulary))))
+        self.stretch_ids = _StretchIds(vocabulary)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         stretches, firsts = _stretches(texts)
@@ -189,7 +199,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     the leftmost merges first. Every row is encoded on its own, repeated or not, and other columns
     pass through, but for an earlier ``token_ids``. An empty table gives an empty result.
     """
-    return with_computed(docs, "token_ids", "array<int>", utf8("text"), lambda: Encoder(vocabulary), BATCH_BYTES)
+    return with_computed(docs, "token_ids", "array<int>", utf8("text"), lambda: Encoder(vocabulary), _BYTES_AT_ONCE)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -20,38 +20,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from starfold.llm.batches import Ragged, in_small_batches
+from starfold.llm.batches import Ragged, expand, in_small_batches, offsets_of, slices
 from starfold.session import shuffle_partitions
 from starfold.sources.storage import frees_scratch, materialize
 
 # About how many fingerprints a sender sorts, and an owner compares, at one time.
 BLOCK_FINGERPRINTS = 1 << 19
+OWNER_FINGERPRINTS = 1 << 20
 # The range of fingerprints is this many times their number, so one single hash in so many seems repeated.
 SPARSENESS = 256
 
+_CODED_AT_ONCE = 1 << 16
+# The owner of the row that a sender keeps for itself.
+_KEPT = -1
 
-def golomb_encode(ascending: np.ndarray) -> bytes:
-    """Code sorted numbers by their gaps, with the power of two nearest below the best Golomb divisor.
 
-    The first byte is the width of a remainder. All remainders follow, and then all quotients in unary.
-    """
-    gaps = np.diff(ascending.astype("<i8"), prepend=0)
-    width = max(int(gaps.mean() * math.log(2)), 1).bit_length() - 1
-    remainders = np.unpackbits(gaps.view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
-    stops = np.cumsum((gaps >> width) + 1)
-    quotients = np.zeros(stops[-1], np.uint8)
-    quotients[stops - 1] = 1
-    return bytes([width]) + np.packbits(np.concatenate([remainders.ravel(), quotients])).tobytes()
+def _as_binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = offsets_of(lengths).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _leading_bits(bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For byte strings of the given lengths that lie end to end, a mask of the first so many bits of each."""
+    return np.repeat(np.tile([True, False], len(bits)), np.column_stack([bits, 8 * lengths - bits]).ravel())
 
 
-def golomb_decode(code: bytes, size: int) -> np.ndarray:
-    """The ``size`` numbers that `golomb_encode` was given."""
-    width, bits = code[0], np.unpackbits(np.frombuffer(code, np.uint8, offset=1))
-    packed = np.packbits(bits[: size * width].reshape(size, width), axis=1, bitorder="little")
-    remainders = np.zeros((size, 8), np.uint8)
-    remainders[:, : packed.shape[1]] = packed
-    quotients = np.diff(np.flatnonzero(bits[size * width :]), prepend=-1) - 1
-    return np.cumsum((quotients << width) + remainders.view("<i8").ravel())
+def golomb_encode(messages: Ragged) -> pa.Array:
+    """Code lists of sorted numbers below 2**56 by their gaps, all lists at once. No list may be empty.
+
+    A list's divisor is the power of two just below the best one. Its code is a byte with the width
+    of a remainder, then all remainders, and then all quotients in unary.
+    """
+    (values, offsets), sizes = messages, messages.sizes
+    widths = np.log2(np.maximum(values[offsets[1:] - 1] / sizes * math.log(2), 1)).astype(np.int64)
+    message, place = expand(sizes)
+    gaps, width = values - np.roll(values, 1) * (place > 0), widths[message]
+    unary_ends, heads = offsets_of((gaps >> width) + 1), 8 + sizes * widths
+    lengths = (heads + np.diff(unary_ends[offsets]) + 7) // 8
+    starts = 8 * offsets_of(lengths)[:-1]
+    words = np.zeros(lengths.sum() // 8 + 2, "<i8")
+    for at, field in (
+        (starts, widths),
+        (starts[message] + 8 + place * width, gaps & (1 << width) - 1),
+        ((starts + heads - unary_ends[offsets[:-1]])[message] + unary_ends[1:] - 1, 1),
+    ):
+        np.add.at(words, at >> 6, field << (at & 63))
+        np.add.at(words, (at >> 6) + 1, field >> 64 - (at & 63))
+    return _as_binary(words, lengths)
+
+
+def golomb_decode(codes: pa.Array | pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers that `golomb_encode` was given, list after list, from the codes and the lists' sizes."""
+    data, lengths = b"".join([*codes.to_pylist(), bytes(8)]), np.asarray(pc.binary_length(codes))
+    octets, starts = np.frombuffer(data, np.uint8)[:-8], 8 * offsets_of(lengths)[:-1]
+    widths, (message, place) = octets[starts >> 3].astype(np.int64), expand(sizes)
+    heads, width = 8 + sizes * widths, widths[message]
+    at = starts[message] + 8 + place * width
+    remainders = offsets_of(np.ndarray(len(octets), "<i8", data, strides=(1,))[at >> 3] >> (at & 7) & (1 << width) - 1)
+    stops = np.flatnonzero(np.unpackbits(octets, bitorder="little").view(bool) & ~_leading_bits(heads, lengths))
+    quotient_sums = stops - (starts + heads)[message] - place
+    return (quotient_sums << width) + remainders[1:] - remainders[offsets_of(sizes)][message]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -86,38 +114,40 @@ class _Exchange:
         known = np.bincount(holders[~sent], minlength=len(block))
         rows = block.drop_columns("hashes").append_column("repeats", pa.array(known)).to_struct_array()
         addressees, prints = np.divmod(prints[sent], self.owner_range)
-        firsts = np.flatnonzero(np.diff(addressees, prepend=-1))
-        messages = np.split(prints, firsts)[1:]
+        owners, sizes = np.unique(addressees, return_counts=True)
+        messages = Ragged(prints, offsets_of(sizes)).to_arrow()
+        codes = [golomb_encode(Ragged.from_arrow(messages[part])) for part in slices(pa.array(sizes), _CODED_AT_ONCE)]
         return pa.record_batch(
             {
-                "sender": np.full(len(messages) + 1, sender),
-                "owner": pa.array([*addressees[firsts].tolist(), None], pa.int64()),
-                "size": pa.array([*map(len, messages), None], pa.int64()),
-                "code": [*map(golomb_encode, messages), holders[sent].tobytes()],
-                "rows": pa.ListArray.from_arrays([0] * (len(messages) + 1) + [len(block)], rows.combine_chunks()),
+                "sender": np.full(len(owners) + 1, sender),
+                "owner": np.append(owners, _KEPT),
+                "size": np.append(sizes, 0),
+                "code": pa.concat_arrays([*codes, pa.array([holders[sent].tobytes()])]),
+                "rows": pa.ListArray.from_arrays([0] * (len(owners) + 1) + [len(block)], rows.combine_chunks()),
             }
         )
 
 
 def _answer(messages: pa.Table) -> pa.Table:
-    sizes = messages["size"].to_pylist()
-    prints = np.concatenate(list(map(golomb_decode, messages["code"].to_pylist(), sizes)))
+    codes, sizes = messages["code"], messages["size"].to_numpy()
+    parts = slices(messages["size"], _CODED_AT_ONCE)
+    prints = np.concatenate([golomb_decode(codes[part], sizes[part]) for part in parts])
     order = np.argsort(prints)
-    twins = np.flatnonzero(np.diff(prints[order]) == 0)
+    prints.sort()
+    twins = np.flatnonzero(prints[1:] == prints[:-1])
     repeated = np.zeros(len(prints), bool)
     repeated[order[twins]] = repeated[order[twins + 1]] = True
-    bitmaps = [np.packbits(bits).tobytes() for bits in np.split(repeated, np.cumsum(sizes)[:-1])]
-    return messages.drop_columns("code").append_column("bitmap", pa.array(bitmaps))
+    lengths = (sizes + 7) // 8
+    bits = np.zeros(8 * lengths.sum(), bool)
+    bits[_leading_bits(sizes, lengths)] = repeated
+    return messages.drop_columns("code").append_column("bitmap", _as_binary(np.packbits(bits), lengths))
 
 
 def _receive(kept: pa.Table, answers: pa.Table) -> pa.Table:
-    rows = pa.Table.from_struct_array(pc.list_flatten(kept["rows"]))
-    holders = np.frombuffer(kept["code"][0].as_py(), np.min_scalar_type(len(rows)))
-    bitmaps = [
-        np.unpackbits(np.frombuffer(answer["bitmap"], np.uint8), count=answer["size"]).view(bool)
-        for answer in answers.sort_by("owner").to_pylist()
-    ]
-    learnt = np.bincount(holders[np.concatenate([np.zeros(0, bool), *bitmaps])], minlength=len(rows))
+    rows, answers = pa.Table.from_struct_array(pc.list_flatten(kept["rows"])), answers.sort_by("owner")
+    holders, sizes = np.frombuffer(kept["code"][0].as_py(), np.min_scalar_type(len(rows))), answers["size"].to_numpy()
+    bits = np.unpackbits(np.frombuffer(b"".join(answers["bitmap"].to_pylist()), np.uint8)).view(bool)
+    learnt = np.bincount(holders[bits[_leading_bits(sizes, (sizes + 7) // 8)]], minlength=len(rows))
     return rows.drop_columns("repeats").append_column("repeats", pc.add(rows["repeats"], learnt))
 
 
@@ -129,12 +159,12 @@ def count_repeats(rows: DataFrame, expected_hashes: int) -> DataFrame:
     back unchanged, and should be narrow. ``expected_hashes`` sizes the exchange and need not be exact.
     The messages are stored before they are answered, so a retried task cannot renumber them.
     """
-    owners = max(shuffle_partitions(rows.sparkSession), math.ceil(expected_hashes / BLOCK_FINGERPRINTS))
+    owners = max(shuffle_partitions(rows.sparkSession), math.ceil(expected_hashes / OWNER_FINGERPRINTS))
     exchange = _Exchange(owners, (expected_hashes // owners + 1) * SPARSENESS)
     counted = rows.drop("hashes").withColumn("repeats", F.lit(0).cast("long")).schema.toNullable()
     layout = StructType.fromDDL("sender long, owner long, size long, code binary").add("rows", ArrayType(counted))
     outbox = materialize(in_small_batches(rows).mapInArrow(exchange.send, layout))
-    messages = outbox.where(F.isnotnull("owner")).drop("rows")
+    messages = outbox.where(F.col("owner") != _KEPT).drop("rows")
     answers = messages.groupBy("owner").applyInArrow(_answer, "sender long, owner long, size long, bitmap binary")
-    kept = outbox.where(F.isnull("owner")).select("sender", "code", "rows")
+    kept = outbox.where(F.col("owner") == _KEPT).select("sender", "code", "rows")
     return materialize(kept.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(_receive, counted))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions.seeded import DEFAULT_SEED, hash_bucket
 from starfold.llm.batches import Ragged, in_small_batches, with_computed
+from starfold.llm.examples import seeded_sample
 from starfold.llm.links import TILE_SUMMARY, fold_copies, link_rows, summarise_tile, with_links
 from starfold.llm.multi_index import MultiIndex, as_points, unit_rows
 from starfold.operators.skew import lookup
@@ -154,7 +155,7 @@ def _total_links(rows: DataFrame) -> int:
 def _search(nodes: DataFrame, search: Search) -> tuple[DataFrame, float]:
     """The summaries of all tiles, and their measured recall."""
     spark, random = nodes.sparkSession, np.random.default_rng(search.seed)
-    sample = nodes.orderBy(F.xxhash64(F.lit(search.seed), "node")).limit(search.sample_vectors).toArrow()
+    sample = seeded_sample(nodes, "node", search.sample_vectors, search.seed).toArrow()
     if not len(sample):
         return small_table(spark, [], TILE_SUMMARY), 1.0
     vectors = Ragged.from_arrow(sample["vector"])

@@ -1,9 +1,22 @@
-"""The bounded samples of labelled documents that the text classifiers are fitted on."""
+"""The bounded samples that classifiers and indexes are fitted on."""
+
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfold.functions.seeded import uniform
+
+
+def seeded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """``size`` rows with a unique ``key``, or all if there are fewer, in a seeded order."""
+    draw = uniform(seed, key)
+    # The winning draws lie below this bound, short of a deviation of ten standard errors. The final
+    # sort then sees little more than ``size`` rows, instead of that many from every partition.
+    bound = (size + 10 * math.sqrt(size) + 100) / max(rows.count(), 1)
+    return rows.where(draw < bound).orderBy(draw, key).limit(size)
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """The ``text`` and the labels of a seeded sample of at most ``max_examples`` documents, by ``doc_id``.
@@ -15,7 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed:
     valid = labels.where(F.forall(F.array(*names), lambda label: label.isin(0, 1)))
     merged = valid.groupBy("doc_id").agg(*[F.max(name).cast("int").alias(name) for name in names])
     present = merged.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
+    drawn = seeded_sample(present, "doc_id", max_examples, seed)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("doc_id", *names).agg(F.max("text").alias("text"))
 

@@ -272,10 +272,13 @@ def _measures(n: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def tile_similarities(
-    left: Cells, right: Cells, plan: Meetings, min_common: int, ascending: bool = False
+    left: Cells, right: Cells, plan: Meetings, min_common: int, ascending: bool = False, min_meetings: int = 1
 ) -> Similarities:
-    """The pairs, or those of ``ascending`` ids, that share ``min_common`` or more contexts, not all set aside."""
+    """The pairs, or those of ``ascending`` ids, that share ``min_common`` contexts, ``min_meetings`` not set aside."""
     pairs, meetings, packed_stars = _sorted_products(left, right, plan, ascending)
+    if min_meetings > 1:
+        enough = meetings >= min_meetings
+        pairs, meetings, packed_stars = pairs[enough], meetings[enough], packed_stars[np.repeat(enough, meetings)]
     a, b = pairs >> _ENTITY_BITS, pairs & ((1 << _ENTITY_BITS) - 1)
     looked_up = [(cells, right.stars_at(plan.first[cells][a], b)) for cells in plan.aside]
     common = meetings + sum(on_right > 0 for _, on_right in looked_up)

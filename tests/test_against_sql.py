@@ -64,7 +64,6 @@ STATEMENTS = {
     baselines.global_mean_baseline: baselines_sql.GLOBAL_MEAN_ERROR,
     collaborative.movie_similarity: collaborative_sql.MOVIE_SIMILARITIES,
     collaborative.user_similarity: collaborative_sql.USER_SIMILARITIES,
-    collaborative.approx_similar_users: collaborative_sql.MOST_SIMILAR_USERS,
     collaborative.item_knn_predictions: collaborative_sql.ITEM_KNN_PREDICTIONS,
     collaborative.user_knn_predictions: collaborative_sql.USER_KNN_PREDICTIONS,
     collaborative.rating_biases: collaborative_sql.RATING_BIASES,
@@ -144,6 +143,18 @@ def test_on_odd_rows_and_the_paths_of_large_tables(odd_dir, odd_runs, job):
     assert not any(slow in plan for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
+def test_similar_users_are_exact_without_slack(spark, odd_dir, at_scale):
+    found = collaborative.approx_similar_users(spark, odd_dir, slack=0)
+    assert_same_rows(found, sql_result(odd_dir, collaborative_sql.MOST_SIMILAR_USERS))
+
+
+def test_most_similar_users_are_found_with_their_true_scores(spark, medium_dir):
+    exact = sql_result(medium_dir, collaborative_sql.MOST_SIMILAR_USERS).to_pandas()
+    both = exact.merge(collaborative.approx_similar_users(spark, medium_dir).toPandas(), on=["user_id", "neighbour_id"])
+    assert len(both) >= 0.8 * len(exact) and both.common_movies_x.equals(both.common_movies_y)
+    assert (both.pearson_x - both.pearson_y).abs().max() < 1e-8
+
+
 def test_estimated_reach_is_within_five_percent(spark, medium_dir):
     exact = {row["cohort"]: row for row in sql_result(medium_dir, exploration_sql.EXACT_COHORT_REACH).to_pylist()}
     estimated = {row.cohort: row.asDict() for row in exploration.approx_cohort_reach(spark, medium_dir).collect()}

@@ -65,6 +65,8 @@ SIBLING_SHARE = 0.2
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.8
 
+# In a heading or a table row, a name such as "header" says nothing about the page.
+_TELLINGLY_NAMED = BLOCK_TAGS - HEADING_TAGS - {"tfoot", "th", "thead", "tr"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -76,6 +78,7 @@ class _Element:
     is_furniture: bool = False
     may_be_furniture: bool = False
     is_landmark: bool = False
+    style_class: str | None = None
     holds_landmark: bool = False
     kept: bool = False
     all_chars: int = 0
@@ -101,10 +104,11 @@ class _Block(NamedTuple):
 def _described(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
     element = _Element(tag, parent, tag in FURNITURE_TAGS, tag in ("form", "header"), tag in ("article", "main"))
     if attributes and tag not in ("html", "body", "main"):
+        element.style_class = attributes.get("class")
         role = (attributes.get("role") or "").lower()
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
+        names = f"{element.style_class or ''} {attributes.get('id') or ''}".split()
         names = " ".join(name for name in names if not name.startswith(DESCRIPTIVE_PREFIXES))
-        words = set(map(str.lower, _NAME_WORD.findall(names))) if tag in BLOCK_TAGS - HEADING_TAGS else set()
+        words = set(map(str.lower, _NAME_WORD.findall(names))) if tag in _TELLINGLY_NAMED else set()
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         element.is_furniture |= bool(hidden or role in FURNITURE_ROLES or words & FURNITURE_WORDS)
         element.may_be_furniture |= bool(words & LAYOUT_WORDS)
@@ -238,7 +242,8 @@ def _continues(sibling: _Element, best: _Element) -> bool:
     """Whether a sibling belongs to the text. A page that marks its article has said where the text ends."""
     if sibling.link_density > PROSE_LINK_DENSITY or (best.is_landmark and not sibling.is_landmark):
         return False
-    return sibling.tag in PARAGRAPH_TAGS | PASSAGE_TAGS or sibling.score >= SIBLING_SHARE * best.score
+    is_alike = bool(best.style_class) and (sibling.tag, sibling.style_class) == (best.tag, best.style_class)
+    return is_alike or sibling.tag in PARAGRAPH_TAGS | PASSAGE_TAGS or sibling.score >= SIBLING_SHARE * best.score
 
 
 def _is_menu(element: _Element) -> bool:

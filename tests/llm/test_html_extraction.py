@@ -34,6 +34,10 @@ PAGES = {
         f"<h1>Flood</h1><div>{BODY * 2}</div><div>{LINKS}</div><div>{BODY}</div><p>The end.</p>",
         f"Flood {TEXT} {TEXT} {TEXT} The end.",
     ),
+    "a short last part of the same class": (
+        f'<div class="part">{BODY * 3}</div><div class="part">Ends.</div><div>Since 1901</div>',
+        f"{TEXT} {TEXT} {TEXT} Ends.",
+    ),
     "sections of one article": (
         f"<article><header><h1>Flood</h1><p>By a reporter</p></header><section>{BODY * 6}</section>"
         "<section><h2>Later</h2><ul><li>Dry<li>Calm</ul></section></article>",

@@ -5,7 +5,9 @@
    Of two cells, only the vectors of the lower one visit the other, so no pair is met twice.
 3. Consecutive cells form a tile, and a vector travels once to each tile that it visits. A crowded
    tile is cut both ways, so a task never holds more than a bounded number of vectors.
-4. Sampled vectors are compared with all others by brute force. If the index found too few of their
+4. The vectors within half the allowed angle of a large crowd's centre form a core. They all link
+   with each other, so they are counted and not compared.
+5. Sampled vectors are compared with all others by brute force. If the index found too few of their
    links, the search is repeated with twice the reach.
 """
 
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 from starfold.functions.seeded import DEFAULT_SEED, hash_bucket
 from starfold.llm.batches import Ragged, in_small_batches, with_computed
 from starfold.llm.examples import seeded_sample
-from starfold.llm.links import TILE_SUMMARY, fold_copies, link_rows, summarise_tile, with_links
-from starfold.llm.multi_index import MultiIndex, as_points, unit_rows
+from starfold.llm.links import TILE_SUMMARY, fold_copies, link_rows, summarise_cliques, summarise_tile, with_links
+from starfold.llm.multi_index import MultiIndex, as_points, crowd_centres, unit_rows
 from starfold.operators.skew import lookup
 from starfold.sources.storage import frees_scratch, materialize, small_table
 
@@ -37,6 +39,8 @@ TILE_VECTORS = 1500
 MIN_SAMPLE_PER_CODEWORD = 8
 
 _QUERIES_AT_ONCE = 1024
+_NO_CORE = -1
+_ROUNDING_MARGIN = 1e-9
 _SMALLEST_WIDER_REACH = 0.01
 # No cell is farther from a unit vector than this squared distance, so such a reach visits them all.
 _WHOLE_GRID = 8.0
@@ -77,41 +81,72 @@ def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_rows(Ragged.from_arrow(rows["vector"]).values.astype(np.float64).reshape(len(rows), -1))
 
 
-def _visits(nodes: DataFrame, index: MultiIndex, reach: float) -> DataFrame:
-    """One row for each vector and ``tile``, with its ``home`` cell and the ``cells`` that it visits there."""
+@dataclass(frozen=True)
+class _Layout:
+    """The index, the centres of the large crowds, and the cosine from which vectors link."""
+
+    index: MultiIndex
+    centres: np.ndarray
+    threshold: float
+
+    def locate(self, reach: float, vectors: pa.Array) -> pa.StructArray:
+        """Every vector's ``core``, and the ``cells`` that it visits."""
+        listed = Ragged.from_arrow(vectors)
+        points, cores = as_points(listed, self.index.width), np.full(len(vectors), _NO_CORE, np.int32)
+        is_close = points @ self.centres.T >= math.sqrt((1 + self.threshold) / 2) + _ROUNDING_MARGIN
+        # A vector that is wrapped around to fit the index does not keep its angles.
+        member, centre = np.nonzero(is_close & (listed.sizes <= self.index.width)[:, None])
+        np.maximum.at(cores, member, centre)
+        cells = self.index.visited_cells(points, reach).to_arrow()
+        return pa.StructArray.from_arrays([cores, cells], ["core", "cells"])
+
 
-    def visited(vectors: pa.Array) -> pa.Array:
-        return index.visited_cells(as_points(Ragged.from_arrow(vectors), index.width), reach).to_arrow()
+def _visits(nodes: DataFrame, layout: _Layout, reach: float) -> DataFrame:
+    """One row for each vector and ``tile``, with its ``core``, its ``home`` cell and the ``cells`` it visits there."""
 
     def tile_of(cell: Column) -> Column:
         return F.floor(cell / TILE_CELLS)
 
-    values_at_once = _QUERIES_AT_ONCE * index.width
-    walked = with_computed(nodes, "cells", "array<long>", F.col("vector"), lambda: visited, values_at_once)
-    homed = walked.withColumn("home", F.col("cells")[0]).drop("vector")
+    locate, values_at_once = partial(layout.locate, reach), _QUERIES_AT_ONCE * layout.index.width
+    located = with_computed(nodes, "at", "core int, cells array<long>", F.col("vector"), lambda: locate, values_at_once)
+    homed = located.select("node", "space", "copies", "at.*", F.col("at.cells")[0].alias("home"))
     upwards = homed.withColumn("cells", F.filter("cells", lambda cell: cell >= F.col("home")))
     tiled = upwards.withColumn("tile", F.explode(F.array_distinct(F.transform("cells", tile_of))))
     in_tile = F.filter("cells", lambda cell: tile_of(cell) == F.col("tile"))
     return tiled.withColumns({"cells": in_tile, "is_resident": tile_of(F.col("home")) == F.col("tile")})
 
 
+def _parts(cuts: str) -> tuple[Column, Column]:
+    """A vector's own part of its tile's hosts or guests, and all parts that it may meet: those outside its core."""
+    core = F.col("core")
+    own_group = F.filter("groups", lambda group: group["core"] == core)[0]
+    strangers = F.filter("groups", lambda group: (group["core"] != core) | (core == _NO_CORE))
+
+    def numbered(group: Column) -> Column:
+        return F.transform(F.array_repeat(group["core"], group[cuts]), lambda its_core, cut: F.array(its_core, cut))
+
+    own_cut = hash_bucket("node", F.greatest(own_group[cuts], F.lit(1)))
+    return F.array(core, own_cut), F.flatten(F.transform(strangers, numbered))
+
+
 def _cut_tiles(visits: DataFrame) -> DataFrame:
-    """Pair every part of a tile's residents with every part of its visitors. A row with no ``cells`` only hosts."""
+    """Pair the parts of a tile's residents with the parts of its visitors. A row with no ``cells`` only hosts."""
     keys = ["space", "tile"]
-    cuts = visits.groupBy(*keys).agg(
+    cuts = visits.groupBy(*keys, "core").agg(
         F.ceil(F.count_if("is_resident") / TILE_VECTORS).cast("int").alias("host_cuts"),
         F.ceil(F.count("*") / TILE_VECTORS).cast("int").alias("guest_cuts"),
     )
-    own_host, own_guest = hash_bucket("node", F.col("host_cuts")), hash_bucket("node", F.col("guest_cuts"))
-    as_guest = F.transform(F.sequence(F.lit(0), F.col("host_cuts") - 1), lambda host: F.array(host, own_guest))
-    as_host = F.transform(F.sequence(F.lit(0), F.col("guest_cuts") - 1), lambda guest: F.array(own_host, guest))
+    groups = cuts.groupBy(*keys).agg(F.collect_list(F.struct("core", "host_cuts", "guest_cuts")).alias("groups"))
+    (own_host, hosts), (own_guest, guests) = _parts("host_cuts"), _parts("guest_cuts")
+    as_guest = F.transform(hosts, lambda host: F.array(host, F.col("own_guest")))
+    as_host = F.transform(guests, lambda guest: F.array(F.col("own_host"), guest))
     parts = F.when(F.col("is_resident"), F.array_union(as_guest, as_host)).otherwise(as_guest)
-    inhabited = lookup(visits, materialize(cuts.where(F.col("host_cuts") > 0)), keys, "inner")
-    return inhabited.withColumn("part", F.explode(parts)).select(
-        *("node", "space", "tile", "part"),
-        F.when(F.col("is_resident") & (F.col("part")[0] == own_host), F.col("home")).otherwise(-1).alias("hosts"),
-        F.when(F.col("part")[1] == own_guest, F.col("cells")).otherwise(F.array()).alias("cells"),
-        "home",
+    placed = lookup(visits, materialize(groups), keys).withColumns({"own_host": own_host, "own_guest": own_guest})
+    is_host, is_guest = F.col("part")[0] == F.col("own_host"), F.col("part")[1] == F.col("own_guest")
+    return placed.withColumn("part", F.explode(parts)).select(
+        *("node", "copies", "home", *keys, "part"),
+        F.when(F.col("is_resident") & is_host, F.col("home")).otherwise(-1).alias("hosts"),
+        F.when(is_guest, F.col("cells")).otherwise(F.array()).alias("cells"),
     )
 
 
@@ -128,10 +163,12 @@ def _verify(threshold: float, tile: pa.Table) -> pa.Table:
 
 
 @frees_scratch
-def _tile_summaries(nodes: DataFrame, index: MultiIndex, reach: float, threshold: float) -> DataFrame:
-    roles = _cut_tiles(materialize(_visits(nodes.select("node", "space", "vector"), index, reach)))
-    tiles = roles.join(nodes.select("node", "copies", "vector"), "node").groupBy("space", "tile", "part")
-    return materialize(tiles.applyInArrow(lambda tile: _verify(threshold, tile), TILE_SUMMARY))
+def _tile_summaries(nodes: DataFrame, layout: _Layout, reach: float) -> DataFrame:
+    visits, threshold = materialize(_visits(nodes, layout, reach)), layout.threshold
+    tiles = _cut_tiles(visits).join(nodes.select("node", "vector"), "node").groupBy("space", "tile", "part")
+    compared = tiles.applyInArrow(lambda tile: _verify(threshold, tile), TILE_SUMMARY)
+    in_cores = visits.where(F.col("is_resident") & (F.col("core") != _NO_CORE))
+    return materialize(compared.union(summarise_cliques(in_cores, ["space", "core"])))
 
 
 def _count_true_links(
@@ -160,16 +197,18 @@ def _search(nodes: DataFrame, search: Search) -> tuple[DataFrame, float]:
         return small_table(spark, [], TILE_SUMMARY), 1.0
     vectors = Ragged.from_arrow(sample["vector"])
     points = as_points(vectors, 2 * math.ceil(np.median(vectors.sizes) / 2))
-    codewords = min(math.sqrt(nodes.count() / CELL_VECTORS), len(points) / MIN_SAMPLE_PER_CODEWORD)
+    total = nodes.count()
+    codewords = min(math.sqrt(total / CELL_VECTORS), len(points) / MIN_SAMPLE_PER_CODEWORD)
     index = MultiIndex.fit(points, math.ceil(codewords), random)
     reach = index.reach_for(points, search.threshold, search.target_recall, random)
+    centres = crowd_centres(points, search.threshold, 1 + TILE_VECTORS * len(points) / total)
 
     queries = sample.take(np.arange(min(search.audit_vectors, len(sample))))
     audited = F.broadcast(spark.createDataFrame(queries.select(["node"])))
     brute_force = partial(_count_true_links, queries, search.threshold)
     true_links = _total_links(in_small_batches(nodes).mapInArrow(brute_force, "links long"))
     while True:
-        summaries = _tile_summaries(nodes, index, reach, search.threshold)
+        summaries = _tile_summaries(nodes, _Layout(index, centres, search.threshold), reach)
         recall = _total_links(summaries.join(audited, "node")) / true_links if true_links else 1.0
         logger.info("A reach of %.3f finds %.4f of the %d links of the audited vectors.", reach, recall, true_links)
         if recall >= search.least_recall or reach >= _WHOLE_GRID:

@@ -8,6 +8,8 @@
    copies together. Crowded cells are cut into pieces of bounded size.
 4. A tile is one cell, or those sets of two cells that share a signature with the other cell. It
    counts the common shingles of its pairs by a matrix product. No pair lies in two tiles.
+5. In a very large crowd, the sets within half the allowed distance of its centre form a core. By the
+   triangle inequality they all link with each other, so they are counted and not compared.
 
 No step loses a link, and none lists pairs of documents. Shingles are known by 64-bit hashes.
 """
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from starfold.functions.seeded import hash_bucket
 from starfold.llm.batches import Ragged, in_small_batches, slices, with_computed
 from starfold.llm.fingerprints import count_repeats
-from starfold.llm.links import TILE_SUMMARY, fold_copies, link_rows, summarise_tile, with_links
+from starfold.llm.links import TILE_SUMMARY, fold_copies, link_rows, summarise_cliques, summarise_tile, with_links
 from starfold.llm.partenum import PartEnum
 from starfold.llm.sieve import sift, without
 from starfold.llm.words import TextBatch, shingles, utf8
@@ -40,6 +42,8 @@ THRESHOLD = 0.8
 # A cell is cut into pieces of about this many sets and shingles at most.
 CELL_SETS = 512
 CELL_SHINGLES = 1 << 18
+# Finding the core pays in a crowd that needs more cuts than this. It changes no result.
+CUTS_WORTH_A_CORE = 16
 
 _MATRIX_ENTRIES = 1 << 20
 _TEXT_BYTES_PER_SIGNATURE = 8
@@ -95,7 +99,7 @@ class _Join:
     def verify(self, tile: pa.Table) -> pa.Table:
         sets, in_second_cell = Ragged.from_arrow(tile["shingles"]), tile["in_second_cell"].to_numpy()
         left = np.flatnonzero(~in_second_cell)
-        right = np.flatnonzero(in_second_cell) if in_second_cell.any() else left
+        right = left if tile["first_cell"][0] == tile["second_cell"][0] else np.flatnonzero(in_second_cell)
         size_sums = sets.sizes[left, None] + sets.sizes[right]
         similar = self.scheme.are_similar(_common_elements(sets, left, right), size_sums)
         first, second = np.nonzero(np.triu(similar, 1) if right is left else similar)
@@ -129,37 +133,59 @@ def _rare_signatures(sets: DataFrame, join: _Join) -> DataFrame:
     return rare.agg(F.min("first_holder").alias("anchor"), F.collect_list("signature").alias("signatures"))
 
 
-def _in_cells(anchored: DataFrame) -> DataFrame:
-    load = F.greatest(F.count("*") / CELL_SETS, F.sum("n_shingles") / CELL_SHINGLES)
-    crowded = anchored.groupBy("anchor").agg(F.ceil(load).alias("cuts")).where(F.col("cuts") > 1)
-    cell = F.xxhash64("anchor", hash_bucket("node", F.coalesce("cuts", F.lit(1))))
-    return lookup(anchored, materialize(crowded), ["anchor"]).select("node", cell.alias("cell"), "signatures")
+def _cores(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members of each ``anchor`` that are close to its centre: the shingles that most of its ``size`` sets hold."""
+    votes = members.withColumn("shingle", F.explode("shingles")).groupBy("anchor", "size", "shingle")
+    majorities = votes.count().where(2 * F.col("count") > F.col("size"))
+    centres = materialize(majorities.groupBy("anchor").agg(F.collect_list("shingle").alias("centre")))
+    common = F.size(F.array_intersect("shingles", "centre")).cast("long")
+    is_close = PartEnum((1 + threshold) / 2).are_similar(common, F.size("shingles") + F.size("centre"))
+    return lookup(members, centres, ["anchor"], "inner").where(is_close).select("node", "anchor", "copies")
 
 
-def _partner_cells(placed: DataFrame) -> DataFrame:
-    """For every set, its own ``cell`` and as ``partners`` that cell and all that hold one of its signatures."""
-    postings = placed.select("node", "cell", F.explode("signatures").alias("signature"))
-    holders = materialize(postings.groupBy("signature", "cell").agg(F.collect_list("node").alias("nodes")))
-    partners = holders.select("signature", F.col("cell").alias("partner"))
-    meetings = holders.join(partners, "signature").where(F.col("cell") != F.col("partner")).groupBy("cell", "partner")
-    guests = meetings.agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
-    visits = guests.select(F.explode("nodes").alias("node"), "cell", "partner")
-    at_home = placed.select("node", "cell", F.col("cell").alias("partner"))
-    return visits.unionByName(at_home).groupBy("node", "cell").agg(F.collect_list("partner").alias("partners"))
+def _in_cells(anchored: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give every set its ``cell``, and as its ``kin`` the first and last cell of its core, or else that cell twice."""
+    cuts, base = F.coalesce("cuts", F.lit(1)), F.shiftright(F.xxhash64("anchor", "in_core"), 1)
+    cell = base + hash_bucket("node", cuts)
+    kin = F.when(F.col("in_core"), F.array(base, base + cuts - 1)).otherwise(F.array(cell, cell))
+    return lookup(anchored, crowded, ["anchor"]).withColumns({"cell": cell, "kin": kin})
 
 
-@frees_scratch
-def _tile_summaries(sets: DataFrame, join: _Join) -> DataFrame:
-    partners = _partner_cells(_in_cells(materialize(_rare_signatures(sets, join))))
-    visits = sets.join(partners, "node").withColumn("partner", F.explode("partners"))
-    tiled = visits.select(
+def _visits(placed: DataFrame) -> DataFrame:
+    """Every set beside each ``other`` kin that holds one of its signatures and, outside a core, beside its own."""
+    postings = placed.withColumn("signature", F.explode("signatures"))
+    holders = materialize(postings.groupBy("signature", "cell", "kin").agg(F.collect_list("node").alias("nodes")))
+    others = holders.groupBy("signature").agg(F.explode(F.collect_set("kin")).alias("other"))
+    meetings = holders.join(others, "signature").where(F.col("kin") != F.col("other")).groupBy("cell", "other")
+    guests = meetings.agg(F.explode(F.array_distinct(F.flatten(F.collect_list("nodes")))).alias("node"))
+    return guests.unionByName(placed.where(~F.col("in_core")).select("cell", F.col("kin").alias("other"), "node"))
+
+
+def _compared(sets: DataFrame, placed: DataFrame, join: _Join) -> DataFrame:
+    partner = F.explode(F.sequence(F.col("other")[0], F.col("other")[1]))
+    tiled = sets.join(_visits(placed), "node").withColumn("partner", partner)
+    tiles = tiled.select(
         F.least("cell", "partner").alias("first_cell"),
         F.greatest("cell", "partner").alias("second_cell"),
         (F.col("cell") > F.col("partner")).alias("in_second_cell"),
         *sets.columns,
-    )
-    tiles = tiled.groupBy("first_cell", "second_cell")
-    return materialize(tiles.applyInArrow(lambda tile: join.verify(tile), TILE_SUMMARY))
+    ).groupBy("first_cell", "second_cell")
+    return tiles.applyInArrow(lambda tile: join.verify(tile), TILE_SUMMARY)
+
+
+@frees_scratch
+def _tile_summaries(sets: DataFrame, join: _Join) -> DataFrame:
+    anchored = materialize(_rare_signatures(sets, join))
+    cuts = F.ceil(F.greatest(F.count("*") / CELL_SETS, F.sum("n_shingles") / CELL_SHINGLES))
+    crowds = anchored.groupBy("anchor").agg(F.count("*").alias("size"), cuts.alias("cuts"))
+    crowded = materialize(crowds.where(F.col("cuts") > 1))
+    largest = crowded.where(F.col("cuts") > CUTS_WORTH_A_CORE)
+    if largest.isEmpty():
+        return materialize(_compared(sets, _in_cells(anchored.withColumn("in_core", F.lit(False)), crowded), join))
+    members = materialize(lookup(anchored.select("node", "anchor"), largest, ["anchor"], "inner").join(sets, "node"))
+    cores = materialize(_cores(members, join.scheme.threshold))
+    marked = anchored.join(cores.select("node", F.lit(True).alias("in_core")), "node", "left").fillna(False)
+    return materialize(_compared(sets, _in_cells(marked, crowded), join).union(summarise_cliques(cores, ["anchor"])))
 
 
 @frees_scratch

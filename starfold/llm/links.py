@@ -40,6 +40,13 @@ def summarise_tile(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.
     return pa.table({"node": nodes[linked], "links": links[linked], "root": roots[linked]})
 
 
+def summarise_cliques(members: DataFrame, keys: list[str]) -> DataFrame:
+    """The summary of nodes that are known to link with all others of equal ``keys``, without comparing any."""
+    totals = members.groupBy(*keys).agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    links = F.col("total") - F.col("copies")
+    return lookup(members, materialize(totals), keys).select("node", links.alias("links"), "root")
+
+
 def _junctions(edges: DataFrame) -> DataFrame:
     """The nodes that have a smaller neighbour and a second edge, with their smallest neighbour as ``parent``."""
     ends = edges.select(F.inline(F.expr("array(struct(node, root), struct(root AS node, NULL AS root))")))

@@ -13,6 +13,8 @@ import numpy as np
 from starfold.llm.batches import Ragged, expand
 
 KMEANS_STEPS = 10
+# So many sampled points all but surely hit any crowd that holds a few hundredths of the rows.
+CROWD_SEEDS = 256
 
 _DISTANCES_AT_ONCE = 1 << 21
 
@@ -57,6 +59,17 @@ def _codebook(points: np.ndarray, size: int, random: np.random.Generator) -> np.
     return codebook
 
 
+def crowd_centres(points: np.ndarray, cosine: float, min_members: float) -> np.ndarray:
+    """The mean directions of the crowds around the first points, each within ``cosine`` of one of them."""
+    neighbours = points[:CROWD_SEEDS] @ points.T >= cosine
+    centres, unclaimed = [np.zeros(points.shape[1])], np.ones(len(points), bool)
+    for members in neighbours:
+        if (members & unclaimed).sum() >= min_members:
+            centres.append(points[members].mean(axis=0))
+            unclaimed &= ~members
+    return unit_rows(np.array(centres))[1:]
+
+
 @dataclass(frozen=True)
 class MultiIndex:
     """The codebooks of the grid's ``rows`` and ``columns``. Cell numbers count along the rows."""

@@ -13,13 +13,16 @@ There are more than half as many partitions as differences, so some signatures a
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from starfold.llm.batches import Ragged, expand, offsets_of
 from starfold.llm.words import scramble
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 # Anything above one half is safe. The surplus makes similar sets share many signatures instead of
 # one, which lets a join ignore each set's most common signatures.
 PARTITIONS_PER_DIFFERENCE = 0.6
@@ -52,7 +55,7 @@ class PartEnum:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"The similarity threshold must be above 0 and at most 1, not {self.threshold}.")
 
-    def are_similar(self, common: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
+    def are_similar(self, common: Counts, size_sums: Counts) -> Counts:
         """Whether pairs with so many common elements reach the threshold, in exact arithmetic."""
         return common * self.threshold.denominator >= (size_sums - common) * self.threshold.numerator
 

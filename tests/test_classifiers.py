@@ -143,7 +143,7 @@ def test_a_stump_cuts_where_gini_impurity_is_least(spark):
 def test_stored_folds_hold_every_row_once_and_are_the_stratified_folds(spark):
     examples = examples_of(spark, *_rings(60, 0))
     folds = Folds.stratified(examples, 3, repeats=2)
-    train, test = folds.split(5)
+    train, test = (rows.drop("fit_no") for rows in folds.splits([5]))
     assert folds.rows.count() == train.count() + test.count() == 60
     assert_same_rows(test, stratified_folds(examples, 3, 2).where("repeat_no = 2 AND fold = 2").select(*test.columns))
 

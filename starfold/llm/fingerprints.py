@@ -9,8 +9,9 @@ A sender sends no fingerprint more than twice, so a much-repeated hash does not
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,13 @@ _CODED_AT_ONCE = 1 << 16
 _KEPT = -1
 
 
+class Hashing(NamedTuple):
+    """Python code that makes rows with ``hashes`` from other rows. It runs in the sender, which saves a process."""
+
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    schema: StructType
+
+
 def _as_binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = offsets_of(lengths).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
@@ -152,18 +160,20 @@ def _receive(kept: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 @frees_scratch
-def count_repeats(rows: DataFrame, expected_hashes: int) -> DataFrame:
+def count_repeats(rows: DataFrame, expected_hashes: int, hashing: Hashing | None = None) -> DataFrame:
     """Replace each row's array of ``hashes`` by ``repeats``: how many of them occur more than once in the table.
 
     The count is never too low, and too high only where fingerprints collide. The other columns come
     back unchanged, and should be narrow. ``expected_hashes`` sizes the exchange and need not be exact.
     The messages are stored before they are answered, so a retried task cannot renumber them.
     """
+    hash_batches, schema = hashing or (iter, rows.schema)
     owners = max(shuffle_partitions(rows.sparkSession), math.ceil(expected_hashes / OWNER_FINGERPRINTS))
     exchange = _Exchange(owners, (expected_hashes // owners + 1) * SPARSENESS)
-    counted = rows.drop("hashes").withColumn("repeats", F.lit(0).cast("long")).schema.toNullable()
+    counted = StructType([field for field in schema if field.name != "hashes"]).add("repeats", "long").toNullable()
     layout = StructType.fromDDL("sender long, owner long, size long, code binary").add("rows", ArrayType(counted))
-    outbox = materialize(in_small_batches(rows).mapInArrow(exchange.send, layout))
+    sending = in_small_batches(rows).mapInArrow(lambda batches: exchange.send(hash_batches(batches)), layout)
+    outbox = materialize(sending)
     messages = outbox.where(F.col("owner") != _KEPT).drop("rows")
     answers = messages.groupBy("owner").applyInArrow(_answer, "sender long, owner long, size long, bitmap binary")
     kept = outbox.where(F.col("owner") == _KEPT).select("sender", "code", "rows")

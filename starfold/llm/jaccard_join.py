@@ -25,10 +25,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starfold.functions.seeded import hash_bucket
-from starfold.llm.batches import Ragged, in_small_batches, slices, with_computed
-from starfold.llm.fingerprints import count_repeats
+from starfold.llm.batches import Ragged, slices, with_computed
+from starfold.llm.fingerprints import Hashing, count_repeats
 from starfold.llm.links import TILE_SUMMARY, fold_copies, link_rows, summarise_cliques, summarise_tile, with_links
 from starfold.llm.partenum import PartEnum
 from starfold.llm.sieve import sift, without
@@ -109,8 +110,8 @@ class _Join:
 def _screened(texts: DataFrame, join: _Join) -> DataFrame:
     """For every text and band, the signatures ``needed`` for a link and the ``repeats`` among its signatures."""
     expected = texts.agg(F.sum(F.octet_length("text") / _TEXT_BYTES_PER_SIGNATURE + 3)).first()[0] or 0
-    signed = in_small_batches(texts).mapInArrow(join.sign_texts, f"row_id long, digest binary, {_SIGNED}")
-    return count_repeats(signed, int(expected))
+    hashing = Hashing(join.sign_texts, StructType.fromDDL(f"row_id long, digest binary, {_SIGNED}"))
+    return count_repeats(texts, int(expected), hashing)
 
 
 def _sets_of(nodes: DataFrame, texts: DataFrame, join: _Join) -> DataFrame:

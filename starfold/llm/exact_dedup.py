@@ -10,34 +10,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm.fingerprints import count_repeats
-from starfold.llm.sieve import only, sift
+from starfold.llm.sieve import sift
 from starfold.llm.words import ascii_lower, utf8
-from starfold.operators.skew import hot_by_count, join_around
+from starfold.operators.skew import find_hot_keys
 from starfold.sources.storage import frees_scratch, materialize
 
 Normaliser = Callable[[Column], Column]
 
 # The digest tells apart the texts of rows that share an id. It never decides that two texts are equal.
 _ROW_KEY = ["doc_id", "digest"]
+_CONTENT = ["hash", "content"]
 
 
 def _suspects(contents: DataFrame) -> DataFrame:
-    hashed = contents.select("doc_id", F.array(F.xxhash64("content")).alias("hashes"))
+    """The rows whose fingerprint is repeated, and the few others that the sieve lets pass."""
+    hashed = contents.select("doc_id", F.array("hash").alias("hashes"))
     repeated = count_repeats(hashed, contents.count()).where(F.col("repeats") > 0)
-    return only(contents, repeated, "doc_id").withColumn("hash", F.xxhash64("content"))
+    return sift(contents, repeated, "doc_id")[0]
+
+
+def _groups(suspects: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row for every content that several rows share. Equal contents combine before the shuffle."""
+    marks = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    groups = suspects.groupBy(*_CONTENT).agg(*marks, *aggregates).where(F.col("group_size") > 1)
+    return groups.withColumn("digest", F.sha2("content", 256))
 
 
 @frees_scratch
 def _verified_copies(docs: DataFrame, content: Column) -> DataFrame:
-    """``doc_id``, ``digest``, ``keep_id`` and ``group_size`` of the rows that share their content."""
-    suspects = materialize(_suspects(docs.select("doc_id", content.alias("content")).dropna()))
-    groups = suspects.groupBy("hash", F.col("content").alias("original"))
-    groups = materialize(groups.agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("count")).where("count > 1"))
-    compared = join_around(suspects, groups, ["hash"], hot_by_count(groups, ["hash"]), "inner")
-    copies = compared.where(F.col("content") == F.col("original")).select(
-        "doc_id", F.sha2("content", 256).alias("digest"), "keep_id", F.col("count").alias("group_size")
-    )
-    return materialize(copies.distinct())
+    """``doc_id``, ``digest``, ``keep_id`` and ``group_size`` of the rows that share their content.
+
+    An ordinary text travels once, with the ids of its copies. The copies of a hot text stay where
+    they lie, and are compared with a broadcast of that text; `HotKeys` bounds the number of those.
+    """
+    contents = docs.where(F.isnotnull("doc_id")).select("doc_id", content.alias("content"))
+    suspects = _suspects(contents.withColumn("hash", F.xxhash64("content")))
+    hot = find_hot_keys(suspects, ["hash"])
+    crowded, ordinary = hot.divide(suspects) if hot else (None, suspects)
+    copies = _groups(ordinary, F.collect_list("doc_id").alias("doc_id")).withColumn("doc_id", F.explode("doc_id"))
+    if hot:
+        copies = copies.unionByName(crowded.join(F.broadcast(materialize(_groups(crowded))), _CONTENT))
+    return materialize(copies.drop(*_CONTENT).distinct())
 
 
 def _marked(docs: DataFrame, normalise: Normaliser) -> tuple[DataFrame, DataFrame]:

@@ -79,9 +79,9 @@ def near_duplicate_documents(
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that are equal but for the case of A-Z, and the one that stays."""
-    marked = mark_copies(read_corpus_table(spark, data_dir, "documents"))
-    digest = F.sha2(utf8(ascii_lower("text")), 256)
-    return marked.select("doc_id", "keep_id", "group_size", "kept", digest.alias("text_sha256"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    marked = mark_copies(docs.withColumn("text_sha256", F.sha2(utf8(ascii_lower("text")), 256)))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def quality_scores(

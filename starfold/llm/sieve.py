@@ -27,12 +27,6 @@ def sift(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataF
     return rows.join(bitmap, passes, "left_semi"), rows.join(bitmap, passes, "left_anti")
 
 
-def only(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is listed."""
-    passed, _ = sift(rows, listed, key)
-    return passed.join(listed.select(key), key, "left_semi")
-
-
 def without(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is null or not listed."""
     passed, others = sift(rows, listed, key)

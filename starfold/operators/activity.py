@@ -4,10 +4,12 @@ These describe the ratings as they were given, so every non-null rating counts,
 Ratings are summed per user before any join, which makes the busiest account one row.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.functions.demographics import AGE_LABELS, GENDER_CODES, OCCUPATION_LABELS, YOUNGEST_AGE, decode
+from starfold.operators.ranking import sorted_positions
+from starfold.sources.storage import materialize
 
 # More ratings than this make a user heavy, and an under-18 account an outlier.
 HEAVY_RATINGS = 500
@@ -62,17 +64,15 @@ def cohort_means(active_users: DataFrame) -> DataFrame:
     """Every cohort's mean rating and its ``difference`` from the overall mean, from profiles with totals.
 
     Each rating weighs the same. ``place`` lists known codes in their natural order, then the others.
+    Codes are free text, so an attribute may have any number of them.
     """
-    # These windows hold one row per code, and a missing code counts towards the overall mean.
-    attribute = Window.partitionBy("attribute")
+    rated = cohorts(active_users.where(F.col("rating_count") > 0)).groupBy("attribute", "label", "sort_key")
+    totals = materialize(rated.agg(*[F.sum(name).alias(name) for name in ("rating_count", "rating_sum")]))
+    # Every rating is in exactly three cohorts, those of a missing code included.
+    overall = totals.agg(F.sum("rating_sum") / F.sum("rating_count")).scalar()
     mean = F.col("rating_sum") / F.col("rating_count")
-    overall = F.sum("rating_sum").over(attribute) / F.sum("rating_count").over(attribute)
     return (
-        cohorts(active_users.where(F.col("rating_count") > 0))
-        .groupBy("attribute", "label", "sort_key")
-        .agg(F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("rating_sum"))
-        .withColumns({"mean_rating": mean, "difference": mean - overall})
-        .where(F.isnotnull("label"))
-        .withColumn("place", F.row_number().over(attribute.orderBy("sort_key")))
+        sorted_positions(totals.where(F.isnotnull("label")), ["attribute"], ["sort_key"])
+        .withColumns({"place": F.col("place").cast("int"), "mean_rating": mean, "difference": mean - overall})
         .select("attribute", "label", "place", "rating_count", "mean_rating", "difference")
     )

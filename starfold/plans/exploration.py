@@ -92,6 +92,7 @@ def edge_band_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return _edge_band_spread(_active_users(spark, data_dir))
 
 
+@frees_scratch
 def cohort_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each gender, age band and occupation rates above or below the average."""
     return cohort_means(_active_users(spark, data_dir))

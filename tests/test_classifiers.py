@@ -179,3 +179,9 @@ def test_a_delay_shows_in_the_time_of_its_own_fit_and_in_no_other(spark, monkeyp
     folds = Folds.stratified(examples_of(spark, *_rings(40, 0)), 2)
     times = cross_validate(folds, classifiers, Preparation(), at_once=1).where("metric = 'train_time'").collect()
     assert sorted((row.model, row.score // 1_000) for row in times) == [("prompt", 1)] * 2 + [("slow", 6)] * 2
+
+
+def test_a_forest_fits_and_predicts_without_wrapping_its_trees(spark, monkeypatch):
+    monkeypatch.setattr(mllib, "DecisionTreeClassificationModel", lambda _: pytest.fail("A tree was wrapped."))
+    examples = examples_of(spark, *_blobs(100, [4, 7]))
+    assert accuracy(RandomForest(trees=5).fit(examples).predict(examples).collect()) > 0.8

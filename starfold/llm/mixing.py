@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions.seeded import DEFAULT_SEED
 from starfold.llm.batches import Ragged, expand, with_computed
-from starfold.llm.words import word_count
+from starfold.llm.words import WORD_PATTERN, word_count
 from starfold.operators.ranking import sorted_positions
 from starfold.sources.storage import frees_scratch, materialize, small_table
 
@@ -176,14 +176,32 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     return Mix(small_table(spark, listed, "source string, shard int, blocks long"), documents)
 
 
+def _arcs(planned: DataFrame) -> DataFrame:
+    """For every source that is used, the ``copies`` inside one ``arc`` of its draws and those ``outside`` it.
+
+    Reading off a ring takes one stretch once more than the rest. In the order of the draws, the
+    number of copies therefore changes at most twice, and the second change undoes the first.
+    """
+    taken = planned.where((F.col("size") > 0) & (F.col("target") > 0)).groupBy("source", "draw")
+    rounded = taken.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
+    runs = rounded.groupBy("source", "copies").agg(F.min("draw").alias("first"), F.max("draw").alias("last"))
+    return runs.groupBy(F.col("source").alias("name")).agg(
+        F.max(F.struct("first", "last", "copies")).alias("arc"), F.min_by("copies", "first").alias("outside")
+    )
+
+
+@frees_scratch
 def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Every row as often as `plan_mix` takes it, with its own columns unchanged.
 
     Texts are never cut: the two documents at the ends of a source's selection count if half or more
-    is taken. Repeated rows share what is taken of them evenly.
+    is taken. Repeated rows share what is taken of them evenly. No text is shuffled, because the
+    plan is broadcast as one row for each source of the recipe.
     """
-    taken = plan_mix(docs, recipe).documents.where(F.col("size") > 0).groupBy("draw")
-    copies = taken.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
-    drawn = docs.select(_draw(recipe.seed).alias("draw"), F.struct("*").alias("row"))
-    counted = drawn.join(copies.hint("shuffle_hash"), "draw")
-    return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    arcs = materialize(_arcs(plan_mix(docs, recipe).documents))
+    worded = docs.where(F.col("text").rlike(WORD_PATTERN))
+    drawn = worded.select("source", _draw(recipe.seed).alias("draw"), F.struct("*").alias("row"))
+    in_arc = F.col("draw").between(F.col("arc.first"), F.col("arc.last"))
+    copies = F.when(in_arc, F.col("arc.copies")).otherwise(F.col("outside"))
+    counted = drawn.join(F.broadcast(arcs), F.expr("source <=> name"))
+    return counted.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

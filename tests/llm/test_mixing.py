@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starfold.llm.mixing import Recipe, capped_targets, list_sources, mixed_documents, plan_mix, sainte_lague
 from tests.llm.support import documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 SCHEMA = "doc_id long, source string, text string"
 WEIGHTS = {"big": 1, "middle": 2, "small": 3, "blank": 1, None: 1}
@@ -72,6 +73,19 @@ def test_whole_documents_are_drawn_by_the_seed(spark):
     assert copies != Counter((row.source, row.doc_id) for row in second.collect())
 
 
+@pytest.mark.parametrize("scale", [0.4, 1.5])
+def test_whole_documents_follow_the_plan_without_a_shuffle(spark, scale):
+    sizes = np.random.default_rng(0).integers(1, 60, 300).tolist()
+    rows = ROWS + [(1_000 + number, f"few {number % 90}", "w " * size) for number, size in enumerate(sizes)]
+    weights = WEIGHTS | {f"few {number}": (1 + number % 7) / 300 for number in range(90)}
+    docs, recipe = documents(spark, rows, SCHEMA), replace(RECIPE, weights=weights, scale=scale, max_repeats=3)
+    planned = plan_mix(docs, recipe).documents.where("size > 0").groupBy("doc_id")
+    expected = planned.agg(F.expr("count(*) * round(sum(taken) / sum(size)) AS copies")).where("copies > 0")
+    mixed = mixed_documents(docs, recipe)
+    assert "hashpartitioning" not in physical_plan(mixed)
+    assert Counter(row.doc_id for row in mixed.collect()) == dict(expected.collect())
+
+
 def test_sources_are_listed_by_code_point_with_null_last(spark):
     docs = documents(spark, [(0, source, "") for source in ("b", None, "😀", "B", "￿", "", "b")], SCHEMA)
     assert list_sources(docs) == ["", "B", "b", "￿", "😀", None]

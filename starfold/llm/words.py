@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from starfold.llm.batches import Ragged, expand, offsets_of
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# A term is a run of ASCII letters and digits and of any characters beyond ASCII.
+TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_IN_TERM = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
 _CHUNK_BYTES = 8
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -73,6 +76,17 @@ class TextBatch:
         """The matches of ``WORD_PATTERN``."""
         return self.runs((self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D)))
 
+    def terms(self) -> Spans:
+        """The matches of ``TERM_PATTERN``."""
+        return self.runs(_IN_TERM[self.data])
+
+    def strings(self, spans: Spans) -> pa.BinaryArray:
+        """The bytes of every span."""
+        edges = np.append(np.column_stack([spans.starts, spans.starts + spans.lengths]), len(self.data))
+        buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(self.data)]
+        spans_and_gaps = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+        return spans_and_gaps.take(np.arange(0, len(spans_and_gaps), 2))
+
     def hashes(self, spans: Spans) -> Ragged:
         """A hash of all the bytes of every span, listed per text."""
         hashes = self._chunk_hashes(spans.starts, spans.lengths)

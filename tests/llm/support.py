@@ -4,6 +4,7 @@ import random
 from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +45,21 @@ def links_and_components(items: Mapping[int, object], linked: Callable[[object,
                 component[key] = smallest
                 waiting += neighbours[key]
     return {key: (len(neighbours[key]), component[key]) for key in items}
+
+
+def all_runs(words: Sequence[str], min_length: int = 12) -> list[tuple[int, int, int]]:
+    """The start, length and smallest period of every run, from comparing the words under every shift."""
+    numbers, periods = np.unique(list(words), return_inverse=True)[1], {}
+    for period in range(1, len(words) // 2 + 1):
+        edges = np.flatnonzero(np.diff(numbers[period:] == numbers[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        long = lengths >= max(min_length, 2 * period)
+        for stretch in zip(starts[long].tolist(), lengths[long].tolist(), strict=True):
+            periods.setdefault(stretch, period)
+    return sorted([(*stretch, period) for stretch, period in periods.items()], key=lambda run: (run[0], run[2]))
+
+
+def outside_repeats(words: Sequence[str], runs: Sequence[tuple[int, int, int]]) -> str:
+    """The words that no run holds after its first period."""
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)

@@ -11,7 +11,10 @@ from starfold.llm.embedding_dedup import Search, cosine_components
 from starfold.llm.exact_dedup import mark_copies
 from starfold.llm.html_extraction import extract_main_text
 from starfold.llm.jaccard_join import jaccard_components
+from starfold.llm.lexical_search import RESULTS, LexicalIndex
+from starfold.llm.licence_scan import scan_licences
 from starfold.llm.mixing import Recipe, list_sources, plan_mix
+from starfold.llm.periodic_runs import MIN_LENGTH, find_runs
 from starfold.llm.quality import QualityClassifier
 from starfold.llm.sharding import assign_shards
 from starfold.llm.toxicity import ToxicityChain, fit_chain
@@ -24,7 +27,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of the tables ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -130,3 +133,51 @@ def document_shards(spark: SparkSession, data_dir: str, *, shards: int = 8) -> D
     placed = assign_shards(described, ["lang", "source", "size"], shards, ties=["text_crc32", "doc_id"])
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "curve_index")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or holds a notice of, and where the notices stand."""
+    found = scan_licences(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "licences.*")
+    return found.select(
+        *("doc_id", "n_words"),
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start_word").alias("first_word"),
+        F.array_max("mentions.start_word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        *("score", "spans"),
+    )
+
+
+def run_report(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Every document's number of periodic runs, its longest one, and digests of all runs and of the collapsed text."""
+    runs, longest = F.col("repeats.runs"), F.col("longest")
+    lines = F.transform(runs, lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    first_longest = F.get(runs, F.array_position(runs["length"], F.array_max(runs["length"])).cast("int") - 1)
+    found = find_runs(docs.select("doc_id", "text"), min_length).withColumn("longest", first_longest)
+    return found.select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *[longest[name].alias(name) for name in ("start", "length", "period")],
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("repeats.collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_runs(spark: SparkSession, data_dir: str, *, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Which documents go round in loops of the same words, with each one's longest loop."""
+    return run_report(read_corpus_table(spark, data_dir, "documents"), min_length)
+
+
+def ranked_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = RESULTS, reindex: bool = True
+) -> DataFrame:
+    """Index all documents, and find the ten that match each benchmark item best by BM25.
+
+    Without ``reindex``, no document is read, and the index of an earlier run in ``output_dir`` answers.
+    """
+    index = LexicalIndex(TableStore(spark, output_dir))
+    if reindex:
+        index.build(read_corpus_table(spark, data_dir, "documents"))
+    return index.store.write("ranked_documents", index.search(read_corpus_table(spark, data_dir, "benchmark"), k))

@@ -50,3 +50,42 @@ SELECT doc_id, size AS n_shingles, min(reached) AS component_id,
        (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links, doc_id = min(reached) AS kept
 FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, size
 """
+
+_TERMS = rf"regexp_extract_all({_FOLDED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+LICENCE_MENTIONS = f"""
+WITH words AS (SELECT doc_id, {_TERMS} AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM words),
+ahead AS (
+    SELECT doc_id, place, string_agg(word || ' ', '') OVER next_four AS following
+    FROM placed WINDOW next_four AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+),
+phrases(phrase, label) AS (
+    VALUES ('gnu general public license ', 'gpl'), ('apache license ', 'apache'), ('cc by ', 'cc-by'),
+           ('mit license ', 'mit')
+),
+mentions AS (SELECT doc_id, place, label FROM ahead JOIN phrases ON starts_with(following, phrase))
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM words LEFT JOIN mentions USING (doc_id) GROUP BY ALL
+"""
+
+RANKED_DOCUMENTS = f"""
+WITH frequencies AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY ALL
+),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM frequencies GROUP BY doc_id),
+corpus AS (SELECT count(*) AS documents, sum(n) AS length FROM lengths),
+norms AS (SELECT doc_id, 100 - 90 + 90 * n * documents // length AS m FROM lengths, corpus),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM frequencies, corpus GROUP BY term, documents
+),
+asked AS (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN frequencies USING (term) JOIN weights USING (term) JOIN norms USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -17,6 +17,7 @@ STATEMENTS = {
     jobs.archived_pages: jobs_sql.ARCHIVED_PAGES,
     jobs.exact_duplicate_documents: jobs_sql.EXACT_DUPLICATES,
     jobs.near_duplicate_documents: jobs_sql.NEAR_DUPLICATES,
+    jobs.ranked_documents: jobs_sql.RANKED_DOCUMENTS,
 }
 
 
@@ -26,7 +27,22 @@ def _beside(result, spark, data_dir, table):
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_against_sql(spark, small_dir, job):
-    assert_same_rows(job(spark, small_dir), sql_result(small_dir, STATEMENTS[job], ["documents", "pages"]))
+    assert_same_rows(job(spark, small_dir), sql_result(small_dir, STATEMENTS[job], ["documents", "pages", "benchmark"]))
+
+
+def test_licence_mentions_are_those_of_plain_sql_and_keep_their_labels(spark, medium_dir):
+    found = jobs.document_licences(spark, medium_dir).toArrow()
+    expected = sql_result(medium_dir, jobs_sql.LICENCE_MENTIONS, ["documents"])
+    assert_same_rows(found.select(expected.column_names), expected)
+    for row in found.to_pylist():
+        assert set(row["base_labels"].split(",")) - {""} <= set(row["labels"].split(","))
+        assert (0 < row["score"] <= 1) == bool(row["labels"])
+
+
+def test_the_first_of_the_longest_runs_is_reported(spark):
+    docs = small_table(spark, [(1, "x " + "a b " * 6 + "y " + "c " * 12), (2, None)], "doc_id long, text string")
+    digests = [hashlib.sha256(text).hexdigest() for text in (b"1,12,2\n14,12,1\n", b"x a b y c", b"", b"")]
+    assert_same_rows(jobs.run_report(docs), [(1, 2, 1, 12, 2, 6_000, *digests[:2]), (2, 0, *[None] * 4, *digests[2:])])
 
 
 def test_main_texts_leave_out_the_footer(spark, small_dir):

@@ -1,21 +1,28 @@
 """Keeping one busy key, or one much-repeated row, from landing in a single task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
+from starfold.functions.seeded import DEFAULT_SEED, hash_bucket, uniform
 from starfold.session import broadcast_limit, shuffle_partitions
-from starfold.sources.storage import small_table
+from starfold.sources.storage import materialize, small_table
 
 # A key with no more rows than this is no burden for a task, whatever its share of the table.
 MIN_HOT_ROWS = 10_000
 PIECES_PER_PARTITION = 4
 # The most copies of one row that a task unfolds in one go.
 COPIES_PER_RUN = 10_000
+# The most bytes of the hot keys' own dimension rows that are broadcast.
+MAX_HOT_BYTES = 32 << 20
+# Where both sides of a join have many rows of a key, about so many of each side meet in one task.
+GRID_PIECE_ROWS = 1_000
 
 _SLOT_BYTES = 8
 _HOPELESS_EXCESS = 100
@@ -51,6 +58,23 @@ class HotKeys:
         """The rows of hot keys, and all others."""
         return self._join(rows, "left_semi"), self._join(rows, "left_anti")
 
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add whether each row's key is hot."""
+        return self._join(rows, "left").select(*rows.columns, F.isnotnull("pieces").alias(name))
+
+    def attach(self, facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Join facts and dimension rows that all belong to hot keys.
+
+        Those dimension rows are few, but they may hold whole texts. They are broadcast if they
+        measure small, and otherwise each goes to the pieces that its facts are salted into.
+        """
+        has_fixed_width = isinstance(_size_in_bytes(F.struct("*"), dimension.schema), int)
+        if has_fixed_width or _at_most(dimension, MAX_HOT_BYTES):
+            return facts.join(F.broadcast(dimension), list(keys), how)
+        hashable = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
+        salted = self.salted(facts, uniform(DEFAULT_SEED, *hashable))
+        return salted.join(self.replicated(dimension).hint("merge"), [*keys, "piece"], how).drop("piece")
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         hot = self.table.toDF(*[f"hot_{key}" for key in self.keys], "pieces")
         return rows.join(F.broadcast(hot), same_keys(self.keys, "hot_"), how)
@@ -94,6 +118,11 @@ def _size_in_bytes(value: Column, data_type: DataType) -> Column | int:
     return _SLOT_BYTES
 
 
+def _at_most(rows: DataFrame, limit: int) -> bool:
+    row_bytes = F.lit(_size_in_bytes(F.struct("*"), rows.schema))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether a frame, uncompressed, is within the session's limit for broadcasts.
 
@@ -103,20 +132,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0 or int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > _HOPELESS_EXCESS * limit:
         return False
-    row_bytes = F.lit(_size_in_bytes(F.struct("*"), rows.schema))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return _at_most(rows, limit)
 
 
 def join_around(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys | None, how: str = "left"
 ) -> DataFrame:
-    """As `lookup`, when the facts' hot keys are known: their dimension rows are broadcast, and the rest is joined."""
+    """As `lookup`, when the facts' hot keys are known: those get their dimension rows apart from the even rest."""
     keys = list(keys)
     if hot is None:
         return facts.join(dimension, keys, how)
     hot_facts, other_facts = hot.divide(facts)
     hot_dimension, _ = hot.divide(dimension)
-    return other_facts.join(dimension, keys, how).unionByName(hot_facts.join(F.broadcast(hot_dimension), keys, how))
+    return other_facts.join(dimension, keys, how).unionByName(hot.attach(hot_facts, hot_dimension, keys, how))
 
 
 def lookup(
@@ -135,6 +163,42 @@ def lookup(
     return join_around(facts, dimension, keys, find_hot_keys(facts if count_in is None else count_in, keys), how)
 
 
+def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of two tables of distinct rows, in which a key may have very many rows on both sides.
+
+    Such a key's rows are salted into pieces on each side, and every piece is copied to meet each
+    piece of the other side in a task of their own. Both sides are read more than once.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    counts = {"left": F.count_if("is_left"), "right": F.count_if(~F.col("is_left"))}
+    cuts = [F.ceil(count / GRID_PIECE_ROWS).cast("int").alias(f"{name}_pieces") for name, count in counts.items()]
+    grids = sides.groupBy(key).agg(*cuts).where("bigint(left_pieces) * right_pieces > 1")
+    crowded, grid_keys = materialize(grids), [key, "left_piece", "right_piece"]
+    if crowded.isEmpty():
+        return left.join(right, key)
+
+    def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_pieces, other_pieces = (F.coalesce(f"{name}_pieces", F.lit(1)) for name in (own, other))
+        placed = lookup(rows, crowded, [key]).select(
+            *rows.columns,
+            hash_bucket(F.struct(*rows.columns), own_pieces).alias(f"{own}_piece"),
+            F.explode(F.sequence(F.lit(0), other_pieces - 1)).alias(f"{other}_piece"),
+        )
+        # The pieces multiply out, so their partitions must not be merged by size.
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *grid_keys)
+
+    return on_grid(left, "left", "right").join(on_grid(right, "right", "left"), grid_keys).drop(*grid_keys[1:])
+
+
+def distinct_by(rows: DataFrame, key: str) -> DataFrame:
+    """One row for every key of a stream. Repeats are thinned out where they lie, before Spark shuffles the rest."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(pc.unique(batch[key]), batch[key])) for batch in batches)
+
+    return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates([key])
+
+
 def with_copies(rows: DataFrame) -> DataFrame:
     """The rows with a number of ``copies``, which is 1 unless they came with one."""
     return rows if "copies" in rows.columns else rows.withColumn("copies", F.lit(1).cast("long"))

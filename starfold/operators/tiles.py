@@ -91,16 +91,18 @@ def visit(
     visitor_id: str,
     compute: Callable[[pa.Table, pa.Table], Columns],
     columns: str,
+    party_size: int | None = None,
 ) -> DataFrame:
     """As `map_tiles`, where a key has few ``hosts`` but any number of ``visitors``.
 
     A crowd of visitors is cut into parties by their ids, and each party gets a copy of the hosts.
     """
-    crowds = visitors.groupBy(*keys).count().where(F.col("count") > TILE_VISITORS)
+    party_size = party_size or TILE_VISITORS
+    crowds = visitors.groupBy(*keys).count().where(F.col("count") > party_size)
     if crowds.isEmpty():
         return map_tiles([visitors, hosts], keys, compute, columns)
     crowds = materialize(crowds)
-    parties = F.coalesce(F.ceil(F.col("count") / TILE_VISITORS).cast("int"), F.lit(1))
+    parties = F.coalesce(F.ceil(F.col("count") / party_size).cast("int"), F.lit(1))
     own_party, every_party = hash_bucket(visitor_id, parties), F.explode(F.sequence(F.lit(0), parties - 1))
     sides = [
         lookup(rows, crowds, keys).withColumn("party", party).drop("count")

@@ -47,6 +47,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The size of the heap in which the session keeps its plans and MLlib its models."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``job`` for several items at once, so that their Spark stages share the cluster.
 

@@ -12,9 +12,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextvars import ContextVar
+from numbers import Number
 from typing import ParamSpec, TypeVar
 
+import numpy as np
 import pyarrow as pa
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +31,8 @@ Result = TypeVar("Result")
 
 LOGGED_ROWS = 25
 
+_WITHOUT_FRAMES = (type(None), Number, str, bytes, np.ndarray, Transformer)
+
 # The scratch tables written so far by the innermost running call of a `frees_scratch` function.
 _scratch_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch_tables")
 
@@ -44,6 +49,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib checkpoint to the shared folder. It does not see a folder that was set on a running session."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. One application's paths lie together, to be expired together."""
     return f"{shared_folder(spark)}/starfold/{spark.sparkContext.applicationId}/{purpose}/{uuid.uuid4().hex}"
@@ -73,14 +85,14 @@ def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage, by writing it to the shared folder.
 
     The result survives lost executors, prunes columns, and shows the optimizer its true size.
     """
     path = fresh_folder(rows.sparkSession, "scratch")
     _scratch_tables.get([]).append((rows.sparkSession, path))
-    return _write_and_read(rows, path)
+    return _write_and_read(rows, path, partition_by)
 
 
 def _plans_in(result: object) -> str:
@@ -94,14 +106,18 @@ def _plans_in(result: object) -> str:
         return _plans_in(vars(result))
     if isinstance(result, Mapping):
         return _plans_in(list(result.values()))
-    return "".join(map(_plans_in, result)) if isinstance(result, list | tuple) else ""
+    if isinstance(result, list | tuple):
+        return "".join(map(_plans_in, result))
+    if isinstance(result, _WITHOUT_FRAMES):
+        return ""
+    raise TypeError(f"There is no telling which scratch tables a result of type {type(result).__name__} reads.")
 
 
 def frees_scratch(function: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
     """Decorator: when the function ends, delete the tables that it materialized and its result does not read.
 
-    The result may be a frame, or a collection or dataclass that holds frames. The tables that it
-    does read pass to the enclosing call, which frees them in turn if it can.
+    The result may be a frame, a plain value, or a collection or dataclass of those; anything else is an
+    error. The tables that it does read pass to the enclosing call, which frees them in turn if it can.
     """
 
     @functools.wraps(function)
@@ -141,6 +157,10 @@ class TableStore:
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else fresh_folder(spark, "results")
 
+    def part(self, name: str) -> "TableStore":
+        """The store in a subfolder, for a model whose tables must not mix with the others."""
+        return TableStore(self.spark, f"{self.folder}/{name}")
+
     def current_versions(self, pattern: str) -> list[str]:
         """The path of the newest complete version of each table whose name matches a glob."""
         markers = matching_paths(self.spark, f"{self.folder}/{pattern}/v[0-9]*/_SUCCESS")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starfold.functions.mail_text import with_text_features
 from starfold.operators.classification import Preparation, ScaledModel
 from starfold.operators.segments import ColdStartModel
+from starfold.operators.skew import distinct_by
 from starfold.plans.cold_start import train_cold_start
 from starfold.plans.inputs import MAILS
 from starfold.plans.spam import SPAM_REGRESSION, spam_probability
@@ -21,7 +22,7 @@ def stream_signup_recommendations(
 ) -> DataFrame:
     """Give every arriving sign-up, once, the movie list of the nearest demographic segment."""
     store = TableStore(spark, output_dir)
-    signups = intake.read(spark, data_dir, "signups").dropDuplicates(["signup_id"])
+    signups = distinct_by(intake.read(spark, data_dir, "signups"), "signup_id")
     if not ColdStartModel.is_stored(store):
         train_cold_start(spark, data_dir, store)
     lists = ColdStartModel.load(store).recommend(signups).select("signup_id", "encodable", "segment", "movie_ids")
@@ -38,4 +39,4 @@ def stream_spam_scoring(
         Preparation().fit(SPAM_REGRESSION, MAILS.examples(spark, data_dir)).save(store)
     verdicts = ScaledModel.load(store).predict(mails).select("message_id", "predicted", spam_probability())
     # Repeats are dropped after scoring, so that short verdicts are shuffled and not whole texts.
-    return intake.append_to_files(verdicts.dropDuplicates(["message_id"]), store, "spam_verdicts")
+    return intake.append_to_files(distinct_by(verdicts, "message_id"), store, "spam_verdicts")

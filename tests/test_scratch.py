@@ -37,3 +37,8 @@ def test_a_failed_call_leaves_nothing(spark, new_scratch_tables):
 def test_a_job_that_stores_its_result_leaves_no_scratch_table(spark, odd_dir, store, new_scratch_tables):
     assert collaborative.movie_similarity(spark, odd_dir, store.folder).count() > 0
     assert new_scratch_tables() == 0
+
+
+def test_a_result_that_may_hide_frames_is_refused(spark):
+    with pytest.raises(TypeError, match="set"):
+        frees_scratch(lambda: {materialize(spark.range(1))})()

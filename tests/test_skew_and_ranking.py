@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starfold.functions.seeded import key_fraction, shuffle_key
+from starfold.operators import skew
 from starfold.operators.ranking import shuffled_positions, sorted_positions, top_overall, top_per_group
 from starfold.operators.skew import count_copies, find_hot_keys, fits_broadcast, lookup, unfold_copies
 from starfold.session import broadcast_limit
@@ -84,3 +85,24 @@ def test_top_lists_are_cut_before_the_shuffle(skewed):
     assert "Partial" in physical_plan(per_key)
     assert_same_rows(per_key.where("key = 0").select("id", "place"), [(2997, 1), (2994, 2)])
     assert_same_rows(top_overall(skewed, [-F.col("weight"), "id"], 2).select("id", "place"), [(3, 1), (7, 2)])
+
+
+def test_a_key_with_many_rows_on_both_sides_is_joined_in_many_tasks(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(skew, "GRID_PIECE_ROWS", 20)
+    left = spark.range(300).selectExpr("if(id < 200, 0, id % 9) AS key", "id AS own")
+    right = spark.range(200).selectExpr("if(id < 150, 0, nullif(id % 12, 3)) AS key", "id AS other")
+    joined = skew.join_many(left, right, "key")
+    assert_same_rows(joined, left.join(right, "key"))
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_hot_rows_that_are_too_long_to_broadcast_are_salted(spark, at_scale, monkeypatch, how):
+    facts = spark.range(400).selectExpr("if(id < 300, id % 3, id) AS key", "id")
+    texts = spark.range(1, 350).selectExpr("id AS key", "repeat('x', 1000) || id AS text")
+    assert "piece#" not in physical_plan(skew.lookup(facts, texts, ["key"], how))
+    monkeypatch.setattr(skew, "MAX_HOT_BYTES", 1_500)
+    joined = skew.lookup(facts, texts, ["key"], how)
+    assert "piece#" in physical_plan(joined)
+    assert_same_rows(joined, facts.join(texts, "key", how))

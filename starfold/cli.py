@@ -15,6 +15,7 @@ from starfold.plans import (
     collaborative,
     evaluation,
     exploration,
+    forests,
     ingestion,
     serving,
     spam,
@@ -39,6 +40,7 @@ JOB_MODULES = (
     tuning,
     wines,
     spam,
+    forests,
     evaluation,
     ratings,
     scoring,

@@ -7,6 +7,7 @@ features. Their models are small, and score batches and streams without a shuffl
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +141,8 @@ class LogisticRegression:
     for the higher label against the lower.
     """
 
+    shares_passes: ClassVar[bool] = True
+
     multinomial: bool = True
     c: float = 1.0
     max_iterations: int = 1_000
@@ -247,6 +250,8 @@ class RadialSvm:
     ``landmarks`` seeded rows (Nyström's method; Williams and Seeger, 2001). All rows train.
     """
 
+    shares_passes: ClassVar[bool] = True
+
     c: float = 1.0
     landmarks: int = 256
     labels: tuple[int, int] = (0, 1)

@@ -16,7 +16,7 @@ from starfold.operators.mllib_models import MLlibClassifier, RandomForest
 from starfold.operators.scaling import Scaler
 from starfold.operators.splits import stratified_folds
 from starfold.sources.storage import materialize
-from tests.support import accuracy, assert_same_rows, examples_of
+from tests.support import accuracy, assert_same_rows, examples_of, physical_plan
 
 
 def _blobs(size, labels, seed=0):
@@ -158,6 +158,21 @@ def test_cross_validation_scores_any_classifier_on_shared_folds(spark):
     assert scores[scores.metric == "train_time"].score.min() > 0
 
 
+def test_a_forest_reads_each_split_through_a_filter_of_its_own(spark, monkeypatch):
+    seen, fit = [], RandomForest.fit
+
+    def watched(forest, examples):
+        seen.append((physical_plan(examples), examples.groupBy("fit_no", "label").count().collect()))
+        return fit(forest, examples)
+
+    monkeypatch.setattr(RandomForest, "fit", watched)
+    folds = Folds.stratified(examples_of(spark, *_blobs(90, [0, 0, 1])), 3)
+    cross_validate(folds, {"forest": RandomForest(trees=1)}, Preparation(smote=True))
+    assert not any("Generate" in plan for plan, _ in seen)
+    assert sorted([row.fit_no for row in classes] for _, classes in seen) == [[1, 1], [2, 2], [3, 3]]
+    assert all(larger["count"] == smaller["count"] for _, (larger, smaller) in seen)
+
+
 @dataclass
 class _Delayed:
     """A classifier whose fit puts the clock forward."""

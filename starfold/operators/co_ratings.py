@@ -14,7 +14,7 @@ compares one left block with one right block. Only cells are shuffled, never pai
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -95,12 +95,16 @@ def _loads(cells: DataFrame, set_aside: int, min_common: int, tile_products: int
 
 @dataclass(frozen=True)
 class Tiling:
-    """The ``cells`` that are compared in tiles, the number of blocks on each side, and the cells of hot entities."""
+    """The ``cells`` that are compared in tiles, the number of blocks on each side, and the cells of hot entities.
+
+    All cells stand on both sides, unless there are ``left_cells``.
+    """
 
     cells: DataFrame
     left_blocks: int
     right_blocks: int
     hot_cells: DataFrame | None
+    left_cells: DataFrame | None = None
 
     @classmethod
     def plan(
@@ -120,21 +124,31 @@ class Tiling:
         right_blocks = math.ceil(max(1, min(size, math.sqrt(tiles))))
         return cls(cells, math.ceil(tiles / right_blocks), right_blocks, hot_cells)
 
+    def restricted(self, entities: DataFrame) -> "Tiling":
+        """Compare only some entities with all others. They meet the same right blocks, and so get the same results."""
+        left_cells = materialize(self.cells.join(entities, [FIT, "entity"], "left_semi"))
+        share = left_cells.count() / max(self.cells.count(), 1)
+        return replace(self, left_cells=left_cells, left_blocks=max(1, math.ceil(share * self.left_blocks)))
+
     def map(self, compute: Callable[[pa.Table, pa.Table], Columns], columns: str) -> DataFrame:
         """Call ``compute`` with the two sides of every tile. The result also has the fit number."""
         sides = [self._side("left_block", "right_block"), self._side("right_block", "left_block")]
         return map_tiles(sides, _TILE, compute, columns).drop("left_block", "right_block")
 
+    def _placed(self) -> DataFrame:
+        """The cells with their block on each side where they stand."""
+        left_block = hash_bucket("entity", self.left_blocks)
+        # A second hash keeps the two sides independent, so that no tile meets a block with itself.
+        right_block = F.when(F.col("stars") != ASKED, hash_bucket(F.xxhash64("entity"), self.right_blocks))
+        on_right = self.cells.withColumn("right_block", right_block)
+        if self.left_cells is None:
+            return on_right.withColumn("left_block", left_block)
+        return on_right.unionByName(self.left_cells.withColumn("left_block", left_block), allowMissingColumns=True)
+
     def _side(self, own: str, other: str) -> DataFrame:
         """Each context's cells in each own block, once for every other block in which the context occurs."""
         blocks = {"left_block": self.left_blocks, "right_block": self.right_blocks}
-        placed = self.cells.withColumns(
-            {
-                "left_block": hash_bucket("entity", self.left_blocks),
-                # A second hash keeps the two sides independent, so that no tile meets a block with itself.
-                "right_block": F.when(F.col("stars") != ASKED, hash_bucket(F.xxhash64("entity"), self.right_blocks)),
-            }
-        )
+        placed = self._placed()
         cells, cell = placed.where(F.isnotnull(own)), F.struct("entity", "stars")
         # Gathering cells into strips takes a shuffle, which only pays if they are sent more than once.
         if blocks[other] == 1:

@@ -1,14 +1,19 @@
 """Extracting a page's main text by scoring its tree.
 
-A page is read into a tree of elements and a list of text blocks. Page furniture, known by its tag,
-role or class, is set aside. Every other block earns points for its length and its commas and passes
-them to its ancestors, whose scores are then discounted by their share of link text. The best
-container is kept, together with the siblings that continue it.
+A page is read into a tree of elements and a list of text blocks. What its tag or role declares to be
+furniture, such as a script or a menu, holds no text. Every other block earns points for its length
+and its commas and passes them to its ancestors, whose scores are then discounted by their share of
+link text. The best container is kept, together with the siblings that continue it.
+
+A class or id only casts doubt on an element, which lowers the points earned inside it. If that leaves
+little text, the page is scored again with more trust. Whatever holds the best container is cleared.
 """
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -38,20 +43,30 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# What marks furniture: its tag, its ARIA role, or a word of its class or id.
+# The tags and ARIA roles that declare furniture.
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer iframe menu nav noscript object script select style svg template "
     "textarea title video".split()
 )
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "breadcrumb breadcrumbs comment comments consent cookie cookies disqus gdpr newsletter pagination popup "
-    "recommended related replies reply sponsored subscribe".split()
+# Words of classes and ids that name adverts, other furniture, and furniture or else the topic of a text.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | set(
+    "breadcrumb breadcrumbs comment comments disqus gdpr newsletter pagination popup".split()
+)
+EVERYDAY_WORDS = frozenset(
+    "consent cookie cookies notice recommended related replies reply share sharing social subscribe".split()
 )
 # These words name furniture too, but also layouts such as "sidebar-left" that wrap the article itself.
 LAYOUT_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner footer header masthead menu modal nav navbar navigation "
-    "notice promo share sharing sidebar social sponsor toolbar widget".split()
+    "banner footer header masthead menu modal nav navbar navigation sidebar toolbar widget".split()
+)
+# Words that name the main text, and words that say nothing about what an element holds.
+CONTENT_WORDS = frozenset("article blog content entry main post story".split())
+NEUTRAL_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container form inline inner item items left links list "
+    "page panel posts primary right secondary section signup site slot stories text thread top unit wrap "
+    "wrapper".split()
 )
 # Class names with these beginnings describe a state or a topic, not what the element is.
 DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
@@ -64,24 +79,50 @@ LANDMARK_POINTS = 10
 SIBLING_SHARE = 0.2
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.8
+# The share of their points that blocks keep under each degree of doubt, on the first and on the second reading.
+READINGS = ((1, 0.1, 0.02, 0.005), (1, 0.5, 0.1, 0.005))
+# The first reading stands if it finds a marked article, or so many characters and such a share of the page's.
+ENOUGH_CHARS, ENOUGH_SHARE = 250, 0.25
+# Under doubt, a container needs so many characters and such a score to be taken for the text.
+STORY_CHARS, STORY_SCORE = 140, 0.5
+# Inside an article, a doubted element with this share of the page's text is the story itself.
+WHOLE_STORY_SHARE = 0.8
 
 # In a heading or a table row, a name such as "header" says nothing about the page.
 _TELLINGLY_NAMED = BLOCK_TAGS - HEADING_TAGS - {"tfoot", "th", "thead", "tr"}
+_TEXT_PARTS = PARAGRAPH_TAGS | {"article", "section"}
+_TELLING_WORDS = FURNITURE_WORDS | EVERYDAY_WORDS | LAYOUT_WORDS
+_KNOWN_WORDS = _TELLING_WORDS | CONTENT_WORDS | NEUTRAL_WORDS
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class _Doubt(IntEnum):
+    """How surely an element's tag and names mark it as furniture."""
+
+    NONE = 0
+    MAY_WRAP = 1
+    LAYOUT = 2
+    FURNITURE = 3
+
+
+_DOUBTED_TAGS = {"form": _Doubt.MAY_WRAP, "header": _Doubt.LAYOUT}
+
+
 @dataclass(eq=False)
 class _Element:
     tag: str
     parent: "_Element | None"
     is_furniture: bool = False
-    may_be_furniture: bool = False
     is_landmark: bool = False
+    doubt: _Doubt = _Doubt.NONE
     style_class: str | None = None
+    names: Sequence[list[str]] = ()
     holds_landmark: bool = False
+    holds_headline: bool = False
+    prose_chars: int = 0
     kept: bool = False
-    all_chars: int = 0
+    trust: float = 1.0
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -92,7 +133,13 @@ class _Element:
 
     @property
     def score(self) -> float:
-        return (self.points + LANDMARK_POINTS * self.is_landmark) * (1 - self.link_density)
+        return (self.points + LANDMARK_POINTS * self.is_landmark * self.trust) * (1 - self.link_density)
+
+    def upwards(self) -> Iterator["_Element"]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class _Block(NamedTuple):
@@ -101,18 +148,40 @@ class _Block(NamedTuple):
     link_chars: int
 
 
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _doubt_from(words: list[str], tag: str, is_named_content: bool) -> _Doubt:
+    """A name of known words means what it says. One with other words may describe a state or a topic."""
+    telling = _TELLING_WORDS.intersection(words)
+    if not telling:
+        return _Doubt.NONE
+    if not _KNOWN_WORDS.issuperset(words):
+        return _Doubt.NONE if tag in _TEXT_PARTS and telling <= EVERYDAY_WORDS else _Doubt.MAY_WRAP
+    if not telling <= LAYOUT_WORDS:
+        return _Doubt.FURNITURE
+    wraps_content = is_named_content or (words[0] in CONTENT_WORDS and words[-1] in NEUTRAL_WORDS)
+    return _Doubt.MAY_WRAP if wraps_content else _Doubt.LAYOUT
+
+
 def _described(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    element = _Element(tag, parent, tag in FURNITURE_TAGS, tag in ("form", "header"), tag in ("article", "main"))
+    doubt = _DOUBTED_TAGS.get(tag, _Doubt.NONE)
+    element = _Element(tag, parent, tag in FURNITURE_TAGS, tag in ("article", "main"), doubt)
     if attributes and tag not in ("html", "body", "main"):
         element.style_class = attributes.get("class")
         role = (attributes.get("role") or "").lower()
-        names = f"{element.style_class or ''} {attributes.get('id') or ''}".split()
-        names = " ".join(name for name in names if not name.startswith(DESCRIPTIVE_PREFIXES))
-        words = set(map(str.lower, _NAME_WORD.findall(names))) if tag in _TELLINGLY_NAMED else set()
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        element.is_furniture |= bool(hidden or role in FURNITURE_ROLES or words & FURNITURE_WORDS)
-        element.may_be_furniture |= bool(words & LAYOUT_WORDS)
+        element.is_furniture |= bool(hidden or role in FURNITURE_ROLES)
         element.is_landmark |= role in ("article", "main") or attributes.get("itemprop") == "articleBody"
+        names = f"{element.style_class or ''} {attributes.get('id') or ''}".split()
+        element.names = names = [_words(name) for name in names if not name.startswith(DESCRIPTIVE_PREFIXES)]
+        if tag in _TELLINGLY_NAMED:
+            is_named_content = any(words and CONTENT_WORDS.issuperset(words) for words in names)
+            element.doubt = max([doubt, *[_doubt_from(words, tag, is_named_content) for words in names]])
+        elif tag not in BLOCK_TAGS:
+            # An inline element is never the container, so nothing is at stake but its own words.
+            element.is_furniture |= any(ADVERT_WORDS & set(words) and _KNOWN_WORDS >= set(words) for words in names)
     return element
 
 
@@ -137,7 +206,7 @@ class _Page(HTMLParser):
                 self._leave()
         if tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
-        elif tag == "br":
+        if tag == "br":
             self._pieces.append(" ")
         elif tag not in VOID_TAGS:
             element = _described(tag, dict(attrs), self._current)
@@ -185,25 +254,30 @@ class _Page(HTMLParser):
             self._pieces, self._link_pieces = [], []
 
 
-def _without_furniture(page: _Page) -> list[_Block]:
-    """Settle the doubtful elements: they are furniture unless they wrap a landmark and most of the page's text.
-
-    An article's own headline stays, even where it stands in the article's header.
-    """
-    for block in page.blocks:
-        block.element.all_chars += len(block.text)
+def _clear_wrappers(page: _Page) -> None:
+    """Lift the doubt from elements that are named after their own heading, or that wrap the marked story."""
+    for element, text, link_chars in page.blocks:
+        element.prose_chars += len(text) - link_chars
+        heads_doubted = element.tag in HEADING_TAGS and element.parent.doubt == _Doubt.MAY_WRAP
+        if heads_doubted and _words(text) in element.parent.names:
+            element.parent.doubt = _Doubt.NONE
     for element in page.elements[:0:-1]:
-        element.parent.all_chars += element.all_chars
-        element.parent.holds_landmark |= element.holds_landmark or element.is_landmark or element.tag == "h1"
-    half, in_landmark = page.elements[0].all_chars / 2, set()
-    for element in page.elements[1:]:
-        is_wrapper = element.holds_landmark and element.all_chars > half and element.tag != "header"
-        inherited = element.parent.is_furniture and element.tag != "main"
-        element.is_furniture |= inherited or (element.may_be_furniture and not is_wrapper)
-        if element.parent in in_landmark or (element.is_landmark and not element.is_furniture):
+        element.holds_headline |= element.tag in ("h1", "main")
+        # Reader comments are often articles too, and often longer than the story.
+        is_apart = element.doubt == _Doubt.FURNITURE and not element.holds_headline
+        element.holds_landmark = not is_apart and (element.holds_landmark or element.is_landmark)
+        element.parent.prose_chars += 0 if is_apart else element.prose_chars
+        element.parent.holds_landmark |= element.holds_landmark
+        element.parent.holds_headline |= element.holds_headline
+    all_prose, in_landmark = page.elements[0].prose_chars, set()
+    for element in page.elements:
+        if element.is_landmark or element.parent in in_landmark:
             in_landmark.add(element)
-            element.is_furniture &= element.tag != "h1"
-    return [block for block in page.blocks if not block.element.is_furniture]
+        if element.doubt and element.tag != "header":
+            wraps_story = (element.holds_landmark or element.holds_headline) and 2 * element.prose_chars > all_prose
+            fills_story = element.prose_chars >= max(STORY_CHARS, WHOLE_STORY_SHARE * all_prose)
+            if wraps_story or (fills_story and element in in_landmark and element.doubt == _Doubt.MAY_WRAP):
+                element.doubt = _Doubt.NONE
 
 
 def _points(text: str) -> float:
@@ -211,26 +285,45 @@ def _points(text: str) -> float:
     return earned * min(len(text) / FULL_PARAGRAPH_CHARS, 1)
 
 
-def _score(elements: list[_Element], blocks: list[_Block]) -> None:
-    for element, text, link_chars in blocks:
+def _score(page: _Page, trusts: Sequence[float]) -> None:
+    """Score every element. The characters of a doubted one do not count for those around it."""
+    for element in page.elements:
+        inherited = element.parent.trust if element.parent and element.tag != "main" else 1
+        element.trust, element.chars, element.link_chars, element.points = inherited * trusts[element.doubt], 0, 0, 0
+    for element, text, link_chars in page.blocks:
         element.chars += len(text)
         element.link_chars += link_chars
-        ancestor, points = element.parent if element.tag in PARAGRAPH_TAGS else element, _points(text)
-        for share in ANCESTOR_SHARES:
+        holder, points = element.parent if element.tag in PARAGRAPH_TAGS else element, _points(text) * element.trust
+        for share, ancestor in zip(ANCESTOR_SHARES, holder.upwards(), strict=False):
             ancestor.points += share * points
-            if not (ancestor := ancestor.parent):
-                break
-    for element in elements[:0:-1]:
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-
-
-def _best_container(elements: list[_Element]) -> _Element:
-    """The highest score, widened to the article that it is part of, and past wrappers that add no text."""
-    best = ancestor = max((element for element in elements if element.chars), key=lambda element: element.score)
-    while ancestor and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    best = ancestor or best
+    for element in page.elements[:0:-1]:
+        if not element.doubt:
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
+
+
+def _may_be_story(element: _Element) -> bool:
+    return element.chars > 0 if element.trust == 1 else element.chars >= STORY_CHARS and element.score >= STORY_SCORE
+
+
+def _top_container(page: _Page) -> _Element | None:
+    """The highest score of the first reading that finds enough. The page is left scored with no doubt about it."""
+    enough = max(ENOUGH_CHARS, ENOUGH_SHARE * page.elements[0].prose_chars)
+    for trusts in READINGS:
+        _score(page, trusts)
+        top = max(filter(_may_be_story, page.elements), key=lambda element: element.score, default=None)
+        if top and (top.chars >= enough or any(element.is_landmark for element in top.upwards())):
+            break
+    if top and top.trust < 1:
+        for element in top.upwards():
+            element.doubt = _Doubt.NONE
+        _score(page, trusts)
+    return top
+
+
+def _widened(top: _Element) -> _Element:
+    """A container widened to the article that it is part of, and past wrappers that add no text."""
+    best = next((element for element in top.upwards() if element.tag == "article"), top)
     while best.parent and (best.tag in PASSAGE_TAGS | PARAGRAPH_TAGS or best.parent.chars == best.chars):
         best.parent.points = max(best.parent.points, best.points)
         best.parent.is_landmark |= best.is_landmark
@@ -240,7 +333,7 @@ def _best_container(elements: list[_Element]) -> _Element:
 
 def _continues(sibling: _Element, best: _Element) -> bool:
     """Whether a sibling belongs to the text. A page that marks its article has said where the text ends."""
-    if sibling.link_density > PROSE_LINK_DENSITY or (best.is_landmark and not sibling.is_landmark):
+    if sibling.doubt or sibling.link_density > PROSE_LINK_DENSITY or (best.is_landmark and not sibling.is_landmark):
         return False
     is_alike = bool(best.style_class) and (sibling.tag, sibling.style_class) == (best.tag, best.style_class)
     return is_alike or sibling.tag in PARAGRAPH_TAGS | PASSAGE_TAGS or sibling.score >= SIBLING_SHARE * best.score
@@ -255,17 +348,21 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html.removeprefix("\ufeff"))
     page.close()
-    blocks = _without_furniture(page)
-    if not blocks:
+    _clear_wrappers(page)
+    if not (top := _top_container(page)):
         return ""
-    _score(page.elements, blocks)
-    best = _best_container(page.elements)
+    in_article = {element for element in top.upwards() if element.is_landmark}
+    best = _widened(top)
     for element in page.elements:
         if element.parent is best.parent:
             element.kept = element is best or _continues(element, best)
         elif element.parent:
-            element.kept = element.parent.kept and not (element.link_chars and _is_menu(element))
-    return " ".join(block.text for block in blocks if block.element.kept)
+            element.kept = element.parent.kept and not (element.doubt or (element.link_chars and _is_menu(element)))
+        if element.parent in in_article:
+            in_article.add(element)
+            # An article's own headline stays, even where it stands in the article's header.
+            element.kept |= element.tag == "h1" and best in element.upwards()
+    return " ".join(block.text for block in page.blocks if block.element.kept)
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:

@@ -1,11 +1,14 @@
 """Main-text extraction on made-up pages of several layouts."""
 
+import random
+from dataclasses import dataclass
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starfold.llm.html_extraction import extract_main_text, main_text
-from tests.llm.support import documents
+from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, physical_plan
 
 FIRST = "The river rose overnight, flooding the lower fields, the mill and the old road to town."
@@ -13,7 +16,8 @@ SECOND = "By morning, the water had begun to fall again, and the ferry, though l
 BODY, TEXT = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST} {SECOND}"
 NOISE = "Buy one, get one, tell your friends, tell your family, and then come back, every single day."
 LINKS = "".join(f'<li><a href="/{number}">Another long story, with commas, number {number}</a>' for number in range(9))
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> <nav> <main> <a href=x> </a> <![ <!-- < & &#x x".split()
+COMMENTS = f'<div class="comments">{f"<p>{NOISE}</p>" * 9}</div>'
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <nav> <main> <form> <h1> <a href=x> </a> <![ <!-- < & &#x x".split()
 
 PAGES = {
     "landmarks": (
@@ -61,6 +65,40 @@ PAGES = {
     "a very short story": (f"<article><p>No.</p></article><footer>{NOISE}</footer>", "No."),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
     "plain text": (" just  words ", "just words"),
+    "a state among the article's classes": (
+        f'<article class="post comments-open"><h1>Flood</h1>{BODY * 3}</article>{COMMENTS}',
+        f"Flood {TEXT} {TEXT} {TEXT}",
+    ),
+    "a topic in the article's id": (f'<article id="post-chocolate-cookies">{BODY}</article>{COMMENTS}', TEXT),
+    "a topic in a plain container's id": (f'<div id="post-chocolate-cookies">{BODY}</div>{COMMENTS}', TEXT),
+    "a headline under a name of furniture": (f'<div id="cookies"><h1>Cookies</h1>{BODY}</div>', f"Cookies {TEXT}"),
+    "a story in a form": (f"<div>Since 1901</div><form><div>{BODY}</div><div>{LINKS}</div></form>", TEXT),
+    "a form that fills the article": (f"<main><h2>Flood</h2><form>{BODY}</form></main>", f"Flood {TEXT}"),
+    "a story beside its sidebar in one wrapper": (
+        f'<div class="content-sidebar-wrap"><div>{BODY}</div><div class="sidebar"><p>{NOISE * 4}</p></div></div>',
+        TEXT,
+    ),
+    "a story that only the second reading finds": (
+        f'<div class="widget Blog">{BODY * 2}</div><div><div><a href="/">Back</a> to the start, or on</div></div>',
+        f"{TEXT} {TEXT}",
+    ),
+    "a story in a layout, and nothing else": (f'<div class="sidebar-left">{BODY}</div>', TEXT),
+    "sections that are named by their topics": (
+        f'<article>{BODY}<section id="related-work"><p>Others wrote.</p></section>'
+        '<div id="ad-hoc-dams"><h2>Ad hoc dams</h2><p>Sand.</p></div>'
+        f'<section id="related"><h2>Related</h2><p>{NOISE}</p></section>{COMMENTS}</article>',
+        f"{TEXT} Others wrote. Ad hoc dams Sand.",
+    ),
+    "inline adverts": (
+        f'<article><p>{FIRST} <span class="advert"><span>Buy</span> now</span></p><ins class="adsbygoogle ad">Buy</ins>'
+        f'<p>{SECOND}<a class="sponsored" href="/">Buy</a> <span class="comment"># code</span></p></article>',
+        f"{TEXT} # code",
+    ),
+    "only named furniture": (f'<div class="footer">{NOISE}</div><form>{NOISE}</form>{COMMENTS}', ""),
+    "a tie between containers": (
+        "".join(f"<div><div><p>{text}</p></div><div>Since 1901</div></div>" for text in (FIRST, FIRST.upper())),
+        FIRST,
+    ),
     "deep nesting": ("<div>" * 20_000 + FIRST + "</span>" * 20_000, FIRST),
 }
 
@@ -71,6 +109,68 @@ def test_the_article_is_found(layout):
     assert main_text(html) == text
 
 
+@dataclass(eq=False)
+class _Node:
+    """A container with ``children``, or a paragraph whose ``text`` may all be a link."""
+
+    children: list["_Node"]
+    text: str = ""
+    is_link: bool = False
+    is_advert: bool = False
+
+    @classmethod
+    def drawn(cls, draw, depth):
+        if not depth or draw.random() < 0.4:
+            return cls([], prose(draw.random(), draw.randint(1, 70)), draw.random() < 0.25)
+        children = [cls.drawn(draw, depth - 1) for _ in range(draw.randint(1, 4))]
+        return cls(children, is_advert=depth == 1 and draw.random() < 0.3)
+
+    def html(self):
+        if self.text:
+            return f'<p><a href="/">{self.text}</a></p>' if self.is_link else f"<p>{self.text}</p>"
+        return ('<div class="ad">' if self.is_advert else "<div>") + "".join(map(_Node.html, self.children)) + "</div>"
+
+    def paths(self, above=()):
+        yield (*above, self)
+        for child in self.children:
+            yield from () if child.is_advert else child.paths((*above, self))
+
+    def chars(self, links_only=False):
+        return sum(len(path[-1].text) for path in self.paths() if path[-1].is_link or not links_only)
+
+    def link_density(self):
+        return self.chars(links_only=True) / max(self.chars(), 1)
+
+    def points(self, shares=(0, 1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)):
+        earned = (1 + self.text.count(",") + min(len(self.text) / 100, 3)) * min(len(self.text) / 25, 1)
+        total = shares[0] * earned + sum(child.points(shares[1:]) for child in self.children)
+        return total * (0.005 if self.is_advert else 1)
+
+    def texts(self):
+        inner = [node for node in self.children if node.text or (node.link_density() <= 0.8 and not node.is_advert)]
+        return [self.text] if self.text else [text for child in inner for text in child.texts()]
+
+
+def _by_recursion(root):
+    *above, best = max(root.paths(), key=lambda path: path[-1].points() * (1 - path[-1].link_density()))
+    least = 0.2 * best.points() * (1 - best.link_density())
+    while above and above[-1].chars() == best.chars():
+        best = above.pop()
+
+    def continues(node):
+        is_prose = not node.is_advert and node.link_density() <= 0.25
+        return node is best or (is_prose and (node.text or node.points() * (1 - node.link_density()) >= least))
+
+    kept = filter(continues, above[-1].children if above else [best])
+    return " ".join(text for node in kept for text in node.texts())
+
+
+def test_generated_pages_give_what_a_recursive_scorer_finds():
+    for draw in map(random.Random, range(300)):
+        root = _Node([_Node.drawn(draw, 4) for _ in range(3)])
+        assert main_text("".join(map(_Node.html, root.children))) == _by_recursion(root)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_text(parts):

@@ -4,14 +4,15 @@
    occur elsewhere. Most documents have too few for any link, and are done.
 2. The rest are folded into distinct shingle sets. A set that must share ``needed`` signatures with
    any partner can ignore its ``needed - 1`` most common ones, so boilerplate makes no candidates.
-3. Each set joins the cell of the smallest set that it shares a signature with, which brings near
-   copies together. Crowded cells are cut into pieces of bounded size.
-4. A tile is one cell, or those sets of two cells that share a signature with the other cell. It
-   counts the common shingles of its pairs by a matrix product. No pair lies in two tiles.
-5. In a very large crowd, the sets within half the allowed distance of its centre form a core. By the
-   triangle inequality they all link with each other, so they are counted and not compared.
-
-No step loses a link, and none lists pairs of documents. Shingles are known by 64-bit hashes.
+3. Where thousands of sets share a signature, each is first compared with just one pivot, their most
+   central member. That goes on in rounds with new pivots, for the sets that are not yet connected.
+4. Each set joins the cell of its large component or else of the smallest set that it shares a
+   signature with, which brings near copies together. Crowded cells are cut into pieces of bounded size.
+5. A tile is one cell, or those sets of two cells that share a signature with the other cell. It
+   counts the common shingles of its pairs by a matrix product. No pair lies in two tiles, and the
+   cells of one component form none, since their pairs could only confirm what is known.
+
+No step loses a connection, and none lists pairs of documents. Shingles are known by 64-bit hashes.
 """
 
 import hashlib
@@ -30,12 +31,12 @@ from pyspark.sql.types import StructType
 from starfold.functions.seeded import hash_bucket
 from starfold.llm.batches import Ragged, slices, with_computed
 from starfold.llm.fingerprints import Hashing, count_repeats
-from starfold.llm.links import TILE_SUMMARY, fold_copies, link_rows, summarise_cliques, summarise_tile, with_links
+from starfold.llm.links import TILE_SUMMARY, connected_components, fold_copies, link_rows, summarise_tile, with_links
 from starfold.llm.partenum import PartEnum
 from starfold.llm.sieve import sift, without
 from starfold.llm.words import TextBatch, shingles, utf8
-from starfold.operators.skew import hot_by_count, join_around, lookup
-from starfold.sources.storage import frees_scratch, materialize
+from starfold.operators.skew import hot_by_count, join_around, join_many, lookup
+from starfold.sources.storage import frees_scratch, materialize, small_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -43,8 +44,11 @@ THRESHOLD = 0.8
 # A cell is cut into pieces of about this many sets and shingles at most.
 CELL_SETS = 512
 CELL_SHINGLES = 1 << 18
-# Finding the core pays in a crowd that needs more cuts than this. It changes no result.
-CUTS_WORTH_A_CORE = 16
+# A signature with more holders than this gets pivots. The rounds end when one connects fewer sets than
+# make a large component, and tiles settle all that is left. None of the three changes a result.
+CROWD_SETS = 2_048
+LARGE_COMPONENT = 64
+PIVOT_ROUNDS = 12
 
 _MATRIX_ENTRIES = 1 << 20
 _TEXT_BYTES_PER_SIGNATURE = 8
@@ -122,7 +126,10 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, join: _Join) -> DataFrame:
 
 
 def _rare_signatures(sets: DataFrame, join: _Join) -> DataFrame:
-    """Each set's shared ``signatures`` less the most common ones, and the smallest holder of any as its ``anchor``."""
+    """Each set's shared ``signatures`` less the most common ones, and the smallest holder of any as its ``anchor``.
+
+    Its ``company`` is the most holders of any of those, and its ``centrality`` the holders of all in its own band.
+    """
     signed = sets.select("node", "shingles").mapInArrow(join.sign_sets, f"node long, {_SIGNED}")
     postings = signed.withColumn("signature", F.explode("hashes")).drop("hashes")
     shared = postings.groupBy("signature").agg(F.count("*").alias("count"), F.min("node").alias("first_holder"))
@@ -130,91 +137,138 @@ def _rare_signatures(sets: DataFrame, join: _Join) -> DataFrame:
     counted = join_around(postings, shared, ["signature"], hot_by_count(shared, ["signature"]), "inner")
     commonest_first = Window.partitionBy("node", "bands_down").orderBy(F.desc("count"), "signature")
     ranked = counted.repartition("node").withColumn("place", F.row_number().over(commonest_first))
-    rare = ranked.where(F.col("place") >= F.col("needed")).groupBy("node", "n_shingles")
-    return rare.agg(F.min("first_holder").alias("anchor"), F.collect_list("signature").alias("signatures"))
-
-
-def _cores(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members of each ``anchor`` that are close to its centre: the shingles that most of its ``size`` sets hold."""
-    votes = members.withColumn("shingle", F.explode("shingles")).groupBy("anchor", "size", "shingle")
-    majorities = votes.count().where(2 * F.col("count") > F.col("size"))
-    centres = materialize(majorities.groupBy("anchor").agg(F.collect_list("shingle").alias("centre")))
-    common = F.size(F.array_intersect("shingles", "centre")).cast("long")
-    is_close = PartEnum((1 + threshold) / 2).are_similar(common, F.size("shingles") + F.size("centre"))
-    return lookup(members, centres, ["anchor"], "inner").where(is_close).select("node", "anchor", "copies")
+    rare = F.when(F.col("place") >= F.col("needed"), F.struct("signature", "count", "first_holder"))
+    per_set = ranked.groupBy("node", "n_shingles").agg(
+        F.min(rare["first_holder"]).alias("anchor"),
+        F.collect_list(rare["signature"]).alias("signatures"),
+        F.max(rare["count"]).alias("company"),
+        F.sum(F.when(F.col("bands_down") == 0, F.col("count")).otherwise(0)).alias("centrality"),
+    )
+    return per_set.dropna(subset="anchor")
+
+
+def _pivot_pairs(members: DataFrame, components: DataFrame, spent: DataFrame) -> DataFrame:
+    """Every crowded signature offers its most central holder that is not ``spent``. A set takes the best stranger."""
+    offer = F.when(F.isnull("pivot"), F.struct("centrality", "node", "component"))
+    postings = (
+        members.join(components, "node", "left")
+        .join(spent, F.col("node") == F.col("pivot"), "left")
+        .withColumn("component", F.coalesce("root", "node"))
+        .select("node", "component", offer.alias("offer"), F.explode("signatures").alias("signature"))
+    )
+    is_open = (F.count("*") > CROWD_SETS) & (F.min("component") != F.max("component"))
+    offers = materialize(postings.groupBy("signature").agg(F.when(is_open, F.max("offer")).alias("offer")).dropna())
+    met = lookup(postings.drop("offer"), offers, ["signature"], "inner").where("offer.component != component")
+    return materialize(met.groupBy("node").agg(F.max("offer")["node"].alias("pivot")))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The edges between those sets and their pivots that are similar."""
+    pivots = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    chosen = materialize(pivots.join(pairs.select("pivot").distinct(), "pivot"))
+    both = lookup(sets.join(pairs, "node"), chosen, ["pivot"], "inner", count_in=pairs)
+    common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
+    similar = both.where(scheme.are_similar(common, F.size("shingles") + F.size("pivot_shingles")))
+    return materialize(similar.select(F.greatest("node", "pivot"), F.least("node", "pivot")).toDF("node", "root"))
 
 
-def _in_cells(anchored: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Give every set its ``cell``, and as its ``kin`` the first and last cell of its core, or else that cell twice."""
-    cuts, base = F.coalesce("cuts", F.lit(1)), F.shiftright(F.xxhash64("anchor", "in_core"), 1)
+@frees_scratch
+def _contracted(members: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The sets that pivots connect with others, each with the smallest of its component as its ``root``."""
+    components = small_table(sets.sparkSession, [], "node long, root long")
+    spent, sets = small_table(sets.sparkSession, [], "pivot long"), sift(sets, members, "node")[0]
+    for _ in range(PIVOT_ROUNDS):
+        pairs = _pivot_pairs(members, components, spent)
+        if pairs.isEmpty() or (edges := _linked(pairs, sets, scheme)).count() < LARGE_COMPONENT:
+            break
+        components, spent = connected_components(components.union(edges)), spent.union(pairs.select("pivot").distinct())
+    return components.union(components.select("root", "root").distinct())
+
+
+def _in_cells(grouped: DataFrame) -> DataFrame:
+    """Give every set its ``cell``, and as its ``kin`` the first and last cell of its component, or its own twice."""
+    group = ["anchor", "is_connected"]
+    needed = F.ceil(F.greatest(F.count("*") / CELL_SETS, F.sum("n_shingles") / CELL_SHINGLES))
+    crowded = materialize(grouped.groupBy(*group).agg(needed.alias("cuts")).where(F.col("cuts") > 1))
+    cuts, base = F.coalesce("cuts", F.lit(1)), F.shiftright(F.xxhash64(*group), 1)
     cell = base + hash_bucket("node", cuts)
-    kin = F.when(F.col("in_core"), F.array(base, base + cuts - 1)).otherwise(F.array(cell, cell))
-    return lookup(anchored, crowded, ["anchor"]).withColumns({"cell": cell, "kin": kin})
+    kin = F.when(F.col("is_connected"), F.array(base, base + cuts - 1)).otherwise(F.array(cell, cell))
+    return lookup(grouped, crowded, group).withColumns({"cell": cell, "kin": kin})
 
 
 def _visits(placed: DataFrame) -> DataFrame:
-    """Every set beside each ``other`` kin that holds one of its signatures and, outside a core, beside its own."""
+    """Every set beside each ``other`` kin that holds one of its signatures and, unless connected, beside its own."""
     postings = placed.withColumn("signature", F.explode("signatures"))
     holders = materialize(postings.groupBy("signature", "cell", "kin").agg(F.collect_list("node").alias("nodes")))
-    others = holders.groupBy("signature").agg(F.explode(F.collect_set("kin")).alias("other"))
-    meetings = holders.join(others, "signature").where(F.col("kin") != F.col("other")).groupBy("cell", "other")
+    spread = holders.groupBy("signature").agg(F.min(F.col("kin")[0]) != F.max(F.col("kin")[0])).toDF("signature", "far")
+    bridges = materialize(lookup(holders, materialize(spread.where("far")), ["signature"], "left_semi"))
+    others = bridges.select("signature", F.col("kin").alias("other")).distinct()
+    meetings = join_many(bridges, others, "signature").where(F.col("kin") != F.col("other")).groupBy("cell", "other")
     guests = meetings.agg(F.explode(F.array_distinct(F.flatten(F.collect_list("nodes")))).alias("node"))
-    return guests.unionByName(placed.where(~F.col("in_core")).select("cell", F.col("kin").alias("other"), "node"))
+    return guests.unionByName(placed.where("NOT is_connected").select("cell", F.col("kin").alias("other"), "node"))
 
 
-def _compared(sets: DataFrame, placed: DataFrame, join: _Join) -> DataFrame:
+def _tiles(sets: DataFrame, placed: DataFrame) -> DataFrame:
     partner = F.explode(F.sequence(F.col("other")[0], F.col("other")[1]))
     tiled = sets.join(_visits(placed), "node").withColumn("partner", partner)
-    tiles = tiled.select(
+    return tiled.select(
         F.least("cell", "partner").alias("first_cell"),
         F.greatest("cell", "partner").alias("second_cell"),
         (F.col("cell") > F.col("partner")).alias("in_second_cell"),
         *sets.columns,
-    ).groupBy("first_cell", "second_cell")
+    )
+
+
+def _compared(sets: DataFrame, grouped: DataFrame, join: _Join) -> DataFrame:
+    tiles = _tiles(sets, _in_cells(grouped)).groupBy("first_cell", "second_cell")
     return tiles.applyInArrow(lambda tile: join.verify(tile), TILE_SUMMARY)
 
 
 @frees_scratch
-def _tile_summaries(sets: DataFrame, join: _Join) -> DataFrame:
+def _tile_summaries(sets: DataFrame, join: _Join, count_links: bool) -> DataFrame:
     anchored = materialize(_rare_signatures(sets, join))
-    cuts = F.ceil(F.greatest(F.count("*") / CELL_SETS, F.sum("n_shingles") / CELL_SHINGLES))
-    crowds = anchored.groupBy("anchor").agg(F.count("*").alias("size"), cuts.alias("cuts"))
-    crowded = materialize(crowds.where(F.col("cuts") > 1))
-    largest = crowded.where(F.col("cuts") > CUTS_WORTH_A_CORE)
-    if largest.isEmpty():
-        return materialize(_compared(sets, _in_cells(anchored.withColumn("in_core", F.lit(False)), crowded), join))
-    members = materialize(lookup(anchored.select("node", "anchor"), largest, ["anchor"], "inner").join(sets, "node"))
-    cores = materialize(_cores(members, join.scheme.threshold))
-    marked = anchored.join(cores.select("node", F.lit(True).alias("in_core")), "node", "left").fillna(False)
-    return materialize(_compared(sets, _in_cells(marked, crowded), join).union(summarise_cliques(cores, ["anchor"])))
+    members = anchored.where(F.col("company") > CROWD_SETS)
+    if count_links or members.isEmpty():
+        return materialize(_compared(sets, anchored.withColumn("is_connected", F.lit(False)), join))
+    connected = _contracted(members, sets, join.scheme)
+    large = materialize(connected.groupBy("root").count().where(F.col("count") >= LARGE_COMPONENT))
+    marked = anchored.join(lookup(connected, large, ["root"], "left_semi"), "node", "left")
+    grouped = marked.withColumns({"anchor": F.coalesce("root", "anchor"), "is_connected": F.isnotnull("root")})
+    return materialize(_compared(sets, materialize(grouped), join).unionByName(connected.withColumn("links", F.lit(1))))
 
 
 @frees_scratch
-def _sizes_and_links(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+def _sizes_and_links(
+    docs: DataFrame, shingle_words: int, threshold: float, count_links: bool = False
+) -> tuple[DataFrame, DataFrame]:
     join = _Join(shingle_words, PartEnum(Fraction(threshold).limit_denominator(1_000_000)))
     texts = docs.select(F.col("doc_id").cast("long").alias("row_id"), utf8("text").alias("text"))
     screened = _screened(texts, join)
     may_link = F.isnotnull("row_id") & (F.col("repeats") >= F.col("needed"))
     hopeful = materialize(screened.where(may_link).groupBy("row_id").agg(F.max("digest").alias("digest")))
     nodes = fold_copies(hopeful)
-    summaries = _tile_summaries(materialize(_sets_of(nodes, texts, join)), join)
+    summaries = _tile_summaries(materialize(_sets_of(nodes, texts, join)), join, count_links)
     sizes = screened.where(F.col("bands_down") == 0).select(F.col("row_id").alias("doc_id"), "n_shingles")
     return sizes, link_rows(hopeful, nodes, summaries)
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``n_links``, ``component_id`` and ``kept``.
+def jaccard_components(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, count_links: bool = False
+) -> DataFrame:
+    """For every row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and, with ``count_links``, ``n_links``.
 
     Words lie between ASCII white space, with A-Z in lower case. A text with fewer than
     ``shingle_words`` words is one shingle. Two documents link if the similarity of their whole sets
     is ``threshold`` or more, ties included. A component is named by its smallest id, which is kept.
+    Counting links takes no pivots but compares all pairs of a group, which grows with its square.
 
     Null, empty and blank texts and rows without an id link with nothing. Rows that share an id
     count as one document, with one of their texts, and all get its links. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    sizes, linked = _sizes_and_links(docs, shingle_words, threshold)
-    return with_links(sizes, "doc_id", linked)
+    sizes, linked = _sizes_and_links(docs, shingle_words, threshold, count_links)
+    found = with_links(sizes, "doc_id", linked)
+    return found if count_links else found.drop("n_links")
 
 
 @frees_scratch

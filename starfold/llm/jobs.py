@@ -73,11 +73,10 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def near_duplicate_documents(
-    spark: SparkSession, data_dir: str, *, shingle_words: int = 4, threshold: float = 0.85
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 4, threshold: float = 0.85, count_links: bool = False
 ) -> DataFrame:
-    """Every document's number of near duplicates by word shingles, and the group that they form."""
-    linked = jaccard_components(read_corpus_table(spark, data_dir, "documents"), shingle_words, threshold)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
+    """Every document's group of near duplicates by word shingles, and the one of them that stays."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"), shingle_words, threshold, count_links)
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +89,10 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.3, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Score every document's quality by a model that never sees the labels of a held-out fifth."""
+    """Score every document's quality by a model that never sees the labels of a held-out fifth.
+
+    A score of exactly ``threshold`` counts as good.
+    """
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     scored = QualityClassifier.fit(docs, labels.where(~_is_held_out()), seed=seed).score(docs)
     predicted = (F.col("score") >= threshold).cast("int")
@@ -124,7 +126,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_S
 
 
 def document_shards(spark: SparkSession, data_dir: str, *, shards: int = 8) -> DataFrame:
-    """Place all documents in shards of equally many rows, along a curve through language, source and size."""
+    """Place all documents in shards of equally many rows, along a curve through language, source and size.
+
+    A size is one more than the UTF-8 bytes of the whole text, and a null text counts as an empty one.
+    """
     described = read_corpus_table(spark, data_dir, "documents").select(
         *("doc_id", "lang", "source"),
         (F.length(utf8("text")).cast("long") + 1).alias("size"),

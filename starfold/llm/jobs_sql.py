@@ -46,8 +46,7 @@ reachable AS (
     UNION
     SELECT reachable.doc_id, other_id FROM reachable JOIN links ON links.doc_id = reached
 )
-SELECT doc_id, size AS n_shingles, min(reached) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links, doc_id = min(reached) AS kept
+SELECT doc_id, size AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, size
 """
 

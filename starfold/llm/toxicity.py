@@ -4,12 +4,16 @@ Each model sees a text's terms and the probabilities that the models before it g
 those probabilities are predicted out of fold, so a later model learns how far it can trust them on
 unseen text. The last category is the overall verdict.
 
-Terms are words and their stems. Spark counts them over the training sample and keeps those that go
-with toxicity most clearly. The chain is fitted on their counts, and then scores every whole text.
+Terms are words and their stems. Spark counts them over the training sample and keeps all that go
+with toxicity. The chain is fitted on their counts, and then scores every whole text.
+
+Where the labels name no kinds of abuse, the categories are learnt from the toxic examples. A first
+model finds the abusive terms of every language, and the examples are sorted by how they use them.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +27,12 @@ from starfold.llm.words import TextBatch, utf8
 from starfold.sources.storage import frees_scratch, materialize
 
 VERDICT = "toxic"
-# Everyday English words of each kind of abuse. They only sort examples that are already labelled toxic.
-CATEGORY_CUES = {
-    "insult": "clown dumb fool idiot imbecile jerk loser moron stupid".split(),
-    "degrading": "disgusting filth garbage pathetic scum subhuman trash vermin worthless".split(),
-    "threat": "destroy hurt kill murder punch shoot stab strangle".split(),
-}
+# The label columns that are taken for kinds of abuse.
+LABELLED_KINDS = ("insult", "degrading", "obscene", "identity_attack", "threat")
+# The kinds that need no labels: many abusive words, many different ones, and a large share of all words.
+LEARNT_KINDS = ("sustained", "varied", "dense")
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2048
 FOLDS = 3
 THRESHOLD = 0.5
 STEM_BYTES = (4, 5, 6)
@@ -40,22 +41,20 @@ MIN_LIFT = 4
 L1_PENALTY = 0.5
 L2_PENALTY = 0.01
 
-_MAX_SWEEPS = 60
+_MAX_SWEEPS = 100
 _TOLERANCE = 1e-3
-_SCREEN_BITS = 18
-_FOUND = "terms array<long>, values array<double>"
-_IN_WORD = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
-
-# A feature: the examples in which it is not zero, and its values there.
-Feature = tuple[np.ndarray, np.ndarray]
+_FIRST_ENTRANTS = 16
+_SCREEN_BITS = 21
+_TERMS_PER_WORD = 1 + len(STEM_BYTES)
+_FOUND = "terms array<long>, counts array<long>, words long"
 
 
 def _term_hashes(texts: pa.Array) -> Ragged:
     """For every word, the hashes of itself and its stems. A word that is too short for a stem has a 0 there."""
     batch = TextBatch(texts)
-    words = batch.runs(_IN_WORD[batch.data])
+    words = batch.terms()
     stems = [batch.prefix_hashes(words, length) for length in STEM_BYTES]
-    return Ragged(np.stack([batch.hashes(words).values, *stems], axis=1).ravel(), words.offsets * (1 + len(stems)))
+    return Ragged(np.stack([batch.hashes(words).values, *stems], axis=1).ravel(), words.offsets * _TERMS_PER_WORD)
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
@@ -63,74 +62,97 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
 
 
 class _TermFinder:
-    """Lists the occurrences of known terms in every text, by the terms' numbers."""
+    """Finds the occurrences of known terms, which are numbered in the order of their hashes."""
 
     def __init__(self, terms: np.ndarray):
         self.terms = terms
         self.screen = np.zeros(1 << _SCREEN_BITS, bool)
         self.screen[terms >> (64 - _SCREEN_BITS)] = True
 
-    def find(self, texts: pa.Array) -> Ragged:
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """Each text's distinct known ``terms`` with their ``counts``, and its number of ``words``."""
         hashes = _term_hashes(texts)
-        likely = np.flatnonzero(self.screen[(hashes.values >> (64 - _SCREEN_BITS)).view(np.int64)])
-        numbers = np.searchsorted(self.terms, hashes.values[likely], side="right") - 1
-        known = self.terms[numbers] == hashes.values[likely]
-        return Ragged(numbers[known], np.searchsorted(likely[known], hashes.offsets))
+        places, numbers = self._occurrences(hashes.values)
+        terms, counts = Ragged(numbers, np.searchsorted(places, hashes.offsets)).distinct()
+        columns = [terms.to_arrow(), Ragged(counts, terms.offsets).to_arrow(), hashes.sizes // _TERMS_PER_WORD]
+        return pa.StructArray.from_arrays(columns, ["terms", "counts", "words"])
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        """Each text's distinct known ``terms``, with damped counts as their ``values``."""
-        terms, counts = self.find(texts).distinct()
-        columns = [terms.to_arrow(), Ragged(np.log1p(counts), terms.offsets).to_arrow()]
-        return pa.StructArray.from_arrays(columns, ["terms", "values"])
+    def usage(self, texts: pa.Array) -> pa.Array:
+        """The measures of ``LEARNT_KINDS`` for each text's words that have a known term."""
+        hashes = _term_hashes(texts)
+        places = np.unique(self._occurrences(hashes.values)[0] // _TERMS_PER_WORD) * _TERMS_PER_WORD
+        words = Ragged(hashes.values[places], np.searchsorted(places, hashes.offsets))
+        measures = words.sizes, words.distinct()[0].sizes, words.sizes * _TERMS_PER_WORD / np.maximum(hashes.sizes, 1)
+        return pa.StructArray.from_arrays([values.astype(float) for values in measures], LEARNT_KINDS)
+
+    def _occurrences(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        likely = np.flatnonzero(self.screen[(hashes >> (64 - _SCREEN_BITS)).view(np.int64)])
+        numbers = np.searchsorted(self.terms, hashes[likely], side="right") - 1
+        known = self.terms[numbers] == hashes[likely]
+        return likely[known], numbers[known]
+
+
+class _Features(NamedTuple):
+    """For every input of a model, the examples in which it is not zero, and its ``values`` there."""
+
+    rows: Ragged
+    values: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Design:
-    """The inputs of a model: every text's terms with their values, then the earlier categories' probabilities."""
+    """The inputs of a model: every text's terms with their counts, then the earlier categories' probabilities."""
 
     terms: Ragged
-    values: np.ndarray
+    counts: np.ndarray
+    words: np.ndarray
     term_count: int
     earlier: tuple[np.ndarray, ...] = ()
 
     @classmethod
     def of(cls, found: pa.StructArray | pa.ChunkedArray, term_count: int) -> "_Design":
-        terms, values = map(Ragged.from_arrow, found.flatten())
-        return cls(terms, values.values, term_count)
+        terms, counts, words = found.flatten()
+        return cls(Ragged.from_arrow(terms), Ragged.from_arrow(counts).values, np.asarray(words), term_count)
 
     def extended(self, probabilities: np.ndarray) -> "_Design":
-        return _Design(self.terms, self.values, self.term_count, (*self.earlier, probabilities))
+        return replace(self, earlier=(*self.earlier, probabilities))
+
+    def values(self, category: str) -> np.ndarray:
+        """The damped counts. Density does not show in those, so its model sees counts per hundred words."""
+        return np.log1p(100 * self.counts / self.words[self.terms.owners] if category == "dense" else self.counts)
 
-    def features(self) -> list[Feature]:
-        order = np.argsort(self.terms.values, kind="stable")
-        cuts = offsets_of(np.bincount(self.terms.values, minlength=self.term_count))[1:]
-        per_term = zip(np.split(self.terms.owners[order], cuts), np.split(self.values[order], cuts), strict=True)
-        return [*list(per_term)[:-1], *[(np.arange(len(column)), column) for column in self.earlier]]
+    def features(self, category: str) -> _Features:
+        order, everyone = np.argsort(self.terms.values, kind="stable"), [np.arange(len(self.words))] * len(self.earlier)
+        sizes = [*np.bincount(self.terms.values, minlength=self.term_count), *map(len, everyone)]
+        rows = Ragged(np.concatenate([self.terms.owners[order], *everyone]), offsets_of(sizes))
+        return _Features(rows, np.concatenate([self.values(category)[order], *self.earlier]))
 
-    def predict(self, weights: np.ndarray) -> np.ndarray:
+    def predict(self, category: str, weights: np.ndarray) -> np.ndarray:
         """The probabilities under a model's weights: one per feature, and then the intercept."""
-        margins = weights[-1] + np.bincount(
-            self.terms.owners, self.values * weights[self.terms.values], len(self.terms.sizes)
-        )
+        evidence = self.values(category) * weights[self.terms.values]
+        margins = weights[-1] + np.bincount(self.terms.owners, evidence, len(self.words))
         for column, weight in zip(self.earlier, weights[self.term_count : -1], strict=True):
             margins += weight * column
         return logistic(margins)
 
 
-def _fit_logistic(features: list[Feature], labels: np.ndarray, used: np.ndarray) -> np.ndarray:
+def _fit_logistic(features: _Features, labels: np.ndarray, used: np.ndarray) -> np.ndarray:
     """Coordinate descent on the elastic-net log loss of the ``used`` examples.
 
-    No feature may weigh less than nothing, so no amount of harmless text can hide abuse.
+    No feature may weigh less than nothing, so no amount of harmless text can hide abuse. A sweep
+    visits the features that have a weight, and as many of the others as want one most.
     """
-    weights = np.zeros(len(features) + 1)
+    weights = np.zeros(len(features.rows.sizes) + 1)
     weights[-1] = base_log_odds(labels[used])
-    margins = np.full(len(labels), weights[-1])
-    features = [(rows[used[rows]], values[used[rows]]) for rows, values in features]
-    strongest_first = np.argsort([-values @ labels[rows] for rows, values in features], kind="stable")
-    for sweep in range(_MAX_SWEEPS if 0 < labels[used].sum() < used.sum() else 0):
-        before = weights.copy()
-        for number in strongest_first if sweep % 20 == 0 else np.flatnonzero(weights[:-1]):
-            (rows, values), weight = features[number], weights[number]
+    margins, (all_rows, offsets), owners = np.full(len(labels), weights[-1]), features.rows, features.rows.owners
+    all_values = features.values * used[all_rows]
+    for _ in range(_MAX_SWEEPS if 0 < labels[used].sum() < used.sum() else 0):
+        before, active = weights.copy(), np.flatnonzero(weights[:-1])
+        pulls = np.bincount(owners, all_values * (labels - logistic(margins))[all_rows], len(weights) - 1)
+        wanting = np.flatnonzero((pulls > L1_PENALTY) & (weights[:-1] == 0))
+        for number in [*active, *wanting[np.argsort(-pulls[wanting], kind="stable")[: _FIRST_ENTRANTS + len(active)]]]:
+            own, weight = slice(offsets[number], offsets[number + 1]), weights[number]
+            rows, values = all_rows[own], all_values[own]
             predicted = logistic(margins[rows])
             slope = values @ (predicted - labels[rows]) + L1_PENALTY + L2_PENALTY * weight
             curvature = values**2 @ (predicted * (1 - predicted)) + L2_PENALTY
@@ -146,14 +168,14 @@ def _fit_logistic(features: list[Feature], labels: np.ndarray, used: np.ndarray)
     return weights
 
 
-def _fit_models(design: _Design, labels: Sequence[np.ndarray], folds: np.ndarray) -> tuple[np.ndarray, ...]:
+def _fit_models(design: _Design, targets: Mapping[str, np.ndarray], folds: np.ndarray) -> tuple[np.ndarray, ...]:
     models = []
-    for category_labels in labels:
-        features = design.features()
-        models.append(_fit_logistic(features, category_labels, np.ones(len(folds), bool)))
-        if len(models) < len(labels):
-            fold_models = [_fit_logistic(features, category_labels, folds != fold) for fold in range(FOLDS)]
-            design = design.extended(np.choose(folds, [design.predict(model) for model in fold_models]))
+    for category, labels in targets.items():
+        features = design.features(category)
+        models.append(_fit_logistic(features, labels, np.ones(len(folds), bool)))
+        if len(models) < len(targets):
+            fold_models = [_fit_logistic(features, labels, folds != fold) for fold in range(FOLDS)]
+            design = design.extended(np.choose(folds, [design.predict(category, model) for model in fold_models]))
     return tuple(models)
 
 
@@ -162,31 +184,29 @@ def _lowered() -> Column:
 
 
 def _telling_terms(examples: DataFrame) -> np.ndarray:
-    """The sorted hashes of the terms whose presence says most about the verdict, by their log-likelihood ratio."""
+    """The sorted hashes of the terms that are in several toxic examples, and far more often than in clean ones."""
     total, all_toxic = examples.agg(F.count("*"), F.count_if(F.col(VERDICT) == 1)).first()
     share = (all_toxic + 0.5) / (total + 1)
     listed = with_computed(examples, "terms", "array<long>", _lowered(), lambda: _distinct_terms)
     counts = listed.select(VERDICT, F.explode("terms").alias("term")).where(F.col("term") != 0).groupBy("term")
     toxic, clean = F.sum(VERDICT), F.count("*") - F.sum(VERDICT)
-    evidence = sum(
-        seen * F.log(F.greatest(seen, F.lit(1)) / (F.count("*") * expected))
-        for seen, expected in ((toxic, share), (clean, 1 - share))
-    )
-    is_candidate = (toxic > 1) & (toxic / share >= MIN_LIFT * clean / (1 - share))
-    ranked = counts.agg(F.when(is_candidate, evidence).alias("evidence")).dropna().orderBy(F.desc("evidence"), "term")
-    return np.sort(np.array([row.term for row in ranked.take(MAX_TERMS)], np.int64).view(np.uint64))
-
-
-def _with_cued_categories(examples: DataFrame, cues: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Where the labels lack a category, a toxic example belongs to it if it holds one of the category's cues."""
-    words = F.split(F.lower("text"), r"[^\p{L}]+")
-    return examples.withColumns(
-        {
-            category: ((F.col(VERDICT) == 1) & F.arrays_overlap(words, F.lit(list(cue_words)))).cast("int")
-            for category, cue_words in cues.items()
-            if category not in examples.columns
-        }
-    )
+    is_telling = (toxic > 1) & (toxic / share >= MIN_LIFT * clean / (1 - share))
+    telling = counts.agg(is_telling.alias("is_telling")).where("is_telling").toArrow()
+    return np.sort(telling["term"].to_numpy().view(np.uint64))
+
+
+def _in_order(examples: DataFrame, *columns: str) -> pa.Table:
+    return examples.select("draw", *columns).toArrow().sort_by("draw")
+
+
+def _learnt_kinds(examples: DataFrame, terms: np.ndarray, design: _Design, toxic: np.ndarray) -> dict[str, np.ndarray]:
+    """A toxic example is of a kind if it shows it at least as strongly as the median toxic example."""
+    weights = _fit_logistic(design.features(VERDICT), toxic, np.ones(len(toxic), bool))
+    abusive, fields = terms[weights[:-1] > 0], ", ".join(f"{kind} double" for kind in LEARNT_KINDS)
+    used = _in_order(with_computed(examples, "use", fields, _lowered(), lambda: _TermFinder(abusive).usage), "use.*")
+    measures = np.array([used[kind] for kind in LEARNT_KINDS])
+    usual = np.median(measures[:, toxic == 1], axis=1, keepdims=True) if toxic.any() else 0
+    return dict(zip(LEARNT_KINDS, toxic * (measures >= usual), strict=True))
 
 
 @dataclass(frozen=True)
@@ -199,16 +219,17 @@ class ToxicityChain:
 
     def _probabilities(self, found: pa.StructArray) -> pa.StructArray:
         design = _Design.of(found, len(self.terms))
-        for weights in self.models:
-            design = design.extended(design.predict(weights))
+        for category, weights in zip(self.categories, self.models, strict=True):
+            design = design.extended(design.predict(category, weights))
         return pa.StructArray.from_arrays(list(design.earlier), self.categories)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add the probabilities of all ``categories``, the last as ``score``, and whether a row is ``toxic``.
 
         A row is toxic if its score is above ``threshold``; a tie is clean. Whole texts are scored,
-        and a null or empty one gets the lowest score. Every row is scored on its own, without a
-        shuffle. Other columns pass through unless they have one of the three names.
+        and a null or empty one gets the lowest score. Every row is scored on its own, repeated or
+        not, without a shuffle. Other columns pass through unless they have one of the three names,
+        and an empty table gives an empty result.
         """
 
         def start():
@@ -229,22 +250,23 @@ class ToxicityChain:
 def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
-    cues: Mapping[str, Sequence[str]] = CATEGORY_CUES,
+    kinds: Sequence[str] = LABELLED_KINDS,
     max_examples: int = MAX_EXAMPLES,
     seed: int = DEFAULT_SEED,
 ) -> ToxicityChain:
     """Fit a chain on at most ``max_examples`` documents whose ``toxic`` label is 0 or 1.
 
-    The chain has the categories of ``cues`` and then ``toxic``. A category's labels come from the
-    column of its name, or else from its cues. Equal texts count once, so no copy of a text is in
-    another fold. Without examples of both classes, a model gives every text the same probability.
+    The chain has those of the ``kinds`` that are columns of the labels or, if none is, the
+    ``LEARNT_KINDS``; then comes ``toxic``. Equal texts count once, so no copy of a text is in another
+    fold. Without examples of both classes, a model gives every text the same probability.
     """
-    given = [name for name in (*cues, VERDICT) if name in labels.columns]
+    given = [name for name in (*kinds, VERDICT) if name in labels.columns]
     sample = labelled_sample(docs, labels.select("doc_id", *given), max_examples, seed)
     distinct = sample.groupBy("text").agg(*[F.max(name).alias(name) for name in given])
-    examples = materialize(_with_cued_categories(distinct, cues))
-    terms, categories = _telling_terms(examples), (*cues, VERDICT)
-    found = with_computed(examples, "found", _FOUND, _lowered(), lambda: _TermFinder(terms))
-    table = found.select(F.xxhash64(F.lit(seed), "text").alias("draw"), "found", *categories).toArrow().sort_by("draw")
-    columns, folds = [table[name].to_numpy() for name in categories], table["draw"].to_numpy() % FOLDS
-    return ToxicityChain(categories, terms, _fit_models(_Design.of(table["found"], len(terms)), columns, folds))
+    examples = materialize(distinct.withColumn("draw", F.xxhash64(F.lit(seed), "text")))
+    terms = _telling_terms(examples)
+    table = _in_order(with_computed(examples, "found", _FOUND, _lowered(), lambda: _TermFinder(terms)), "found", *given)
+    design, targets = _Design.of(table["found"], len(terms)), {name: table[name].to_numpy() for name in given}
+    if given == [VERDICT]:
+        targets = _learnt_kinds(examples, terms, design, targets[VERDICT]) | targets
+    return ToxicityChain(tuple(targets), terms, _fit_models(design, targets, table["draw"].to_numpy() % FOLDS))

@@ -1,5 +1,6 @@
 """The quality and toxicity classifiers on held-out texts."""
 
+import math
 import random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starfold.llm import toxicity
+from starfold.llm import additive_model, toxicity
 from starfold.llm.additive_model import AdditiveModel
 from starfold.llm.batches import Ragged
 from starfold.llm.examples import labelled_sample
@@ -27,7 +28,7 @@ def _junk(seed):
 
 
 def _abusive(seed):
-    """Abuse that is made up for the test: cue words, and inflections of an invented insult."""
+    """Abuse that is made up for the test: everyday insults, and inflections of an invented insult."""
     draw = random.Random(seed)
     words = prose(seed, draw.randint(20, 200)).split()
     abuse = [["idiot", "MORON!"], ["vermin", "filth"], [f"zorglub{seed}", f"zorglubé{seed}"]][seed % 3]
@@ -42,6 +43,37 @@ def test_pair_tables_learn_what_single_tables_cannot():
     assert paired.terms[-1].features == (1, 3) and accuracies[0] < 0.6 < 0.9 < accuracies[1]
 
 
+def _tree_by_rows(rows, residuals, curvatures, levels):
+    """Every row's step under a tree that tries each cut of its levels' bins on the rows themselves."""
+
+    def gain(some):
+        return residuals[some].sum() ** 2 / (curvatures[some].sum() + 1)
+
+    cuts = [(rows[bins[rows] <= cut], rows[bins[rows] > cut]) for bins in levels[:1] for cut in np.unique(bins)]
+    best = max((cut for cut in cuts if min(map(len, cut)) >= 2), key=lambda cut: sum(map(gain, cut)), default=None)
+    if best and sum(map(gain, best)) > gain(rows):
+        return sum(_tree_by_rows(side, residuals, curvatures, levels[1:]) for side in best)
+    return np.isin(np.arange(len(residuals)), rows) * residuals[rows].sum() / (curvatures[rows].sum() + 1)
+
+
+def test_the_tables_hold_what_boosting_row_by_row_gives(monkeypatch):
+    monkeypatch.setattr(additive_model, "FEATURE_CYCLES", 6)
+    monkeypatch.setattr(additive_model, "PAIR_CYCLES", 6)
+    features = np.random.default_rng(1).uniform(-1, 1, (400, 2))
+    labels = (features[:, 0] * features[:, 1] + 0.4 * features[:, 0] > 0.05).astype(int)
+    model = AdditiveModel.fit(features, labels, pairs=1)
+    fine = [(values[:, None] > edges).sum(axis=1) for values, edges in zip(features.T, model.edges, strict=True)]
+    coarse = [bins // additive_model.BINS_PER_PAIR_BIN for bins in fine]
+    margins = np.full(400, math.log((labels.sum() + 0.5) / (400.5 - labels.sum())))
+    for levels in [[fine[0]] * 2, [fine[1]] * 2] * 6 + [coarse, coarse[::-1]] * 3:
+        chances = 1 / (1 + np.exp(-margins))
+        margins += 0.05 * _tree_by_rows(np.arange(400), labels - chances, chances * (1 - chances), levels)
+    first, second, pair = (term.table for term in model.terms)
+    looked_up = [first[a, 0] + second[b, 0] + pair[c, d] for a, b, c, d in zip(*fine, *coarse, strict=True)]
+    assert model.intercept + np.array(looked_up) == pytest.approx(margins)
+    assert model.predict(features) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_signals_of_a_worked_example():
     found = {name: values[1] for name, values in signals(pa.array([b"", b"Ab ab ab.\nx\nx", b"other"])).items()}
     expected = {"bytes": 13, "words": 5, "capital_share": 1 / 14, "mean_word_bytes": 9 / 5, "top_word_share": 1 / 5}
@@ -73,25 +105,64 @@ def test_quality_on_held_out_and_odd_texts(spark):
 def test_toxicity_on_held_out_and_odd_texts(spark):
     rows = [(seed, prose(seed, 20 + seed % 180) if seed % 8 else _abusive(seed // 8)) for seed in range(1_200)]
     docs = documents(spark, [*rows, *ODD_ROWS, (-5, f"{prose(0, 100_000)} you idiot, you moron")])
-    labels = documents(spark, [(seed, int(seed % 8 == 0)) for seed in range(800)], "doc_id long, toxic int")
-    chain = fit_chain(docs, labels)
-    scored = {row.doc_id: row for row in chain.score(docs.withColumn("score", F.lit("stale"))).drop("text").collect()}
+    marks = [(seed, int(seed % 8 == 0), int(seed % 24 == 8), int(seed % 24 == 0)) for seed in range(800)]
+    chain = fit_chain(docs, documents(spark, marks, "doc_id long, toxic int, degrading int, insult int"))
+    docs = docs.withColumns(dict.fromkeys(["score", "toxic", "categories"], F.lit("stale")))
+    scored = {row.doc_id: row for row in chain.score(docs).drop("text").collect()}
     flagged = {key for key, row in scored.items() if row.toxic}
-    assert chain.categories == ("insult", "degrading", "threat", "toxic") and flagged == {-5, *range(0, 1_200, 8)}
+    assert chain.categories == ("insult", "degrading", "toxic") and flagged == {-5, *range(0, 1_200, 8)}
     for seed in range(800, 1_200, 8):
-        assert [chance > 0.5 for chance in scored[seed].categories] == [seed % 3 == 0, seed % 3 == 2, False, True]
+        assert [chance > 0.5 for chance in scored[seed].categories] == [seed % 3 == 0, seed % 3 == 2, True]
     kept = chain.drop_toxic(docs)
     assert kept.columns == docs.columns and kept.count() == docs.count() - len(flagged)
+    assert kept.select("score", "toxic", "categories").distinct().collect() == [("stale",) * 3]
+    at_threshold = chain.score(docs.where("doc_id = 808"), threshold=scored[808].score)
+    assert not at_threshold.first().toxic
+
+
+def _dense_fit(inputs, labels):
+    """Accelerated gradient steps on the whole matrix, with the weights kept from going negative."""
+    inputs = np.column_stack([inputs, np.ones(len(inputs))])
+    is_weight, rate = np.arange(inputs.shape[1]) < inputs.shape[1] - 1, 2 / np.linalg.norm(inputs, 2) ** 2
+    weights = ahead = np.zeros(inputs.shape[1])
+    for step in range(4_000):
+        slope = inputs.T @ (1 / (1 + np.exp(-inputs @ ahead)) - labels) + is_weight * (0.5 + 0.01 * ahead)
+        moved = np.maximum(ahead - rate * slope, np.where(is_weight, 0, -np.inf))
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    return lambda rows: 1 / (1 + np.exp(-rows @ weights[:-1] - weights[-1]))
+
+
+def test_a_dense_chain_gives_the_same_probabilities(spark):
+    draw = random.Random(0)
+    # The words stand for abuse that is made up for the test, and the labels follow them only loosely.
+    texts = [" ".join(draw.choices("ok so a b c d".split(), [30, 30, 1, 1, 1, 1], k=12)) + f" {n}" for n in range(300)]
+    counts = np.array([[text.split().count(term) for term in "abcd"] for text in texts])
+    kept = np.random.default_rng(0).random((300, 2)) < 0.9
+    kinds = (counts.reshape(300, 2, 2).sum(axis=2) > 0) * kept
+    targets = np.column_stack([kinds, kinds.any(axis=1)]).astype(int)
+    docs = documents(spark, list(enumerate(texts)))
+    labels = np.column_stack([range(300), targets]).tolist()
+    chain = fit_chain(docs, small_table(spark, labels, "doc_id long, insult int, threat int, toxic int"))
+    scored = chain.score(docs).withColumn("fold", F.expr("pmod(xxhash64(42, text), 3)")).orderBy("doc_id").collect()
+
+    train = inputs = np.log1p(counts)
+    folds = np.array([row.fold for row in scored])
+    for labels in targets.T:
+        out_of_fold = [_dense_fit(train[folds != fold], labels[folds != fold])(train) for fold in range(3)]
+        inputs = np.column_stack([inputs, _dense_fit(train, labels)(inputs)])
+        train = np.column_stack([train, np.choose(folds, out_of_fold)])
+    assert len(chain.terms) == 4 and chain.models[-1][4:6].min() > 1
+    assert np.array([row.categories for row in scored]) == pytest.approx(inputs[:, 4:], abs=0.01)
 
 
 def test_later_models_train_on_out_of_fold_probabilities(monkeypatch):
     """Every example has a term of its own, so a model knows only the examples that it was fitted on."""
     labels, seen, fit = np.arange(30) % 2, [], toxicity._fit_logistic
     monkeypatch.setattr(toxicity, "_fit_logistic", lambda inputs, *rest: seen.append(inputs) or fit(inputs, *rest))
-    design = toxicity._Design(Ragged(np.arange(30), np.arange(31)), np.full(30, 20.0), 30)
-    first, _ = toxicity._fit_models(design, [labels, labels], np.arange(30) % toxicity.FOLDS)
-    _, handed_on = seen[-1][-1]
-    assert design.predict(first)[labels == 1].min() > 0.9 and handed_on.max() < 0.5
+    design = toxicity._Design(Ragged(np.arange(30), np.arange(31)), np.full(30, 10**9), np.full(30, 10**9), 30)
+    first, _ = toxicity._fit_models(design, {"insult": labels, "toxic": labels}, np.arange(30) % toxicity.FOLDS)
+    handed_on = seen[-1].values[30:]
+    assert design.predict("insult", first)[labels == 1].min() > 0.9 and len(handed_on) == 30 and handed_on.max() < 0.5
 
 
 def test_without_labels_or_documents(spark):

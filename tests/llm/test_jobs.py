@@ -3,14 +3,18 @@
 import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starfold.llm import bpe, jobs, jobs_sql
 from starfold.llm.jobs import read_corpus_table
+from starfold.llm.quality import QualityClassifier
+from starfold.llm.toxicity import LEARNT_KINDS
 from starfold.sources.storage import small_table
-from tests.llm.support import prose
+from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, sql_result
 
 STATEMENTS = {
@@ -67,6 +71,24 @@ def test_toxic_documents_are_told_from_clean_ones(spark, medium_dir):
     assert scored.toxic_x[scored.toxic_y == 1].mean() > 0.8 and scored.toxic_x[scored.toxic_y == 0].mean() < 0.01
 
 
+def test_held_out_abuse_and_every_kind_of_it_is_found_in_every_language(spark, medium_dir, tmp_path):
+    large_dir = Path(medium_dir).with_name("sf0.1")
+    (tmp_path / "documents.parquet").symlink_to(large_dir / "documents.parquet")
+    labels = read_corpus_table(spark, large_dir, "labels")
+    labels.where("doc_id % 3 > 0").write.parquet(str(tmp_path / "labels.parquet"))
+    scored = _beside(jobs.toxicity_scores(spark, str(tmp_path)), spark, large_dir, "documents")
+    held_out = scored.merge(labels.where("doc_id % 3 = 0").select("doc_id", F.col("toxic").alias("label")).toPandas())
+    assert held_out.toxic[held_out.label == 0].mean() < 0.005 and held_out.toxic[held_out.label == 1].mean() > 0.9
+    by_language = held_out[held_out.label == 1].groupby("lang")
+    assert by_language.ngroups == 4 and by_language.toxic.mean().min() >= 0.7
+    assert by_language[[f"{kind}_score" for kind in LEARNT_KINDS]].max().min(axis=None) > 0.5
+
+
+def test_a_quality_score_right_at_the_threshold_counts_as_good(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(QualityClassifier, "score", lambda _, docs: docs.withColumn("score", F.lit(0.3)))
+    assert {row.predicted for row in jobs.quality_scores(spark, small_dir).collect()} == {1}
+
+
 def test_decoded_tokens_are_the_texts(spark, small_dir):
     rows = _beside(jobs.token_round_trips(spark, small_dir), spark, small_dir, "documents")
     assert rows.decoded_sha256.tolist() == [hashlib.sha256(text.encode()).hexdigest() for text in rows.text]
@@ -86,6 +108,15 @@ def test_shards_have_equally_many_documents(spark, small_dir):
     assert list(zip(placed["size"], placed.text_crc32, strict=True)) == described
 
 
+def test_null_and_very_long_texts_are_sharded_by_their_whole_size(spark, tmp_path):
+    texts = [None, "", "é" * 3_000_000]
+    rows = [(key, text, None, None) for key, text in enumerate(texts)]
+    docs = documents(spark, rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(0, 1, 0), (1, 1, 0), (2, 6_000_001, zlib.crc32(texts[2].encode()))]
+    assert_same_rows(jobs.document_shards(spark, str(tmp_path)).select("doc_id", "size", "text_crc32"), expected)
+
+
 def test_the_pipeline_removes_what_was_planted_and_encodes_the_rest(spark, tmp_path):
     clean = {number: prose(number, 100) for number in range(100, 200)}
     # The abuse is made up for the test.

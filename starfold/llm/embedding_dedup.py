@@ -3,11 +3,13 @@
 1. Identical vectors of a label are folded into one, and codebooks are fitted on a bounded sample.
 2. Every vector lives in one cell and visits the nearest others, as far as the target recall needs.
    Of two cells, only the vectors of the lower one visit the other, so no pair is met twice.
-3. Consecutive cells form a tile, and a vector travels once to each tile that it visits. A crowded
-   tile is cut both ways, so a task never holds more than a bounded number of vectors.
-4. The vectors within half the allowed angle of a large crowd's centre form a core. They all link
+3. The visits are made by compact codes, which travel once to each large block of the grid that they
+   enter. They tell which visits can lead to a link; see `starfold.llm.code_screen`.
+4. Only those visits fetch their whole vectors, to be compared in tiles of a few cells. A crowded tile
+   is cut both ways, so a task never holds more than a bounded number of vectors.
+5. The vectors within half the allowed angle of a large crowd's centre form a core. They all link
    with each other, so they are counted and not compared.
-5. Sampled vectors are compared with all others by brute force. If the index found too few of their
+6. Sampled vectors are compared with all others by brute force. If the index found too few of their
    links, the search is repeated with twice the reach.
 """
 
@@ -23,10 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.functions.seeded import DEFAULT_SEED, hash_bucket
-from starfold.llm.batches import Ragged, in_small_batches, with_computed
+from starfold.llm.batches import Ragged, in_small_batches, offsets_of, with_computed
+from starfold.llm.code_screen import BLOCK_BYTES, encode, screened_visits
 from starfold.llm.examples import seeded_sample
 from starfold.llm.links import TILE_SUMMARY, fold_copies, link_rows, summarise_cliques, summarise_tile, with_links
-from starfold.llm.multi_index import MultiIndex, as_points, crowd_centres, unit_rows
+from starfold.llm.multi_index import BLOCK_WEIGHT, BlockedIndex, as_points, crowd_centres, unit_rows
+from starfold.llm.sieve import sift
 from starfold.operators.skew import lookup
 from starfold.sources.storage import frees_scratch, materialize, small_table
 
@@ -37,13 +41,17 @@ TILE_CELLS = 16
 # The most residents, and the most visitors, that one task compares at a time, give or take chance.
 TILE_VECTORS = 1500
 MIN_SAMPLE_PER_CODEWORD = 8
+# An audit that meets fewer links than this is made so many times larger.
+MIN_AUDIT_LINKS = 50
+AUDIT_GROWTH = 4
 
 _QUERIES_AT_ONCE = 1024
 _NO_CORE = -1
 _ROUNDING_MARGIN = 1e-9
 _SMALLEST_WIDER_REACH = 0.01
 # No cell is farther from a unit vector than this squared distance, so such a reach visits them all.
-_WHOLE_GRID = 8.0
+_WHOLE_GRID = 8.0 * (1 + BLOCK_WEIGHT)
+_LOCATION = "core int, home long, code binary, error float, blocks array<long>, reaches array<float>"
 
 
 @dataclass(frozen=True)
@@ -52,7 +60,7 @@ class Search:
 
     The index is fitted on at most ``sample_vectors``, and aims at ``target_recall`` for pairs right
     at the threshold; closer pairs are found more surely. The recall measured on ``audit_vectors``
-    queries against all rows must reach ``least_recall``.
+    queries against all rows, or on more if those have hardly any links, must reach ``least_recall``.
     """
 
     threshold: float = 0.93
@@ -85,35 +93,41 @@ def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 class _Layout:
     """The index, the centres of the large crowds, and the cosine from which vectors link."""
 
-    index: MultiIndex
+    index: BlockedIndex
     centres: np.ndarray
     threshold: float
 
     def locate(self, reach: float, vectors: pa.Array) -> pa.StructArray:
-        """Every vector's ``core``, and the ``cells`` that it visits."""
-        listed = Ragged.from_arrow(vectors)
-        points, cores = as_points(listed, self.index.width), np.full(len(vectors), _NO_CORE, np.int32)
-        is_close = points @ self.centres.T >= math.sqrt((1 + self.threshold) / 2) + _ROUNDING_MARGIN
+        """Every vector's ``core`` and ``home``, its ``code`` and ``error``, and its ``blocks`` and ``reaches``."""
+        listed, width = Ragged.from_arrow(vectors), self.index.blocks.width
+        points, cores = as_points(listed, width), np.full(len(vectors), _NO_CORE, np.int32)
         # A vector that is wrapped around to fit the index does not keep its angles.
-        member, centre = np.nonzero(is_close & (listed.sizes <= self.index.width)[:, None])
-        np.maximum.at(cores, member, centre)
-        cells = self.index.visited_cells(points, reach).to_arrow()
-        return pa.StructArray.from_arrays([cores, cells], ["core", "cells"])
+        is_wrapped = listed.sizes > width
+        is_close = points @ self.centres.T >= math.sqrt((1 + self.threshold) / 2) + _ROUNDING_MARGIN
+        np.maximum.at(cores, *np.nonzero(is_close & ~is_wrapped[:, None]))
+        codes, errors = encode(points)
+        errors[is_wrapped] = np.inf
+        homes, (blocks, reaches) = self.index.home_cells(points), self.index.visited_blocks(points, reach)
+        upwards = blocks.values >= (homes // self.index.block_cells)[blocks.owners]
+        offsets = offsets_of(blocks.count(upwards))
+        visits = [Ragged(values[upwards], offsets).to_arrow() for values in (blocks.values, reaches.astype(np.float32))]
+        names = ["core", "home", "code", "error", "blocks", "reaches"]
+        return pa.StructArray.from_arrays([cores, homes, codes, errors, *visits], names)
 
 
-def _visits(nodes: DataFrame, layout: _Layout, reach: float) -> DataFrame:
-    """One row for each vector and ``tile``, with its ``core``, its ``home`` cell and the ``cells`` it visits there."""
+def _located(nodes: DataFrame, layout: _Layout, reach: float) -> DataFrame:
+    locate, values_at_once = partial(layout.locate, reach), _QUERIES_AT_ONCE * layout.index.blocks.width
+    located = with_computed(nodes, "at", _LOCATION, F.col("vector"), lambda: locate, values_at_once)
+    return located.select("node", "space", "copies", "at.*")
 
-    def tile_of(cell: Column) -> Column:
-        return F.floor(cell / TILE_CELLS)
 
-    locate, values_at_once = partial(layout.locate, reach), _QUERIES_AT_ONCE * layout.index.width
-    located = with_computed(nodes, "at", "core int, cells array<long>", F.col("vector"), lambda: locate, values_at_once)
-    homed = located.select("node", "space", "copies", "at.*", F.col("at.cells")[0].alias("home"))
-    upwards = homed.withColumn("cells", F.filter("cells", lambda cell: cell >= F.col("home")))
-    tiled = upwards.withColumn("tile", F.explode(F.array_distinct(F.transform("cells", tile_of))))
-    in_tile = F.filter("cells", lambda cell: tile_of(cell) == F.col("tile"))
-    return tiled.withColumns({"cells": in_tile, "is_resident": tile_of(F.col("home")) == F.col("tile")})
+def _visits(located: DataFrame, layout: _Layout) -> DataFrame:
+    """One row for each vector and ``tile``, with its ``core``, its ``home`` cell and its useful ``cells`` there."""
+    useful = screened_visits(located, layout.index, layout.threshold)
+    tiled = useful.groupBy("node", F.floor(F.col("cell") / TILE_CELLS).alias("tile"))
+    visits = tiled.agg(F.collect_set("cell").alias("cells"))
+    described = visits.join(located.select("node", "space", "copies", "core", "home"), "node")
+    return described.withColumn("is_resident", F.floor(F.col("home") / TILE_CELLS) == F.col("tile"))
 
 
 def _parts(cuts: str) -> tuple[Column, Column]:
@@ -164,11 +178,12 @@ def _verify(threshold: float, tile: pa.Table) -> pa.Table:
 
 @frees_scratch
 def _tile_summaries(nodes: DataFrame, layout: _Layout, reach: float) -> DataFrame:
-    visits, threshold = materialize(_visits(nodes, layout, reach)), layout.threshold
-    tiles = _cut_tiles(visits).join(nodes.select("node", "vector"), "node").groupBy("space", "tile", "part")
+    located, threshold = materialize(_located(nodes, layout, reach)), layout.threshold
+    visits = materialize(_visits(located, layout))
+    wanted, _ = sift(nodes.select("node", "vector"), visits, "node")
+    tiles = _cut_tiles(visits).join(wanted, "node").groupBy("space", "tile", "part")
     compared = tiles.applyInArrow(lambda tile: _verify(threshold, tile), TILE_SUMMARY)
-    in_cores = visits.where(F.col("is_resident") & (F.col("core") != _NO_CORE))
-    return materialize(compared.union(summarise_cliques(in_cores, ["space", "core"])))
+    return materialize(compared.union(summarise_cliques(located.where(F.col("core") != _NO_CORE), ["space", "core"])))
 
 
 def _count_true_links(
@@ -189,27 +204,43 @@ def _total_links(rows: DataFrame) -> int:
     return rows.agg(F.sum("links")).first()[0] or 0
 
 
-def _search(nodes: DataFrame, search: Search) -> tuple[DataFrame, float]:
-    """The summaries of all tiles, and their measured recall."""
+def sized_index(points: np.ndarray, vectors: int, random: np.random.Generator) -> BlockedIndex:
+    """An index from sampled points, whose cells and blocks have their intended sizes with so many vectors."""
+    codewords = min(math.sqrt(vectors / CELL_VECTORS), len(points) / MIN_SAMPLE_PER_CODEWORD)
+    groups = math.ceil(min(math.sqrt(vectors * points.shape[1] / BLOCK_BYTES), codewords))
+    return BlockedIndex.fit(points, groups, math.ceil(codewords / groups), random)
+
+
+def _audit(nodes: DataFrame, sample: pa.Table, search: Search) -> tuple[DataFrame, int]:
+    """Some sampled nodes, and their number of links with all rows."""
+    for size in (search.audit_vectors, AUDIT_GROWTH * search.audit_vectors):
+        queries = sample.take(np.arange(min(size, len(sample))))
+        brute_force = partial(_count_true_links, queries, search.threshold)
+        links = _total_links(in_small_batches(nodes).mapInArrow(brute_force, "links long"))
+        if links >= MIN_AUDIT_LINKS or len(queries) == len(sample):
+            break
+    return F.broadcast(nodes.sparkSession.createDataFrame(queries.select(["node"]))), links
+
+
+def _search(nodes: DataFrame, search: Search) -> tuple[DataFrame, float | None]:
+    """The summaries of all tiles, and their recall if any audited vector has a link to measure it by."""
     spark, random = nodes.sparkSession, np.random.default_rng(search.seed)
     sample = seeded_sample(nodes, "node", search.sample_vectors, search.seed).toArrow()
     if not len(sample):
-        return small_table(spark, [], TILE_SUMMARY), 1.0
+        return small_table(spark, [], TILE_SUMMARY), None
     vectors = Ragged.from_arrow(sample["vector"])
     points = as_points(vectors, 2 * math.ceil(np.median(vectors.sizes) / 2))
-    total = nodes.count()
-    codewords = min(math.sqrt(total / CELL_VECTORS), len(points) / MIN_SAMPLE_PER_CODEWORD)
-    index = MultiIndex.fit(points, math.ceil(codewords), random)
+    total, largest_space = nodes.groupBy("space").count().agg(F.sum("count"), F.max("count")).first()
+    index = sized_index(points, largest_space, random)
     reach = index.reach_for(points, search.threshold, search.target_recall, random)
     centres = crowd_centres(points, search.threshold, 1 + TILE_VECTORS * len(points) / total)
 
-    queries = sample.take(np.arange(min(search.audit_vectors, len(sample))))
-    audited = F.broadcast(spark.createDataFrame(queries.select(["node"])))
-    brute_force = partial(_count_true_links, queries, search.threshold)
-    true_links = _total_links(in_small_batches(nodes).mapInArrow(brute_force, "links long"))
+    audited, true_links = _audit(nodes, sample, search)
     while True:
         summaries = _tile_summaries(nodes, _Layout(index, centres, search.threshold), reach)
-        recall = _total_links(summaries.join(audited, "node")) / true_links if true_links else 1.0
+        if not true_links:
+            return summaries, None
+        recall = _total_links(summaries.join(audited, "node")) / true_links
         logger.info("A reach of %.3f finds %.4f of the %d links of the audited vectors.", reach, recall, true_links)
         if recall >= search.least_recall or reach >= _WHOLE_GRID:
             return summaries, recall
@@ -221,7 +252,8 @@ def cosine_components(vectors: DataFrame, search: Search | None = None) -> DataF
     """For every row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the search's ``measured_recall``.
 
     An ``embedding`` is compared, in double precision, with those of the same ``label`` and length.
-    No link is below the threshold. A component is named by its smallest id, which is kept.
+    No link is below the threshold. A component is named by its smallest id, which is kept. The recall
+    is null if no audited vector links with a different one, since nothing was measured then.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or holds
     a null or a value that is not finite. Rows that share an id count as one, with the greatest of
@@ -232,4 +264,4 @@ def cosine_components(vectors: DataFrame, search: Search | None = None) -> DataF
     nodes = usable.withColumnRenamed("row_id", "node").drop("digest").join(folded.drop("digest"), "node")
     summaries, recall = _search(materialize(nodes), search or Search())
     linked = with_links(vectors.select("vec_id"), "vec_id", link_rows(usable, folded, summaries))
-    return linked.withColumn("measured_recall", F.lit(recall))
+    return linked.withColumn("measured_recall", F.lit(recall).cast("double"))

@@ -3,6 +3,9 @@
 Each half of a vector has a codebook of its own, and the two nearest codewords name its cell in a
 product grid. A query's squared distance to a cell is the sum of its two halves' distances, so the
 multi-sequence algorithm can list cells from the nearest outwards without looking at the whole grid.
+
+A grid that is spread over a cluster needs near cells to lie together. `BlockedIndex` therefore
+arranges each half's codewords in groups of near ones, and a pair of groups is a block of the grid.
 """
 
 from collections.abc import Iterator
@@ -15,6 +18,8 @@ from starfold.llm.batches import Ragged, expand
 KMEANS_STEPS = 10
 # So many sampled points all but surely hit any crowd that holds a few hundredths of the rows.
 CROWD_SEEDS = 256
+# A step into another block costs a shuffle, so its distance counts this many times.
+BLOCK_WEIGHT = 2.0
 
 _DISTANCES_AT_ONCE = 1 << 21
 
@@ -91,33 +96,32 @@ class MultiIndex:
         first, second = np.hsplit(points, 2)
         return _distances(first, self.rows), _distances(second, self.columns)
 
-    def reach_for(self, points: np.ndarray, cosine: float, recall: float, random: np.random.Generator) -> float:
-        """How far beyond its own cell a query must look to find a share ``recall`` of neighbours at a given cosine."""
-        noise = random.standard_normal(points.shape)
-        aside = unit_rows(noise - points * (noise * points).sum(axis=1, keepdims=True))
-        neighbours = cosine * points + np.sqrt(1 - cosine**2) * aside
-        needed = np.zeros(len(points))
-        for part in _parts(len(points), len(self.rows) + len(self.columns)):
-            halves = zip(self._half_distances(points[part]), self._half_distances(neighbours[part]), strict=True)
-            needed[part] = sum(own[np.arange(len(own)), other.argmin(axis=1)] for own, other in halves)
-        return float(np.quantile(needed, recall))
+    def home_cells(self, points: np.ndarray) -> np.ndarray:
+        """Every point's nearest cell."""
+        first, second = np.hsplit(points, 2)
+        return _nearest(first, self.rows) * len(self.columns) + _nearest(second, self.columns)
+
+    def excess(self, points: np.ndarray, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How much farther some cells are from the numbered points than those points' own cells."""
+        (to_rows, to_columns), (row, column) = self._half_distances(points), np.divmod(cells, len(self.columns))
+        return to_rows[queries, row] + to_columns[queries, column]
 
-    def traverse(self, points: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def traverse(self, points: np.ndarray, reach: float | np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The multi-sequence algorithm for many queries in step: the queries still going, and each one's next cell.
 
         With both halves' codewords sorted by distance, the visited cells form a staircase. The
         frontier holds the next cell of each of its rows, and the nearest of those is visited next.
-        A query stops at the first cell that is more than ``reach`` farther than its own.
+        A query stops at the first cell that is more than its ``reach`` farther than its own.
         """
         distances = self._half_distances(points)
         row_order, column_order = (np.argsort(half, axis=1, kind="stable") for half in distances)
         row_distances = np.sort(distances[0], axis=1)
         column_distances = np.pad(np.sort(distances[1], axis=1), ((0, 0), (0, 1)), constant_values=np.inf)
         frontier, next_columns = row_distances.copy(), np.zeros(row_distances.shape, np.int64)
-        queries, depth = np.arange(len(points)), 1
+        queries, depth, reach = np.arange(len(points)), 1, np.broadcast_to(reach, len(points))
         while len(queries):
             row = frontier[queries, :depth].argmin(axis=1)
-            going = frontier[queries, row] <= reach
+            going = frontier[queries, row] <= reach[queries]
             queries, row = queries[going], row[going]
             column = next_columns[queries, row]
             yield queries, row_order[queries, row] * len(self.columns) + column_order[queries, column]
@@ -125,8 +129,66 @@ class MultiIndex:
             frontier[queries, row] = row_distances[queries, row] + column_distances[queries, column + 1]
             depth = max(depth, row.max(initial=0) + 2)
 
-    def visited_cells(self, points: np.ndarray, reach: float) -> Ragged:
+    def visited_cells(self, points: np.ndarray, reach: float | np.ndarray) -> Ragged:
         """Every point's cells from the nearest, which is its own, outwards."""
         queries, cells = map(np.concatenate, zip(*self.traverse(points, reach), strict=True))
         order = np.argsort(queries, kind="stable")
         return Ragged(cells[order], np.searchsorted(queries[order], np.arange(len(points) + 1)))
+
+
+def _codebooks(half: np.ndarray, groups: np.ndarray, size: int, random: np.random.Generator) -> list[np.ndarray]:
+    nearest = _nearest(half, groups)
+    members = [np.vstack([half[nearest == number], centre]) for number, centre in enumerate(groups)]
+    return [_codebook(points, size, random) for points in members]
+
+
+@dataclass(frozen=True)
+class BlockedIndex:
+    """A multi-index in which each half picks its nearest group, and then the nearest of that group's codewords.
+
+    The groups are a multi-index of their own, whose cells are the ``blocks``. A cell's distance is
+    that of its block, weighted, plus its own within the block. Cell numbers count block by block.
+    """
+
+    blocks: MultiIndex
+    rows: list[np.ndarray]
+    columns: list[np.ndarray]
+    block_cells: int
+
+    @classmethod
+    def fit(cls, points: np.ndarray, groups: int, codewords: int, random: np.random.Generator) -> "BlockedIndex":
+        """So many ``groups`` for each half, and so many ``codewords`` in each group."""
+        blocks, (first, second) = MultiIndex.fit(points, groups, random), np.hsplit(points, 2)
+        rows = _codebooks(first, blocks.rows, codewords, random)
+        return cls(blocks, rows, _codebooks(second, blocks.columns, codewords, random), codewords**2)
+
+    def within(self, block: int) -> MultiIndex:
+        """One block of the grid. Its cell 0 is the whole grid's cell ``block * block_cells``."""
+        row, column = divmod(block, len(self.columns))
+        return MultiIndex(self.rows[row], self.columns[column])
+
+    def _by_block(self, blocks: np.ndarray) -> Iterator[tuple[MultiIndex, np.ndarray]]:
+        return ((self.within(block), np.flatnonzero(blocks == block)) for block in np.unique(blocks).tolist())
+
+    def home_cells(self, points: np.ndarray) -> np.ndarray:
+        """The cell that every point lives in."""
+        blocks = self.blocks.home_cells(points)
+        cells = blocks * self.block_cells
+        for grid, members in self._by_block(blocks):
+            cells[members] += grid.home_cells(points[members])
+        return cells
+
+    def visited_blocks(self, points: np.ndarray, reach: float) -> tuple[Ragged, np.ndarray]:
+        """Every point's blocks from its own outwards, and the reach that is left for the cells of each."""
+        blocks = self.blocks.visited_cells(points, reach / BLOCK_WEIGHT)
+        return blocks, np.maximum(reach - BLOCK_WEIGHT * self.blocks.excess(points, blocks.owners, blocks.values), 0)
+
+    def reach_for(self, points: np.ndarray, cosine: float, recall: float, random: np.random.Generator) -> float:
+        """How far beyond its own cell a query must look to find a share ``recall`` of neighbours at a given cosine."""
+        noise = random.standard_normal(points.shape)
+        aside = unit_rows(noise - points * (noise * points).sum(axis=1, keepdims=True))
+        blocks, cells = np.divmod(self.home_cells(cosine * points + np.sqrt(1 - cosine**2) * aside), self.block_cells)
+        needed = BLOCK_WEIGHT * self.blocks.excess(points, np.arange(len(points)), blocks)
+        for grid, members in self._by_block(blocks):
+            needed[members] += grid.excess(points[members], np.arange(len(members)), cells[members])
+        return float(np.quantile(needed, recall))

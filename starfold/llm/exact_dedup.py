@@ -41,7 +41,7 @@ def _verified_copies(docs: DataFrame, content: Column) -> DataFrame:
     """``doc_id``, ``digest``, ``keep_id`` and ``group_size`` of the rows that share their content.
 
     An ordinary text travels once, with the ids of its copies. The copies of a hot text stay where
-    they lie, and are compared with a broadcast of that text; `HotKeys` bounds the number of those.
+    they lie and are compared with a broadcast of that text, or are salted if the hot texts are too long.
     """
     contents = docs.where(F.isnotnull("doc_id")).select("doc_id", content.alias("content"))
     suspects = _suspects(contents.withColumn("hash", F.xxhash64("content")))
@@ -49,19 +49,25 @@ def _verified_copies(docs: DataFrame, content: Column) -> DataFrame:
     crowded, ordinary = hot.divide(suspects) if hot else (None, suspects)
     copies = _groups(ordinary, F.collect_list("doc_id").alias("doc_id")).withColumn("doc_id", F.explode("doc_id"))
     if hot:
-        copies = copies.unionByName(crowded.join(F.broadcast(materialize(_groups(crowded))), _CONTENT))
+        copies = copies.unionByName(hot.attach(crowded, materialize(_groups(crowded)), _CONTENT, "inner"))
     return materialize(copies.drop(*_CONTENT).distinct())
 
 
+def _own_columns(docs: DataFrame) -> list[str]:
+    """Names that cannot clash. Unlike the fields of a struct, such columns skip a shuffle when they go unused."""
+    return [f"own_{number}" for number in range(len(docs.columns))]
+
+
 def _marked(docs: DataFrame, normalise: Normaliser) -> tuple[DataFrame, DataFrame]:
-    """Every whole ``row`` with its marks, in two parts: the rows that may have a copy, and the rest."""
-    content = utf8(normalise(F.col("text")))
+    """Every row's own columns with its marks, in two parts: the rows that may have a copy, and the rest."""
+    content, own = utf8(normalise(F.col("text"))), _own_columns(docs)
     copies = _verified_copies(docs, content)
-    passed, others = sift(docs, copies, "doc_id")
-    row, alone = F.struct("*").alias("row"), {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
-    joined = passed.select("doc_id", row, F.sha2(content, 256).alias("digest")).join(copies, _ROW_KEY, "left")
+    rows = docs.select("*", "doc_id", "text").toDF(*own, "doc_id", "text")
+    passed, others = sift(rows, copies, "doc_id")
+    alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
+    joined = passed.select("doc_id", *own, F.sha2(content, 256).alias("digest")).join(copies, _ROW_KEY, "left")
     filled = {name: F.coalesce(name, value) for name, value in alone.items()}
-    return joined.withColumns(filled), others.select("doc_id", row).withColumns(alone)
+    return joined.withColumns(filled), others.select("doc_id", *own).withColumns(alone)
 
 
 def mark_copies(docs: DataFrame, normalise: Normaliser = ascii_lower) -> DataFrame:
@@ -72,13 +78,15 @@ def mark_copies(docs: DataFrame, normalise: Normaliser = ascii_lower) -> DataFra
     Repeated rows all count in ``group_size`` and get the same marks. A row without an id is
     compared with nothing and is kept. An empty table gives an empty result.
     """
-    passed, others = _marked(docs.drop("keep_id", "group_size", "kept"), normalise)
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return others.unionByName(passed.drop("digest")).select("row.*", "keep_id", "group_size", kept.alias("kept"))
+    marks = "keep_id", "group_size", "kept"
+    docs = docs.drop(*marks)
+    passed, others = _marked(docs, normalise)
+    marked = others.unionByName(passed.drop("digest")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return marked.select(*_own_columns(docs), *marks).toDF(*docs.columns, *marks)
 
 
 def drop_copies(docs: DataFrame, normalise: Normaliser = ascii_lower) -> DataFrame:
     """The rows that `mark_copies` keeps, with their own columns unchanged. Of repeated rows, one stays."""
     passed, others = _marked(docs, normalise)
     survivors = passed.where(F.col("doc_id") == F.col("keep_id")).dropDuplicates(_ROW_KEY)
-    return others.select("row.*").union(survivors.select("row.*"))
+    return others.unionByName(survivors.drop("digest")).select(*_own_columns(docs)).toDF(*docs.columns)

@@ -35,6 +35,7 @@ from starfold.operators.skew import hot_by_count, join_around, lookup
 from starfold.session import shuffle_partitions
 from starfold.sources.storage import TableStore, frees_scratch, materialize, qualified_path
 
+SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
 MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
 COMPRESSION_LEVEL = 1
@@ -201,11 +202,19 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 class WarcArchive:
-    """The files under ``<folder>/records`` of a store, and its table ``index``."""
+    """The files under ``<folder>/records`` of a store, and its table ``index``.
+
+    Tasks open the files through PyArrow, which knows the ``SCHEMES`` and takes its credentials from
+    the environment, not from Spark's Hadoop settings. A folder that it cannot reach is refused at once.
+    """
 
     def __init__(self, store: TableStore):
         self.store = store
         self.records_folder = qualified_path(store.spark, f"{store.folder}/records")
+        if self.records_folder.partition(":")[0] not in SCHEMES:
+            raise ValueError(f"An archive must lie on one of {SCHEMES}, unlike {self.records_folder}.")
+        file_system, path = _file_system(self.records_folder)
+        file_system.get_file_info(path)
 
     @property
     def index(self) -> DataFrame:

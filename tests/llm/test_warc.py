@@ -7,6 +7,7 @@ import pytest
 
 from starfold.llm import warc
 from starfold.llm.warc import WarcArchive, coalesce_ranges, format_record, parse_record
+from starfold.operators import skew
 from starfold.sources.storage import TableStore
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows
@@ -45,6 +46,23 @@ def test_every_page_comes_back_whole(spark, at_scale, archive, monkeypatch):
         assert entry.record_type == "response" or LARGE.encode() not in record
 
 
+def test_hot_payloads_too_long_to_broadcast_give_the_revisits_of_comparing_all(spark, at_scale, archive, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_BYTES", 50_000)
+    payloads = [prose(key % 2, 20_000 if key % 3 else 155 + key % 7).encode() for key in range(90)]
+    pages = documents(spark, [(key, "u", payload.decode()) for key, payload in enumerate(payloads)], SCHEMA)
+    expected = []
+    for key, payload in enumerate(payloads):
+        later = [other for other in range(key + 1, 90) if payloads[other] == payload and len(payload) >= 1_000]
+        expected.append((key, payload, max(later, default=None)))
+    assert_same_rows(archive.pages(archive.write(pages)).select("page_id", "payload", "refers_to"), expected)
+
+
+def test_a_folder_that_the_tasks_could_not_open_is_refused_at_once(spark, store, monkeypatch):
+    monkeypatch.setattr(warc, "qualified_path", lambda *_: "wasb://archive/records")
+    with pytest.raises(ValueError, match="must lie on one of"):
+        WarcArchive(store)
+
+
 def test_near_ranges_are_read_together_and_far_ones_apart():
     far = 30 + warc.MAX_GAP_BYTES
     ranges = [(0, 10), (10, 10), (25, 5), (far + 1, 10), (far + 11, warc.WINDOW_BYTES)]

@@ -203,5 +203,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the bytes that every row's ``token_ids`` stand for, as ``decoded``; null if any id is null or unknown."""
+    """Add the bytes that every row's ``token_ids`` stand for, as ``decoded``; null if any id is null or unknown.
+
+    No ids give no bytes, and lists of any length are decoded whole. Every row is decoded on its own,
+    repeated or not, and other columns pass through, but for an earlier ``decoded``. An empty table
+    gives an empty result.
+    """
     return with_computed(rows, "decoded", "binary", F.col("token_ids"), lambda: Decoder(vocabulary))

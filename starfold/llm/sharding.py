@@ -126,6 +126,7 @@ def write_shards(placed: DataFrame, dimensions: Sequence[str], store: TableStore
     """Store rows as the table ``shards``, in curve order, and each shard's box as the table ``shard_bounds``.
 
     A large shard is written as several files, each a run of the curve with its own Parquet statistics.
+    Nulls lie in no box, and without rows both tables are written empty.
     """
     runs = placed.repartitionByRange(shuffle_partitions(store.spark), "shard", "slot")
     stored = store.write("shards", runs.sortWithinPartitions("shard", "slot"), partition_by="shard")
@@ -135,7 +136,10 @@ def write_shards(placed: DataFrame, dimensions: Sequence[str], store: TableStore
 
 
 def shards_within(store: TableStore, **ranges: tuple) -> list[int]:
-    """The stored shards that can hold a row inside the inclusive ``(low, high)`` range of every named dimension."""
+    """The stored shards that can hold a row inside the inclusive ``(low, high)`` range of every named dimension.
+
+    Without ranges that is all of them, and a table without rows has none.
+    """
     overlaps = [(F.col(name)["low"] <= high) & (F.col(name)["high"] >= low) for name, (low, high) in ranges.items()]
     matching = store.read("shard_bounds").where(reduce(and_, overlaps, F.lit(True)))
     return sorted(row.shard for row in matching.select("shard").collect())

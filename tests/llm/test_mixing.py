@@ -62,6 +62,22 @@ def test_the_mix_meets_targets_and_quotas(spark, at_scale):
     assert_same_rows(plan_mix(docs.repartition(5), RECIPE).documents.drop("spans"), [row[:-1] for row in rows])
 
 
+def test_the_mix_is_that_of_dealing_out_blocks_and_reading_words_one_by_one(spark):
+    rows = plan_mix(documents(spark, ROWS[:501], SCHEMA), replace(RECIPE, weights={"big": 1, "middle": 2})).documents
+    rows = sorted(rows.collect(), key=lambda row: row.draw)
+    rings = [[(row.doc_id, word) for row in rows if row.source == name for word in range(row.size)] for name in WEIGHTS]
+    targets, seats, blocks, expected = [8_900, 17_800], 3_338, [0, 0], Counter()
+    starts = np.random.default_rng(RECIPE.seed).integers([len(ring) // 8 for ring in rings[:2]])
+    for seat in range(seats):
+        source = max((0, 1), key=lambda one: Fraction(targets[one], 2 * blocks[one] + 1))
+        ring, shard = rings[source], sum(seat >= seats * filled // 3 for filled in (1, 2))
+        for word in range(8):
+            expected[*ring[((starts[source] + blocks[source]) * 8 + word) % len(ring)], shard] += 1
+        blocks[source] += 1
+    spans = [(row.doc_id, *span) for row in rows for span in row.spans]
+    assert Counter((key, first + word, shard) for key, shard, first, size in spans for word in range(size)) == expected
+
+
 def test_whole_documents_are_drawn_by_the_seed(spark):
     docs = documents(spark, [(number, "ab"[number % 2], "w " * 10) for number in range(200)], SCHEMA)
     recipe = Recipe({"a": 3, "b": 1}, max_repeats=2)

@@ -1,6 +1,9 @@
 """From raw documents to token ids: filter, deduplicate twice, mix and encode.
 
 Every stage takes what the one before it kept. All but the last return the columns of ``documents``.
+
+In every stage, texts of any length are read whole, nulls in the columns that it does not name make no
+difference, extra columns of any name pass through unchanged, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +18,47 @@ from starfold.sources.storage import frees_scratch, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a chain trained on the folder's labelled documents rejects."""
+    """Drop the documents that a chain trained on the folder's labelled documents rejects.
+
+    Null and empty texts stay, and so does a text that scores exactly the threshold. Every row is
+    judged by its text alone, with or without an id, so repeated rows all stay or all go.
+    """
     return trained_toxicity_chain(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep the one with the largest id."""
+    """Of texts that are equal but for the case of A-Z, keep the one with the largest id.
+
+    A null text equals an empty one. Of repeated rows, which tie for the largest id, one stays. A row
+    without an id is compared with nothing and stays.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by five-word shingles at a similarity of 0.8 or more, keep the smallest id."""
+    """Of documents connected by five-word shingles at a similarity of 0.8 or more, keep the smallest id.
+
+    A similarity of exactly 0.8 links. Null, empty and blank texts and rows without an id link with
+    nothing and stay. Rows that share an id are one document, and all stay or all go.
+    """
     return drop_near_copies(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents to bring every source to its target weight."""
+    """Leave out or repeat whole documents to bring every source to its target weight.
+
+    Null is a source like any other, and ties between sources go to the first by code point. Null, empty
+    and blank texts have no words to give, and go. Repeated rows each count, and a row needs no id.
+    """
     return mixed_documents(docs, standard_recipe(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every text by its byte-level BPE ids."""
+    """Replace every text by its byte-level BPE ``token_ids`` and their number, ``n_tokens``.
+
+    These two take the place of any columns of their names. A null or empty text has no ids, the
+    leftmost of equal merges goes first, and every row is encoded, repeated or not.
+    """
     encoded = bpe.encode(docs, bpe.Vocabulary.load())
     return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 

@@ -32,7 +32,7 @@ from starfold.sources.storage import TableStore, frees_scratch, materialize, sma
 RESULTS = 10
 # A segment ends with this many documents, or with the one that takes its texts beyond this many bytes.
 SEGMENT_DOCUMENTS = 4_096
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 # A party ends with the query that takes it beyond this many terms. That bounds all that is broadcast.
 PARTY_TERMS = 1 << 17
 # One segment in so many is searched ahead of the others.
@@ -58,6 +58,7 @@ class Bm25:
         b, norms = self.b_percent, np.zeros(lengths.max(initial=0) + 1, np.int64)
         occurring = np.flatnonzero(np.bincount(lengths)).tolist()
         norms[occurring] = [100 - b + b * length * self.documents // self.length for length in occurring]
+        frequencies = frequencies.astype(np.int64)
         return 1000 * MAX_IMPACT * frequencies // (1000 * frequencies + self.k1_tenths * norms[lengths])
 
     def weight(self, holders: Column) -> Column:
@@ -73,10 +74,12 @@ class _Party:
     terms: Ragged
     weights: np.ndarray
     floors: np.ndarray
+    scoring: Bm25
     k: int
 
     def answer(self, lists: pa.Table) -> Columns:
-        segment, queries = Segment(lists, self.weights), np.split(self.terms.values, self.terms.offsets[1:-1])
+        segment = Segment(lists, self.weights, self.scoring.impacts)
+        queries = np.split(self.terms.values, self.terms.offsets[1:-1])
         found = [segment.best(terms, self.k, floor) for terms, floor in zip(queries, self.floors, strict=True)]
         doc_ids, scores = zip(*found, strict=True)
         item_ids = np.repeat(self.item_ids, list(map(len, doc_ids)))
@@ -184,7 +187,8 @@ class LexicalIndex:
         weighed = lists.dropna(subset="rows").groupBy("term_no").agg(scoring.weight(holders).alias("weight")).toArrow()
         weights, floors = np.zeros(len(vocabulary), np.int64), np.ones(len(item_ids), np.int64)
         weights[weighed["term_no"].to_numpy()] = weighed["weight"]
-        party = _Party(item_ids, Ragged(np.asarray(coded.indices), np.append(starts, len(asked))), weights, floors, k)
+        terms = Ragged(np.asarray(coded.indices), np.append(starts, len(asked)))
+        party = _Party(item_ids, terms, weights, floors, scoring, k)
 
         is_pilot = (F.col("writer") + F.col("segment")) % SEGMENTS_PER_PILOT == 0
         first_hits = materialize(_ranked(party.hits(lists.where(is_pilot)), k))

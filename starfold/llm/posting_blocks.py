@@ -25,12 +25,16 @@ BLOCK_DOCUMENTS = 24
 # The most lists of a segment that are cut into blocks, which bounds a summary's bytes. Any others are read whole.
 BLOCKED_LISTS = 2_048
 MAX_IMPACT = 1_000_000
-# No term is empty, so the empty term can name the list of a segment's document ids.
+# No term is empty, so the empty term can name the list of a segment's documents, with their ids and lengths.
 ID_LIST = b""
 LISTS = (
-    "term binary, rows array<smallint>, impacts array<int>, "
-    "rank int, block_sizes array<smallint>, summaries binary, doc_ids array<long>"
+    "term binary, rows array<smallint>, frequencies array<int>, rank int, block_sizes array<smallint>, "
+    "summaries binary, doc_ids array<long>, lengths array<long>"
 )
+SUMMARY_CODEC = "zstd"
+
+# The impacts of terms, given their frequencies and the lengths of their documents.
+Impacts = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _IMPACT_PER_LEVEL = -(-MAX_IMPACT // 255)
 
@@ -47,34 +51,37 @@ def _geometric_blocks(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(places_in_runs(cluster[order]) % BLOCK_DOCUMENTS == 0)
 
 
-def _in_blocks(rows: Ragged, impacts: np.ndarray, documents: int) -> dict[str, pa.Array]:
-    """The columns of some lists, longest first, with their postings in the order of their blocks."""
-    levels = np.zeros((documents, len(rows.sizes)), np.uint8)
+def _in_blocks(lists: pa.Table, lengths: np.ndarray, impacts_of: Impacts) -> pa.Table:
+    """Some lists, longest first, with their postings in the order of their blocks, and the blocks' summaries."""
+    rows, frequencies = Ragged.from_arrow(lists["rows"]), Ragged.from_arrow(lists["frequencies"]).values
+    impacts, levels = impacts_of(frequencies, lengths[rows.values]), np.zeros((len(lengths), len(lists)), np.uint8)
     levels[rows.values, rows.owners] = np.maximum(-(-impacts // _IMPACT_PER_LEVEL), 1)
-    rarity = np.log((documents + 1) / rows.sizes).astype(np.float32)
+    rarity = np.log((len(lengths) + 1) / rows.sizes).astype(np.float32)
     order, sizes, summaries = np.arange(len(impacts)), [], []
     for rank, (start, end) in enumerate(pairwise(rows.offsets.tolist())):
         vectors = levels[rows.values[start:end], : rank + 1]
         within, block_starts = _geometric_blocks(vectors * rarity[: rank + 1])
         order[start:end] = start + within
         sizes.append(np.diff(block_starts, append=end - start).astype(np.int16))
-        summaries.append(np.maximum.reduceat(vectors[within], block_starts).tobytes())
-    return {
+        maxima = np.maximum.reduceat(vectors[within], block_starts)
+        summaries.append(pa.compress(maxima.tobytes(), SUMMARY_CODEC, asbytes=True))
+    columns = {
+        "term": lists["term"],
         "rows": Ragged(rows.values[order], rows.offsets).to_arrow(),
-        "impacts": Ragged(impacts[order], rows.offsets).to_arrow(),
-        "rank": pa.array(range(len(sizes)), pa.int32()),
+        "frequencies": Ragged(frequencies[order], rows.offsets).to_arrow(),
+        "rank": pa.array(range(len(lists)), pa.int32()),
         "block_sizes": pa.array(sizes, pa.list_(pa.int16())),
         "summaries": pa.array(summaries, pa.binary()),
     }
+    return pa.table(columns)
 
 
-def index_segment(
-    doc_ids: np.ndarray, texts: pa.ChunkedArray, impacts_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> Iterator[pa.Table]:
-    """A segment's list of ids, its blocked lists and its other lists, each with its columns of ``LISTS``.
+def _summary_matrix(packed: bytes, blocks: int, rank: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, blocks * (rank + 1), SUMMARY_CODEC), np.uint8).reshape(blocks, -1)
 
-    ``impacts_of`` takes the frequencies of some terms and the lengths of their documents.
-    """
+
+def index_segment(doc_ids: np.ndarray, texts: pa.ChunkedArray, impacts_of: Impacts) -> Iterator[pa.Table]:
+    """A segment's list of documents, its blocked lists and its other lists, each with its columns of ``LISTS``."""
     batch = TextBatch(texts, fold_case=True)
     spans = batch.terms()
     coded = batch.strings(spans).dictionary_encode()
@@ -82,34 +89,33 @@ def index_segment(
     postings, frequencies = np.unique(terms.values * len(texts) + terms.owners, return_counts=True)
     term, row = np.divmod(postings, len(texts))
     rows = Ragged(row.astype(np.int16), offsets_of(np.bincount(term)))
-    impacts = Ragged(impacts_of(frequencies, terms.sizes[row]).astype(np.int32), rows.offsets)
-    lists = pa.table({"term": coded.dictionary, "rows": rows.to_arrow(), "impacts": impacts.to_arrow()})
+    counted = Ragged(frequencies.astype(np.int32), rows.offsets)
+    lists = pa.table({"term": coded.dictionary, "rows": rows.to_arrow(), "frequencies": counted.to_arrow()})
 
     long = np.flatnonzero(rows.sizes > BLOCK_DOCUMENTS)
     longest = long[np.argsort(-rows.sizes[long], kind="stable")[:BLOCKED_LISTS]]
-    chosen = lists.take(longest)
-    blocked = _in_blocks(Ragged.from_arrow(chosen["rows"]), Ragged.from_arrow(chosen["impacts"]).values, len(texts))
-    yield pa.table({"term": [ID_LIST], "doc_ids": [doc_ids]})
-    yield pa.table({"term": chosen["term"], **blocked})
+    yield pa.table({"term": [ID_LIST], "doc_ids": [doc_ids], "lengths": [terms.sizes]})
+    yield _in_blocks(lists.take(longest), terms.sizes, impacts_of)
     yield lists.take(np.delete(np.arange(len(lists)), longest))
 
 
 class Segment:
-    """Answers queries from a segment's list of ids and its lists of some terms, which have a ``term_no``."""
+    """Answers queries from a segment's list of documents and its lists of some terms, which have a ``term_no``."""
 
-    def __init__(self, lists: pa.Table, weights: np.ndarray):
-        self.doc_ids = np.asarray(pc.list_flatten(lists["doc_ids"]))
+    def __init__(self, lists: pa.Table, weights: np.ndarray, impacts_of: Impacts):
+        self.doc_ids, lengths = (np.asarray(pc.list_flatten(lists[name])) for name in ("doc_ids", "lengths"))
         lists = lists.filter(lists["rows"].is_valid())
         terms = lists["term_no"].to_numpy()
         self._list_of_term = np.full(len(weights), -1)
         self._list_of_term[terms] = np.arange(len(terms))
         self._weights, self._ranks = weights[terms], lists["rank"].fill_null(-1).to_numpy()
-        self._rows, self._impacts = Ragged.from_arrow(lists["rows"]), Ragged.from_arrow(lists["impacts"]).values
+        self._rows = Ragged.from_arrow(lists["rows"])
+        self._impacts = impacts_of(Ragged.from_arrow(lists["frequencies"]).values, lengths[self._rows.values])
         self._sizes = self._rows.sizes
 
         blocked = lists.select(["rank", "block_sizes", "summaries"]).drop_null().to_pydict().values()
         self._blocks = {
-            rank: (np.array(sizes), np.frombuffer(summaries, np.uint8).reshape(-1, rank + 1))
+            rank: (np.array(sizes), _summary_matrix(summaries, len(sizes), rank))
             for rank, sizes, summaries in zip(*blocked, strict=True)
         }
         rank = self._ranks[self._rows.owners]

@@ -49,7 +49,8 @@ JOB_MODULES = (
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    takes_data = required == ["spark", "data_dir"]
     return takes_data and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import classification as mllib
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starfold.operators import newton
@@ -200,3 +201,11 @@ def test_a_forest_fits_and_predicts_without_wrapping_its_trees(spark, monkeypatc
     monkeypatch.setattr(mllib, "DecisionTreeClassificationModel", lambda _: pytest.fail("A tree was wrapped."))
     examples = examples_of(spark, *_blobs(100, [4, 7]))
     assert accuracy(RandomForest(trees=5).fit(examples).predict(examples).collect()) > 0.8
+
+
+def test_binary_models_predict_in_a_session_that_has_observed_metrics(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    examples = examples_of(session, *_blobs(100, [4, 7]))
+    for classifier in (RandomForest(trees=5), MLlibClassifier(mllib.LogisticRegression(maxIter=3))):
+        assert accuracy(classifier.fit(examples).predict(examples).collect()) > 0.8

@@ -31,7 +31,7 @@ Result = TypeVar("Result")
 
 LOGGED_ROWS = 25
 
-_WITHOUT_FRAMES = (type(None), Number, str, bytes, np.ndarray, Transformer)
+_WITHOUT_FRAMES = (type(None), Number, bytes, np.ndarray, Transformer)
 
 # The scratch tables written so far by the innermost running call of a `frees_scratch` function.
 _scratch_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch_tables")
@@ -85,14 +85,19 @@ def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which the enclosing `frees_scratch` call frees when it is done with it."""
+    path = fresh_folder(spark, "scratch")
+    _scratch_tables.get([]).append((spark, path))
+    return path
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage, by writing it to the shared folder.
 
     The result survives lost executors, prunes columns, and shows the optimizer its true size.
     """
-    path = fresh_folder(rows.sparkSession, "scratch")
-    _scratch_tables.get([]).append((rows.sparkSession, path))
-    return _write_and_read(rows, path, partition_by)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
 def _plans_in(result: object) -> str:
@@ -108,6 +113,8 @@ def _plans_in(result: object) -> str:
         return _plans_in(list(result.values()))
     if isinstance(result, list | tuple):
         return "".join(map(_plans_in, result))
+    if isinstance(result, str):
+        return result
     if isinstance(result, _WITHOUT_FRAMES):
         return ""
     raise TypeError(f"There is no telling which scratch tables a result of type {type(result).__name__} reads.")
@@ -117,7 +124,7 @@ def frees_scratch(function: Callable[Arguments, Result]) -> Callable[Arguments,
     """Decorator: when the function ends, delete the tables that it materialized and its result does not read.
 
     The result may be a frame, a plain value, or a collection or dataclass of those; anything else is an
-    error. The tables that it does read pass to the enclosing call, which frees them in turn if it can.
+    error. The tables that it reads, or whose paths it holds, pass to the enclosing call to be freed in turn.
     """
 
     @functools.wraps(function)

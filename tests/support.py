@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import current_thread, main_thread
 from unittest.mock import patch
 
 import duckdb
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starfold.operators import skew
+from starfold.sources import storage
 from starfold.sources.schemas import SCHEMAS
 from starfold.sources.storage import small_table
 
@@ -34,6 +36,31 @@ def paths_of_large_tables(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def lose_executor(spark: SparkSession) -> int:
+    """Drop all shuffle outputs and cached partitions, as if the only executor were replaced. Counts the latter."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    cached = dict(spark.sparkContext._jsc.getPersistentRDDs())
+    for number in cached:
+        environment.blockManager().master().removeRdd(number, True)
+    return sum(rows.getNumPartitions() for rows in cached.values())
+
+
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[list[int]]:
+    """Lose the executor before every table that the main thread writes. Lists what `lose_executor` counts."""
+    write, losses = storage._write_and_read, []
+
+    def lose_and_write(*arguments: object) -> DataFrame:
+        if current_thread() is main_thread():
+            losses.append(lose_executor(spark))
+        return write(*arguments)
+
+    with patch.object(storage, "_write_and_read", lose_and_write):
+        yield losses
+    losses.append(lose_executor(spark))
+
+
 def write_table(data_dir: Path, name: str, rows: list[tuple]) -> None:
     """Add one file with the given rows to an input table."""
     folder = data_dir / f"{name}.parquet"

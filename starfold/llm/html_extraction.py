@@ -321,6 +321,13 @@ def _top_container(page: _Page) -> _Element | None:
     return top
 
 
+def _see_through_wrappers(page: _Page) -> None:
+    """Give a wrapper that adds no text the points of what it wraps, so that depth alone costs a sibling nothing."""
+    for element in page.elements[:0:-1]:
+        if not element.doubt and element.parent.chars == element.chars:
+            element.parent.points = max(element.parent.points, element.points)
+
+
 def _widened(top: _Element) -> _Element:
     """A container widened to the article that it is part of, and past wrappers that add no text."""
     best = next((element for element in top.upwards() if element.tag == "article"), top)
@@ -352,6 +359,7 @@ def main_text(html: str) -> str:
     if not (top := _top_container(page)):
         return ""
     in_article = {element for element in top.upwards() if element.is_landmark}
+    _see_through_wrappers(page)
     best = _widened(top)
     for element in page.elements:
         if element.parent is best.parent:

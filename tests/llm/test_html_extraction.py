@@ -38,6 +38,11 @@ PAGES = {
         f"<h1>Flood</h1><div>{BODY * 2}</div><div>{LINKS}</div><div>{BODY}</div><p>The end.</p>",
         f"Flood {TEXT} {TEXT} {TEXT} The end.",
     ),
+    "parts that each lie deep in wrappers of their own": (
+        "".join(f'<div class="e{size}">{"<div>" * 6}{BODY * size}{"</div>" * 7}' for size in (1, 2))
+        + f'<div><div><div class="ad">{NOISE}</div></div></div><div><div><div>Since 1901</div></div></div>',
+        f"{TEXT} {TEXT} {TEXT}",
+    ),
     "a short last part of the same class": (
         f'<div class="part">{BODY * 3}</div><div class="part">Ends.</div><div>Since 1901</div>',
         f"{TEXT} {TEXT} {TEXT} Ends.",
@@ -146,6 +151,10 @@ class _Node:
         total = shares[0] * earned + sum(child.points(shares[1:]) for child in self.children)
         return total * (0.005 if self.is_advert else 1)
 
+    def unwrapped_score(self):
+        wrapped = [path[-1] for path in self.paths() if path[-1].chars() == self.chars()]
+        return max(node.points() for node in wrapped) * (1 - self.link_density())
+
     def texts(self):
         inner = [node for node in self.children if node.text or (node.link_density() <= 0.8 and not node.is_advert)]
         return [self.text] if self.text else [text for child in inner for text in child.texts()]
@@ -159,7 +168,7 @@ def _by_recursion(root):
 
     def continues(node):
         is_prose = not node.is_advert and node.link_density() <= 0.25
-        return node is best or (is_prose and (node.text or node.points() * (1 - node.link_density()) >= least))
+        return node is best or (is_prose and (node.text or node.unwrapped_score() >= least))
 
     kept = filter(continues, above[-1].children if above else [best])
     return " ".join(text for node in kept for text in node.texts())

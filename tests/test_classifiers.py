@@ -160,13 +160,13 @@ def test_cross_validation_scores_any_classifier_on_shared_folds(spark):
 
 
 def test_a_forest_reads_each_split_through_a_filter_of_its_own(spark, monkeypatch):
-    seen, fit = [], RandomForest.fit
+    seen, fit = [], RandomForest.grown
 
     def watched(forest, examples):
         seen.append((physical_plan(examples), examples.groupBy("fit_no", "label").count().collect()))
         return fit(forest, examples)
 
-    monkeypatch.setattr(RandomForest, "fit", watched)
+    monkeypatch.setattr(RandomForest, "grown", watched)
     folds = Folds.stratified(examples_of(spark, *_blobs(90, [0, 0, 1])), 3)
     cross_validate(folds, {"forest": RandomForest(trees=1)}, Preparation(smote=True))
     assert not any("Generate" in plan for plan, _ in seen)

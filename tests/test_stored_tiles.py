@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from starfold.operators.co_ratings import ITEM_AXIS
+from starfold.operators.co_ratings import ITEM_AXIS, USER_AXIS
+from starfold.operators.neighbourhood import Neighbourhoods
 from starfold.operators.similarity import similar_pairs
 from starfold.sources.storage import materialize, small_table
 from tests.support import assert_same_rows, shuffled_bytes
@@ -29,3 +30,12 @@ def _assert_small_tiles_cost_no_more(spark, job, *arguments):
 
 def test_similar_movies_in_many_tiles_shuffle_no_copies_of_the_cells(spark, ratings):
     _assert_small_tiles_cost_no_more(spark, similar_pairs, ratings, ITEM_AXIS)
+
+
+def _predictions(ratings, axis, **tiles):
+    wanted = ratings.selectExpr("user_id", "movie_id + 1 AS movie_id")
+    return Neighbourhoods(ratings, wanted, **tiles).predict(axis)
+
+
+def test_estimates_from_similar_users_in_many_tiles_shuffle_no_candidates(spark, ratings):
+    _assert_small_tiles_cost_no_more(spark, _predictions, ratings, USER_AXIS)

@@ -39,3 +39,7 @@ def _predictions(ratings, axis, **tiles):
 
 def test_estimates_from_similar_users_in_many_tiles_shuffle_no_candidates(spark, ratings):
     _assert_small_tiles_cost_no_more(spark, _predictions, ratings, USER_AXIS)
+
+
+def test_similar_users_in_many_tiles_shuffle_no_copies_of_the_cells(spark, ratings):
+    _assert_small_tiles_cost_no_more(spark, similar_pairs, ratings, USER_AXIS)

@@ -5,7 +5,7 @@ import pytest
 
 from starfold.operators.co_ratings import ITEM_AXIS, USER_AXIS
 from starfold.operators.neighbourhood import Neighbourhoods
-from starfold.operators.similarity import similar_pairs
+from starfold.operators.similarity import most_similar, similar_pairs
 from starfold.sources.storage import materialize, small_table
 from tests.support import assert_same_rows, shuffled_bytes
 
@@ -43,3 +43,7 @@ def test_estimates_from_similar_users_in_many_tiles_shuffle_no_candidates(spark,
 
 def test_similar_users_in_many_tiles_shuffle_no_copies_of_the_cells(spark, ratings):
     _assert_small_tiles_cost_no_more(spark, similar_pairs, ratings, USER_AXIS)
+
+
+def test_lists_of_similar_users_in_many_tiles_shuffle_only_their_entries(spark, ratings):
+    _assert_small_tiles_cost_no_more(spark, most_similar, ratings, USER_AXIS)

@@ -47,3 +47,7 @@ def test_similar_users_in_many_tiles_shuffle_no_copies_of_the_cells(spark, ratin
 
 def test_lists_of_similar_users_in_many_tiles_shuffle_only_their_entries(spark, ratings):
     _assert_small_tiles_cost_no_more(spark, most_similar, ratings, USER_AXIS)
+
+
+def test_estimates_from_similar_movies_in_many_tiles_shuffle_no_candidates(spark, ratings):
+    _assert_small_tiles_cost_no_more(spark, _predictions, ratings, ITEM_AXIS)

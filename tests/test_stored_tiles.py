@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from starfold.operators.co_ratings import ITEM_AXIS, USER_AXIS
-from starfold.operators.neighbourhood import Neighbourhoods
+from starfold.operators.neighbourhood import Neighbourhoods, Setting
 from starfold.operators.similarity import most_similar, similar_pairs
+from starfold.operators.stored_neighbours import StoredNeighbours
 from starfold.sources.storage import materialize, small_table
 from tests.support import assert_same_rows, shuffled_bytes
 
@@ -51,3 +52,15 @@ def test_lists_of_similar_users_in_many_tiles_shuffle_only_their_entries(spark,
 
 def test_estimates_from_similar_movies_in_many_tiles_shuffle_no_candidates(spark, ratings):
     _assert_small_tiles_cost_no_more(spark, _predictions, ratings, ITEM_AXIS)
+
+
+def test_stored_similarities_answer_without_shuffling_candidates(spark, ratings, store, at_scale):
+    wanted = spark.range(200 * 200).selectExpr(f"id div 200 + {2**40} AS user_id", "-(id % 200) AS movie_id")
+    StoredNeighbours(store).fit(ratings, {USER_AXIS: Setting()})
+    model = StoredNeighbours(store)
+    found, shuffled = shuffled_bytes(spark, lambda: model.predict(wanted, USER_AXIS).toArrow())
+    assert shuffled < 5 * found["neighbour_count"].to_numpy().sum()
+    assert_same_rows(found, Neighbourhoods(ratings, wanted).predict(USER_AXIS))
+    some = found.to_pandas().query("user_id % 100 == 0").itertuples(index=False)
+    in_blocks = StoredNeighbours(store, SMALL_TILES).predict(wanted.where("user_id % 100 = 0"), USER_AXIS)
+    assert_same_rows(in_blocks, list(map(tuple, some)))

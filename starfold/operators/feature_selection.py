@@ -12,6 +12,9 @@ from starfold.operators.linear_models import LogisticModel, LogisticRegression
 from starfold.operators.scaling import Scaler
 from starfold.session import side_by_side
 
+# Losses that differ by no more than this share differ only by rounding.
+_TIED = 1e-14
+
 
 class Step(NamedTuple):
     """The feature that was ``dropped``, if any, those ``kept``, and their model: one ``fit`` among a step's trials."""
@@ -37,17 +40,21 @@ def _with_subsets(rows: DataFrame, subsets: Mapping[int, list[int]]) -> DataFram
 def backward_elimination(train: DataFrame, width: int) -> list[Step]:
     """From all ``width`` features down to one, always dropping the one whose absence leaves the lowest loss.
 
-    The trials of a step share their passes over the rows. The earlier feature goes on a tie, and
-    without rows there are no steps.
+    All trials read one copy of the rows, and those of a step share their passes over it. The earlier
+    feature goes on a tie, and without rows there are no steps.
     """
     scaler = Scaler.fit(train)
-    scaled, steps, subsets = scaler.transform(train), [], {width: list(range(width))}
-    while scaler.means and len(steps) < width:
-        trials = LogisticRegression().fit(_with_subsets(scaled, subsets))
-        best = min(subsets, key=trials.mean_losses.get)
-        kept = subsets[best]
-        steps.append(Step(best if steps else None, kept, scaler, trials, best))
-        subsets = {dropped: [other for other in kept if other != dropped] for dropped in kept}
+    if not scaler.means:
+        return []
+    steps, subsets, best = [], {width: list(range(width))}, None
+    with LogisticRegression().on_subsets(scaler.transform(train)) as fit:
+        while len(steps) < width:
+            trials = fit(subsets, within=best)
+            least = min(trials.mean_losses.values())
+            best = next(number for number in subsets if trials.mean_losses[number] <= least * (1 + _TIED))
+            kept = subsets[best]
+            steps.append(Step(best if steps else None, kept, scaler, trials, best))
+            subsets = {dropped: [other for other in kept if other != dropped] for dropped in kept}
     return steps
 
 

@@ -7,7 +7,7 @@ from starfold.operators.movie_lists import LIST_LENGTH, most_rated
 from starfold.operators.ratings import dense_utility_matrix, sparse_utility_matrix
 from starfold.operators.skew import unfold_copies
 from starfold.operators.splits import TRAIN_SHARE, coverage_per_side, fold_ratings, sample_exactly, split_rows_per_user
-from starfold.plans.inputs import rating_split, training_ratings, usable_ratings
+from starfold.plans.inputs import rating_split, usable_ratings
 from starfold.sources.storage import TableStore, frees_scratch
 from starfold.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def utility_matrix(
 ) -> DataFrame:
     """The training ratings as a sparse matrix over all profiles and the whole catalogue, one row per user."""
     users, movies = read_table(spark, data_dir, "users"), read_table(spark, data_dir, "movies")
-    return sparse_utility_matrix(training_ratings(spark, data_dir, train_share, seed), users, movies)
+    return sparse_utility_matrix(rating_split(spark, data_dir, train_share, seed).train, users, movies)
 
 
 def popular_utility_matrix(

@@ -22,7 +22,7 @@ from starfold.functions.numeric import clip
 from starfold.functions.seeded import DEFAULT_SEED, key_fraction, shuffle_key, uniform
 from starfold.operators.fits import FIT, ONLY_FIT, with_fit
 from starfold.operators.ranking import POSITION_COLUMNS, shuffled_positions, sorted_positions
-from starfold.operators.skew import count_copies, find_hot_keys, hot_among, unfold_copies, with_copies
+from starfold.operators.skew import count_copies, find_hot_keys, hot_among, tasks_for, unfold_copies, with_copies
 from starfold.sources.storage import materialize
 
 TRAIN = "train"
@@ -76,7 +76,7 @@ def _split_users(ratings: DataFrame, train_share: float, seed: int) -> list[Data
     key, ties, copies = shuffle_key(seed, "user_id", "movie_id"), _ties(ratings), F.col("copies")
     hot_users = find_hot_keys(ratings, ["user_id"])
     hot_rows, ordinary_rows = hot_users.divide(ratings) if hot_users else (None, ratings)
-    placed = [shuffled_positions(with_copies(ordinary_rows), ["user_id"], key, None, ties, copies)]
+    placed = [shuffled_positions(with_copies(ordinary_rows), ["user_id"], key, None, ties, copies, tasks_for(ratings))]
     # Only hot users' rows are worth the shuffle that folds their copies. After that, a pair has one
     # row per number of stars. With more columns it can have any number, which takes a range sort.
     if hot_users and ties == ["rating"]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starfold.operators import skew
 from starfold.operators.ratings import sparse_utility_matrix
+from starfold.operators.splits import split_rows_per_user
 from tests.support import assert_same_rows
 
 
@@ -24,3 +25,7 @@ def _assert_spread_and_unchanged(job, monkeypatch):
 def test_no_task_builds_a_large_share_of_the_utility_matrix(spark, ratings, at_scale, monkeypatch):
     users, movies = spark.range(1_010).toDF("user_id"), spark.range(30).toDF("movie_id")
     _assert_spread_and_unchanged(lambda: sparse_utility_matrix(skew.with_copies(ratings), users, movies), monkeypatch)
+
+
+def test_no_task_sorts_a_large_share_of_a_per_user_split(ratings, monkeypatch):
+    _assert_spread_and_unchanged(lambda: split_rows_per_user(ratings), monkeypatch)

@@ -64,3 +64,13 @@ def test_stored_similarities_answer_without_shuffling_candidates(spark, ratings,
     some = found.to_pandas().query("user_id % 100 == 0").itertuples(index=False)
     in_blocks = StoredNeighbours(store, SMALL_TILES).predict(wanted.where("user_id % 100 = 0"), USER_AXIS)
     assert_same_rows(in_blocks, list(map(tuple, some)))
+
+
+def test_folds_and_measures_that_share_many_tiles_get_their_own_neighbours(spark, ratings):
+    folded = ratings.selectExpr("*", "explode(if(rating > 2, array(1, 3), array(3))) AS fit_no")
+    wanted = folded.selectExpr("fit_no", "user_id", "movie_id + 1 AS movie_id")
+
+    def grid(**tiles):
+        return Neighbourhoods(folded, wanted, **tiles).predict_all(USER_AXIS, [Setting(3, "cosine"), Setting(40)])
+
+    _assert_small_tiles_cost_no_more(spark, grid)

@@ -1,5 +1,7 @@
 """Comparisons that are too large for a few tiles: their results, and how much they shuffle."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from starfold.operators.co_ratings import ITEM_AXIS, USER_AXIS
 from starfold.operators.neighbourhood import Neighbourhoods, Setting
 from starfold.operators.similarity import most_similar, similar_pairs
 from starfold.operators.stored_neighbours import StoredNeighbours
+from starfold.plans.collaborative import user_similarity
 from starfold.sources.storage import materialize, small_table
 from tests.support import assert_same_rows, shuffled_bytes
 
@@ -74,3 +77,13 @@ def test_folds_and_measures_that_share_many_tiles_get_their_own_neighbours(spark
         return Neighbourhoods(folded, wanted, **tiles).predict_all(USER_AXIS, [Setting(3, "cosine"), Setting(40)])
 
     _assert_small_tiles_cost_no_more(spark, grid)
+
+
+def test_the_table_of_similar_users_takes_less_room_than_a_plain_one(spark, tables, store):
+    random = np.random.default_rng(0)
+    rated = np.argwhere(random.random((1_000, 100)) < 0.2).tolist()
+    data_dir = tables(ratings=[(user, movie, int(random.integers(1, 6)), None) for user, movie in rated])
+    store.write("plain", user_similarity(spark, data_dir, store.folder))
+    files = (Path(store.folder, name).rglob("*.parquet") for name in ("user_similarity", "plain"))
+    compact, plain = (sum(file.stat().st_size for file in own) for own in files)
+    assert compact < 0.95 * plain

@@ -3,10 +3,13 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starfold.operators.co_ratings import ITEM_AXIS, USER_AXIS
+from starfold.operators import co_ratings
+from starfold.operators.co_ratings import ITEM_AXIS, USER_AXIS, TileWork, cell_block
 from starfold.operators.neighbourhood import Neighbourhoods, Setting
+from starfold.operators.packed_blocks import packed
 from starfold.operators.similarity import most_similar, similar_pairs
 from starfold.operators.stored_neighbours import StoredNeighbours
 from starfold.plans.collaborative import user_similarity
@@ -79,6 +82,22 @@ def test_folds_and_measures_that_share_many_tiles_get_their_own_neighbours(spark
     _assert_small_tiles_cost_no_more(spark, grid)
 
 
+def test_a_left_block_goes_through_its_cells_once_for_several_right_blocks():
+    def block(entity):
+        return pa.scalar(packed(cell_block(pa.table({"entity": [entity] * 2, "context": [7, -1], "stars": [2, 5]}))))
+
+    work = TileWork(lambda left, right: {"met": [right.ids]})
+    found = work.on_blocks(100, ((pa.scalar(0), block(9), block(entity)) for entity in (3, -4, 2**40, 0)))
+    assert pa.concat_tables(found)["met"].to_pylist() == [[-4, 0, 3, 2**40]]
+
+
+@pytest.mark.parametrize("job", [_predictions, most_similar])
+def test_more_right_blocks_than_a_band_holds_give_the_same_rows(ratings, monkeypatch, job):
+    monkeypatch.setattr(co_ratings, "BAND_BLOCKS", 2)
+    monkeypatch.setattr(co_ratings, "LEFT_BLOCKS_PER_RIGHT", 1)
+    assert_same_rows(job(ratings, USER_AXIS, tile_products=SMALL_TILES), job(ratings, USER_AXIS))
+
+
 def test_the_table_of_similar_users_takes_less_room_than_a_plain_one(spark, tables, store):
     random = np.random.default_rng(0)
     rated = np.argwhere(random.random((1_000, 100)) < 0.2).tolist()

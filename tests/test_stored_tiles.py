@@ -14,7 +14,7 @@ from starfold.operators.similarity import most_similar, similar_pairs
 from starfold.operators.stored_neighbours import StoredNeighbours
 from starfold.plans.collaborative import user_similarity
 from starfold.sources.storage import materialize, small_table
-from tests.support import assert_same_rows, shuffled_bytes
+from tests.support import assert_same_rows, physical_plan, shuffled_bytes
 
 SMALL_TILES = 4_000
 
@@ -98,6 +98,14 @@ def test_more_right_blocks_than_a_band_holds_give_the_same_rows(ratings, monkeyp
     assert_same_rows(job(ratings, USER_AXIS, tile_products=SMALL_TILES), job(ratings, USER_AXIS))
 
 
+def test_a_grid_that_reads_only_predictions_shuffles_no_neighbour_counts(spark, ratings):
+    wanted = ratings.selectExpr("user_id", "movie_id + 1 AS movie_id")
+    found = Neighbourhoods(ratings, wanted).predict_all(USER_AXIS, [Setting(3, "cosine"), Setting(40)])
+    steps = physical_plan(found.select("predictions")).split("\n\n")
+    shuffles = [step for step in steps if ") Exchange\n" in step]
+    assert shuffles and not any("neighbour_counts" in step for step in shuffles)
+
+
 def test_the_table_of_similar_users_takes_less_room_than_a_plain_one(spark, tables, store):
     random = np.random.default_rng(0)
     rated = np.argwhere(random.random((1_000, 100)) < 0.2).tolist()
